@@ -27,7 +27,7 @@ _MATCH_TOPICS = {
 
 _CSV_FIELD = """("(?:[^"]|"")*"|[^",][^,]*|)"""
 
-_CSV_RECORDS = rf"""
+CSV_RECORDS = rf"""
 SELECT line_no,
        [CASE WHEN v NOT IN ('', 'NA', 'N/A', 'NaN', 'null') THEN v END FOR v IN unquoted] AS f
 FROM (
@@ -50,11 +50,11 @@ f[10] AS winner, f[11] AS result_type, try_cast(f[12] AS DOUBLE) AS result_margi
 _BALL_RUNS = "coalesce(batsman_runs, 0)::BIGINT + coalesce(extra_runs, 0)"
 
 EXPORTED_MATCH_FREQUENCIES = f"""
-WITH exported AS (SELECT {_AS_MATCH} FROM ({_CSV_RECORDS}))
+WITH exported AS (SELECT {_AS_MATCH} FROM ({CSV_RECORDS}))
 {_frequencies("exported", _MATCH_TOPICS, "match_count")}
 """
 
-MATCH_CSV_PROFILE = f"WITH records AS ({_CSV_RECORDS})" + " UNION ALL ".join(
+MATCH_CSV_PROFILE = f"WITH records AS ({CSV_RECORDS})" + " UNION ALL ".join(
     rf"""
     SELECT {number} AS column_no, '{name}' AS column_name,
            CASE WHEN bool_and(regexp_full_match(f[{number}], '-?[0-9]{{1,18}}')) THEN 'bigint'
@@ -68,7 +68,7 @@ MATCH_CSV_PROFILE = f"WITH records AS ({_CSV_RECORDS})" + " UNION ALL ".join(
 
 UPSERTED_MATCHES = rf"""
 WITH delivered AS (
-    SELECT {_AS_MATCH} FROM ({_CSV_RECORDS})
+    SELECT {_AS_MATCH} FROM ({CSV_RECORDS})
     WHERE regexp_full_match(f[1], '[0-9]{{1,18}}')
       AND (f[3] IS NULL OR {real_date("f[3]")} IS NOT NULL)
       AND (f[12] IS NULL OR regexp_full_match(f[12], '[0-9]+(\.[0-9]+)?'))

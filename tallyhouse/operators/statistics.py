@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DecimalType, IntegralType
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.windows import running_sum, with_running
@@ -14,13 +14,12 @@ from tallyhouse.operators.windows import running_sum, with_running
 
 def filter_above_average(df: DataFrame, column: str) -> DataFrame:
     """The rows whose value is strictly greater than the mean of the non-null values."""
-    threshold = F.avg(column)
-    if isinstance(df.schema[column].dataType, IntegralType):
-        # A whole number exceeds the mean exactly if it exceeds the mean rounded down, and that
-        # can be computed without the error of a floating-point sum.
-        total, count = F.sum(F.col(column).cast("decimal(27,0)")), F.count(column)
-        threshold = F.when(count > 0, F.call_function("div", total - F.pmod(total, count), count))
-    return df.where(F.col(column) > df.agg(threshold).scalar())
+    value, data_type = F.col(column), df.schema[column].dataType
+    if not isinstance(data_type, IntegralType | DecimalType):
+        return df.where(value > df.agg(F.avg(value)).scalar())
+    # Comparing `value * count` with the sum is exact, where a rounded mean would not be.
+    exact = value if isinstance(data_type, DecimalType) else value.cast("decimal(19,0)")
+    return df.where(exact * df.agg(F.count(value)).scalar() > df.agg(F.sum(exact)).scalar())
 
 
 def median_of_counts(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DateType
 from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.parallelism import shuffle_width
+from tallyhouse.plans.scratch import materialize
 
 # Several slices per shuffle partition even out the hashing of slices onto partitions.
 SLICES_PER_PARTITION = 8
@@ -100,30 +101,33 @@ def with_row_number(
 def with_rank(
     df: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: ColumnOrName,
     name: str,
     *,
     dense: bool = False,
     where: Column | None = None,
 ) -> DataFrame:
-    """Rank the rows of each group by a column, ascending with nulls last.
+    """Rank the rows of each group by one value, ascending with nulls last.
 
     Ties share a rank and leave gaps, unless `dense` is set. With `where`, only the qualifying
     rows are ranked and the others get null. The ranks are worked out on the distinct values of
     `order` and joined back, so neither a large group nor a large tie is sorted in one task.
     """
-    rows = df.withColumn("_ranked", F.lit(True) if where is None else where)
-    steps = rows.where("_ranked").groupBy(*keys, order).agg(F.count("*").alias("_rows"))
+    qualifies = F.lit(True) if where is None else where
+    rows = df.withColumns({"_step": as_column(order), "_qualifies": qualifies})
+    steps = rows.where("_qualifies").groupBy(*keys, "_step").agg(F.count("*").alias("_rows"))
     weight = F.lit(1) if dense else F.col("_rows")
     so_far = {name: running_sum(weight)}
-    if df.schema[order].dataType == DateType():
-        steps = steps.withColumns(_running_within(keys, [F.asc_nulls_last(order)], so_far))
+    if rows.schema["_step"].dataType == DateType():
+        # A group has at most one step per calendar day.
+        steps = steps.withColumns(_running_within(keys, [F.asc_nulls_last("_step")], so_far))
     else:
-        steps = with_running(steps, keys, [F.col(order).isNull(), order], so_far)
-    ranks = steps.select(*keys, order, (F.col(name) - weight + 1).alias(name))
+        nulls_last = [F.col("_step").isNull(), "_step"]
+        steps = with_running(materialize(steps, "steps"), keys, nulls_last, so_far)
+    ranks = steps.select(*keys, "_step", (F.col(name) - weight + 1).alias(name))
     return lookup_join(
-        rows, ranks, [*keys, order], "left", match_nulls=True, condition=F.col("_ranked")
-    ).drop("_ranked")
+        rows, ranks, [*keys, "_step"], "left", match_nulls=True, condition=F.col("_qualifies")
+    ).drop("_step", "_qualifies")
 
 
 def _running_within(

@@ -15,7 +15,8 @@ def _with_class(token: str) -> str:
     return rf"""\s+class=["''](?:[^"'']* )?{token}(?: [^"'']*)?["'']"""
 
 
-def _text(html: str, around_tags: str = "") -> str:
+def text_of(html: str, around_tags: str = "") -> str:
+    """SQL that drops tags, with whatever matches `around_tags`, and decodes common entities."""
     tag = f"""{around_tags}<(?:"[^"]*"|[^>"])*>{around_tags}"""
     text = f"regexp_replace({html}, '{tag}', '', 'g')"
     for entity, character in {"quot": '"', "#39": "''", "eacute": "é", "amp": "&"}.items():
@@ -23,6 +24,11 @@ def _text(html: str, around_tags: str = "") -> str:
     return text
 
 
+def link_target(html: str) -> str:
+    """SQL for the `href` of the first link, or null."""
+    return text_of(f"""regexp_extract_all({html}, '<a href="([^"]*)"', 1)[1]""")
+
+
 _MARKUP = r"regexp_replace(html, '(?is)<!--.*?-->|<script\b.*?</script>', '<br>', 'g')"
 
 _LISTS = rf"""
@@ -31,24 +37,25 @@ SELECT *, regexp_extract_all({_inner(_MARKUP, "tbody", _with_class("lister-list"
 FROM chart_pages
 """
 
-_RECORDS = rf"""
-SELECT page_id, url, fetched_at, row_no::INTEGER AS row_no,
-       {_text(_inner("title", "a"))} AS movie_name,
-       split_part({_text("'<br>' || title || '<br>'", "[[:space:]]*")}, '.', 1) AS movie_rank,
-       trim({_text(_inner("title", "span"))}, '()') AS movie_year,
-       {_text(_inner("rating", "strong"))} AS movie_rating,
-       movie_name IS NULL OR movie_year IS NULL OR movie_rating IS NULL AS failed
+CHART_ROWS = f"""
+SELECT *, {_inner("list_row", "td", _with_class("titleColumn"))} AS title,
+       {_inner("list_row", "td", ' class="ratingColumn imdbRating"')} AS rating
 FROM (
-    SELECT *, {_inner("list_row", "td", _with_class("titleColumn"))} AS title,
-           {_inner("list_row", "td", ' class="ratingColumn imdbRating"')} AS rating
-    FROM (
-        SELECT page_id, url, fetched_at, unnest(list_rows) AS list_row,
-               generate_subscripts(list_rows, 1) AS row_no
-        FROM ({_LISTS}) WHERE http_status < 400
-    )
+    SELECT page_id, url, fetched_at, http_status, unnest(list_rows) AS list_row,
+           generate_subscripts(list_rows, 1)::INTEGER AS row_no
+    FROM ({_LISTS})
 )
 """
 
+_RECORDS = f"""
+SELECT page_id, url, fetched_at, row_no, {text_of(_inner("title", "a"))} AS movie_name,
+       split_part({text_of("'<br>' || title || '<br>'", "[[:space:]]*")}, '.', 1) AS movie_rank,
+       trim({text_of(_inner("title", "span"))}, '()') AS movie_year,
+       {text_of(_inner("rating", "strong"))} AS movie_rating,
+       movie_name IS NULL OR movie_year IS NULL OR movie_rating IS NULL AS failed
+FROM ({CHART_ROWS}) WHERE http_status < 400
+"""
+
 _FILM_RANKS = f"""
 SELECT url, fetched_at, page_id, movie_name, movie_year, min(movie_rank::INTEGER) AS place
 FROM ({_RECORDS}) WHERE NOT failed AND regexp_full_match(movie_rank, '[0-9]{{1,9}}') GROUP BY ALL
@@ -98,7 +105,7 @@ SELECT url, movie_name, movie_year, min(place) AS best_rank, min(fetched_at) AS
 FROM ({_FILM_RANKS}) GROUP BY ALL
 """
 
-_NAVIGATION_ITEMS = rf"""
+NAVIGATION_ITEMS = rf"""
 SELECT page_id, generate_subscripts(items, 1)::INTEGER AS row_no, unnest(items) AS item
 FROM (
     SELECT page_id, regexp_extract_all({_inner(_MARKUP, "nav")}, '(?is)<li\b.*?</li>') AS items
@@ -107,8 +114,7 @@ FROM (
 """
 
 NAVIGATION_LINKS = f"""
-SELECT page_id, row_no, {_text(_inner("item", "a"))} AS link_text,
-       {_text('''regexp_extract_all(item, '<a href="([^"]*)"', 1)[1]''')} AS link_href,
-       link_text IS NULL AS failed
-FROM ({_NAVIGATION_ITEMS})
+SELECT page_id, row_no, {text_of(_inner("item", "a"))} AS link_text,
+       {link_target("item")} AS link_href, link_text IS NULL AS failed
+FROM ({NAVIGATION_ITEMS})
 """

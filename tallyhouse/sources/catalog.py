@@ -4,25 +4,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.functions.dates import parse_iso_date
-from tallyhouse.functions.numbers import parse_integer
+from tallyhouse.functions.conversion import convert_text
 from tallyhouse.sources.tables import SchemaError, require_columns
 
 
-def _converted(field: StructField) -> Column:
-    text = F.col(field.name).cast("string")
-    if isinstance(field.dataType, IntegralType):
-        return parse_integer(text, field.dataType.simpleString())
-    if isinstance(field.dataType, DateType):
-        return parse_iso_date(F.trim(text))
-    return text.try_cast(field.dataType)
-
-
 def convert_rows(rows: DataFrame, declared: str, table: str) -> DataFrame:
     """Convert rows to a schema declared in DDL, refusing them all if one value does not fit.
 
@@ -31,7 +21,7 @@ def convert_rows(rows: DataFrame, declared: str, table: str) -> DataFrame:
     schema = StructType.fromDDL(declared)
     rows = require_columns(rows, schema.names, table).select(*schema.names)
     conversions = {
-        want.name: _converted(want)
+        want.name: convert_text(F.col(want.name).cast("string"), want.dataType.simpleString())
         for have, want in zip(rows.schema, schema)
         if have.dataType != want.dataType
     }

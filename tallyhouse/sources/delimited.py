@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, quoted
-from tallyhouse.functions.dates import to_day
+from tallyhouse.functions.conversion import convert_text
 from tallyhouse.functions.text import matches_whole
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.lines import scan_lines
@@ -143,12 +143,10 @@ def typed_records(
 
     A value that does not fit its type is null.
     """
-
-    def convert(index: int, data_type: str) -> Column:
-        value = F.get("fields", index)
-        return to_day(value, date_pattern) if data_type == "date" else value.try_cast(data_type)
-
-    columns = [convert(index, types[name]).alias(name) for index, name in enumerate(types)]
+    columns = [
+        convert_text(F.get("fields", index), types[name], date_pattern).alias(name)
+        for index, name in enumerate(types)
+    ]
     return accepted(records).select("line_no", *columns)
 
 
@@ -156,15 +154,18 @@ def read_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
+    *,
+    header: Sequence[str] | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
     date_pattern: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Read headed CSV files into typed records, and return those and the rejected lines.
 
     Without `types` they are inferred. With it, the columns that it does not name stay text.
+    Column names come from the first line, unless the `header` is known in advance.
     """
     lines = scan_lines(spark, path)
-    header = read_header(lines)
+    header = header or read_header(lines)
     if header is None:
         raise ValueError(f"{path} has no readable header line.")
     records = materialize(split_csv(lines, header, null_tokens), "csv")
