@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cricket.tables import BY_RUNS, BY_WICKETS, TIE
 from tallyhouse.operators import profiling
+from tallyhouse.operators.joins import lookup_join
 
 # What a null means in each column that is only filled when something happened.
 NULL_LABELS = {
@@ -80,13 +81,13 @@ def propose_bowling_team(deliveries: DataFrame, matches: DataFrame) -> DataFrame
         batting == F.col("team2"), F.col("team1")
     )
     teams = matches.select("match_id", "team1", "team2")
-    joined = without_bowling_team(deliveries).join(teams, "match_id", "left")
+    joined = lookup_join(without_bowling_team(deliveries), teams, ["match_id"], "left")
     return joined.select(*deliveries.columns, opponent.alias("proposed_team"))
 
 
-def innings_scores(deliveries: DataFrame) -> DataFrame:
+def innings_scores(distinct_deliveries: DataFrame) -> DataFrame:
     """Deliveries, legal balls, runs and wickets per inning, of a table or of a stream."""
-    return deliveries.distinct().groupBy("match_id", "inning").agg(
+    return distinct_deliveries.groupBy("match_id", "inning").agg(
         F.count("*").alias("deliveries"),
         (F.count("*") - F.count_if(F.col("extras_type").isin(*ILLEGAL_BALLS))).alias("legal_balls"),
         F.sum(ball_runs()).alias("total_runs"),

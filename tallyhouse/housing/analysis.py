@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import after_first
 from tallyhouse.housing import cleaning
 from tallyhouse.operators.graph import smallest_linked_node
-from tallyhouse.operators.joins import lookup_join, with_group_stats
+from tallyhouse.operators.joins import null_safe_join, with_group_stats
 from tallyhouse.operators.statistics import median_of_counts
 from tallyhouse.plans.scratch import materialize
 
@@ -48,7 +48,7 @@ def city_prices(sales: DataFrame) -> DataFrame:
         F.sum("amount").cast("decimal(28,2)").alias("total_price"),
     )
     medians = median_of_counts(per_price, group, "sale_price", "sales")
-    summary = lookup_join(totals, medians, group, "left", match_nulls=True)
+    summary = null_safe_join(totals, medians, group, "left")
     return summary.withColumnRenamed("median", "median_price")
 
 

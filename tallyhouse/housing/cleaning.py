@@ -49,14 +49,14 @@ def fill_addresses(sales: DataFrame) -> DataFrame:
 
 def address_candidates(sales: DataFrame) -> DataFrame:
     """Preview the fill: each sale without an address beside every other sale of its parcel."""
-    gaps = sales.where(F.col("property_address").isNull()).select("unique_id", "parcel_id")
-    peers = sales.select(
-        F.col("unique_id").alias("peer_id"),
-        "parcel_id",
-        F.col("property_address").alias("proposed_address"),
+    addresses = sales.select("unique_id", "parcel_id", "property_address")
+    pairs = join_peers(addresses, "parcel_id", "unique_id", F.col("property_address").isNull())
+    return pairs.select(
+        "row.unique_id",
+        F.col("peer.unique_id").alias("peer_id"),
+        "row.parcel_id",
+        F.col("peer.property_address").alias("proposed_address"),
     )
-    pairs = join_peers(gaps, peers, "parcel_id", "unique_id", "peer_id")
-    return pairs.select("unique_id", *peers.columns)
 
 
 def split_property_address(sales: DataFrame, trim: bool = False) -> DataFrame:

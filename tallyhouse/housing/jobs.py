@@ -48,20 +48,21 @@ def update_in_place(table: StoredTable, output: str) -> DataFrame:
     Saves `flags_before` and `still_without_address` under `output`. Returns every row's two
     columns after the update, with a flag for each that tells whether it changed.
     """
-    before = table.read()
-    remembered = before.withColumn("_before", F.struct(*CHANGE_FLAGS))
-    changes = {
-        flag: ~F.col(name).eqNullSafe(F.col("_before")[name]) for name, flag in CHANGE_FLAGS.items()
-    }
-    updated = cleaning.recode_vacancy(cleaning.fill_addresses(remembered)).withColumns(changes)
-    changed = updated.where(F.col("address_filled") | F.col("flag_recoded"))
-    table.merge(changed.drop("_before", *changes))
+    before = table.read().withColumn("_before", F.struct(*CHANGE_FLAGS))
+    updated = cleaning.recode_vacancy(cleaning.fill_addresses(before))
+    table.merge(updated.where(F.struct(*CHANGE_FLAGS) != F.col("_before")).drop("_before"))
+    after = table.read()
     reports = {
         "flags_before": before.select("sold_as_vacant").distinct(),
-        "still_without_address": table.read().where(F.col("property_address").isNull()),
+        "still_without_address": after.where(F.col("property_address").isNull()),
     }
     save_answers(reports, output)
-    return updated.select("unique_id", "parcel_id", *CHANGE_FLAGS, *changes)
+    flags = [
+        (~F.col(name).eqNullSafe(F.col("_before")[name])).alias(flag)
+        for name, flag in CHANGE_FLAGS.items()
+    ]
+    compared = after.join(before.select("unique_id", "_before"), "unique_id")
+    return compared.select("unique_id", "parcel_id", *CHANGE_FLAGS, *flags)
 
 
 def _missing(sales: DataFrame, stage: str) -> DataFrame:

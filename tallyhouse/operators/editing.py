@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import SALT, lookup_join, with_salt
+from tallyhouse.operators.joins import SALT, null_safe_join, with_salt
 from tallyhouse.operators.windows import row_number, running_min, with_running
 
 
@@ -40,11 +40,12 @@ def fill_from_peers(df: DataFrame, key: str, column: str, row_id: str) -> DataFr
     has_gap = F.col(column).isNull() & F.col(key).isNotNull()
     salted = with_salt(df, [row_id])
     fills = (
-        salted.groupBy(key)
+        salted.where(F.col(key).isNotNull())
+        .groupBy(key)
         .agg(F.min(column).alias(column), F.collect_set(F.when(has_gap, F.col(SALT))).alias(SALT))
         .withColumn(SALT, F.explode(SALT))
     )
-    filled = lookup_join(salted.where(has_gap).drop(column), fills, [key, SALT], "left")
+    filled = null_safe_join(salted.where(has_gap).drop(column), fills, [key, SALT], "left")
     return df.where(~has_gap).unionByName(filled.drop(SALT))
 
 

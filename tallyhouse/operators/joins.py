@@ -12,43 +12,79 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of, named, none_null
-from tallyhouse.plans.parallelism import shuffle_width
+from tallyhouse.functions.columns import named, none_null, quoted
+from tallyhouse.plans.inspection import input_fits_broadcast
+from tallyhouse.plans.parallelism import shuffle_width, split_count
+
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 SALT = "_salt"
 
+# Hot keys are looked for in this share of the rows, and have to be seen this often there.
+HOT_KEY_SAMPLE = 0.01
+MIN_SIGHTINGS = 10
+MAX_HOT_KEYS = 1000
+
+ROWS_PER_TILE = 1000
+
 
 def with_salt(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add a column that splits every group by a hash of `spread_by`.
 
     It depends on the row alone, so a task that is run again sends each row the same way.
     """
-    return df.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), shuffle_width(df.sparkSession)))
+    return df.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), split_count(df.sparkSession)))
+
+
+def null_safe_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: JoinType = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    """Join on equal keys, where null equals null, and on an optional further condition.
+
+    Such a join shuffles on keys of its own and shares no partitioning with an aggregation before
+    or after it. Only in that shape is adaptive execution free to split a skewed partition.
+    """
+    hidden = {key: f"_right_{key}" for key in keys}
+    matches = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(hidden[key])}" for key in keys))
+    if condition is not None:
+        matches &= condition
+    return left.join(right.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
 
 
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    how: JoinType = "inner",
     *,
     match_nulls: bool = False,
     condition: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Equi-join in a shape whose hot keys adaptive execution can split.
+    """Equi-join `facts` in which a few keys may hold a large share of the rows.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
-    downstream depends on the join's partitioning. A plain join beside an aggregation on the same
-    key breaks that rule. Null-safe equality shuffles on keys of its own, which keeps the join
-    independent of its neighbours. Null keys still match only if `match_nulls` is set.
+    A small `lookup` is left for Spark to broadcast. Otherwise the hot keys are found in a sample
+    of the facts, or of `keys_like` if that is a cheaper source of the same keys. Their facts are
+    salted by the partition they come from, which splits even identical rows and is the same when
+    a task runs again. Only the hot keys' lookup rows are copied to every salt.
     """
     if not match_nulls:
         lookup = lookup.where(none_null(keys))
-    hidden = {key: f"_lookup_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(name)) for key, name in hidden.items())
-    if condition is not None:
-        matches &= condition
-    return facts.join(lookup.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
+    sampled = facts if keys_like is None else keys_like
+    hot_hashes = [] if input_fits_broadcast(lookup) else _hot_key_hashes(sampled, keys)
+    if not hot_hashes:
+        return null_safe_join(facts, lookup, keys, how, condition)
+
+    # Both sides hash the keys as the same types, or equal keys could disagree on being hot.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(sampled.schema[key].dataType) for key in keys])
+    salts = F.when(key_hash.isin(hot_hashes), split_count(facts.sparkSession)).otherwise(1)
+    salted = facts.withColumn("_hot_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_hot_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(salted, copies, [*keys, "_hot_salt"], how, condition).drop("_hot_salt")
 
 
 def with_group_stats(
@@ -69,26 +105,39 @@ def with_group_stats(
         .agg(*named(stats), F.collect_set(SALT).alias(SALT))
         .withColumn(SALT, F.explode(SALT))
     )
-    return lookup_join(salted, per_salt, [*keys, SALT], "left", match_nulls=True).drop(SALT)
+    return null_safe_join(salted, per_salt, [*keys, SALT], "left").drop(SALT)
 
 
-def join_peers(rows: DataFrame, peers: DataFrame, key: str, row_id: str, peer_id: str) -> DataFrame:
-    """Show each row beside every peer with the same non-null key and another id.
+def join_peers(df: DataFrame, key: str, row_id: str, where: Column) -> DataFrame:
+    """Show each `row` that meets `where` beside every other row of its non-null key, its `peer`.
 
-    The result has `rows x peers` lines per key, so pass only the rows that need a preview. The
-    rows of a key are salted and its peers copied to the salts in use, which spreads a large
-    key's output over the cluster. The partition count is fixed because adaptive execution sizes
-    tasks by their input and would merge them again.
+    Both come back as structs. A key gives `rows x peers` lines, so use this for previews of rare
+    rows only. A large key's lines are cut into a grid of tiles, and no task sees more of the key
+    than its tiles. The partition count is fixed because adaptive execution sizes tasks by their
+    input and would merge the tiles again.
     """
-    salted = with_salt(rows, [row_id])
-    copies = lookup_join(peers, salted.select(key, SALT).distinct(), [key])
-    width = shuffle_width(rows.sparkSession)
-    return (
-        salted.repartition(width, key, SALT)
-        .join(copies.repartition(width, key, SALT), [key, SALT])
-        .where(F.col(row_id) != F.col(peer_id))
-        .drop(SALT)
+    spark = df.sparkSession
+
+    def tile_count(rows: Column) -> Column:
+        return F.least(F.ceil(rows / ROWS_PER_TILE), F.lit(split_count(spark)))
+
+    grids = df.groupBy(key).agg(
+        tile_count(F.count_if(where)).alias("row_tiles"),
+        tile_count(F.count("*")).alias("peer_tiles"),
     )
+    gridded = lookup_join(df, grids.where(F.col("row_tiles") > 0), [key])
+    tile = [key, "row_tile", "peer_tile"]
+
+    def deal(rows: DataFrame, side: str, other: str) -> DataFrame:
+        return rows.select(
+            key,
+            F.pmod(F.xxhash64(row_id), F.col(f"{side}_tiles")).alias(f"{side}_tile"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
+            F.struct(*map(quoted, df.columns)).alias(side),
+        ).repartition(shuffle_width(spark), *tile)
+
+    pairs = deal(gridded.where(where), "row", "peer").join(deal(gridded, "peer", "row"), tile)
+    return pairs.where(F.col("row")[row_id] != F.col("peer")[row_id]).select("row", "peer")
 
 
 def join_nearest(
@@ -116,5 +165,18 @@ def join_nearest(
         .groupBy(key)
         .agg(nearest(fact_time).alias(fact_time))
     )
-    targets = lookup_join(anchors, nearest_time, [key], condition=beyond)
+    targets = null_safe_join(anchors, nearest_time, [key], condition=beyond)
     return lookup_join(facts, targets, [key, fact_time])
+
+
+def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that would fill more than half a shuffle partition on their own.
+
+    A key that the sample misses is still joined exactly, only without salt.
+    """
+    sample = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
+    # The rollup's grand total comes out on top, followed by the most frequent keys.
+    top = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+    sightings = dict(top.collect())
+    fair_share = sightings.pop(None, 0) / shuffle_width(facts.sparkSession)
+    return [key for key, seen in sightings.items() if seen > max(fair_share / 2, MIN_SIGHTINGS)]

@@ -1,16 +1,19 @@
 """Extracting rows and fields from stored web pages.
 
-Real pages are not well-formed XML, so Spark's XPath functions cannot read them. Each task feeds
-its pages to the standard library's HTML tokenizer and hands back only the extracted texts.
-Everything after that is native Spark.
+Real pages are not well-formed XML, so Spark's XPath functions cannot read them, and nested tags
+are beyond its regular expressions. Each task therefore matches up the tags of its pages in Python
+and hands back only the extracted texts. Everything after that is native Spark.
 """
 
 from __future__ import annotations
 
+import html
+import re
 import sys
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from functools import cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,24 +27,29 @@ from tallyhouse.plans.parallelism import spread
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # HTML elements that never have content or an end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
+
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)                                           # comment
+           | [!?][^>]*+>?                                               # declaration
+           | (script|style)[\s/>].*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)       # content that is no markup
+           | (/?[a-z][^\s/>]*+)                                         # tag name
+             ((?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>=]++|=)*+)>           # attributes
+           | /?[a-z].*                                                  # tag cut off by the end
+         )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_SELF_CLOSING = {"/", " /", '"/', "'/"}
 
 
 @dataclass(frozen=True)
 class Selector:
-    """A tag and an optional class. One name matches any class token; several must match all."""
+    """A tag and an optional class. One name matches any class token; several, the whole class."""
 
     tag: str
     css_class: str | None = None
 
-    def matches(self, element: _Element) -> bool:
-        if element.tag != self.tag.lower():
-            return False
-        if self.css_class is None:
-            return True
-        tokens = (element.attribute("class") or "").split()
-        return self.css_class in tokens or self.css_class.split() == tokens
-
 
 @dataclass(frozen=True)
 class Field:
@@ -62,26 +70,27 @@ def extract_lists(
     """Replace each page's `html` with `rows`: one struct of fields per row of its container.
 
     The container is the first element that matches, and its rows may lie at any depth. `rows` is
-    null without html or container, and a field is null if its element is missing. Should the
-    tokenizer give up on a page, the rows up to there are kept and `markup_error` says why.
+    null without html or container, and a field is null if its element is missing. No markup is
+    an error, however broken.
     """
-    kept = [field for field in pages.schema if field.name != "html"]
     row_type = StructType([StructField(name, StringType()) for name in fields])
-    schema = StructType(list(kept)).add("rows", ArrayType(row_type)).add("markup_error", "string")
-    arrow_rows = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
+    schema = StructType([*pages.drop("html").schema, StructField("rows", ArrayType(row_type))])
+    arrow_type = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
+
+    def rows_of(content: bytes | None) -> list[tuple] | None:
+        page = _Page((content or b"").decode(errors="replace"))
+        listing = next(page.find(_Page.ROOT, container), None)
+        if listing is None:
+            return None
+        found = page.find(listing, row)
+        return [tuple(page.value(element, field) for field in fields.values()) for element in found]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, errors = [], []
-            for html in batch["html"]:
-                page = _Page(container, (html.as_py() or b"").decode(errors="replace"))
-                lists.append(page.rows(row, fields))
-                errors.append(page.error)
-            extracted = batch.drop_columns("html").append_column("rows", pa.array(lists, arrow_rows))
-            yield extracted.append_column("markup_error", pa.array(errors, pa.string()))
+            rows = pa.array([rows_of(content.as_py()) for content in batch["html"]], arrow_type)
+            yield batch.append_column("rows", rows).drop_columns("html")
 
-    as_bytes = pages.withColumn("html", F.col("html").cast("binary"))
-    return spread(as_bytes).mapInArrow(extract, schema)
+    return spread(pages.withColumn("html", F.col("html").cast("binary"))).mapInArrow(extract, schema)
 
 
 def explode_rows(lists: DataFrame, *kept: str) -> DataFrame:
@@ -90,84 +99,71 @@ def explode_rows(lists: DataFrame, *kept: str) -> DataFrame:
     return rows.select(*kept, (F.col("pos") + 1).alias("row_no"), "col.*")
 
 
-@dataclass(slots=True)
-class _Element:
-    """An element whose content is `nodes[start:end]` of its page; `end` is None while open."""
-
-    tag: str
-    attributes: list[tuple[str, str | None]]
-    start: int
-    end: int | None = None
-
-    def attribute(self, name: str) -> str | None:
-        return next((value or "" for key, value in self.attributes if key == name), None)
-
-
-class _ContainerClosed(Exception):
-    """Nothing after the container's end can affect its rows."""
-
-
-class _Page(HTMLParser):
-    """Lists the elements and texts of a page's container in document order.
+class _Page:
+    """A page as a list of tags, where an element is the index of its start tag.
 
     An end tag closes the innermost open element of its name, with all that is still open inside
     it, and is ignored if there is none. Elements still open at the end of the page end there.
     """
 
-    def __init__(self, container: Selector, html: str) -> None:
-        super().__init__()
-        self.error: str | None = None
-        self._container = container
-        self._open: list[_Element] = []
-        self._nodes: list[_Element | str] = []
-        try:
-            self.feed(html)
-            self.close()
-        except _ContainerClosed:
-            pass
-        except (AssertionError, ValueError) as error:
-            self.error = str(error)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        element = _Element(tag, attrs, len(self._nodes) + 1)
-        if self._nodes or self._container.matches(element):
-            self._nodes.append(element)
-        self._open.append(element)
-        if tag in VOID_TAGS:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, -1, -1):
-            if self._open[depth].tag == tag:
-                while len(self._open) > depth:
-                    self._open.pop().end = len(self._nodes)
-                break
-        if self._nodes and self._nodes[0].end is not None:
-            raise _ContainerClosed
-
-    def handle_data(self, data: str) -> None:
-        if self._nodes and self._open[-1].tag not in ("script", "style"):
-            self._nodes.append(data)
-
-    def rows(self, row: Selector, fields: Mapping[str, Field]) -> list[tuple] | None:
-        if not self._nodes:
-            return None
-        return [
-            tuple(self._value(element, field) for field in fields.values())
-            for element in self._find(self._nodes[0], row)
-        ]
-
-    def _find(self, parent: _Element, selector: Selector) -> Iterator[_Element]:
-        for node in self._nodes[parent.start : parent.end]:
-            if not isinstance(node, str) and selector.matches(node):
-                yield node
-
-    def _value(self, element: _Element | None, field: Field) -> str | None:
+    ROOT = -1
+
+    def __init__(self, content: str) -> None:
+        self._has_class = cache(_has_class)
+        pieces = _MARKUP.split(content)
+        self._text_before, self._attributes = pieces[0::4], pieces[3::4]
+        self._tags = [name and name.lower() for name in pieces[2::4]]
+        # The extra last entry is the end of ROOT.
+        self._ends = [len(self._tags)] * (len(self._tags) + 1)
+        open_elements, open_count = [], Counter()
+        for index, tag in enumerate(self._tags):
+            if not tag or tag in VOID_TAGS or self._attributes[index][-2:] in _SELF_CLOSING:
+                self._ends[index] = index
+            elif tag[0] != "/":
+                open_elements.append(index)
+                open_count[tag] += 1
+            elif open_count[tag[1:]]:
+                closed = None
+                while closed != tag[1:]:
+                    element = open_elements.pop()
+                    closed = self._tags[element]
+                    open_count[closed] -= 1
+                    self._ends[element] = index
+
+    def find(self, parent: int, selector: Selector) -> Iterator[int]:
+        tag, wanted = selector.tag.lower(), selector.css_class
+        for element in range(parent + 1, self._ends[parent]):
+            if self._tags[element] == tag and self._has_class(self._attributes[element], wanted):
+                yield element
+
+    def value(self, element: int | None, field: Field) -> str | None:
         for selector in field.path:
-            element = next(self._find(element, selector), None)
+            element = next(self.find(element, selector), None)
             if element is None:
                 return None
         if field.attribute is not None:
-            return element.attribute(field.attribute.lower())
-        texts = [node for node in self._nodes[element.start : element.end] if isinstance(node, str)]
+            return _attribute(self._attributes[element], field.attribute)
+        texts = map(_decoded, self._text_before[element + 1 : self._ends[element] + 1])
         return "".join(map(str.strip, texts) if field.trim_pieces else texts)
+
+
+def _has_class(attributes: str, wanted: str | None) -> bool:
+    if wanted is None:
+        return True
+    classes = (_attribute(attributes, "class") or "").split()
+    return wanted in classes or wanted.split() == classes
+
+
+def _attribute(attributes: str, wanted: str) -> str | None:
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == wanted.lower():
+            return _decoded("".join(value))
+    return None
+
+
+def _decoded(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # A numeric entity with thousands of digits is more than Python will convert.
+        return text

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, null_safe_join
 from tallyhouse.operators.ranking import last_per_key
 from tallyhouse.sources.stored import BatchId, StoredTable
 
@@ -22,8 +22,7 @@ def newer_than_stored(table: StoredTable, rows: DataFrame, version: Sequence[str
         return latest
     stamp = F.struct(*version)
     stored = table.read().select(*table.keys, stamp.alias("_stored"))
-    outdated = stamp <= F.col("_stored")
-    return lookup_join(latest, stored, table.keys, "left_anti", match_nulls=True, condition=outdated)
+    return null_safe_join(latest, stored, table.keys, "left_anti", stamp <= F.col("_stored"))
 
 
 def store_originals(table: StoredTable, rows: DataFrame) -> None:

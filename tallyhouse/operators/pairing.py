@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
@@ -31,34 +31,25 @@ def number_occurrences(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     return with_row_number(rows, [*keys, "side"], order, "occurrence")
 
 
-def pair_numbered(
-    rows: DataFrame, keys: Sequence[str], carried: Sequence[str], *, in_key_order: bool = False
-) -> DataFrame:
+def pair_numbered(rows: DataFrame, keys: Sequence[str], carried: Sequence[str]) -> DataFrame:
     """Pair the old and the new row that share a key and an `occurrence`.
 
-    Pairs are shuffled by both, so a hot key is spread evenly. With `in_key_order` that shuffle
-    is by range, and also sorts the result.
+    Rows are shuffled by both, so a hot key is spread evenly. The shuffle comes first because
+    partners rarely share a task, which leaves nothing to combine on the map side.
     """
     slot = [*keys, "occurrence"]
     row = F.struct(*map(quoted, carried))
-    sides = rows.select(*slot, *[F.when(F.col("side") == side, row).alias(side) for side in SIDES])
-    placed = sides.repartitionByRange(*slot) if in_key_order else sides.repartition(*slot)
-    partners = [F.first(side, ignorenulls=True).alias(side) for side in SIDES]
-    pairs = placed.groupBy(*slot).agg(*partners)
-    return pairs.sortWithinPartitions(*slot) if in_key_order else pairs
+    partners = [
+        F.first(F.when(F.col("side") == side, row), ignorenulls=True).alias(side) for side in SIDES
+    ]
+    return rows.repartition(*slot).groupBy(*slot).agg(*partners)
 
 
 def pair_by_occurrence(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carried: Sequence[str],
-    *,
-    in_key_order: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:
     """Pair the i-th old row of each key with its i-th new row. `rows` is from `stack_sides`."""
-    numbered = number_occurrences(rows, keys, order)
-    return pair_numbered(numbered, keys, carried, in_key_order=in_key_order)
+    return pair_numbered(number_occurrences(rows, keys, order), keys, carried)
 
 
 def pair_by_likeness(
@@ -92,16 +83,24 @@ def compare_columns(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
     as `''`. The last column, `complete_match`, tells whether every check is a match.
     """
     outputs = [quoted(name) for name in pairs.columns if name not in SIDES]
-    agreements = []
     for name in columns:
-        old, new = (f"coalesce({side}.{quoted(name)}, '')" for side in SIDES)
-        agreements.append(f"{old} = {new}")
+        old, new = _both_values(name)
         outputs += [
             f"{old} AS {quoted(f'old_{name}')}",
             f"{new} AS {quoted(f'new_{name}')}",
             f"if({old} = {new}, 'match', 'mismatch') AS {quoted(f'{name}_check')}",
         ]
-    return pairs.selectExpr(*outputs, f"{' AND '.join(agreements)} AS complete_match")
+    judged = pairs.withColumn("complete_match", complete_match(columns))
+    return judged.selectExpr(*outputs, "complete_match")
+
+
+def complete_match(columns: Sequence[str]) -> Column:
+    """True for a pair whose two sides are exactly equal in all the text columns."""
+    return F.expr(" AND ".join(f"{old} = {new}" for old, new in map(_both_values, columns)))
+
+
+def _both_values(name: str) -> list[str]:
+    return [f"coalesce({side}.{quoted(name)}, '')" for side in SIDES]
 
 
 def _unpair(singles: DataFrame, keys: Sequence[str]) -> DataFrame:

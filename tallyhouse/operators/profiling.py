@@ -65,8 +65,9 @@ def profile_columns(
 def value_counts(
     df: DataFrame, column: str, name: str = "count", by: Sequence[str] = ()
 ) -> DataFrame:
-    """How often each non-null value of a column occurs, within each group of `by`."""
-    return df.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias(name))
+    """How often each value of a column occurs within each group of `by`, except null and NaN."""
+    known = df.where(_known_value(df.schema[column]).isNotNull())
+    return known.groupBy(*by, quoted(column)).agg(F.count("*").alias(name))
 
 
 def frequency_tables(

@@ -33,5 +33,7 @@ def median_of_counts(counts: DataFrame, keys: Sequence[str], value: str, weight:
     sizes = known.groupBy(*keys).agg(F.sum(weight).alias("_size"))
     size, through = F.col("_size"), F.col("_through")
     touches_middle = (2 * (through - F.col(weight)) <= size) & (size <= 2 * through)
-    middle = lookup_join(ranked, sizes, keys, match_nulls=True, condition=touches_middle)
+    middle = lookup_join(
+        ranked, sizes, keys, match_nulls=True, condition=touches_middle, keys_like=known
+    )
     return middle.groupBy(*keys).agg(F.avg(value).cast("double").alias("median"))

@@ -1,27 +1,25 @@
 """Ordered windows over groups of any size.
 
-Spark's own window sorts each group in one task. These operators cut the sorted table into
-slices of about equal size, run the window inside each slice, and carry a few numbers across the
-cuts. A group with a third of all rows is then spread over a third of the slices.
+Spark's own window sorts each group in one task. These operators find the large groups in a
+sample, cut them into ordered slices of about equal size, run the window inside each slice, and
+carry a few numbers across the cuts. All other groups go through the window whole.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.parallelism import shuffle_width
+from tallyhouse.operators.joins import lookup_join, null_safe_join
+from tallyhouse.plans.parallelism import split_count
 from tallyhouse.plans.scratch import materialize
 
-# Several slices per shuffle partition even out the hashing of slices onto partitions.
-SLICES_PER_PARTITION = 8
-MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
 _SLICE = "_slice"
@@ -62,28 +60,28 @@ def with_running(
     sort it downwards. No keys mean the whole table. `df` is read several times, so materialize
     it first if it is costly to compute or could differ between two reads.
     """
-    if [field.dataType for field in df.select(*order).schema] == [DateType()]:
-        # With one row per calendar day, no group can be large.
+    # `_position` lists the keys and then the order, so it sorts the whole table group by group.
+    values = [as_column(value).alias(f"_{index}") for index, value in enumerate([*keys, *order])]
+    placed = df.withColumns({"_group": F.xxhash64(F.lit(0), *keys), "_position": F.struct(*values)})
+    order_types = [field.dataType for field in placed.schema["_position"].dataType[len(keys) :]]
+    # With one row per calendar day, no group can be large.
+    cuts = [] if order_types == [DateType()] else _sample_cuts(placed)
+    if not cuts:
         return df.withColumns(_running_within(keys, order, measures))
+    is_large = F.col("_group").isin({cut.group for cut in cuts})
+    sliced = _with_slice(placed, is_large, [cut.position for cut in cuts])
 
-    group = _as_struct(keys or [F.lit(0)])
-    position = F.struct(group.alias("group"), _as_struct(order).alias("order"))
-    cuts, cut_count = _sample_cuts(df, position)
-    sliced = df.withColumn(_SLICE, _count_below(cuts, cut_count, position))
-
-    # Only the group of a cut can reach across it. That leaves at most two rows per slice in
-    # `carried`, which bounds both its window and its broadcast by 2 * MAX_SLICES.
-    cut_groups = cuts["group"]
-    crosses_a_cut = F.get(cut_groups, _count_below(cut_groups, cut_count, group)) == group
+    # `carried` has a row per slice of a large group: at most twice as many as there are cuts.
+    # That bounds both its window and its broadcast.
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carries = [
         measure.aggregate(measure.aggregate(measure.value)).over(earlier).alias(f"_before_{name}")
         for name, measure in measures.items()
     ]
-    carried = sliced.where(crosses_a_cut).groupBy(*keys, _SLICE).agg(*carries)
+    carried = sliced.where(is_large).groupBy(*keys, _SLICE).agg(*carries)
 
-    within = sliced.withColumns(_running_within([*keys, _SLICE], order, measures))
-    joined = lookup_join(within, F.broadcast(carried), [*keys, _SLICE], "left", match_nulls=True)
+    within = sliced.drop("_group").withColumns(_running_within([*keys, _SLICE], order, measures))
+    joined = null_safe_join(within, F.broadcast(carried), [*keys, _SLICE], "left")
     totals = {
         name: measure.combine(F.col(f"_before_{name}"), F.col(name))
         for name, measure in measures.items()
@@ -139,32 +137,32 @@ def _running_within(
     }
 
 
-def _as_struct(values: Sequence[ColumnOrName]) -> Column:
-    return F.struct(*[as_column(value).alias(f"_{index}") for index, value in enumerate(values)])
-
-
-def _sample_cuts(df: DataFrame, position: Column) -> tuple[Column, int]:
-    """Evenly spaced positions from a bounded sample, as a sorted array literal, and their count.
+def _sample_cuts(placed: DataFrame) -> list[Row]:
+    """Evenly spaced rows of the large groups, in order: each one's `group` and JSON `position`.
 
-    The sample only balances the slices: any sorted cuts give the same final result.
+    The sample has a fixed size and only balances the work: any cuts give the same final result.
     """
-    slices = min(SLICES_PER_PARTITION * shuffle_width(df.sparkSession), MAX_SLICES)
-    positions = df.select(position.alias("position"))
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(df.count(), 1))
-    every_nth = F.filter(
-        F.sort_array(F.collect_list("position")), lambda _, index: index % SAMPLES_PER_SLICE == 0
+    size = split_count(placed.sparkSession) * SAMPLES_PER_SLICE
+    sample = (
+        placed.sample(min(1.0, size / max(placed.count(), 1)), seed=0)
+        .orderBy("_position")
+        .limit(2 * size)
+        .select(F.col("_group").alias("group"), F.to_json("_position").alias("position"))
+        .collect()
     )
-    sampled = positions.sample(fraction, seed=0).agg(every_nth.alias("cuts"))
-    text, count = sampled.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType))
-    return F.sort_array(cuts), count
+    sightings = Counter(row.group for row in sample)
+    return [cut for cut in sample[::SAMPLES_PER_SLICE] if sightings[cut.group] > SAMPLES_PER_SLICE]
 
 
-def _count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than `value`, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))])
+def _with_slice(placed: DataFrame, is_large: Column, cuts: Sequence[str]) -> DataFrame:
+    """Replace `_position` with the number of cuts below it, or with null outside large groups.
 
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) < value, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per level, which keeps it in generated code.
+    """
+    level_type = ArrayType(placed.schema["_position"].dataType)
+    descend = F.expr(f"2 * {_SLICE} + if(get(_level, {_SLICE}) < _position, 1, 0)")
+    searched = placed.withColumn(_SLICE, F.when(is_large, 0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), level_type)
+        searched = searched.withColumn("_level", level).withColumn(_SLICE, descend)
+    return searched.drop("_level", "_position")

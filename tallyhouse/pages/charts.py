@@ -107,12 +107,9 @@ def page_audit(scraped: DataFrame) -> DataFrame:
 
 
 def failures(scraped: DataFrame) -> DataFrame:
-    """A `reason` for every failed row, and for every page, with a null `row_no`, that gave none."""
-    page_reason = F.coalesce(
-        F.concat(F.lit("unreadable markup: "), "markup_error"),
-        F.when(F.size("records") == 0, F.col("status")),
-    )
-    pages = scraped.select("page_id", "url", page_reason.alias("reason")).dropna(subset="reason")
+    """A `reason` for every failed row and, with a null `row_no`, for every page without rows."""
+    barren = scraped.where(F.size("records") == 0)
+    pages = barren.select("page_id", "url", F.col("status").alias("reason"))
     missing = [F.when(F.col(f"movie_{part}").isNull(), part) for part in ("name", "year", "rating")]
     row_reason = F.concat(F.lit("missing "), F.concat_ws(", ", *missing))
     rows = scraped.select("page_id", "url", F.inline("records")).where("failed")

@@ -1,4 +1,4 @@
-"""The facts about a physical plan that decide whether it scales."""
+"""The facts about a plan that decide whether it scales."""
 
 from __future__ import annotations
 
@@ -39,3 +39,10 @@ def summarize_plan(df: DataFrame) -> PlanSummary:
         scanned_columns=tuple(frozenset(re.findall(r"(\w+)#", scan)) for scan in scans),
         text=text,
     )
+
+
+def input_fits_broadcast(df: DataFrame) -> bool:
+    """Whether all the files that `df` reads are together within Spark's broadcast threshold."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -13,22 +13,32 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Several pieces per shuffle partition even out the hashing of pieces onto partitions.
+SPLITS_PER_PARTITION = 8
+MAX_SPLITS = 16_384
+
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a hot group has to be spread over to use the whole cluster."""
+    """The number of partitions that it takes to keep the whole cluster busy."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def split_count(spark: SparkSession) -> int:
+    """The number of salts or slices that hot groups are split into."""
+    return min(SPLITS_PER_PARTITION * shuffle_width(spark), MAX_SPLITS)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give a scan one partition per core before costly per-row work, if it has fewer.
 
-    Large inputs already have enough partitions and are not shuffled.
+    Large tables already have enough partitions and are not shuffled. A stream always is, since
+    any of its batches may be a single file.
     """
+    if scan.isStreaming:
+        return scan.repartition(shuffle_width(scan.sparkSession))
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

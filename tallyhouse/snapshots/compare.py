@@ -25,15 +25,13 @@ LIKENESS_TIERS = {
 }
 
 
-def pair_by_position(
-    lines: DataFrame, columns: Sequence[str] = MANDATORY_COLUMNS, *, in_key_order: bool = False
-) -> DataFrame:
+def pair_by_position(lines: DataFrame, columns: Sequence[str] = MANDATORY_COLUMNS) -> DataFrame:
     """Pair each key's i-th old and new row, ordered by description, department and file order.
 
     The raw lines are read once; only the wanted columns are kept for the passes that follow.
     """
     rows = materialize(parse_rows(lines.select("side", "line_no", "line_text"), columns), "rows")
-    return pairing.pair_by_occurrence(rows, KEY, ORDER_IN_KEY, columns, in_key_order=in_key_order)
+    return pairing.pair_by_occurrence(rows, KEY, ORDER_IN_KEY, columns)
 
 
 def side_by_side(pairs: DataFrame, columns: Sequence[str] = MANDATORY_COLUMNS) -> DataFrame:
@@ -42,6 +40,11 @@ def side_by_side(pairs: DataFrame, columns: Sequence[str] = MANDATORY_COLUMNS) -
     return pairing.compare_columns(labelled, columns)
 
 
+def differing(pairs: DataFrame, columns: Sequence[str] = MANDATORY_COLUMNS) -> DataFrame:
+    """The pairs that the report would not call a complete match."""
+    return pairs.where(~pairing.complete_match(columns))
+
+
 def pair_by_likeness(lines: DataFrame) -> DataFrame:
     """Like the report, but each row is paired with the most alike row of its key.
 

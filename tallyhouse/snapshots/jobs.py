@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.merging import merge_with_origin, store_originals
 from tallyhouse.operators.pairing import stack_sides
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.snapshots import audit, compare
 from tallyhouse.snapshots.layout import (
     COLUMN_OF,
@@ -52,12 +53,13 @@ def compare_extracts(
     report_path = answer_path(output, "comparison")
     columns = [COLUMN_OF[field] for field in fields]
     lines = read_deliveries(spark, old_path, new_path)
-    pairs = compare.pair_by_position(lines, columns, in_key_order=True)
-    report = compare.side_by_side(pairs, columns)
+    pairs = compare.pair_by_position(lines, columns)
     if mode is ReportMode.MISMATCHES:
-        report = report.where(~F.col("complete_match"))
-    write_csv(_with_report_header(report, fields), report_path)
-    return report
+        pairs = compare.differing(pairs, columns)
+    pairs = materialize(pairs, "pairs")
+    in_key_order = compare.side_by_side(pairs.orderBy(*KEY, "occurrence"), columns)
+    write_csv(_with_report_header(in_key_order, fields), report_path)
+    return compare.side_by_side(pairs, columns)
 
 
 def export_sorted(lines: DataFrame, output: str) -> str:
@@ -73,19 +75,17 @@ def audit_extracts(lines: DataFrame, output: str) -> DataFrame:
     return save_answers(answers, output)["summary"]
 
 
-def open_master(first_delivery: DataFrame, path: str) -> StoredTable:
-    """The master table at `path`, started from the lines of an extract if there is none yet."""
-    master = StoredTable(first_delivery.sparkSession, path, KEY)
-    store_originals(master, parse_rows(first_delivery))
-    return master
+def merge_into_master(delivery: DataFrame, path: str) -> DataFrame:
+    """Merge the lines of one extract into the master table at `path`, and return the master.
 
-
-def merge_into_master(master: StoredTable, delivery: DataFrame) -> DataFrame:
-    """Replace every key of a redelivered extract as a whole, and return the master afterwards.
-
-    `origin` tells whether a row's key was `kept` from the first delivery, `replaced` or `inserted`.
+    The first delivery starts the table. Every later one replaces each of its keys as a whole.
+    `origin` tells whether a row's key was `kept` from the first, `replaced` or `inserted`.
     """
-    merge_with_origin(master, parse_rows(delivery), "replaced")
+    master = StoredTable(delivery.sparkSession, path, KEY, large_keys=True)
+    if master.exists():
+        merge_with_origin(master, parse_rows(delivery), "replaced")
+    else:
+        store_originals(master, parse_rows(delivery))
     return master.read()
 
 

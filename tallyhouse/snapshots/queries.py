@@ -57,7 +57,8 @@ def diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of `diff` that differ in a mandatory field."""
-    return diff(spark, data_dir).where(~F.col("complete_match"))
+    pairs = compare.pair_by_position(_lines(spark, data_dir))
+    return compare.side_by_side(compare.differing(pairs))
 
 
 def sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +109,9 @@ def shop_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the old extract as the master, merge the new one into it, and return the result."""
     archive = load_table(spark, data_dir, ARCHIVE_TABLE)
-    master = jobs.open_master(archived_file(archive, OLD_FILE), scratch_folder(spark, "master"))
-    merged = jobs.merge_into_master(master, archived_file(archive, NEW_FILE))
+    master = scratch_folder(spark, "master")
+    jobs.merge_into_master(archived_file(archive, OLD_FILE), master)
+    merged = jobs.merge_into_master(archived_file(archive, NEW_FILE), master)
     shown = merged.select("line_no", *MANDATORY_COLUMNS, "origin")
     return shown.withColumnRenamed("value", "value_text")
 

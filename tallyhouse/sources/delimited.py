@@ -6,12 +6,13 @@ token, cannot skip recurring headers and does not tell why or where a line was r
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, quoted
+from tallyhouse.functions.columns import ColumnOrName, as_column, quoted
 from tallyhouse.functions.conversion import convert_text
 from tallyhouse.functions.text import matches_whole
 from tallyhouse.plans.scratch import materialize
@@ -58,7 +59,8 @@ def csv_fields(line: ColumnOrName) -> Column:
     terminated = F.concat(line, F.lit(","))
     fields = F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"), 1)
     well_formed = matches_whole(terminated, f"(?:(?:{_CSV_FIELD}),)*+")
-    return F.when(well_formed, F.transform(fields, unquote))
+    plain = ~as_column(line).contains('"')
+    return F.when(plain, F.split(line, ",")).when(well_formed, F.transform(fields, unquote))
 
 
 def _without_carriage_return() -> Column:
@@ -81,19 +83,19 @@ def split_csv(
     Empty lines and header lines are dropped. Headers may recur, because exports are often run
     together; they are recognised by the name of the first column.
     """
-    text = _without_carriage_return()
-    first_field = F.substring_index(text, ",", 1)
-    has_enough_fields = text.contains(",") | F.lit(len(header) == 1)
-    is_header = first_field.isin(header[0], f'"{header[0]}"') & has_enough_fields
-    fields = F.transform(csv_fields(text), lambda field: F.when(~field.isin(*null_tokens), field))
+    after_name = "," if len(header) > 1 else r"\r?\z"
+    skipped = F.col("line_text").rlike(rf'\A(?:\r?\z|("?){re.escape(header[0])}\1{after_name})')
+    fields = F.transform(csv_fields("_line"), lambda field: F.when(~field.isin(*null_tokens), field))
     reason = F.when(F.col("fields").isNull(), "unclosed quote").when(
         F.size("fields") != len(header),
         F.format_string(f"%d fields instead of {len(header)}", F.size("fields")),
     )
     return (
-        lines.where((text != "") & ~is_header)
+        lines.where(~skipped)
+        .withColumn("_line", _without_carriage_return())
         .withColumn("fields", fields)
         .withColumn("reject_reason", reason)
+        .drop("_line")
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, null_safe_join
 from tallyhouse.sources.filesystem import SharedPath
 
 # After this many merges the table is rewritten as one folder, which keeps reads cheap.
@@ -35,14 +35,20 @@ class BatchId(NamedTuple):
 
 
 class StoredTable:
-    """A table under `path` whose rows are replaced key by key. Null is an ordinary key."""
+    """A table under `path` whose rows are replaced key by key. Null is an ordinary key.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    Set `large_keys` if one key can hold any number of rows; reads then look out for hot keys.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], *, large_keys: bool = False
+    ) -> None:
         if not path:
             raise ValueError("A table folder is required.")
         self.keys = list(keys)
         self._spark = spark
         self._path = path
+        self._join = partial(lookup_join, match_nulls=True) if large_keys else null_safe_join
         self._commits = SharedPath(spark, f"{path}/commits").count_matching("*.json")
         self._state = {"schema": None, "folders": [], "applied": {}}
         if self._commits:
@@ -68,12 +74,11 @@ class StoredTable:
         if not later:
             return base.drop(_DELETED, "_version")
         changes = reduce(DataFrame.unionByName, later)
-        current = lookup_join(
+        current = self._join(
             base.unionByName(changes.where(~F.col(_DELETED))),
             changes.groupBy(*self.keys).agg(F.max("_version").alias("_latest")),
             self.keys,
             "left_anti",
-            match_nulls=True,
             condition=F.col("_version") < F.col("_latest"),
         )
         return current.drop(_DELETED, "_version")

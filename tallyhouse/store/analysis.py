@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, null_safe_join
 from tallyhouse.operators.ranking import (
     highest_first,
     keep_group_max,
@@ -111,7 +111,7 @@ def best_selling_artist(invoices: DataFrame, tracks: DataFrame) -> DataFrame:
 def spend_on_top_artist(invoices: DataFrame, tracks: DataFrame) -> DataFrame:
     """What each customer spent on the best-selling artist, largest first."""
     one_artist = F.broadcast(best_selling_artist(invoices, tracks))
-    own_tracks = lookup_join(tracks, one_artist, ARTIST, "left_semi", match_nulls=True)
+    own_tracks = null_safe_join(tracks, one_artist, ARTIST, "left_semi")
     lines = invoice_lines(invoices.where(F.col("customer_id").isNotNull()), *CUSTOMER)
     return (
         lookup_join(lines, own_tracks, ["track_id"])

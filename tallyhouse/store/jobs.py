@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.sources.sinks import save_answers
 from tallyhouse.sources.tables import require_schema
 from tallyhouse.store import analysis
@@ -34,4 +34,4 @@ def run_analysis(
     }
     saved = save_answers(answers, output)
     countries, leaders = saved["invoices_by_country"], saved["top_customer"]
-    return lookup_join(countries, leaders, ["billing_country"], "left", match_nulls=True)
+    return null_safe_join(countries, leaders, ["billing_country"], "left")

@@ -30,9 +30,10 @@ def top_type_by_nation(star: StarSchema) -> DataFrame:
     buyers = star.orders.select(
         F.col("o_orderkey").alias("l_orderkey"), F.col("o_custkey").alias("c_custkey")
     )
-    typed = lookup_join(star.lineitem.select("l_orderkey", "l_partkey").dropna(), types, ["l_partkey"])
+    lines = star.lineitem.select("l_orderkey", "l_partkey").dropna()
+    typed = lookup_join(lines, types, ["l_partkey"])
     counts = (
-        lookup_join(typed, buyers, ["l_orderkey"])
+        lookup_join(typed, buyers, ["l_orderkey"], keys_like=lines)
         .groupBy("c_custkey", "p_type")
         .agg(F.count("*").alias("lines"))
         .join(star.customer, "c_custkey")

@@ -26,7 +26,7 @@ from tallyhouse.sources.sinks import answer_path
 from tallyhouse.sources.stored import BatchId, StoredTable
 from tallyhouse.store.analysis import monthly_genre_sales
 from tallyhouse.store.tables import GENRE
-from tallyhouse.streaming.runner import Feed, checkpointed, maintain_table
+from tallyhouse.streaming.runner import Feed, checkpointed, drop_repeats, maintain_table
 
 MAX_PUBLICATION_GAP = timedelta(hours=168)
 
@@ -46,7 +46,7 @@ def loyalty_balances(
 
 def live_scores(deliveries: DataFrame, folder: str) -> Feed:
     """The score of every inning, from a ball-by-ball feed that resends rows."""
-    return maintain_table(innings_scores(deliveries), folder, ["match_id", "inning"])
+    return maintain_table(innings_scores(drop_repeats(deliveries)), folder, ["match_id", "inning"])
 
 
 def genre_revenue(invoices: DataFrame, tracks: DataFrame, folder: str) -> Feed:
@@ -92,8 +92,8 @@ def matched_reports(
     """Append each case and vaccination report of one place and day published close together."""
 
     def distinct_reports(reports: DataFrame, published: str, *figures: str) -> DataFrame:
-        once = reports.dropDuplicates([*REPORT_KEY, "reported_at"])
-        return once.select(*REPORT_KEY, F.col("reported_at").alias(published), *figures)
+        once = drop_repeats(reports.select(*REPORT_KEY, "reported_at", *figures))
+        return once.withColumnRenamed("reported_at", published)
 
     cases = distinct_reports(deaths, "deaths_reported_at", "population", "new_cases")
     doses = distinct_reports(vaccinations, "vaccinations_reported_at", "new_vaccinations")
@@ -119,8 +119,8 @@ def film_history(pages: DataFrame, folder: str) -> Feed:
     # therefore deduplicated as separate facts.
     facts = ranks.selectExpr(
         "url", "key.*", "stack(2, fetched_at, NULL, NULL, value) AS (seen_at, rank)"
-    ).distinct()
-    history = facts.groupBy(*film_on_list).agg(
+    )
+    history = drop_repeats(facts).groupBy(*film_on_list).agg(
         F.min("rank").alias("best_rank"),
         F.min("seen_at").alias("first_seen"),
         F.max("seen_at").alias("last_seen"),
@@ -139,14 +139,11 @@ def extract_balance(lines: DataFrame, folder: str) -> Feed:
 
     def apply(shops: StoredTable, arrived: DataFrame, batch: BatchId) -> None:
         ledger = StoredTable(arrived.sparkSession, answer_path(folder, "ledger"), MANDATORY_COLUMNS)
-        with temporary_table(count_alike_rows(arrived), "alike-rows") as counts:
-            if ledger.exists():
-                entries = counts.join(ledger.read(), ledger.keys, "left").fillna({"surplus": 0})
-            else:
-                entries = counts.withColumn("surplus", F.lit(0))
+        entries = _with_surplus(count_alike_rows(arrived), ledger)
+        with temporary_table(entries, "ledger-entries") as touched:
             before = F.col("surplus")
             after = before + F.col("old_count") - F.col("new_count")
-            moves = entries.groupBy("shop_code").agg(
+            moves = touched.groupBy("shop_code").agg(
                 F.sum("old_count").alias("old_rows"),
                 F.sum("new_count").alias("new_rows"),
                 F.sum(_positive_part(after) - _positive_part(before)).alias("only_old"),
@@ -154,10 +151,17 @@ def extract_balance(lines: DataFrame, folder: str) -> Feed:
             )
             accumulate(shops, moves, dict.fromkeys(moves.columns[1:], F.sum), batch)
             if not ledger.has_applied(batch):
-                ledger.merge(entries.select(*ledger.keys, after.alias("surplus")), batch)
+                ledger.merge(touched.select(*ledger.keys, after.alias("surplus")), batch)
 
     return maintain_table(lines, folder, ["shop_code"], apply)
 
 
+def _with_surplus(counts: DataFrame, ledger: StoredTable) -> DataFrame:
+    if not ledger.exists():
+        return counts.withColumn("surplus", F.lit(0))
+    known = ledger.read_matching(counts.select(*ledger.keys))
+    return counts.join(known, ledger.keys, "left").fillna({"surplus": 0})
+
+
 def _positive_part(number: Column) -> Column:
     return F.greatest(number, F.lit(0))

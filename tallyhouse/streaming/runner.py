@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources.sinks import answer_path
 from tallyhouse.sources.stored import BatchId, StoredTable
 
-# A backlog is worked off in batches of this size, which also bounds any one key's rows per batch.
-MAX_BYTES_PER_BATCH = 64 * 2**30
+# A backlog is worked off in batches of this size.
+MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_arrivals(
@@ -24,6 +25,21 @@ def read_arrivals(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def drop_repeats(stream: DataFrame) -> DataFrame:
+    """Let each distinct row through once, when it first arrives.
+
+    Streaming deduplication has no map-side step, so all copies of a much-resent row would be
+    shuffled to one task. Each Arrow batch is therefore deduplicated where it is read.
+    """
+
+    def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(within_batches, stream.schema).distinct()
+
+
 @dataclass(frozen=True)
 class Feed:
     """A stream that is ready to run, and a way to `read` the table it maintains.

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -44,6 +46,12 @@ def rows(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of the rows that the fullest task of the last stage produces."""
+    sizes = Counter(df.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def text_of_parts(folder: Path) -> list[str]:
     """The content of a folder's part files, in name order."""
     return [part.read_bytes().decode() for part in sorted(folder.glob("part-*"))]
