@@ -34,8 +34,8 @@ def chase_win_probability(
     """
     states = materialize(_chase_states(deliveries, matches, overs_seen), "chases")
     examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(states)
-    training = examples.where(F.col("day") < cutoff).withColumn("label", F.col("chase_won").cast("int"))
-    later = examples.where(F.col("day") >= cutoff)
+    examples = examples.withColumn("label", F.col("chase_won").cast("int"))
+    training, later = examples.where(F.col("day") < cutoff), examples.where(F.col("day") >= cutoff)
     chases, won = training.agg(F.count("*"), F.count_if("chase_won")).first()
     if 0 < won < chases:
         # The penalty amounts to a standard normal prior on each standardised coefficient.
@@ -59,7 +59,6 @@ def _chase_states(deliveries: DataFrame, matches: DataFrame, overs_seen: int) ->
         F.count_if(seen & F.col("dismissal_kind").isNotNull()).alias("wickets"),
         F.bool_or(chasing & ~seen).alias("went_on"),
     )
-    outcomes = outright_wins(matches).select(
-        "match_id", match_day().alias("day"), (F.col("result_type") == BY_WICKETS).alias("chase_won")
-    )
+    chase_won = (F.col("result_type") == BY_WICKETS).alias("chase_won")
+    outcomes = outright_wins(matches).select("match_id", match_day().alias("day"), chase_won)
     return states.where("went_on").join(outcomes, "match_id")

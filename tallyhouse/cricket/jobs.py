@@ -17,7 +17,7 @@ from tallyhouse.plans.parallelism import run_together
 from tallyhouse.plans.scratch import temporary_table
 from tallyhouse.sources import delimited
 from tallyhouse.sources.lines import read_numbered_lines
-from tallyhouse.sources.sinks import save_answers
+from tallyhouse.sources.sinks import answer_path, save_answers, write_parquet
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import column_types, require_schema
 
@@ -58,8 +58,9 @@ def profile_match_lines(lines: DataFrame, output: str) -> DataFrame:
     Names come from the file's header. A file that lacks one is read with the usual header.
     """
     header = delimited.read_header(lines, MATCH_HEADER[0]) or MATCH_HEADER
+    profile_path = answer_path(output, "profile")
     with temporary_table(delimited.split_csv(lines, header), "match-records") as records:
-        profile = save_answers({"profile": delimited.profile_csv(records, header)}, output)["profile"]
+        profile = write_parquet(delimited.profile_csv(records, header), profile_path)
         typed = delimited.typed_records(records, delimited.inferred_types(profile)).drop("line_no")
         save_answers({"records": typed, "rejected_lines": delimited.rejected(records)}, output)
     return profile

@@ -150,7 +150,9 @@ WITH RECURSIVE played AS (
     UNION ALL
     SELECT own.iteration + 1, own.team, own.games, own.wins,
            (own.wins + 1) / (2 / (own.strength + 1) + sum(1 / (own.strength + other.strength)))
-    FROM played p JOIN ratings own ON own.team = p.team JOIN ratings other ON other.team = p.opponent
+    FROM played p
+    JOIN ratings own ON own.team = p.team
+    JOIN ratings other ON other.team = p.opponent
     WHERE own.iteration < 20
     GROUP BY own.iteration, own.team, own.games, own.wins, own.strength
 )

@@ -38,10 +38,10 @@ def team_strength(matches: DataFrame, iterations: int = ITERATIONS) -> DataFrame
 
 
 def _head_to_head(matches: DataFrame) -> DataFrame:
-    home, away = F.col("team1"), F.col("team2")
+    home, away, winner = F.col("team1"), F.col("team2"), F.col("winner")
     return (
-        matches.where((home != away) & F.col("winner").isin(home, away))
+        matches.where((home != away) & winner.isin(home, away))
         .selectExpr("winner", "stack(2, team1, team2, team2, team1) AS (team, opponent)")
         .groupBy("team", "opponent")
-        .agg(F.count("*").alias("games"), F.count_if(F.col("winner") == F.col("team")).alias("wins"))
+        .agg(F.count("*").alias("games"), F.count_if(winner == F.col("team")).alias("wins"))
     )

@@ -8,7 +8,7 @@ def whole_number(text: str, sql_type: str) -> str:
 
 
 def with_thousands(number: str) -> str:
-    """SQL that rounds a number and groups its digits, leaving zero blank."""
+    """SQL for the nearest whole number with its digits grouped, leaving zero blank."""
     return f"""CASE WHEN round({number}) = 0 THEN ''
                ELSE format('{{:,}}', round({number})::HUGEINT) END"""
 

@@ -12,7 +12,7 @@ DISTINCT_SKETCH_BITS = 14
 
 
 def distinct_sketch(*values: ColumnOrName, where: Column | None = None) -> Column:
-    """A HyperLogLog aggregate of the combinations of `values`; read it with `hll_sketch_estimate`."""
+    """A HyperLogLog aggregate of the combinations of `values`, for `hll_sketch_estimate`."""
     fingerprint = F.xxhash64(*values)
     counted = fingerprint if where is None else F.when(where, fingerprint)
     return F.hll_sketch_agg(counted, DISTINCT_SKETCH_BITS)

@@ -52,7 +52,9 @@ def city_prices(sales: DataFrame) -> DataFrame:
     return summary.withColumnRenamed("median", "median_price")
 
 
-def price_percentiles(sales: DataFrame, percentiles: Sequence[int] = PRICE_PERCENTILES) -> DataFrame:
+def price_percentiles(
+    sales: DataFrame, percentiles: Sequence[int] = PRICE_PERCENTILES
+) -> DataFrame:
     """Estimated price percentiles per land use. Each estimate is a price that was really paid.
 
     The sketch holds whole cents, because a double cannot hold every price exactly.

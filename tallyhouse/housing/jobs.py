@@ -30,8 +30,9 @@ def clean_table(source: DataFrame, target: str) -> DataFrame:
     sales = require_columns(source, cleaning.NEEDED_COLUMNS, cleaning.SALES)
     table = sales_table(sales.sparkSession, answer_path(target, "sales"))
     with temporary_table(cleaning.with_sale_key(sales), "filled-sales") as keyed:
+        missing = _missing(sales, "before fill").union(_missing(keyed, "after fill"))
         reports = {
-            "missing_addresses": _missing(sales, "before fill").union(_missing(keyed, "after fill")),
+            "missing_addresses": missing,
             "removed_duplicates": cleaning.repeated_sales(keyed),
         }
         cleaned = cleaning.finish_cleaning(keyed)

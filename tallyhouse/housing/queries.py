@@ -38,7 +38,8 @@ def property_address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner address beside its street, city and state."""
-    return cleaning.split_owner_address(_sales(spark, data_dir).select("unique_id", "owner_address"))
+    addresses = _sales(spark, data_dir).select("unique_id", "owner_address")
+    return cleaning.split_owner_address(addresses)
 
 
 def vacancy_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,8 @@ FROM file_lines WHERE line_text <> '' QUALIFY sort_position <= 5
 
 def study_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row and column count of each table that the studies read."""
-    scans = run_together(spark, [partial(load_table, spark, data_dir, name) for name in STUDY_TABLES])
-    return table_shapes(dict(zip(STUDY_TABLES, scans)))
+    loads = [partial(load_table, spark, data_dir, name) for name in STUDY_TABLES]
+    return table_shapes(dict(zip(STUDY_TABLES, run_together(spark, loads))))
 
 
 def first_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,8 @@ def purchase_sequence(orders: DataFrame, menu: DataFrame) -> DataFrame:
 
 def top_item(orders: DataFrame, menu: DataFrame) -> DataFrame:
     """The most purchased dish and its count. A tie goes to the first name in sort order."""
-    counts = purchases(orders, menu).groupBy("product_name").agg(F.count("*").alias("purchase_count"))
+    dishes = purchases(orders, menu).groupBy("product_name")
+    counts = dishes.agg(F.count("*").alias("purchase_count"))
     return counts.orderBy(*highest_first("purchase_count", "product_name")).limit(1)
 
 

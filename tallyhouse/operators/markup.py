@@ -90,7 +90,9 @@ def extract_lists(
             rows = pa.array([rows_of(content.as_py()) for content in batch["html"]], arrow_type)
             yield batch.append_column("rows", rows).drop_columns("html")
 
-    return spread(pages.withColumn("html", F.col("html").cast("binary"))).mapInArrow(extract, schema)
+    # As bytes, a page with invalid UTF-8 still gets through to Python.
+    as_bytes = pages.withColumn("html", F.col("html").cast("binary"))
+    return spread(as_bytes).mapInArrow(extract, schema)
 
 
 def explode_rows(lists: DataFrame, *kept: str) -> DataFrame:

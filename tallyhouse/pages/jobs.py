@@ -26,7 +26,7 @@ def extract_rows(
     fields: Mapping[str, Field],
     required: Sequence[str] = (),
 ) -> DataFrame:
-    """Scrape any pages: one line per row with its fields, `failed` if a `required` one is missing."""
+    """Scrape any pages into rows of fields; a row has `failed` if a `required` one is missing."""
     lists = extract_lists(pages.select("page_id", "html"), container, row, fields)
     return explode_rows(lists, "page_id").withColumn("failed", ~none_null(required))
 
@@ -37,7 +37,8 @@ def export_chart_records(pages: DataFrame, output: str, file_format: str = "parq
     Returns all records, failed ones included. No page or row can stop the export.
     """
     sinks.require_export_format(file_format)
-    records_path, failures_path = (sinks.answer_path(output, name) for name in ("records", "failures"))
+    records_path = sinks.answer_path(output, "records")
+    failures_path = sinks.answer_path(output, "failures")
     scraped = materialize(charts.scrape(pages), "scraped")
     records, failures = charts.all_records(scraped), charts.failures(scraped)
     sound = records.where(~F.col("failed")).select(charts.RECORD)
@@ -59,9 +60,8 @@ def upsert_rankings(spark: SparkSession, batches: Iterable[Batch], path: str) ->
 
 
 def _merge_pages(table: StoredTable, pages: DataFrame, batch: BatchId) -> None:
-    usable = charts.scrape(pages).select(
-        "url", "page_id", "fetched_at", charts.sound_records().alias("records")
-    )
-    latest = newer_than_stored(table, usable.where(F.size("records") > 0), ["fetched_at", "page_id"])
+    scraped = charts.scrape(pages).withColumn("records", charts.sound_records())
+    usable = scraped.where(F.size("records") > 0).drop("status")
+    latest = newer_than_stored(table, usable, ["fetched_at", "page_id"])
     rows = latest.select("url", "page_id", "fetched_at", F.inline("records"))
     table.merge(rows.select("url", "row_no", "page_id", "fetched_at", *charts.RECORD), batch)

@@ -86,7 +86,8 @@ QUALIFY rank() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) =
 
 RANK_MOVES = f"""
 WITH ranks AS ({_FILM_RANKS}), steps AS (
-    SELECT url, page_id, lag(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS earlier
+    SELECT url, page_id,
+           lag(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS earlier
     FROM (SELECT DISTINCT url, fetched_at, page_id FROM ranks) QUALIFY earlier IS NOT NULL
 ), compared AS (
     SELECT s.page_id, movie_name, movie_year, s.url,

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.merging import merge_with_origin, store_originals
 from tallyhouse.operators.pairing import stack_sides

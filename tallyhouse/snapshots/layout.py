@@ -30,7 +30,7 @@ COLUMN_OF = {field: re.sub("(?<=[a-z])(?=[A-Z])", "_", field).lower() for field
 COLUMNS = tuple(COLUMN_OF.values())
 
 # The fields that every comparison covers, in report order.
-MANDATORY_FIELDS = ("Period", "ShopCode", "Barcode", "Description", "DeptDescription", "Qty", "Value")
+MANDATORY_FIELDS = tuple("Period ShopCode Barcode Description DeptDescription Qty Value".split())
 MANDATORY_COLUMNS = tuple(COLUMN_OF[field] for field in MANDATORY_FIELDS)
 
 KEY = ("shop_code", "barcode")
@@ -47,7 +47,7 @@ def compared_fields(extra_fields: Sequence[str] = ()) -> list[str]:
 
 
 def parse_rows(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
-    """Replace `line_text` with the given columns, skipping empty lines and repairing ragged ones."""
+    """Replace `line_text` with `columns`, skipping empty lines and repairing ragged ones."""
     return split_ragged_tsv(lines, COLUMNS, columns)
 
 

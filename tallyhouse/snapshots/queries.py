@@ -46,8 +46,8 @@ def diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return only the pairs that differ, also comparing supplier, status and URL."""
     old, new = _raw_files(spark, data_dir)
-    output = scratch_folder(spark, "mismatch-report")
-    return jobs.compare_extracts(spark, old, new, output, WATCHED_FIELDS, jobs.ReportMode.MISMATCHES)
+    output, mode = scratch_folder(spark, "mismatch-report"), jobs.ReportMode.MISMATCHES
+    return jobs.compare_extracts(spark, old, new, output, WATCHED_FIELDS, mode)
 
 
 def diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +66,8 @@ def sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def export(file_name: str, path: str) -> DataFrame:
         written = jobs.export_sorted(scan_lines(spark, path), scratch_folder(spark, "export"))
-        return read_numbered_lines(spark, written).select(
-            F.lit(file_name).alias("file_name"), F.col("line_no").alias("sort_position"), "line_text"
-        )
+        lines = read_numbered_lines(spark, written).withColumnRenamed("line_no", "sort_position")
+        return lines.select(F.lit(file_name).alias("file_name"), "*")
 
     files = zip([OLD_FILE, NEW_FILE], _raw_files(spark, data_dir))
     old, new = run_together(spark, [partial(export, *file) for file in files])

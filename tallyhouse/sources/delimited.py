@@ -70,7 +70,7 @@ def _without_carriage_return() -> Column:
 def read_header(lines: DataFrame, first_name: str | None = None) -> list[str] | None:
     """The column names on the first non-empty line, or on the first starting with `first_name`."""
     text = _without_carriage_return()
-    candidate = text != "" if first_name is None else F.col("line_text").startswith(f"{first_name},")
+    candidate = text != "" if first_name is None else text.startswith(f"{first_name},")
     first = lines.where(candidate).orderBy("line_no").limit(1).select(csv_fields(text)).first()
     return first[0] if first else None
 
@@ -85,7 +85,7 @@ def split_csv(
     """
     after_name = "," if len(header) > 1 else r"\r?\z"
     skipped = F.col("line_text").rlike(rf'\A(?:\r?\z|("?){re.escape(header[0])}\1{after_name})')
-    fields = F.transform(csv_fields("_line"), lambda field: F.when(~field.isin(*null_tokens), field))
+    fields = F.transform(csv_fields("_line"), lambda text: F.when(~text.isin(*null_tokens), text))
     reason = F.when(F.col("fields").isNull(), "unclosed quote").when(
         F.size("fields") != len(header),
         F.format_string(f"%d fields instead of {len(header)}", F.size("fields")),

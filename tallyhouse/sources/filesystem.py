@@ -24,6 +24,10 @@ class SharedPath:
         """The number of entries in this folder whose name matches a glob pattern."""
         return len(self._files.globStatus(self._to_path(self._path, pattern)) or ())
 
+    def names(self) -> list[str]:
+        """The names of the entries in this folder."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
     def read_json(self) -> Any:
         stream = self._files.open(self._path)
         try:

@@ -114,6 +114,11 @@ class StoredTable:
         )
         self._add_changes(changes.select(*map(quoted, after.columns), _DELETED), batch)
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that may be expired once no earlier reader and no writer is running."""
+        stored = {f"data/{name}" for name in SharedPath(self._spark, f"{self._path}/data").names()}
+        return sorted(f"{self._path}/{folder}" for folder in stored - set(self._state["folders"]))
+
     def _add_changes(self, changes: DataFrame, batch: BatchId | None) -> None:
         rows = changes.where(~F.col(_DELETED)).drop(_DELETED)
         if not self.exists():

@@ -155,10 +155,10 @@ def reconcile_invoices(invoices: DataFrame, tracks: DataFrame) -> DataFrame:
     lines = F.coalesce("invoice_lines", F.array())
     amounts = F.array_compact(F.transform(lines, lambda line: line.unit_price * line.quantity))
     summed = F.aggregate("amounts", F.lit(0).cast(MONEY), lambda a, b: (a + b).cast(MONEY))
-    priced = invoices.select(
-        "invoice_id", "total", F.size(lines).cast("bigint").alias("line_count"), amounts.alias("amounts")
-    ).withColumns(
-        {"lines_total": summed, "unpriced_lines": F.col("line_count") - F.size("amounts")}
+    priced = (
+        invoices.withColumns({"line_count": F.size(lines).cast("bigint"), "amounts": amounts})
+        .withColumn("lines_total", summed)
+        .withColumn("unpriced_lines", F.col("line_count") - F.size("amounts"))
     )
     sold = invoices.select("invoice_id", F.explode("invoice_lines.track_id").alias("track_id"))
     unknown = (

@@ -36,6 +36,8 @@ ADDRESSES = [
 TEAMS = [None, "Ants", "ants", "Bees", "Cats", "Dogs", "Elks", "Fox "]
 MATCH_DATES = [None, "2019-05-01", "2019-12-31", "2020-01-01", "2019-02-30", "2020-1-1", "7/4/2016"]
 RESULTS = [None, "runs", "runs", "wickets", "wickets", "tie", "Runs"]
+FILE_NAMES = ["old.DETAIL", "new.DETAIL", "matches.csv", "OLD.DETAIL"]
+SHOPS_AND_BARCODES = [("1", ""), ("10", "5"), ("1_2", "3"), ("1", "2_3"), ("", "")]
 TRACK_IDS = [f"T{number}" for number in range(30)]
 
 
@@ -65,7 +67,8 @@ def _tables(rng: random.Random) -> dict[str, list[dict]]:
     def maybe(choices: Mapping[str, list]) -> dict | None:
         return _pick(rng, choices) if rng.random() < 0.9 else None
 
-    line = {"track_id": [None, "gone", *TRACK_IDS], "unit_price": MONEY, "quantity": [None, 0, 1, 2]}
+    sold = [None, "gone", *TRACK_IDS]
+    line = {"track_id": sold, "unit_price": MONEY, "quantity": [None, 0, 1, 2]}
     rep = {"title": NAMES, "last_name": NAMES, "first_name": NAMES, "levels": [None, "L8", "L10"]}
     some_ids = [None, *range(6)]
     tracks = draw(
@@ -101,7 +104,7 @@ def _tables(rng: random.Random) -> dict[str, list[dict]]:
         **dict.fromkeys(["batsman", "bowler", "player_dismissed", "fielder"], NAMES),
         **dict.fromkeys(["batting_team", "bowling_team"], TEAMS),
     )
-    files = draw(500, "line_no", file_name=["old.DETAIL", "new.DETAIL", "matches.csv", "OLD.DETAIL"])
+    files = draw(500, "line_no", file_name=FILE_NAMES)
     return {
         "diner_orders": draw(200, customer_id=NAMES, order_date=DAYS, product_id=[*some_ids, 99])
         + draw(3, customer_id=["undated"], product_id=[1, 2, 7])
@@ -176,7 +179,9 @@ def _tables(rng: random.Random) -> dict[str, list[dict]]:
         ),
         "lineitem": draw(150, l_orderkey=list(range(14)), l_partkey=[*some_ids, 99]),
         "orders": [{"o_orderkey": key, "o_custkey": rng.choice(some_ids)} for key in range(12)],
-        "customer": [{"c_custkey": key, "c_nationkey": [0, 0, 1, 2, None][key]} for key in range(5)],
+        "customer": [
+            {"c_custkey": key, "c_nationkey": home} for key, home in enumerate([0, 0, 1, 2, None])
+        ],
         "nation": [{"n_nationkey": key, "n_name": "N", "n_regionkey": key} for key in range(3)],
         "region": [{"r_regionkey": key, "r_name": "R"} for key in range(2)],
         "part": [{"p_partkey": key, "p_type": NAMES[key % 5]} for key in range(6)],
@@ -189,7 +194,7 @@ def _pick(rng: random.Random, choices: Mapping[str, list | Callable]) -> dict:
 
 def _extract_line(rng: random.Random) -> str:
     fields = [rng.choice(["x"] * 20 + ["", "NA", '"', "\\", " a,b "]) for _ in range(34)]
-    fields[2], fields[29] = rng.choice([("1", ""), ("10", "5"), ("1_2", "3"), ("1", "2_3"), ("", "")])
+    fields[2], fields[29] = rng.choice(SHOPS_AND_BARCODES)
     fields[5], fields[8] = rng.choice(NAMES[1:]), rng.choice(["", "dairy"])
     fields[14] = rng.choice(["1", "1", "1.0", "-2", "", "1e3", "1" * 13, "1\r"])
     fields[15] = rng.choice(["0.50", "0.50", "0.12345", ".5"])

@@ -48,14 +48,14 @@ def test_the_match_report_saves_the_data_behind_each_chart(spark, export, saved,
     assert_rows(saved("toss_advantage"), [(3, 5, 60.0, "60.00")])
     shares = [("runs", "A", 2, 1, 50.0), ("runs", "B", 2, 2, 50.0), ("wickets", "B", 1, 1, 100.0)]
     assert_rows(saved("winner_shares"), shares)
-    binned = saved("margin_histogram").groupBy("result_type").agg(F.count("*"), F.sum("match_count"))
-    assert_rows(binned, [("runs", 10, 4), ("wickets", 10, 1)])
+    bins = saved("margin_histogram").groupBy("result_type")
+    assert_rows(bins.agg(F.count("*"), F.sum("match_count")), [("runs", 10, 4), ("wickets", 10, 1)])
 
 
 def test_profiling_delivers_the_records_with_their_inferred_types(spark, export, saved, tmp_path):
     jobs.profile_match_lines(read_numbered_lines(spark, export), str(tmp_path))
-    expected = dict.fromkeys(jobs.MATCH_HEADER, "string") | {"id": "bigint", "result_margin": "double"}
-    assert dict(saved("records").dtypes) == expected
+    numeric = {"id": "bigint", "result_margin": "double"}
+    assert dict(saved("records").dtypes) == dict.fromkeys(jobs.MATCH_HEADER, "string") | numeric
     assert saved("records").count() == 6
 
 
@@ -98,7 +98,9 @@ def _chases(data_dir, comparison):
         SELECT match_id, result_type = 'wickets' FROM cricket_matches
         WHERE result_type IN ('runs', 'wickets')
           AND {sql.real_date("match_date")} {comparison} DATE '2020-01-01'
-          AND match_id IN (SELECT match_id FROM cricket_deliveries WHERE inning = 2 AND over_no >= 10)
+          AND match_id IN (
+              SELECT match_id FROM cricket_deliveries WHERE inning = 2 AND over_no >= 10
+          )
     """
     return dict(sql_rows(data_dir, query))
 

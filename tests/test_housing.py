@@ -121,7 +121,8 @@ def test_price_estimates_beat_the_median_on_later_sales(spark, large_dir):
     later = queries.price_estimates(spark, large_dir).collect()
 
     def error(estimate):
-        return statistics.mean(abs(math.log(estimate(row) / float(row.sale_price))) for row in later)
+        ratios = [estimate(row) / float(row.sale_price) for row in later]
+        return statistics.mean(abs(math.log(ratio)) for ratio in ratios)
 
     assert error(lambda row: row.predicted_price) <= 0.65 * error(lambda row: median)
 

@@ -20,7 +20,8 @@ def facts(spark):
 @pytest.fixture
 def labels(table):
     """Has a repeated key and a null key, lacks some keys, and uses a narrower key type."""
-    return table("key int, label string", [(0, "twin"), (None, "none")] + [(k, "x") for k in range(400)])
+    ordinary = [(key, "x") for key in range(400)]
+    return table("key int, label string", [(0, "twin"), (None, "none"), *ordinary])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

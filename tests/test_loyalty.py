@@ -19,10 +19,9 @@ def january(day):
 
 # Three customers' purchases as (day, dish), the menu, and the two members' join dates.
 PURCHASES = {
-    "A": [(january(day), dish) for day, dish in [(1, 1), (1, 2), (7, 2), (10, 3), (11, 3), (11, 3)]],
-    "B": [(january(day), dish) for day, dish in [(1, 2), (2, 2), (4, 1), (11, 1), (16, 3)]]
-    + [(date(2021, 2, 1), 3)],
-    "C": [(january(day), dish) for day, dish in [(1, 3), (1, 3), (7, 3)]],
+    "A": [("01-01", 1), ("01-01", 2), ("01-07", 2), ("01-10", 3), ("01-11", 3), ("01-11", 3)],
+    "B": [("01-01", 2), ("01-02", 2), ("01-04", 1), ("01-11", 1), ("01-16", 3), ("02-01", 3)],
+    "C": [("01-01", 3), ("01-01", 3), ("01-07", 3)],
 }
 DISHES = [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)]
 JOINED = [("A", january(7)), ("B", january(9))]
@@ -30,7 +29,11 @@ JOINED = [("A", january(7)), ("B", january(9))]
 
 @pytest.fixture(scope="module")
 def example(table):
-    orders = [(customer, *bought) for customer, visits in PURCHASES.items() for bought in visits]
+    orders = [
+        (customer, date.fromisoformat(f"2021-{day}"), dish)
+        for customer, purchases in PURCHASES.items()
+        for day, dish in purchases
+    ]
     given = {ORDERS: orders, MENU: DISHES, MEMBERS: JOINED}
     return [table(SCHEMAS[name], rows) for name, rows in given.items()]
 
@@ -86,7 +89,9 @@ def test_the_study_refuses_tables_of_another_shape(example, tmp_path):
 
 
 def test_loading_takes_text_never_doubles_and_keeps_the_tables_on_refusal(spark, example, tmp_path):
-    orders, menu, members = (df.select([df[c].cast("string") for c in df.columns]) for df in example)
+    orders, menu, members = (
+        typed.select([typed[name].cast("string") for name in typed.columns]) for typed in example
+    )
     namespace = Namespace(spark, "restaurant", str(tmp_path))
     for _ in range(2):
         jobs.load_tables(orders, menu, members, namespace)

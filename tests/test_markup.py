@@ -88,8 +88,11 @@ def _links_by_brute_force(page):
 
 
 def test_random_tag_soup_reads_as_with_the_standard_tokenizer(extract):
-    tokens = """<nav>|</nav>|<li>|<LI class=x>|</li>|<a>|<a href='1>2'>|<a  href = "&lt;">|</A >|<a/>
-        |<b>|</b>|<br>|</br>|<!-- <li> -->|<script>"<a>"</script>|<!DOCTYPE x>| x |&amp;|1 < 2|é"""
+    tokens = [
+        *["<nav>", "</nav>", "<li>", "<LI class=x>", "</li>", "<b>", "</b>", "<br>", "</br>"],
+        *["<a>", "<a href='1>2'>", '<a  href = "&lt;">', "</A >", "<a/>"],
+        *["<!-- <li> -->", '<script>"<a>"</script>', "<!DOCTYPE x>", " x\n", "&amp;", "1 < 2", "é"],
+    ]
     rng = random.Random(3)
-    pages = ["".join(rng.choices(tokens.split("|"), k=40)) for _ in range(2000)]
+    pages = ["".join(rng.choices(tokens, k=40)) for _ in range(2000)]
     assert extract(pages) == [_links_by_brute_force(page) for page in pages]

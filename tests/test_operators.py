@@ -56,7 +56,8 @@ def test_ties_are_kept_or_broken_as_asked(table):
     leaders = [(1, 2, 5), (1, None, 5)]
     assert_rows(ranking.keep_group_max(scores, ["key"], "x", ["id"]), leaders)
     assert_rows(ranking.keep_leading_totals(scores, ["key"], "x"), leaders)
-    assert_rows(ranking.top_per_group(scores, ["key"], ranking.highest_first("x", "id")), leaders[:1])
+    best_first = ranking.highest_first("x", "id")
+    assert_rows(ranking.top_per_group(scores, ["key"], best_first), leaders[:1])
 
 
 def test_a_profile_counts_nan_as_null_and_copes_with_any_name_or_type(table):

@@ -26,7 +26,7 @@ def fetched(table):
     """Pages of one url from (page id, day of the fetch, status, html)."""
 
     def build(*pages):
-        rows = [(key, "u", datetime(2024, 1, day), status, html) for key, day, status, html in pages]
+        rows = [(key, "u", datetime(2024, 1, day), *answer) for key, day, *answer in pages]
         return table(charts.PAGES_SCHEMA, rows)
 
     return build
@@ -42,7 +42,8 @@ def test_an_export_goes_on_past_bad_rows_and_pages(spark, fetched, tmp_path, fil
         return spark.read.load(str(tmp_path / name), file_format, header=True, escape='"')
 
     assert saved("records").columns == ["name", "rank", "year", "rating"]
-    assert_rows(saved("records"), [("Mr. Example", "1", "1990", "8.5"), (' A, "B"', "3", "1990", "8.5")])
+    records = [("Mr. Example", "1", "1990", "8.5"), (' A, "B"', "3", "1990", "8.5")]
+    assert_rows(saved("records"), records)
     reasons = [(1, 2, "missing rating"), (2, None, "http_error"), (3, None, "no_response")]
     failures = saved("failures").selectExpr("int(page_id)", "int(row_no)", "reason")
     assert_rows(failures, [*reasons, (4, None, "no_list")])
@@ -50,7 +51,8 @@ def test_an_export_goes_on_past_bad_rows_and_pages(spark, fetched, tmp_path, fil
 
 def test_a_ranking_is_replaced_whole_and_only_by_a_later_usable_page(spark, fetched, tmp_path):
     def arrive(*page):
-        current = jobs.upsert_rankings(spark, [(BatchId(str(page[0])), fetched(page))], str(tmp_path))
+        batch = BatchId(str(page[0])), fetched(page)
+        current = jobs.upsert_rankings(spark, [batch], str(tmp_path))
         return sorted(row.movie_name for row in current.collect())
 
     assert arrive(5, 2, 200, listing(film(1, "A"), film(2, "B"))) == ["A", "B"]
@@ -61,11 +63,16 @@ def test_a_ranking_is_replaced_whole_and_only_by_a_later_usable_page(spark, fetc
 
 def test_moves_skip_unusable_fetches_and_use_a_films_best_rank(fetched):
     first = listing(film(1, "A"), film(2, "B"), film(3, "C"), film(4, "E"))
-    second = listing(film(9, "B"), film(1, "B"), film(2, "A"), film(3, "D"), film(4, "E"))
-    pages = fetched((9, 1, 200, first), (8, 2, 500, second), (7, 3, 200, second), (6, 4, 200, second))
+    later = listing(film(9, "B"), film(1, "B"), film(2, "A"), film(3, "D"), film(4, "E"))
+    pages = fetched((9, 1, 200, first), (8, 2, 500, later), (7, 3, 200, later), (6, 4, 200, later))
     moves = charts.rank_moves(charts.scrape(pages)).drop("movie_year", "url")
-    expected = [("A", 1, 2, "down"), ("B", 2, 1, "up"), ("C", 3, None, "left"), ("D", None, 3, "entered")]
-    assert_rows(moves, [(7, *move) for move in expected])
+    expected = [
+        (7, "A", 1, 2, "down"),
+        (7, "B", 2, 1, "up"),
+        (7, "C", 3, None, "left"),
+        (7, "D", None, 3, "entered"),
+    ]
+    assert_rows(moves, expected)
 
 
 def test_each_page_is_parsed_once(fetched):

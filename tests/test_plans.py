@@ -53,7 +53,8 @@ def test_group_limits_apply_before_the_shuffle(spark, sample_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [loyalty.member_ranking, store.top_genre, store.top_type_by_nation, cricket.result_check]
+    "query",
+    [loyalty.member_ranking, store.top_genre, store.top_type_by_nation, cricket.result_check],
 )
 def test_no_table_is_broadcast_unless_it_is_small(spark, sample_dir, as_if_large, query):
     assert "Broadcast" not in summarize_plan(query(spark, sample_dir)).text
@@ -88,7 +89,8 @@ def _session(master, checkpoint_dir=None):
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one():
-    assert scratch.scratch_folder(_session("yarn", "hdfs:///shared"), "x").startswith("hdfs:///shared/")
+    cluster = _session("yarn", "hdfs:///shared")
+    assert scratch.scratch_folder(cluster, "x").startswith("hdfs:///shared/")
     assert scratch.scratch_folder(_session("local[2]"), "x")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(_session("yarn"), "x")

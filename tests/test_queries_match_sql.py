@@ -177,5 +177,6 @@ def test_query_matches_sql(spark, sample_dir, awkward_dir, empty_dir, query, sql
     ],
 )
 def test_the_comparison_notices_differences(spark, sample_dir, other):
+    menu = spark.read.parquet(f"{sample_dir}/diner_menu.parquet")
     with pytest.raises(AssertionError):
-        assert_matches_sql(spark.read.parquet(f"{sample_dir}/diner_menu.parquet"), sample_dir, other)
+        assert_matches_sql(menu, sample_dir, other)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,7 +45,8 @@ def report(spark, extracts, tmp_path):
 
     def run(old, new, **options):
         jobs.compare_extracts(spark, *extracts(old, new), str(tmp_path), **options)
-        parts = [csv.DictReader(part.splitlines()) for part in text_of_parts(tmp_path / "comparison")]
+        texts = text_of_parts(tmp_path / "comparison")
+        parts = [csv.DictReader(text.splitlines()) for text in texts]
         return parts[0].fieldnames, [record for part in parts for record in part]
 
     return run
@@ -65,8 +67,12 @@ def test_keys_match_as_pairs_even_if_they_read_or_sort_alike(report):
 def test_repeated_keys_pair_by_description_and_then_file_order(report):
     old = [line(Description="c"), line(Description="b", Qty="9"), line(Description="b", Qty="1")]
     _, records = report(old, [line(Description=' a, "x" ', Qty="9.0")])
-    seen = [(r["Old_Description"], r["New_Description"], r["Old_Qty"], r["Qty_check"]) for r in records]
-    assert seen == [("b", ' a, "x" ', "9", "mismatch"), ("b", "", "1", "mismatch"), ("c", "", "", "match")]
+    shown = itemgetter("Old_Description", "New_Description", "Old_Qty", "Qty_check")
+    assert list(map(shown, records)) == [
+        ("b", ' a, "x" ', "9", "mismatch"),
+        ("b", "", "1", "mismatch"),
+        ("c", "", "", "match"),
+    ]
 
 
 def test_extra_fields_come_last_and_once_and_a_rerun_replaces_the_report(report):
@@ -97,8 +103,9 @@ def test_a_report_of_many_files_is_in_key_order(report, as_if_large):
     ],
 )
 def test_bad_arguments_are_refused_before_anything_is_read(spark, arguments, complaint):
+    valid = {"old_path": "a", "new_path": "b", "output": "c"}
     with pytest.raises(ValueError, match=complaint):
-        jobs.compare_extracts(spark, **{"old_path": "a", "new_path": "b", "output": "c"} | arguments)
+        jobs.compare_extracts(spark, **valid | arguments)
 
 
 def test_one_key_of_identical_lines_is_paired_across_many_tasks(spark, as_if_large):
@@ -147,9 +154,8 @@ def test_merging_a_delivery_again_changes_nothing(awkward_lines, tmp_path):
 def test_pairing_by_likeness_flags_only_what_changed(spark, extracts):
     old = [("b", "1", "1"), ("c", "1", "1"), ("d", "1", "1"), ("e", "7", "7"), ("f", "8", "8")]
     new = [("a", "0", "0"), ("b", "1", "1"), ("c", "1", "2"), ("d", "3", "3"), ("z", "7", "7")]
-    files = extracts(
-        *[[line(Description=d, Qty=q, Value=v) for d, q, v in side] for side in (old, [*new, new[0]])]
-    )
+    sides = old, [*new, new[0]]
+    files = extracts(*[[line(Description=d, Qty=q, Value=v) for d, q, v in side] for side in sides])
     pairs = compare.pair_by_likeness(jobs.read_deliveries(spark, *files))
     expected = [
         ("b", "b", "identical"),
@@ -175,7 +181,8 @@ def test_likeness_uses_each_row_once_and_finds_every_identical_pair(spark, reque
     every_row = f"SELECT file_name, line_no, shop_code, barcode FROM ({sql.ROWS})"
     assert sorted(used) == sorted(sql_rows(data_dir, every_row))
     assert len(pairs) == len(sql_rows(data_dir, sql.FULL_REPORT))
-    cancelled = sum(old - only_old for _, old, _, only_old, _ in sql_rows(data_dir, sql.SHOP_BALANCE))
+    shops = sql_rows(data_dir, sql.SHOP_BALANCE)
+    cancelled = sum(old - only_old for _, old, _, only_old, _ in shops)
     assert sum(pair.paired_on == "identical" and pair.complete_match for pair in pairs) == cancelled
 
 

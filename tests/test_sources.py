@@ -55,7 +55,7 @@ def test_csv_types_are_inferred_and_bad_lines_set_aside(spark, tmp_path):
     content = ["id,x.y,name,none", '1,2,"a,b",', "", "id,x.y,name,none", '-3,0.5,"NA",N/A', "4,5"]
     (tmp_path / "in.csv").write_bytes("\r\n".join([*content, '6,7,"open,']).encode())
     records, rejected = delimited.read_csv(spark, str(tmp_path / "in.csv"))
-    assert [data_type for _, data_type in records.dtypes] == ["bigint", "double", "string", "string"]
+    assert list(dict(records.dtypes).values()) == ["bigint", "double", "string", "string"]
     assert_rows(records, [(1, 2.0, "a,b", None), (-3, 0.5, None, None)])
     reasons = [("4,5\r", "2 fields instead of 4"), ('6,7,"open,', "unclosed quote")]
     assert_rows(rejected.drop("line_no"), reasons)
@@ -69,7 +69,8 @@ def test_csv_dates_can_follow_a_pattern(spark, tmp_path):
 
 def test_written_csv_keeps_commas_quotes_and_spaces(table, tmp_path):
     values = ["a,b", 'say "x"', " padded ", "back\\slash", ""]
-    sinks.write_csv(table("a string, b string, c string, d string, e string", [values]), str(tmp_path))
+    one_row = table("a string, b string, c string, d string, e string", [values])
+    sinks.write_csv(one_row, str(tmp_path))
     assert list(csv.reader(text_of_parts(tmp_path)[-1].splitlines())) == [list("abcde"), values]
 
 
@@ -89,7 +90,8 @@ def test_bad_output_arguments_are_refused(spark, tmp_path):
 
 
 def test_columns_are_found_despite_case_and_spaces(table):
-    assert require_columns(table("` ID ` int, Other int", []), ["id"], "t").columns == ["id", "Other"]
+    sloppy = table("` ID ` int, Other int", [])
+    assert require_columns(sloppy, ["id"], "t").columns == ["id", "Other"]
     with pytest.raises(SchemaError, match="id is ambiguous; day is missing"):
         require_columns(table("id int, `id ` int", []), ["id", "day"], "t")
     with pytest.raises(SchemaError, match="id is string, not int"):

@@ -42,7 +42,8 @@ def test_replacing_inserts_updates_deletes_and_writes_only_those(spark, reopen,
     reopen().replace(table(SCHEMA, before), table(SCHEMA, after))
     assert_rows(reopen().read(), [*after, ("untouched", 5)])
     [written] = set((tmp_path / "data").iterdir()) - folders
-    assert_rows(spark.read.parquet(str(written)).select("key"), [("updated",), ("inserted",), (None,)])
+    changes = spark.read.parquet(str(written))
+    assert_rows(changes.select("key"), [("updated",), ("inserted",), (None,)])
 
 
 def test_a_merge_that_fails_midway_changes_nothing(spark, started, reopen):
@@ -78,6 +79,7 @@ def test_totals_accumulate_once_per_batch_across_compactions(reopen, table, monk
         accumulate(reopen(), totals, {"x": F.sum}, BatchId("feed", number))
     assert_rows(reopen().read(), [(None, 4), *[(f"only {number}", None) for number in range(4)]])
     assert len({path.rsplit("/", 1)[0] for path in reopen().read().inputFiles()}) == 2
+    assert len(reopen().unused_folders()) == 3
 
 
 def test_a_stopped_backfill_goes_on_with_the_first_unapplied_batch(spark, reopen):

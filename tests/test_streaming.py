@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -56,10 +58,8 @@ class Inbox:
             draft.rename(draft.with_name(f"{part}.parquet"))
 
     def feed(self):
-        streams = [
-            read_arrivals(self._spark, str(self._folder / name), SCHEMAS[name], max_bytes_per_batch=1)
-            for name in self._streamed
-        ]
+        file_by_file = partial(read_arrivals, self._spark, max_bytes_per_batch=1)
+        streams = [file_by_file(str(self._folder / name), SCHEMAS[name]) for name in self._streamed]
         fixed = [load_table(self._spark, self._data_dir, name) for name in self._fixed]
         return self._build(*streams, *fixed, str(self._folder / "live"))
 

@@ -62,6 +62,7 @@ def test_ranks_equal_a_plain_window_with_nulls_last(skewed, order, dense):
 
 
 def test_only_qualifying_rows_are_ranked(table):
-    values = table("x int, counts boolean", [(1, False), (2, True), (2, True), (2, None), (3, True)])
+    given = [(1, False), (2, True), (2, True), (2, None), (3, True)]
+    values = table("x int, counts boolean", given)
     ranked = windows.with_rank(values, [], "x", "place", where=F.col("counts"))
     assert_rows(ranked.select("x", "place"), [(1, None), (2, 1), (2, 1), (2, None), (3, 3)])
