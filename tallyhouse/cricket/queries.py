@@ -11,24 +11,24 @@ from tallyhouse.sources.lines import (
     ARCHIVE_TABLE,
     archived_file,
     read_numbered_lines,
-    restore_files,
+    restored_files,
 )
 from tallyhouse.sources.tables import load_table
 
 
-def _match_file(spark: SparkSession, data_dir: str) -> str:
-    return restore_files(load_table(spark, data_dir, ARCHIVE_TABLE), [jobs.MATCH_FILE])[0]
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, ARCHIVE_TABLE)
 
 
 def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explore the raw match export, save every answer and return the frequency tables."""
-    output = scratch_folder(spark, "match-report")
-    return jobs.explore_matches(spark, _match_file(spark, data_dir), output)
+    with restored_files(_archive(spark, data_dir), jobs.MATCH_FILE) as [path]:
+        return jobs.explore_matches(spark, path, scratch_folder(spark, "match-report"))
 
 
 def match_csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type and missing values of each column of the raw match export."""
-    lines = archived_file(load_table(spark, data_dir, ARCHIVE_TABLE), jobs.MATCH_FILE)
+    lines = archived_file(_archive(spark, data_dir), jobs.MATCH_FILE)
     return jobs.profile_match_lines(lines, scratch_folder(spark, "match-profile"))
 
 
@@ -36,8 +36,8 @@ def match_csv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw match export into a stored copy of the match table, and return it."""
     folder = scratch_folder(spark, "match-upsert")
     table = jobs.open_match_table(load_table(spark, data_dir, MATCHES), f"{folder}/matches")
-    lines = read_numbered_lines(spark, _match_file(spark, data_dir))
-    return jobs.upsert_matches(table, lines, folder)
+    with restored_files(_archive(spark, data_dir), jobs.MATCH_FILE) as [path]:
+        return jobs.upsert_matches(table, read_numbered_lines(spark, path), folder)
 
 
 def match_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

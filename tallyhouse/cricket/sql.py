@@ -47,7 +47,7 @@ f[5] AS venue, f[6] AS team1, f[7] AS team2, f[8] AS toss_winner, f[9] AS toss_d
 f[10] AS winner, f[11] AS result_type, try_cast(f[12] AS DOUBLE) AS result_margin
 """
 
-_BALL_RUNS = "coalesce(batsman_runs, 0)::BIGINT + coalesce(extra_runs, 0)"
+BALL_RUNS = "coalesce(batsman_runs, 0)::BIGINT + coalesce(extra_runs, 0)"
 
 EXPORTED_MATCH_FREQUENCIES = f"""
 WITH exported AS (SELECT {_AS_MATCH} FROM ({CSV_RECORDS}))
@@ -205,14 +205,6 @@ INNINGS_BREAKDOWN = _frequencies(
     by="match_id, inning,",
 )
 
-INNINGS_SCORES = f"""
-SELECT match_id, inning, count(*) AS deliveries,
-       count(*) FILTER (extras_type IS NULL OR extras_type NOT IN ('wides', 'noballs'))
-           AS legal_balls,
-       sum({_BALL_RUNS})::BIGINT AS total_runs, count(dismissal_kind) AS wickets
-FROM (SELECT DISTINCT * FROM cricket_deliveries) GROUP BY 1, 2
-"""
-
 RESULT_CHECK = f"""
 SELECT s.match_id, deliveries, first_runs, second_runs,
        CASE WHEN m.match_id IS NULL THEN 'unknown_match'
@@ -222,9 +214,9 @@ SELECT s.match_id, deliveries, first_runs, second_runs,
               OR result_type = 'tie' AND second_runs = first_runs THEN 'agrees'
             ELSE 'differs' END AS status
 FROM (
-    SELECT match_id, coalesce(sum(total_runs) FILTER (inning = 1), 0)::BIGINT AS first_runs,
-           coalesce(sum(total_runs) FILTER (inning = 2), 0)::BIGINT AS second_runs
-    FROM ({INNINGS_SCORES}) GROUP BY 1
+    SELECT match_id, coalesce(sum({BALL_RUNS}) FILTER (inning = 1), 0)::BIGINT AS first_runs,
+           coalesce(sum({BALL_RUNS}) FILTER (inning = 2), 0)::BIGINT AS second_runs
+    FROM (SELECT DISTINCT * FROM cricket_deliveries) GROUP BY 1
 ) s
 JOIN ({DELIVERY_COUNTS_BY_MATCH}) c ON c.match_id = s.match_id
 LEFT JOIN cricket_matches m ON m.match_id = s.match_id

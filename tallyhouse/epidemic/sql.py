@@ -15,7 +15,7 @@ def with_thousands(number: str) -> str:
 
 _DOSES = whole_number("new_vaccinations", "BIGINT")
 
-_NEW_TOTALS = f"""
+NEW_TOTALS = f"""
 sum(new_cases) AS total_cases, sum({whole_number("new_deaths", "INTEGER")})::BIGINT AS total_deaths
 """
 
@@ -67,7 +67,7 @@ UNION ALL SELECT 'continent', * FROM ({DEATHS_BY_CONTINENT})
 
 DAILY_TOTALS = f"""
 SELECT *, total_deaths / nullif(total_cases, 0) * 100 AS death_percentage
-FROM (SELECT report_date, {_NEW_TOTALS} FROM epi_deaths WHERE continent IS NOT NULL GROUP BY 1)
+FROM (SELECT report_date, {NEW_TOTALS} FROM epi_deaths WHERE continent IS NOT NULL GROUP BY 1)
 """
 
 JOINED_REPORTS = """
@@ -100,16 +100,3 @@ FROM (
     WHERE continent IS NOT NULL
 )
 """
-
-CURRENT_CONTINENT_TOTALS = f"""
-SELECT continent, report_date, count(*) AS locations, {_NEW_TOTALS}
-FROM ({CURRENT_REPORTS}) WHERE continent IS NOT NULL GROUP BY 1, 2
-"""
-
-REPORTS_WITHIN_A_WEEK = f"""
-SELECT DISTINCT location_name, report_date, deaths_reported_at, vaccinations_reported_at,
-       population, new_cases, new_vaccinations
-FROM ({JOINED_REPORTS})
-WHERE vaccinations_reported_at BETWEEN deaths_reported_at - INTERVAL 168 HOUR
-                                   AND deaths_reported_at + INTERVAL 168 HOUR
-"""

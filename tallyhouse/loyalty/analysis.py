@@ -115,11 +115,27 @@ def last_before_join(orders: DataFrame, menu: DataFrame, members: DataFrame) ->
     return nearest.select("customer_id", "product_name")
 
 
-def pre_join_totals(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """How many named dishes each member bought, and what they spent, before joining."""
+def member_days(
+    orders: DataFrame, menu: DataFrame, members: DataFrame, bonus_dish: str = BONUS_DISH
+) -> DataFrame:
+    """Each member's totals per day, beside each join date and how often it is on record.
+
+    Both sides of the join have at most one row per customer and calendar day.
+    """
+    visits = purchases(orders, menu).groupBy("customer_id", "order_date")
+    days = visits.agg(
+        F.count("product_name").alias("items"),
+        F.sum("price").alias("spent"),
+        F.sum(points_earned(bonus_dish)).alias("points"),
+    )
+    enrolments = members.groupBy("customer_id", "join_date").agg(F.count("*").alias("enrolments"))
+    return days.join(enrolments, "customer_id")
+
+
+def pre_join_totals(days: DataFrame) -> DataFrame:
+    """From `member_days`: each member's number of named dishes, and spend, before joining."""
     return (
-        _member_days(orders, menu, members)
-        .where(F.col("order_date") < F.col("join_date"))
+        days.where(F.col("order_date") < F.col("join_date"))
         .groupBy("customer_id")
         .agg(
             F.sum(F.col("items") * F.col("enrolments")).alias("total_items"),
@@ -128,26 +144,16 @@ def pre_join_totals(orders: DataFrame, menu: DataFrame, members: DataFrame) -> D
     )
 
 
-def new_year_promotion_points(
-    orders: DataFrame, menu: DataFrame, members: DataFrame, bonus_dish: str = BONUS_DISH
-) -> DataFrame:
-    """Points since joining, where joining in ISO week 1 earns the bonus on every dish for good."""
-    days = _member_days(orders, menu, members, bonus_dish)
+def new_year_promotion_points(days: DataFrame) -> DataFrame:
+    """From `member_days`: points since joining, all with the bonus if that was in ISO week 1."""
     since_joining = days.where(F.col("order_date") >= F.col("join_date"))
     return _promotion_points(since_joining, F.weekofyear("join_date") == 1)
 
 
-def first_week_promotion_points(
-    orders: DataFrame,
-    menu: DataFrame,
-    members: DataFrame,
-    bonus_dish: str = BONUS_DISH,
-    cutoff: date = PROMOTION_CUTOFF,
-) -> DataFrame:
-    """Members' points up to `cutoff`, where every dish earns the bonus in their first week."""
-    days = _member_days(orders, menu, members, bonus_dish).where(F.col("order_date") <= cutoff)
+def first_week_promotion_points(days: DataFrame, cutoff: date = PROMOTION_CUTOFF) -> DataFrame:
+    """From `member_days`: points up to `cutoff`, all with the bonus in a member's first week."""
     in_first_week = F.datediff("order_date", "join_date").between(0, PROMOTION_DAYS - 1)
-    return _promotion_points(days, in_first_week)
+    return _promotion_points(days.where(F.col("order_date") <= cutoff), in_first_week)
 
 
 def member_flag(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -166,22 +172,6 @@ def member_ranking(orders: DataFrame, menu: DataFrame, members: DataFrame) -> Da
     return with_rank(flagged, ["customer_id"], "order_date", "ranking", where=as_member)
 
 
-def _member_days(
-    orders: DataFrame, menu: DataFrame, members: DataFrame, bonus_dish: str = BONUS_DISH
-) -> DataFrame:
-    """Each member's totals per day, beside each join date and how often it is on record.
-
-    Both sides of the join have at most one row per customer and calendar day.
-    """
-    days = purchases(orders, menu).groupBy("customer_id", "order_date").agg(
-        F.count("product_name").alias("items"),
-        F.sum("price").alias("spent"),
-        F.sum(points_earned(bonus_dish)).alias("points"),
-    )
-    enrolments = members.groupBy("customer_id", "join_date").agg(F.count("*").alias("enrolments"))
-    return days.join(enrolments, "customer_id")
-
-
 def _promotion_points(days: DataFrame, promoted: Column) -> DataFrame:
     with_bonus = F.col("spent") * POINTS_PER_DOLLAR * BONUS_FACTOR
     points = F.when(promoted, with_bonus).otherwise(F.col("points")) * F.col("enrolments")

@@ -48,21 +48,29 @@ def run_study(
     menu = require_schema(menu, SCHEMAS[MENU], MENU)
     members = require_schema(members, SCHEMAS[MEMBERS], MEMBERS)
     tables = orders, menu, members
-    answers = {
-        "customer_summary": analysis.customer_summary(orders, menu, bonus_dish),
-        "first_items": analysis.first_items(orders, menu),
-        "favourite_items": analysis.favourite_items(orders, menu),
-        "top_item": analysis.top_item(orders, menu),
+    from_orders = {
+        "member_ranking": analysis.member_ranking(*tables),
         "purchase_sequence": analysis.purchase_sequence(orders, menu),
+        "member_days": analysis.member_days(*tables, bonus_dish),
         "last_before_join": analysis.last_before_join(*tables),
-        "pre_join_totals": analysis.pre_join_totals(*tables),
         "first_after_join": analysis.first_after_join(*tables),
-        "new_year_promotion_points": analysis.new_year_promotion_points(*tables, bonus_dish),
-        "first_week_promotion_points": analysis.first_week_promotion_points(*tables, bonus_dish),
-        "member_flag": analysis.member_flag(*tables),
-        "member_ranking": analysis.member_ranking(*tables),
+        "customer_summary": analysis.customer_summary(orders, menu, bonus_dish),
+        "favourite_items": analysis.favourite_items(orders, menu),
+        "top_item": analysis.top_item(orders, menu),
+    }
+    saved = save_answers(from_orders, output)
+
+    # The other answers follow from saved ones, without joining or shuffling all orders again.
+    first_visits = saved["purchase_sequence"].where(F.col("visit_no") == 1)
+    derived = {
+        "member_flag": saved["member_ranking"].drop("ranking"),
+        "first_items": first_visits.select("customer_id", "product_name").distinct(),
+        "pre_join_totals": analysis.pre_join_totals(saved["member_days"]),
+        "new_year_promotion_points": analysis.new_year_promotion_points(saved["member_days"]),
+        "first_week_promotion_points": analysis.first_week_promotion_points(saved["member_days"]),
     }
-    return save_answers(answers, output)["customer_summary"]
+    save_answers(derived, output)
+    return saved["customer_summary"]
 
 
 def _load_check(stored: DataFrame, name: str) -> DataFrame:

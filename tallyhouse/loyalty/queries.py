@@ -70,17 +70,17 @@ def last_before_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pre_join_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's items and spend before joining."""
-    return analysis.pre_join_totals(*load_all(spark, data_dir))
+    return analysis.pre_join_totals(analysis.member_days(*load_all(spark, data_dir)))
 
 
 def new_year_promotion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member points when joining in the first week of a year doubles everything."""
-    return analysis.new_year_promotion_points(*load_all(spark, data_dir))
+    return analysis.new_year_promotion_points(analysis.member_days(*load_all(spark, data_dir)))
 
 
 def first_week_promotion_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member points at the end of January when everything doubles for a week from joining."""
-    return analysis.first_week_promotion_points(*load_all(spark, data_dir))
+    return analysis.first_week_promotion_points(analysis.member_days(*load_all(spark, data_dir)))
 
 
 def member_flag(spark: SparkSession, data_dir: str) -> DataFrame:

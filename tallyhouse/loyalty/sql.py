@@ -1,10 +1,10 @@
 """The loyalty answers in plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
-_PURCHASES = "diner_orders JOIN diner_menu USING (product_id)"
-_MEMBER_PURCHASES = f"{_PURCHASES} JOIN diner_members USING (customer_id)"
+PURCHASES = "diner_orders JOIN diner_menu USING (product_id)"
+_MEMBER_PURCHASES = f"{PURCHASES} JOIN diner_members USING (customer_id)"
 
 
-def _points(promoted: str = "false") -> str:
+def points_sum(promoted: str = "false") -> str:
     rate = f"CASE WHEN product_name = 'sushi' OR {promoted} THEN 20 ELSE 10 END"
     return f"sum(price::BIGINT * {rate})::BIGINT AS total_points"
 
@@ -25,14 +25,14 @@ STORED_COLUMNS = " UNION ALL ".join(
 )
 
 TOTAL_SPEND = f"""
-SELECT customer_id, concat('$', sum(price)) AS total_spent FROM {_PURCHASES} GROUP BY 1
+SELECT customer_id, concat('$', sum(price)) AS total_spent FROM {PURCHASES} GROUP BY 1
 """
 
 VISIT_DAYS = """
 SELECT customer_id, count(DISTINCT order_date) AS visit_days FROM diner_orders GROUP BY 1
 """
 
-POINTS = f"SELECT customer_id, {_points()} FROM {_PURCHASES} GROUP BY 1"
+POINTS = f"SELECT customer_id, {points_sum()} FROM {PURCHASES} GROUP BY 1"
 
 CUSTOMER_SUMMARY = f"""
 SELECT v.customer_id, visit_days, total_spent, total_points
@@ -41,16 +41,10 @@ LEFT JOIN ({TOTAL_SPEND}) s ON v.customer_id IS NOT DISTINCT FROM s.customer_id
 LEFT JOIN ({POINTS}) p ON v.customer_id IS NOT DISTINCT FROM p.customer_id
 """
 
-BALANCES = f"""
-SELECT customer_id, count(*) AS purchases, sum(price)::BIGINT AS amount_spent, {_points()},
-       max(order_date) AS last_order_date
-FROM {_PURCHASES} GROUP BY 1
-"""
-
 PURCHASE_SEQUENCE = f"""
 SELECT customer_id, order_date, product_name,
        dense_rank() OVER (PARTITION BY customer_id ORDER BY order_date NULLS LAST) AS visit_no
-FROM {_PURCHASES}
+FROM {PURCHASES}
 """
 
 FIRST_ITEMS = f"""
@@ -58,12 +52,12 @@ SELECT DISTINCT customer_id, product_name FROM ({PURCHASE_SEQUENCE}) WHERE visit
 """
 
 TOP_ITEM = f"""
-SELECT product_name, count(*) AS purchase_count FROM {_PURCHASES}
+SELECT product_name, count(*) AS purchase_count FROM {PURCHASES}
 GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 1
 """
 
 FAVOURITE_ITEMS = f"""
-SELECT customer_id, product_name, count(product_name) AS order_count FROM {_PURCHASES}
+SELECT customer_id, product_name, count(product_name) AS order_count FROM {PURCHASES}
 GROUP BY 1, 2
 QUALIFY rank() OVER (PARTITION BY customer_id ORDER BY count(product_name) DESC) = 1
 """
@@ -86,12 +80,12 @@ FROM {_MEMBER_PURCHASES} WHERE order_date < join_date GROUP BY 1
 """
 
 NEW_YEAR_PROMOTION_POINTS = f"""
-SELECT customer_id, {_points("weekofyear(join_date) = 1")}
+SELECT customer_id, {points_sum("weekofyear(join_date) = 1")}
 FROM {_MEMBER_PURCHASES} WHERE order_date >= join_date GROUP BY 1
 """
 
 FIRST_WEEK_PROMOTION_POINTS = f"""
-SELECT customer_id, {_points("order_date BETWEEN join_date AND join_date + 6")}
+SELECT customer_id, {points_sum("order_date BETWEEN join_date AND join_date + 6")}
 FROM {_MEMBER_PURCHASES} WHERE order_date <= DATE '2021-01-31' GROUP BY 1
 """
 

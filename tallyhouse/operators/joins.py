@@ -11,6 +11,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyhouse.functions.columns import named, none_null, quoted
 from tallyhouse.plans.inspection import input_fits_broadcast
@@ -28,6 +29,18 @@ MAX_HOT_KEYS = 1000
 ROWS_PER_TILE = 1000
 
 
+def key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that equal keys share, taken as the types that the keys have in `like`.
+
+    Spark hashes text byte by byte, so keys with a case-insensitive collation are refused.
+    """
+    types = {key: like.schema[key].dataType for key in keys}
+    for key, data_type in types.items():
+        if isinstance(data_type, StringType) and not data_type.isUTF8BinaryCollation():
+            raise ValueError(f"The key {key} has a collation; normalise its text instead.")
+    return F.xxhash64(F.lit(0), *[F.col(key).try_cast(types[key]) for key in keys])
+
+
 def with_salt(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add a column that splits every group by a hash of `spread_by`.
 
@@ -79,9 +92,8 @@ def lookup_join(
     if not hot_hashes:
         return null_safe_join(facts, lookup, keys, how, condition)
 
-    # Both sides hash the keys as the same types, or equal keys could disagree on being hot.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(sampled.schema[key].dataType) for key in keys])
-    salts = F.when(key_hash.isin(hot_hashes), split_count(facts.sparkSession)).otherwise(1)
+    is_hot = key_hash(sampled, keys).isin(hot_hashes)
+    salts = F.when(is_hot, split_count(facts.sparkSession)).otherwise(1)
     salted = facts.withColumn("_hot_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_hot_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(salted, copies, [*keys, "_hot_salt"], how, condition).drop("_hot_salt")
@@ -174,7 +186,7 @@ def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
 
     A key that the sample misses is still joined exactly, only without salt.
     """
-    sample = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
+    sample = facts.select(key_hash(facts, keys).alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
     # The rollup's grand total comes out on top, followed by the most frequent keys.
     top = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     sightings = dict(top.collect())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
-from tallyhouse.operators.joins import lookup_join, null_safe_join
+from tallyhouse.operators.joins import key_hash, lookup_join, null_safe_join
 from tallyhouse.plans.parallelism import split_count
 from tallyhouse.plans.scratch import materialize
 
@@ -62,7 +62,7 @@ def with_running(
     """
     # `_position` lists the keys and then the order, so it sorts the whole table group by group.
     values = [as_column(value).alias(f"_{index}") for index, value in enumerate([*keys, *order])]
-    placed = df.withColumns({"_group": F.xxhash64(F.lit(0), *keys), "_position": F.struct(*values)})
+    placed = df.withColumns({"_group": key_hash(df, keys), "_position": F.struct(*values)})
     order_types = [field.dataType for field in placed.schema["_position"].dataType[len(keys) :]]
     # With one row per calendar day, no group can be large.
     cuts = [] if order_types == [DateType()] else _sample_cuts(placed)
@@ -145,7 +145,8 @@ def _sample_cuts(placed: DataFrame) -> list[Row]:
     size = split_count(placed.sparkSession) * SAMPLES_PER_SLICE
     sample = (
         placed.sample(min(1.0, size / max(placed.count(), 1)), seed=0)
-        .orderBy("_position")
+        .repartition(1)
+        .sortWithinPartitions("_position")
         .limit(2 * size)
         .select(F.col("_group").alias("group"), F.to_json("_position").alias("position"))
         .collect()

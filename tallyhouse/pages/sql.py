@@ -56,7 +56,7 @@ SELECT page_id, url, fetched_at, row_no, {text_of(_inner("title", "a"))} AS movi
 FROM ({CHART_ROWS}) WHERE http_status < 400
 """
 
-_FILM_RANKS = f"""
+FILM_RANKS = f"""
 SELECT url, fetched_at, page_id, movie_name, movie_year, min(movie_rank::INTEGER) AS place
 FROM ({_RECORDS}) WHERE NOT failed AND regexp_full_match(movie_rank, '[0-9]{{1,9}}') GROUP BY ALL
 """
@@ -85,7 +85,7 @@ QUALIFY rank() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) =
 """
 
 RANK_MOVES = f"""
-WITH ranks AS ({_FILM_RANKS}), steps AS (
+WITH ranks AS ({FILM_RANKS}), steps AS (
     SELECT url, page_id,
            lag(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS earlier
     FROM (SELECT DISTINCT url, fetched_at, page_id FROM ranks) QUALIFY earlier IS NOT NULL
@@ -100,12 +100,6 @@ SELECT *, CASE WHEN old_rank IS NULL THEN 'entered' WHEN new_rank IS NULL THEN '
 FROM compared WHERE old_rank IS DISTINCT FROM new_rank
 """
 
-FILM_HISTORY = f"""
-SELECT url, movie_name, movie_year, min(place) AS best_rank, min(fetched_at) AS first_seen,
-       max(fetched_at) AS last_seen, count(DISTINCT fetched_at) AS fetches
-FROM ({_FILM_RANKS}) GROUP BY ALL
-"""
-
 NAVIGATION_ITEMS = rf"""
 SELECT page_id, generate_subscripts(items, 1)::INTEGER AS row_no, unnest(items) AS item
 FROM (

@@ -43,14 +43,21 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     return _store(df, scratch_folder(df.sparkSession, label))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like `scratch_folder`, but the new folder is deleted when the block ends."""
+    path = scratch_folder(spark, label)
+    try:
+        yield path
+    finally:
+        SharedPath(spark, path).delete()
+
+
 @contextmanager
 def temporary_table(df: DataFrame, label: str = "step") -> Iterator[DataFrame]:
     """Like `materialize`, but the table is deleted when the block ends."""
-    path = scratch_folder(df.sparkSession, label)
-    try:
+    with temporary_folder(df.sparkSession, label) as path:
         yield _store(df, path)
-    finally:
-        SharedPath(df.sparkSession, path).delete()
 
 
 def remove_scratch(spark: SparkSession) -> None:

@@ -8,13 +8,13 @@ from tallyhouse.cricket import sql as cricket_sql
 from tallyhouse.cricket.jobs import MATCH_FILE, MATCH_HEADER
 from tallyhouse.epidemic.sql import whole_number
 from tallyhouse.functions.numbers import parse_integer
-from tallyhouse.plans.scratch import scratch_folder
+from tallyhouse.plans.scratch import materialize, scratch_folder
 from tallyhouse.snapshots import sql as snapshots_sql
 from tallyhouse.snapshots.layout import NEW_FILE, parse_rows
 from tallyhouse.sources import sinks
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.delimited import read_csv
-from tallyhouse.sources.lines import read_numbered_lines, restore_files, scan_lines
+from tallyhouse.sources.lines import read_numbered_lines, restored_files, scan_lines
 from tallyhouse.sources.tables import load_table
 
 
@@ -28,9 +28,9 @@ CATALOGUE_SQL = "SELECT * FROM store_tracks"
 
 def typed_match_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw match CSV with typed id, date and margin, and several spellings of null."""
-    [path] = restore_files(load_table(spark, data_dir, "file_lines"), [MATCH_FILE])
     types = {"id": "bigint", "date": "date", "result_margin": "double"}
-    records, _ = read_csv(spark, path, types, header=MATCH_HEADER)
+    with restored_files(load_table(spark, data_dir, "file_lines"), MATCH_FILE) as [path]:
+        records, _ = read_csv(spark, path, types, header=MATCH_HEADER)
     return records
 
 
@@ -45,8 +45,8 @@ FROM ({cricket_sql.CSV_RECORDS})
 
 def repaired_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw new extract as 31 text fields, padding short lines and cutting long ones."""
-    [path] = restore_files(load_table(spark, data_dir, "file_lines"), [NEW_FILE])
-    return parse_rows(scan_lines(spark, path).select("line_text"))
+    with restored_files(load_table(spark, data_dir, "file_lines"), NEW_FILE) as [path]:
+        return materialize(parse_rows(scan_lines(spark, path).select("line_text")), "extract")
 
 
 REPAIRED_EXTRACT_SQL = f"""

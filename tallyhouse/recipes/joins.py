@@ -24,7 +24,7 @@ def cases_beside_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["location_name", "report_date"]
     cases = load_table(spark, data_dir, "epi_deaths").select(*key, "new_cases")
     doses = load_table(spark, data_dir, "epi_vaccinations").select(*key, "new_vaccinations")
-    return cases.join(doses, key)
+    return lookup_join(cases, doses, key)
 
 
 CASES_BESIDE_DOSES_SQL = """
@@ -34,30 +34,38 @@ FROM epi_deaths JOIN epi_vaccinations USING (location_name, report_date)
 
 
 def lines_by_nation_and_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain five tables: order lines per customer nation and product brand."""
-    steps = {
-        "part": F.col("l_partkey") == F.col("p_partkey"),
-        "orders": F.col("l_orderkey") == F.col("o_orderkey"),
-        "customer": F.col("o_custkey") == F.col("c_custkey"),
-        "nation": F.col("c_nationkey") == F.col("n_nationkey"),
-    }
-    lines = load_table(spark, data_dir, "lineitem")
-    for table, condition in steps.items():
-        lines = lines.join(load_table(spark, data_dir, table), condition)
-    return lines.groupBy("n_name", "p_brand").agg(F.count("*").alias("line_count"))
+    """Chain five tables, counting early: order lines per customer nation and product brand."""
+    lineitem = load_table(spark, data_dir, "lineitem")
+
+    def keyed_as(table: str, own_key: str, foreign_key: str) -> DataFrame:
+        return load_table(spark, data_dir, table).withColumnRenamed(own_key, foreign_key)
+
+    lines = lookup_join(lineitem, keyed_as("part", "p_partkey", "l_partkey"), ["l_partkey"])
+    orders = keyed_as("orders", "o_orderkey", "l_orderkey")
+    return (
+        lookup_join(lines, orders, ["l_orderkey"], keys_like=lineitem)
+        .groupBy("o_custkey", "p_brand")
+        .count()
+        .join(keyed_as("customer", "c_custkey", "o_custkey"), "o_custkey")
+        .groupBy("c_nationkey", "p_brand")
+        .agg(F.sum("count").alias("line_count"))
+        .join(keyed_as("nation", "n_nationkey", "c_nationkey"), "c_nationkey")
+        .select("c_nationkey", "n_name", "p_brand", "line_count")
+    )
 
 
 LINES_BY_NATION_AND_BRAND_SQL = """
-SELECT n_name, p_brand, count(*) AS line_count
+SELECT c_nationkey, n_name, p_brand, count(*) AS line_count
 FROM lineitem JOIN part ON l_partkey = p_partkey JOIN orders ON l_orderkey = o_orderkey
-JOIN customer ON o_custkey = c_custkey JOIN nation ON c_nationkey = n_nationkey GROUP BY 1, 2
+JOIN customer ON o_custkey = c_custkey JOIN nation ON c_nationkey = n_nationkey GROUP BY 1, 2, 3
 """
 
 
 def orders_with_join_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Left join: every order with its customer's join date, null for non-members."""
     orders = load_table(spark, data_dir, "diner_orders")
-    return orders.join(load_table(spark, data_dir, "diner_members"), "customer_id", "left")
+    members = load_table(spark, data_dir, "diner_members")
+    return lookup_join(orders, members, ["customer_id"], "left")
 
 
 ORDERS_WITH_JOIN_DATE_SQL = "SELECT * FROM diner_orders LEFT JOIN diner_members USING (customer_id)"

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording a Python call site for every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report runs a dozen queries at once, whose generated code overflows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

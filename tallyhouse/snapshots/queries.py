@@ -20,7 +20,7 @@ from tallyhouse.sources.lines import (
     ARCHIVE_TABLE,
     archived_file,
     read_numbered_lines,
-    restore_files,
+    restored_files,
     scan_lines,
 )
 from tallyhouse.sources.tables import load_table
@@ -29,25 +29,25 @@ from tallyhouse.sources.tables import load_table
 WATCHED_FIELDS = ("SupplierCode", "FCrefStatus", "URL")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivered_lines(load_table(spark, data_dir, ARCHIVE_TABLE))
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, ARCHIVE_TABLE)
 
 
-def _raw_files(spark: SparkSession, data_dir: str) -> list[str]:
-    return restore_files(load_table(spark, data_dir, ARCHIVE_TABLE), [OLD_FILE, NEW_FILE])
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivered_lines(_archive(spark, data_dir))
 
 
 def diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two raw extracts, write the full CSV report and return its rows."""
-    output = scratch_folder(spark, "full-report")
-    return jobs.compare_extracts(spark, *_raw_files(spark, data_dir), output)
+    with restored_files(_archive(spark, data_dir), OLD_FILE, NEW_FILE) as (old, new):
+        return jobs.compare_extracts(spark, old, new, scratch_folder(spark, "full-report"))
 
 
 def mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return only the pairs that differ, also comparing supplier, status and URL."""
-    old, new = _raw_files(spark, data_dir)
     output, mode = scratch_folder(spark, "mismatch-report"), jobs.ReportMode.MISMATCHES
-    return jobs.compare_extracts(spark, old, new, output, WATCHED_FIELDS, mode)
+    with restored_files(_archive(spark, data_dir), OLD_FILE, NEW_FILE) as (old, new):
+        return jobs.compare_extracts(spark, old, new, output, WATCHED_FIELDS, mode)
 
 
 def diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +64,13 @@ def mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both raw extracts repaired and sorted, and return the exported lines as read back."""
 
-    def export(file_name: str, path: str) -> DataFrame:
-        written = jobs.export_sorted(scan_lines(spark, path), scratch_folder(spark, "export"))
+    def export(file_name: str) -> DataFrame:
+        with restored_files(_archive(spark, data_dir), file_name) as [path]:
+            written = jobs.export_sorted(scan_lines(spark, path), scratch_folder(spark, "export"))
         lines = read_numbered_lines(spark, written).withColumnRenamed("line_no", "sort_position")
         return lines.select(F.lit(file_name).alias("file_name"), "*")
 
-    files = zip([OLD_FILE, NEW_FILE], _raw_files(spark, data_dir))
-    old, new = run_together(spark, [partial(export, *file) for file in files])
+    old, new = run_together(spark, [partial(export, name) for name in (OLD_FILE, NEW_FILE)])
     return old.union(new)
 
 
@@ -107,7 +107,7 @@ def shop_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the old extract as the master, merge the new one into it, and return the result."""
-    archive = load_table(spark, data_dir, ARCHIVE_TABLE)
+    archive = _archive(spark, data_dir)
     master = scratch_folder(spark, "master")
     jobs.merge_into_master(archived_file(archive, OLD_FILE), master)
     merged = jobs.merge_into_master(archived_file(archive, NEW_FILE), master)

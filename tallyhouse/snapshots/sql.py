@@ -104,20 +104,13 @@ WITH pairs AS (
     for number, field in enumerate(FIELDS, start=1)
 )
 
-_ALIKE_COUNTS = f"""
+ALIKE_COUNTS = f"""
 SELECT {_SHOWN}, count(*) FILTER (file_name = 'old.DETAIL') AS old_count,
        count(*) FILTER (file_name = 'new.DETAIL') AS new_count
 FROM ({ROWS}) GROUP BY ALL
 """
 
-UNMATCHED_ROWS = f"SELECT * FROM ({_ALIKE_COUNTS}) WHERE old_count <> new_count"
-
-SHOP_BALANCE = f"""
-SELECT shop_code, sum(old_count)::BIGINT AS old_rows, sum(new_count)::BIGINT AS new_rows,
-       sum(greatest(old_count - new_count, 0))::BIGINT AS only_old,
-       sum(greatest(new_count - old_count, 0))::BIGINT AS only_new
-FROM ({_ALIKE_COUNTS}) GROUP BY 1
-"""
+UNMATCHED_ROWS = f"SELECT * FROM ({ALIKE_COUNTS}) WHERE old_count <> new_count"
 
 
 def _amount(text: str) -> str:

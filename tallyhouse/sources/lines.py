@@ -6,14 +6,15 @@ order. A line archive holds several files and adds `file_name`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.parallelism import run_together
-from tallyhouse.plans.scratch import materialize, scratch_folder
+from tallyhouse.plans.scratch import materialize, temporary_folder
 from tallyhouse.sources.sinks import write_sorted_lines
 
 ARCHIVE_TABLE = "file_lines"
@@ -52,13 +53,15 @@ def archived_file(archive: DataFrame, file_name: str) -> DataFrame:
     return archive.where(F.col("file_name") == file_name).select("line_no", "line_text")
 
 
-def restore_files(archive: DataFrame, file_names: Sequence[str]) -> list[str]:
-    """Write archived files back out as raw text in shared scratch space; return their paths."""
+@contextmanager
+def restored_files(archive: DataFrame, *file_names: str) -> Iterator[list[str]]:
+    """The paths of archived files written back out as raw text, for the duration of the block."""
     spark = archive.sparkSession
-    paths = [scratch_folder(spark, "restored") for _ in file_names]
-    writes = [
-        partial(write_sorted_lines, archived_file(archive, name), path, "line_text", ["line_no"])
-        for name, path in zip(file_names, paths)
-    ]
-    run_together(spark, writes)
-    return paths
+
+    def restore(name: str, path: str) -> None:
+        write_sorted_lines(archived_file(archive, name), path, "line_text", ["line_no"])
+
+    with temporary_folder(spark, "restored") as folder:
+        paths = [f"{folder}/{index}" for index in range(len(file_names))]
+        run_together(spark, [partial(restore, *file) for file in zip(file_names, paths)])
+        yield paths

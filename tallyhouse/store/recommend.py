@@ -1,9 +1,10 @@
 """Artist suggestions from each customer's taste in genres.
 
-An artist's score for a customer is the customer's affinity for the artist's main genre times the
-artist's number of buyers. Within a genre every customer therefore ranks the artists alike, so the
-best new artists are always near the top of some genre's chart. Reading just enough of each chart
-gives the exact top suggestions without scoring every artist for every customer.
+An artist's score for a customer is the artist's number of buyers times the customer's affinity for
+the artist's main genre. All customers rank a genre's artists alike, and have one base affinity for
+every genre they never bought. The best new artists are therefore near the top of the overall chart
+or of the chart of a genre that the customer knows. Reading just enough of those charts gives the
+exact top suggestions without scoring every artist for every customer.
 """
 
 from __future__ import annotations
@@ -25,38 +26,53 @@ TRAINING_CUTOFF = date(2024, 1, 1)
 # short history moves the suggestions only a little away from the overall chart.
 PRIOR_PURCHASES = 10.0
 
+OVERALL_CHART = "overall"
+
+# Chart places are listed in runs of this length, so that no customer needs one huge array.
+PLACES_PER_RUN = 10_000
+
 
 def recommend_artists(
     invoices: DataFrame, tracks: DataFrame, before: date = TRAINING_CUTOFF, count: int = 5
 ) -> DataFrame:
     """Suggest `count` artists that a customer has not bought, learning from sales before a day."""
-    training = invoices.where(
-        (F.col("invoice_date").cast("date") < before) & F.col("customer_id").isNotNull()
-    )
-    catalogue = tracks.where(F.col("artist_id").isNotNull())
-    history = materialize(
-        lookup_join(invoice_lines(training, "customer_id"), catalogue, ["track_id"])
-        .groupBy("customer_id", "artist_id", "genre_id")
-        .agg(F.count("*").alias("lines")),
-        "history",
-    )
-    charts = materialize(_genre_charts(history), "charts")
-    bought = history.select("customer_id", "artist_id", "lines")
+    history = materialize(_history(invoices, tracks, before), "history")
+    entries = materialize(_chart_entries(history), "chart-entries")
+    charts = with_row_number(entries, ["chart"], [-F.col("buyers"), "artist_id"], "place")
+    tastes = materialize(_tastes(history, entries), "tastes")
 
     # The customer's own artists can take up at most `known_artists` places of a chart.
-    depth = F.least(F.col("known_artists") + count, F.col("chart_length"))
-    wanted = _affinities(bought, charts).select(
-        "customer_id", "genre_id", "affinity", F.explode(F.sequence(F.lit(1), depth)).alias("place")
+    depth, first = F.col("known_artists") + count, F.col("first_place")
+    runs = F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_RUN)))
+    places = F.explode(F.sequence(first, F.least(first + PLACES_PER_RUN - 1, depth)))
+    wanted = tastes.withColumn("first_place", runs).withColumn("place", places)
+    scored = lookup_join(wanted, charts, ["chart", "place"]).select(
+        "customer_id", "artist_id", (F.col("affinity") * F.col("buyers")).alias("score")
+    )
+
+    # An artist found on two charts takes the genre's score. A bought one, marked by a null score,
+    # drops out in the same aggregation.
+    unknown = (
+        scored.unionByName(history.select("customer_id", "artist_id"), allowMissingColumns=True)
+        .groupBy("customer_id", "artist_id")
+        .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_new"))
+        .where("is_new")
     )
-    candidates = lookup_join(wanted, charts, ["genre_id", "place"], match_nulls=True)
-    unknown = candidates.join(bought, ["customer_id", "artist_id"], "left_anti")
-    best_first = highest_first(F.col("affinity") * F.col("buyers"), "artist_id")
+    best_first = highest_first("score", "artist_id")
     best = top_per_group(unknown, ["customer_id"], best_first, count, "sort_position")
     return best.select("customer_id", "sort_position", "artist_id")
 
 
-def _genre_charts(history: DataFrame) -> DataFrame:
-    """Each artist once, under their best-selling genre, with their `place` there by `buyers`."""
+def _history(invoices: DataFrame, tracks: DataFrame, before: date) -> DataFrame:
+    """The number of `lines` per customer, artist and genre."""
+    training = invoices.where(F.col("invoice_date").cast("date") < before)
+    lines = invoice_lines(training.where(F.col("customer_id").isNotNull()), "customer_id")
+    sold = lookup_join(lines, tracks.where(F.col("artist_id").isNotNull()), ["track_id"])
+    return sold.groupBy("customer_id", "artist_id", "genre_id").agg(F.count("*").alias("lines"))
+
+
+def _chart_entries(history: DataFrame) -> DataFrame:
+    """Each artist's `buyers`, once for the overall chart and once for their best-selling genre."""
     main_genres = (
         history.groupBy("artist_id", "genre_id")
         .agg(F.sum("lines").alias("lines"))
@@ -64,28 +80,22 @@ def _genre_charts(history: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("lines", "genre_id"))["genre_id"].alias("genre_id"))
     )
     buyers = history.groupBy("artist_id").agg(F.count_distinct("customer_id").alias("buyers"))
-    artists = materialize(main_genres.join(buyers, "artist_id"), "artists")
-    return with_row_number(artists, ["genre_id"], [-F.col("buyers"), "artist_id"], "place")
+    charts = F.array(F.lit(OVERALL_CHART), F.concat_ws(" ", F.lit("genre"), "genre_id"))
+    artists = main_genres.join(buyers, "artist_id")
+    return artists.select("artist_id", "buyers", F.explode(charts).alias("chart"))
 
 
-def _affinities(bought: DataFrame, charts: DataFrame) -> DataFrame:
-    """A row per customer and genre. Genres are a short fixed list, carried as one array."""
-    genres = charts.groupBy("genre_id").agg(
-        F.sum("buyers").alias("genre_buyers"), F.count("*").alias("chart_length")
-    )
-    genre_list = genres.agg(F.collect_list(F.struct(*genres.columns))).scalar()
-    all_buyers = charts.agg(F.sum("buyers")).scalar()
-    grid = (
-        bought.select("customer_id")
-        .distinct()
-        .select("customer_id", genre_list.alias("genres"))
-        .select("customer_id", F.inline("genres"))
-    )
-    tastes = (
-        lookup_join(bought, charts, ["artist_id"])
-        .groupBy("customer_id", "genre_id")
+def _tastes(history: DataFrame, entries: DataFrame) -> DataFrame:
+    """A customer's `affinity` and `known_artists` for each chart that they have bought from."""
+    bought = (
+        lookup_join(history, entries, ["artist_id"])
+        .groupBy("customer_id", "chart")
         .agg(F.sum("lines").alias("lines"), F.count("*").alias("known_artists"))
     )
-    filled = lookup_join(grid, tastes, ["customer_id", "genre_id"], "left", match_nulls=True)
-    affinity = F.col("lines") / F.col("genre_buyers") + PRIOR_PURCHASES / all_buyers
-    return filled.fillna(0, ["lines", "known_artists"]).withColumn("affinity", affinity)
+    is_overall = F.col("chart") == OVERALL_CHART
+    base = PRIOR_PURCHASES / entries.where(is_overall).agg(F.sum("buyers")).scalar()
+    own = F.when(is_overall, 0.0).otherwise(F.col("lines") / F.col("chart_buyers"))
+    sizes = entries.groupBy("chart").agg(F.sum("buyers").alias("chart_buyers"))
+    return lookup_join(bought, materialize(sizes, "chart-sizes"), ["chart"]).select(
+        "customer_id", "chart", "known_artists", (own + base).alias("affinity")
+    )

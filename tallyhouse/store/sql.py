@@ -106,12 +106,6 @@ WHERE customer_id IS NOT NULL AND genre_id IS NOT NULL AND country IS NOT NULL G
 QUALIFY rank() OVER (PARTITION BY country ORDER BY count(*) DESC) = 1
 """
 
-MONTHLY_GENRE_SALES = f"""
-SELECT date_trunc('month', invoice_date)::DATE AS month_start, genre_id, genre_name,
-       count(*) AS purchases, sum(amount)::DECIMAL(28, 2) AS revenue
-FROM {SOLD_TRACKS} WHERE invoice_date IS NOT NULL AND genre_id IS NOT NULL GROUP BY ALL
-"""
-
 UNRECONCILED_INVOICES = f"""
 WITH summed AS (
     SELECT invoice_id, sum(amount) AS amount, count(*) AS lines, count(amount) AS priced,

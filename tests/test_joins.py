@@ -38,6 +38,12 @@ def test_identical_and_null_keyed_facts_are_spread(facts, labels, as_if_large):
     assert largest_partition_share(joins.lookup_join(facts, labels, ["key"], "left")) < 0.2
 
 
+def test_keys_that_are_equal_but_hash_apart_are_refused(table, as_if_large):
+    names = table("x string", [("a",), ("A",)]).select(F.collate("x", "UTF8_LCASE").alias("key"))
+    with pytest.raises(ValueError, match="collation"):
+        joins.lookup_join(names, names, ["key"])
+
+
 def test_group_stats_equal_a_window_and_are_spread(spark, as_if_large):
     values = spark.range(6000).selectExpr("id", "if(id % 2 = 0, NULL, id % 99) AS key")
     expected = values.withColumn("total", F.sum("id").over(Window.partitionBy("key")))

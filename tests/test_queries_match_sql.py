@@ -27,6 +27,7 @@ from tallyhouse.snapshots import sql as snapshots_sql
 from tallyhouse.store import queries as store
 from tallyhouse.store import sql as store_sql
 from tallyhouse.streaming import queries as streaming
+from tallyhouse.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql
 
 STUDIES = {
@@ -123,13 +124,13 @@ STUDIES = {
     cricket.innings_breakdown: cricket_sql.INNINGS_BREAKDOWN,
     cricket.result_check: cricket_sql.RESULT_CHECK,
     cricket.player_totals: cricket_sql.PLAYER_TOTALS,
-    streaming.loyalty_balances: loyalty_sql.BALANCES,
-    streaming.continent_totals: epidemic_sql.CURRENT_CONTINENT_TOTALS,
-    streaming.matched_reports: epidemic_sql.REPORTS_WITHIN_A_WEEK,
-    streaming.live_scores: cricket_sql.INNINGS_SCORES,
-    streaming.genre_revenue: store_sql.MONTHLY_GENRE_SALES,
-    streaming.film_history: pages_sql.FILM_HISTORY,
-    streaming.extract_balance: snapshots_sql.SHOP_BALANCE,
+    streaming.loyalty_balances: streaming_sql.BALANCES,
+    streaming.continent_totals: streaming_sql.CURRENT_CONTINENT_TOTALS,
+    streaming.matched_reports: streaming_sql.REPORTS_WITHIN_A_WEEK,
+    streaming.live_scores: streaming_sql.INNINGS_SCORES,
+    streaming.genre_revenue: streaming_sql.MONTHLY_GENRE_SALES,
+    streaming.film_history: streaming_sql.FILM_HISTORY,
+    streaming.extract_balance: streaming_sql.SHOP_BALANCE,
     inventory.study_table_shapes: inventory.TABLE_SHAPES_SQL,
     inventory.first_lines: inventory.FIRST_LINES_SQL,
 }

@@ -181,8 +181,7 @@ def test_likeness_uses_each_row_once_and_finds_every_identical_pair(spark, reque
     every_row = f"SELECT file_name, line_no, shop_code, barcode FROM ({sql.ROWS})"
     assert sorted(used) == sorted(sql_rows(data_dir, every_row))
     assert len(pairs) == len(sql_rows(data_dir, sql.FULL_REPORT))
-    shops = sql_rows(data_dir, sql.SHOP_BALANCE)
-    cancelled = sum(old - only_old for _, old, _, only_old, _ in shops)
+    cancelled = sum(min(old, new) for *_, old, new in sql_rows(data_dir, sql.ALIKE_COUNTS))
     assert sum(pair.paired_on == "identical" and pair.complete_match for pair in pairs) == cancelled
 
 

@@ -28,8 +28,9 @@ def test_lines_keep_their_numbers_across_splits_and_files(spark, tmp_path, confi
 
 def test_an_archived_file_is_restored_line_for_line(spark, table):
     given = [(9, "a", "last"), (-2, "a", ' "first"\t\r'), (4, "b", "other"), (5, "a", "")]
-    [path] = lines.restore_files(table(lines.ARCHIVE_SCHEMA, given), ["a"])
-    assert_rows(lines.read_numbered_lines(spark, path), [(1, ' "first"\t\r'), (2, ""), (3, "last")])
+    with lines.restored_files(table(lines.ARCHIVE_SCHEMA, given), "a") as [path]:
+        restored = lines.read_numbered_lines(spark, path)
+    assert_rows(restored, [(1, ' "first"\t\r'), (2, ""), (3, "last")])
 
 
 def test_ragged_lines_are_padded_or_cut_and_nothing_else(table):

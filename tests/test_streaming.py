@@ -8,16 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.cricket.sql import INNINGS_SCORES
-from tallyhouse.epidemic.sql import CURRENT_CONTINENT_TOTALS, REPORTS_WITHIN_A_WEEK
-from tallyhouse.loyalty.sql import BALANCES
-from tallyhouse.pages.sql import FILM_HISTORY
 from tallyhouse.snapshots.layout import delivered_lines
-from tallyhouse.snapshots.sql import SHOP_BALANCE
 from tallyhouse.sources.filesystem import SharedPath
 from tallyhouse.sources.tables import load_table
-from tallyhouse.store.sql import MONTHLY_GENRE_SALES
-from tallyhouse.streaming import feeds
+from tallyhouse.streaming import feeds, sql
 from tallyhouse.streaming.queries import SCHEMAS
 from tallyhouse.streaming.runner import read_arrivals
 from tests.support import assert_matches_sql
@@ -31,13 +25,13 @@ def extract_balance(archive, folder):
 
 # Each feed with the tables that it streams, its fixed tables, and its final result.
 FEEDS = {
-    feeds.loyalty_balances: (["diner_orders"], ["diner_menu"], BALANCES),
-    feeds.live_scores: (["cricket_deliveries"], [], INNINGS_SCORES),
-    feeds.genre_revenue: (["store_invoices"], ["store_tracks"], MONTHLY_GENRE_SALES),
-    feeds.continent_totals: (["epi_deaths"], [], CURRENT_CONTINENT_TOTALS),
-    feeds.matched_reports: (["epi_deaths", "epi_vaccinations"], [], REPORTS_WITHIN_A_WEEK),
-    feeds.film_history: (["chart_pages"], [], FILM_HISTORY),
-    extract_balance: (["file_lines"], [], SHOP_BALANCE),
+    feeds.loyalty_balances: (["diner_orders"], ["diner_menu"], sql.BALANCES),
+    feeds.live_scores: (["cricket_deliveries"], [], sql.INNINGS_SCORES),
+    feeds.genre_revenue: (["store_invoices"], ["store_tracks"], sql.MONTHLY_GENRE_SALES),
+    feeds.continent_totals: (["epi_deaths"], [], sql.CURRENT_CONTINENT_TOTALS),
+    feeds.matched_reports: (["epi_deaths", "epi_vaccinations"], [], sql.REPORTS_WITHIN_A_WEEK),
+    feeds.film_history: (["chart_pages"], [], sql.FILM_HISTORY),
+    extract_balance: (["file_lines"], [], sql.SHOP_BALANCE),
 }
 
 
