@@ -46,7 +46,7 @@ def explore_matches(spark: SparkSession, csv_path: str, output: str) -> DataFram
             "frequencies": by_match.frequencies(matches),
             "top_players": by_match.top_players(matches),
             "margin_histogram": by_match.margin_histogram(matches),
-            "winner_shares": by_match.winner_shares(matches),
+            "winner_shares": lambda: by_match.winner_shares(matches),
             "toss_advantage": by_match.toss_advantage(matches),
         }
         return save_answers(answers, output)["frequencies"]

@@ -30,8 +30,8 @@ def run_exploration(
         "peak_infection": analysis.peak_infection(local),
         "peak_deaths": analysis.peak_deaths(deaths),
         "daily_totals": analysis.daily_totals(deaths),
-        "joined_reports": analysis.join_vaccinations(deaths, vaccinations),
-        "vaccination_totals": analysis.vaccination_totals(deaths, vaccinations),
+        "joined_reports": lambda: analysis.join_vaccinations(deaths, vaccinations),
+        "vaccination_totals": lambda: analysis.vaccination_totals(deaths, vaccinations),
     }
     return save_answers(answers, output)["series_with_rates"]
 

@@ -33,7 +33,7 @@ def clean_table(source: DataFrame, target: str) -> DataFrame:
         missing = _missing(sales, "before fill").union(_missing(keyed, "after fill"))
         reports = {
             "missing_addresses": missing,
-            "removed_duplicates": cleaning.repeated_sales(keyed),
+            "removed_duplicates": lambda: cleaning.repeated_sales(keyed),
         }
         cleaned = cleaning.finish_cleaning(keyed)
         run_together(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +39,7 @@ def estimate_prices(sales: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFra
     if lowest is None:
         estimated = later.withColumn("prediction", F.col("label")).limit(0)
     else:
-        regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="weight")
+        regression = GeneralizedLinearRegression(regParam=RIDGE_PENALTY, weightCol="weight")
         first_fit = regression.fit(training.withColumn("weight", F.lit(1.0)))
         error = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(HUBER_THRESHOLD))
         reweighted = first_fit.transform(training).withColumn("weight", HUBER_THRESHOLD / error)

@@ -49,11 +49,11 @@ def run_study(
     members = require_schema(members, SCHEMAS[MEMBERS], MEMBERS)
     tables = orders, menu, members
     from_orders = {
-        "member_ranking": analysis.member_ranking(*tables),
-        "purchase_sequence": analysis.purchase_sequence(orders, menu),
+        "member_ranking": lambda: analysis.member_ranking(*tables),
+        "purchase_sequence": lambda: analysis.purchase_sequence(orders, menu),
         "member_days": analysis.member_days(*tables, bonus_dish),
-        "last_before_join": analysis.last_before_join(*tables),
-        "first_after_join": analysis.first_after_join(*tables),
+        "last_before_join": lambda: analysis.last_before_join(*tables),
+        "first_after_join": lambda: analysis.first_after_join(*tables),
         "customer_summary": analysis.customer_summary(orders, menu, bonus_dish),
         "favourite_items": analysis.favourite_items(orders, menu),
         "top_item": analysis.top_item(orders, menu),

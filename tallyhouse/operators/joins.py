@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 from tallyhouse.functions.columns import named, none_null, quoted
 from tallyhouse.plans.inspection import input_fits_broadcast
 from tallyhouse.plans.parallelism import shuffle_width, split_count
+from tallyhouse.plans.scratch import materialize
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -178,7 +179,7 @@ def join_nearest(
         .agg(nearest(fact_time).alias(fact_time))
     )
     targets = null_safe_join(anchors, nearest_time, [key], condition=beyond)
-    return lookup_join(facts, targets, [key, fact_time])
+    return lookup_join(facts, materialize(targets, "nearest"), [key, fact_time])
 
 
 def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:

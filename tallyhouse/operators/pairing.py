@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.operators.windows import with_row_number
+from tallyhouse.operators.windows import SlicedWindow, running_sum
+from tallyhouse.plans.parallelism import shuffle_width
 from tallyhouse.plans.scratch import materialize
 
 SIDES = ("old", "new")
@@ -28,28 +29,35 @@ def number_occurrences(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 
     `order` must be unique within a side and key. `rows` is read several times.
     """
-    return with_row_number(rows, [*keys, "side"], order, "occurrence")
+    return _numbered(rows, SlicedWindow(keys, [*order, "side"]).fitted_to(rows))
 
 
 def pair_numbered(rows: DataFrame, keys: Sequence[str], carried: Sequence[str]) -> DataFrame:
     """Pair the old and the new row that share a key and an `occurrence`.
 
     Rows are shuffled by both, so a hot key is spread evenly. The shuffle comes first because
-    partners rarely share a task, which leaves nothing to combine on the map side.
+    partners rarely share a task, which leaves nothing to combine on the map side. Its width is
+    fixed because a hot key's rows compress so well that adaptive execution would merge them.
     """
-    slot = [*keys, "occurrence"]
-    row = F.struct(*map(quoted, carried))
-    partners = [
-        F.first(F.when(F.col("side") == side, row), ignorenulls=True).alias(side) for side in SIDES
-    ]
-    return rows.repartition(*slot).groupBy(*slot).agg(*partners)
+    width = shuffle_width(rows.sparkSession)
+    return _partners(rows.repartition(width, *keys, "occurrence"), keys, carried)
 
 
 def pair_by_occurrence(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:
-    """Pair the i-th old row of each key with its i-th new row. `rows` is from `stack_sides`."""
-    return pair_numbered(number_occurrences(rows, keys, order), keys, carried)
+    """Pair the i-th old row of each key with its i-th new row, as `number_occurrences` counts.
+
+    An ordinary key is numbered and paired in one shuffle. Only hot keys, whose rows are numbered
+    in several tasks, need a second one to bring partners together.
+    """
+    whole = SlicedWindow(keys, [*order, "side"])
+    sliced = whole.fitted_to(rows)
+    is_hot = sliced.in_large_group(rows)
+    ordinary = _partners(_numbered(rows.where(~is_hot), whole), keys, carried)
+    if not sliced.cuts:
+        return ordinary
+    return ordinary.union(pair_numbered(_numbered(rows.where(is_hot), sliced), keys, carried))
 
 
 def pair_by_likeness(
@@ -99,6 +107,21 @@ def complete_match(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{old} = {new}" for old, new in map(_both_values, columns)))
 
 
+def _numbered(rows: DataFrame, window: SlicedWindow) -> DataFrame:
+    is_old = F.col("side") == "old"
+    so_far = {"_olds": running_sum(is_old.cast("int")), "_news": running_sum((~is_old).cast("int"))}
+    occurrence = F.when(is_old, F.col("_olds")).otherwise(F.col("_news"))
+    return window.add(rows, so_far).withColumn("occurrence", occurrence).drop(*so_far)
+
+
+def _partners(numbered: DataFrame, keys: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    row = F.struct(*map(quoted, carried))
+    sides = [
+        F.first(F.when(F.col("side") == side, row), ignorenulls=True).alias(side) for side in SIDES
+    ]
+    return numbered.groupBy(*keys, "occurrence").agg(*sides)
+
+
 def _both_values(name: str) -> list[str]:
     return [f"coalesce({side}.{quoted(name)}, '')" for side in SIDES]
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, as_column, named
 from tallyhouse.operators.joins import key_hash, lookup_join, null_safe_join
 from tallyhouse.plans.parallelism import split_count
 from tallyhouse.plans.scratch import materialize
@@ -48,45 +48,85 @@ def row_number() -> Running:
     return running_sum(F.lit(1))
 
 
+@dataclass(frozen=True)
+class SlicedWindow:
+    """A window over `keys` in `order`, and the places where its large groups are cut.
+
+    `order` is ascending with nulls first and must be unique within a group; negate a number to
+    sort it downwards. No keys mean the whole table. Cuts only balance the work: any cuts, or none,
+    give the same result.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[ColumnOrName]
+    cuts: Sequence[Row] = ()
+
+    def fitted_to(self, df: DataFrame) -> SlicedWindow:
+        """Choose evenly spaced rows of the large groups as cuts, from a sample of fixed size."""
+        placed = self._with_position(df)
+        position = placed.schema["_position"].dataType
+        if [field.dataType for field in position[len(self.keys) :]] == [DateType()]:
+            # With one row per calendar day, no group can be large.
+            return self
+        size = split_count(df.sparkSession) * SAMPLES_PER_SLICE
+        group = key_hash(df, self.keys).alias("group")
+        sample = (
+            placed.sample(min(1.0, size / max(df.count(), 1)), seed=0)
+            .repartition(1)
+            .sortWithinPartitions("_position")
+            .limit(2 * size)
+            .select(group, F.to_json("_position").alias("position"))
+            .collect()
+        )
+        seen = Counter(row.group for row in sample)
+        cuts = [row for row in sample[::SAMPLES_PER_SLICE] if seen[row.group] > SAMPLES_PER_SLICE]
+        return replace(self, cuts=cuts)
+
+    def in_large_group(self, df: DataFrame) -> Column:
+        return key_hash(df, self.keys).isin({cut.group for cut in self.cuts})
+
+    def add(self, df: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
+        """Add running aggregates over each group, up to and including the row."""
+        if not self.cuts:
+            return df.withColumns(_running_within(self.keys, self.order, measures))
+        is_large, one_slice = self.in_large_group(df), [*self.keys, _SLICE]
+        sliced = _with_slice(self._with_position(df), is_large, [cut.position for cut in self.cuts])
+        within = sliced.withColumns(_running_within(one_slice, self.order, measures))
+
+        # `carried` has a row per slice of a large group: at most twice as many as there are cuts.
+        # That bounds both its window and its broadcast.
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        carries = {
+            f"_before_{name}": measure.aggregate(measure.aggregate(measure.value)).over(earlier)
+            for name, measure in measures.items()
+        }
+        carried = sliced.where(is_large).groupBy(*one_slice).agg(*named(carries))
+        totals = {
+            name: measure.combine(F.col(f"_before_{name}"), F.col(name))
+            for name, measure in measures.items()
+        }
+        joined = null_safe_join(within, F.broadcast(carried), one_slice, "left")
+        return joined.withColumns(totals).drop(_SLICE, *carries)
+
+    def _with_position(self, df: DataFrame) -> DataFrame:
+        """Add one struct of the keys and the order, which sorts the table group by group."""
+        values = enumerate(map(as_column, [*self.keys, *self.order]))
+        return df.withColumn("_position", F.struct(*[value.alias(f"_{n}") for n, value in values]))
+
+
 def with_running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     measures: Mapping[str, Running],
 ) -> DataFrame:
-    """Add running aggregates over each group of `keys`, up to and including the row.
+    """Add running aggregates over a `SlicedWindow` fitted to `df`.
 
-    `order` is ascending with nulls first and must be unique within a group; negate a number to
-    sort it downwards. No keys mean the whole table. `df` is read several times, so materialize
-    it first if it is costly to compute or could differ between two reads.
+    `df` is read several times, so materialize it first if it is costly to compute or could
+    differ between two reads.
     """
-    # `_position` lists the keys and then the order, so it sorts the whole table group by group.
-    values = [as_column(value).alias(f"_{index}") for index, value in enumerate([*keys, *order])]
-    placed = df.withColumns({"_group": key_hash(df, keys), "_position": F.struct(*values)})
-    order_types = [field.dataType for field in placed.schema["_position"].dataType[len(keys) :]]
-    # With one row per calendar day, no group can be large.
-    cuts = [] if order_types == [DateType()] else _sample_cuts(placed)
-    if not cuts:
-        return df.withColumns(_running_within(keys, order, measures))
-    is_large = F.col("_group").isin({cut.group for cut in cuts})
-    sliced = _with_slice(placed, is_large, [cut.position for cut in cuts])
-
-    # `carried` has a row per slice of a large group: at most twice as many as there are cuts.
-    # That bounds both its window and its broadcast.
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carries = [
-        measure.aggregate(measure.aggregate(measure.value)).over(earlier).alias(f"_before_{name}")
-        for name, measure in measures.items()
-    ]
-    carried = sliced.where(is_large).groupBy(*keys, _SLICE).agg(*carries)
-
-    within = sliced.drop("_group").withColumns(_running_within([*keys, _SLICE], order, measures))
-    joined = null_safe_join(within, F.broadcast(carried), [*keys, _SLICE], "left")
-    totals = {
-        name: measure.combine(F.col(f"_before_{name}"), F.col(name))
-        for name, measure in measures.items()
-    }
-    return joined.withColumns(totals).drop(_SLICE, *[f"_before_{name}" for name in measures])
+    return SlicedWindow(keys, order).fitted_to(df).add(df, measures)
 
 
 def with_row_number(
@@ -137,24 +177,6 @@ def _running_within(
     }
 
 
-def _sample_cuts(placed: DataFrame) -> list[Row]:
-    """Evenly spaced rows of the large groups, in order: each one's `group` and JSON `position`.
-
-    The sample has a fixed size and only balances the work: any cuts give the same final result.
-    """
-    size = split_count(placed.sparkSession) * SAMPLES_PER_SLICE
-    sample = (
-        placed.sample(min(1.0, size / max(placed.count(), 1)), seed=0)
-        .repartition(1)
-        .sortWithinPartitions("_position")
-        .limit(2 * size)
-        .select(F.col("_group").alias("group"), F.to_json("_position").alias("position"))
-        .collect()
-    )
-    sightings = Counter(row.group for row in sample)
-    return [cut for cut in sample[::SAMPLES_PER_SLICE] if sightings[cut.group] > SAMPLES_PER_SLICE]
-
-
 def _with_slice(placed: DataFrame, is_large: Column, cuts: Sequence[str]) -> DataFrame:
     """Replace `_position` with the number of cuts below it, or with null outside large groups.
 

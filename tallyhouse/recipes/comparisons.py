@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.pairing import compare_columns, pair_by_occurrence
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.snapshots.compare import pair_by_position
 from tallyhouse.snapshots.layout import (
     KEY,
@@ -20,7 +21,8 @@ from tallyhouse.sources.tables import load_table
 
 def paired_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair rows whose keys repeat: which old line is set against which new line."""
-    rows = parse_rows(delivered_lines(load_table(spark, data_dir, "file_lines")), MANDATORY_COLUMNS)
+    lines = delivered_lines(load_table(spark, data_dir, "file_lines"))
+    rows = materialize(parse_rows(lines, [*KEY, "description", "dept_description"]), "rows")
     return pair_by_occurrence(rows, KEY, ORDER_IN_KEY, ["line_no"]).select(
         *KEY,
         "occurrence",

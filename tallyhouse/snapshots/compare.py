@@ -70,7 +70,7 @@ def column_mismatches(lines: DataFrame) -> DataFrame:
     Lines travel through the pairing as one text and are split only where the two texts differ.
     """
     whole = lines.select("side", "line_no", "line_text", F.col("line_text").alias("line"))
-    rows = parse_rows(whole, [*KEY, "description", "dept_description"])
+    rows = materialize(parse_rows(whole, [*KEY, "description", "dept_description"]), "rows")
     old, new = (F.coalesce(f"{side}.line", F.lit("")) for side in pairing.SIDES)
     pairs = pairing.pair_by_occurrence(rows, KEY, ORDER_IN_KEY, ["line"])
 

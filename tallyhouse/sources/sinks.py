@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
@@ -13,6 +13,10 @@ from tallyhouse.plans.parallelism import run_together
 
 EXPORT_FORMATS = ("csv", "parquet")
 
+# An answer that runs Spark jobs while it is being built can be given as a function, so that those
+# jobs overlap with the other answers.
+Answer = DataFrame | Callable[[], DataFrame]
+
 
 def answer_path(folder: str, name: str) -> str:
     """Where an answer goes. The output folder itself, and whatever else it holds, is left alone."""
@@ -71,8 +75,11 @@ def export_records(df: DataFrame, path: str, header: Sequence[str], file_format:
     write(df.toDF(*header), path)
 
 
-def save_answers(answers: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def save_answers(answers: Mapping[str, Answer], folder: str) -> dict[str, DataFrame]:
     """Write each answer to `folder/<name>` as Parquet, all at once, and return scans of them."""
-    spark = next(iter(answers.values())).sparkSession
-    writes = [partial(write_parquet, df, answer_path(folder, name)) for name, df in answers.items()]
-    return dict(zip(answers, run_together(spark, writes)))
+
+    def save(answer: Answer, path: str) -> DataFrame:
+        return write_parquet(answer if isinstance(answer, DataFrame) else answer(), path)
+
+    writes = [partial(save, answer, answer_path(folder, name)) for name, answer in answers.items()]
+    return dict(zip(answers, run_together(SparkSession.active(), writes)))

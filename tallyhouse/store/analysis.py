@@ -21,6 +21,7 @@ from tallyhouse.operators.ranking import (
 )
 from tallyhouse.operators.statistics import filter_above_average
 from tallyhouse.operators.windows import with_row_number
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.store.tables import ARTIST, CUSTOMER, GENRE
 
 FEATURED_GENRE = "Rock"
@@ -111,7 +112,9 @@ def best_selling_artist(invoices: DataFrame, tracks: DataFrame) -> DataFrame:
 def spend_on_top_artist(invoices: DataFrame, tracks: DataFrame) -> DataFrame:
     """What each customer spent on the best-selling artist, largest first."""
     one_artist = F.broadcast(best_selling_artist(invoices, tracks))
-    own_tracks = null_safe_join(tracks, one_artist, ARTIST, "left_semi")
+    by_artist = null_safe_join(tracks, one_artist, ARTIST, "left_semi")
+    # Once Spark knows how few these tracks are, it can spare the lines a shuffle.
+    own_tracks = materialize(by_artist.select("track_id", "artist_name"), "artist-tracks")
     lines = invoice_lines(invoices.where(F.col("customer_id").isNotNull()), *CUSTOMER)
     return (
         lookup_join(lines, own_tracks, ["track_id"])

@@ -20,13 +20,13 @@ def run_analysis(
     answers = {
         "senior_employee": analysis.senior_employee(invoices),
         "invoices_by_country": analysis.invoices_by_country(invoices),
-        "invoice_totals": analysis.invoice_totals(invoices).orderBy("sort_position"),
+        "invoice_totals": lambda: analysis.invoice_totals(invoices).orderBy("sort_position"),
         "best_city": analysis.best_city(invoices),
         "best_customer": analysis.best_customer(invoices),
-        "genre_buyers": analysis.genre_buyers(invoices, tracks, genre),
+        "genre_buyers": lambda: analysis.genre_buyers(invoices, tracks, genre),
         "top_artists": analysis.top_artists(tracks, genre),
         "long_tracks": analysis.long_tracks(tracks),
-        "spend_on_top_artist": analysis.spend_on_top_artist(invoices, tracks),
+        "spend_on_top_artist": lambda: analysis.spend_on_top_artist(invoices, tracks),
         "top_genre": analysis.top_genre(invoices, tracks),
         "top_genre_ties": analysis.top_genre_ties(invoices, tracks),
         "top_customer": analysis.top_customer(invoices),

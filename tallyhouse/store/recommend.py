@@ -38,7 +38,8 @@ def recommend_artists(
     """Suggest `count` artists that a customer has not bought, learning from sales before a day."""
     history = materialize(_history(invoices, tracks, before), "history")
     entries = materialize(_chart_entries(history), "chart-entries")
-    charts = with_row_number(entries, ["chart"], [-F.col("buyers"), "artist_id"], "place")
+    by_buyers = [-F.col("buyers"), "artist_id"]
+    charts = materialize(with_row_number(entries, ["chart"], by_buyers, "place"), "charts")
     tastes = materialize(_tastes(history, entries), "tastes")
 
     # The customer's own artists can take up at most `known_artists` places of a chart.

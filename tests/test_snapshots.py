@@ -9,6 +9,7 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.inspection import summarize_plan
 from tallyhouse.snapshots import audit, compare, jobs, queries, sql
 from tallyhouse.snapshots.layout import COLUMNS, FIELDS, MANDATORY_FIELDS, delivered_lines
 from tallyhouse.snapshots.resumable import ResumableComparison, UnfinishedReport, outcomes_by_shop
@@ -119,6 +120,12 @@ def test_one_key_of_identical_lines_is_paired_across_many_tasks(spark, as_if_lar
     assert largest_partition_share(pairs) < 0.15
 
 
+def test_ordinary_keys_are_paired_in_one_shuffle(spark, extracts):
+    lines = [line(Barcode=str(number // 2)) for number in range(100)]
+    pairs = compare.pair_by_position(jobs.read_deliveries(spark, *extracts(lines, lines)))
+    assert summarize_plan(pairs).shuffles == 1
+
+
 def test_sorting_an_export_again_changes_nothing(spark, awkward_lines, tmp_path, as_if_large):
     first = jobs.export_sorted(archived_file(awkward_lines, "old.DETAIL"), str(tmp_path / "first"))
     jobs.export_sorted(scan_lines(spark, first), str(tmp_path / "second"))
