@@ -1,4 +1,4 @@
-"""The chasing side's chance of winning, judged part-way through its inning."""
+"""The chasing side's chance of winning, estimated part-way through its inning."""
 
 from __future__ import annotations
 
@@ -53,7 +53,8 @@ def _chase_states(deliveries: DataFrame, matches: DataFrame, overs_seen: int) ->
 
     chasing = F.col("inning") == 2
     seen = chasing & (F.col("over_no") < overs_seen)
-    states = deliveries.distinct().groupBy("match_id").agg(
+    balls = deliveries.distinct()
+    states = balls.groupBy("match_id").agg(
         runs_where(F.col("inning") == 1).alias("target"),
         runs_where(seen).alias("runs"),
         F.count_if(seen & F.col("dismissal_kind").isNotNull()).alias("wickets"),

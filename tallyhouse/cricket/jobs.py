@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ MATCH_HEADER = (
     "id,city,date,player_of_match,venue,team1,team2,"
     "toss_winner,toss_decision,winner,result,result_margin"
 ).split(",")
+HEADER_PREFIX = "id,"
 
 
 def explore_matches(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
@@ -36,7 +39,7 @@ def explore_matches(spark: SparkSession, csv_path: str, output: str) -> DataFram
     Lines that are not CSV records of twelve fields are saved as `rejected_lines`.
     """
     lines = read_numbered_lines(spark, csv_path)
-    with temporary_table(delimited.split_csv(lines, MATCH_HEADER), "match-records") as records:
+    with temporary_table(_split_export(lines), "match-records") as records:
         numbered = delimited.typed_records(records, column_types(SCHEMAS[MATCHES]))
         matches = numbered.drop("line_no")
         answers = {
@@ -57,9 +60,9 @@ def profile_match_lines(lines: DataFrame, output: str) -> DataFrame:
 
     Names come from the file's header. A file that lacks one is read with the usual header.
     """
-    header = delimited.read_header(lines, MATCH_HEADER[0]) or MATCH_HEADER
+    header = delimited.read_header(lines, HEADER_PREFIX) or MATCH_HEADER
     profile_path = answer_path(output, "profile")
-    with temporary_table(delimited.split_csv(lines, header), "match-records") as records:
+    with temporary_table(_split_export(lines, header), "match-records") as records:
         profile = write_parquet(delimited.profile_csv(records, header), profile_path)
         typed = delimited.typed_records(records, delimited.inferred_types(profile)).drop("line_no")
         save_answers({"records": typed, "rejected_lines": delimited.rejected(records)}, output)
@@ -79,7 +82,7 @@ def upsert_matches(table: StoredTable, lines: DataFrame, output: str) -> DataFra
     The last sound record of each id replaces that match's whole row. Bad lines are saved under
     `output` as `quarantine`, with a reason. Loading the same lines again changes nothing.
     """
-    checked = delimited.split_csv(lines, MATCH_HEADER).withColumn(
+    checked = _split_export(lines).withColumn(
         "reject_reason", F.coalesce("reject_reason", _invalid_value())
     )
     with temporary_table(checked, "match-records") as records:
@@ -117,6 +120,10 @@ def clean_deliveries(
     return save_answers(answers, output)["deliveries"]
 
 
+def _split_export(lines: DataFrame, header: Sequence[str] = MATCH_HEADER) -> DataFrame:
+    return delimited.split_csv(lines.where(~F.col("line_text").startswith(HEADER_PREFIX)), header)
+
+
 def _invalid_value() -> Column:
     match_id, day, margin = (
         F.get("fields", MATCH_HEADER.index(name)) for name in ("id", "date", "result_margin")

@@ -124,7 +124,8 @@ def vaccination_totals(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
 def vaccination_progress(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Each country's running vaccinations, also per hundred inhabitants, from current reports."""
     census = current_reports(deaths.select(*REPORT_KEY, "continent", "population", "reported_at"))
-    days = countries(census).join(current_reports(vaccinations), REPORT_KEY).select(
+    reported = countries(census).join(current_reports(vaccinations), REPORT_KEY)
+    days = reported.select(
         *REPORT_KEY, parse_integer("new_vaccinations").alias("new_vaccinations"), "population"
     )
     so_far = {"running_vaccinations": running_sum(F.coalesce("new_vaccinations", F.lit(0)))}

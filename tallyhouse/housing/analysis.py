@@ -13,6 +13,7 @@ from tallyhouse.housing import cleaning
 from tallyhouse.operators.graph import smallest_linked_node
 from tallyhouse.operators.joins import null_safe_join, with_group_stats
 from tallyhouse.operators.statistics import median_of_counts
+from tallyhouse.plans.parallelism import fewer_tasks
 from tallyhouse.plans.scratch import materialize
 
 PRICE_PERCENTILES = (5, 25, 50, 75, 95)
@@ -63,7 +64,8 @@ def price_percentiles(
     sketch = F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE)
     ranks = F.lit([percentile / 100 for percentile in percentiles])
     return (
-        sales.where(F.col("sale_price").isNotNull())
+        fewer_tasks(sales)
+        .where(F.col("sale_price").isNotNull())
         .groupBy("land_use")
         .agg(F.count("*").alias("sale_count"), sketch.alias("sketch"))
         .select("*", F.posexplode(F.kll_sketch_get_quantile_bigint("sketch", ranks)))
@@ -89,7 +91,8 @@ def linked_parcels(sales: DataFrame) -> DataFrame:
     spokes = smallest_linked_node(stars.select("parcel_id", "hub")).toDF("parcel_id", "group_id")
     linked = spokes.union(spokes.select("group_id", "group_id").distinct())
     sized = with_group_stats(linked, ["group_id"], {"group_size": F.count("*")}, ["parcel_id"])
-    return parcels.select("parcel_id").distinct().join(sized, "parcel_id", "left").select(
+    every_parcel = parcels.select("parcel_id").distinct()
+    return every_parcel.join(sized, "parcel_id", "left").select(
         "parcel_id",
         F.coalesce("group_id", "parcel_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

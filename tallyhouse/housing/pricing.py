@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import Model
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import to_day
 from tallyhouse.housing.analysis import city_name
 from tallyhouse.housing.cleaning import vacancy_code
+from tallyhouse.plans.parallelism import fewer_tasks
 
 TRAINING_CUTOFF = date(2022, 1, 1)
 
@@ -34,22 +36,29 @@ def estimate_prices(sales: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFra
     Only dated sales with a positive price take part. With nothing to learn from, no rows return.
     """
     examples = _featurize(sales.where(F.col("sale_price") > 0), cutoff)
-    training, later = examples.where("is_training"), examples.where(~F.col("is_training"))
+    training = fewer_tasks(examples.where("is_training"))
+    later = examples.where(~F.col("is_training"))
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest is None:
         estimated = later.withColumn("prediction", F.col("label")).limit(0)
     else:
-        regression = GeneralizedLinearRegression(regParam=RIDGE_PENALTY, weightCol="weight")
-        first_fit = regression.fit(training.withColumn("weight", F.lit(1.0)))
-        error = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(HUBER_THRESHOLD))
-        reweighted = first_fit.transform(training).withColumn("weight", HUBER_THRESHOLD / error)
-        estimated = regression.fit(reweighted.drop("prediction")).transform(later)
+        estimated = _fit(training).transform(later)
     within_seen_range = F.greatest(F.lit(lowest), F.least(F.lit(highest), "prediction"))
     return estimated.select(
         "unique_id", "sale_price", F.exp(within_seen_range).alias("predicted_price")
     )
 
 
+def _fit(training: DataFrame) -> Model:
+    regression = GeneralizedLinearRegression(
+        regParam=RIDGE_PENALTY, weightCol="weight", aggregationDepth=3
+    )
+    first_fit = regression.fit(training.withColumn("weight", F.lit(1.0)))
+    error = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(HUBER_THRESHOLD))
+    reweighted = first_fit.transform(training).withColumn("weight", HUBER_THRESHOLD / error)
+    return regression.fit(reweighted.drop("prediction"))
+
+
 def _featurize(sales: DataFrame, cutoff: date) -> DataFrame:
     def plausible(name: str, low: float, high: float) -> Column:
         return F.when(F.col(name).between(low, high), F.col(name).cast("double"))

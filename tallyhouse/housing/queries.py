@@ -20,6 +20,11 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.clean_table(_sales(spark, data_dir), scratch_folder(spark, "clean-sales"))
 
 
+def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cleaning steps as one lazy plan, with nothing stored or reported."""
+    return cleaning.finish_cleaning(cleaning.with_sale_key(_sales(spark, data_dir)))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw column's type, nulls and distinct values."""
     return profile_columns(_sales(spark, data_dir), distinct=True)

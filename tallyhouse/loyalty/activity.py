@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import none_null
 from tallyhouse.functions.sketches import distinct_sketch
+from tallyhouse.plans.parallelism import fewer_tasks
 
 
 def active_customers(orders: DataFrame) -> DataFrame:
@@ -15,7 +16,8 @@ def active_customers(orders: DataFrame) -> DataFrame:
     A visit is one customer on one day. The overall row merges the monthly sketches.
     """
     months = (
-        orders.where(none_null(["customer_id", "order_date"]))
+        fewer_tasks(orders)
+        .where(none_null(["customer_id", "order_date"]))
         .groupBy(F.trunc("order_date", "month").alias("month"))
         .agg(
             F.count("*").alias("order_count"),

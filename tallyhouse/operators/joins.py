@@ -22,6 +22,9 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 SALT = "_salt"
 
+# Every task reports which salts a group uses, so that set has to stay small.
+MAX_GROUP_SALTS = 1024
+
 # Hot keys are looked for in this share of the rows, and have to be seen this often there.
 HOT_KEY_SAMPLE = 0.01
 MIN_SIGHTINGS = 10
@@ -47,7 +50,8 @@ def with_salt(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
 
     It depends on the row alone, so a task that is run again sends each row the same way.
     """
-    return df.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), split_count(df.sparkSession)))
+    salts = min(split_count(df.sparkSession), MAX_GROUP_SALTS)
+    return df.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), salts))
 
 
 def null_safe_join(
@@ -189,7 +193,7 @@ def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """
     sample = facts.select(key_hash(facts, keys).alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
     # The rollup's grand total comes out on top, followed by the most frequent keys.
-    top = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-    sightings = dict(top.collect())
+    counts = sample.rollup("key_hash").count().where(F.col("count") > MIN_SIGHTINGS)
+    sightings = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     fair_share = sightings.pop(None, 0) / shuffle_width(facts.sparkSession)
-    return [key for key, seen in sightings.items() if seen > max(fair_share / 2, MIN_SIGHTINGS)]
+    return [key for key, seen in sightings.items() if seen > fair_share / 2]

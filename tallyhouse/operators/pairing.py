@@ -7,6 +7,7 @@ A join would give `m x n` rows for a key with `m` old and `n` new rows. Pairing
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,16 +73,17 @@ def pair_by_likeness(
     """
     carried = [name for name in rows.columns if name not in (*keys, "side")]
     has_both = F.col("old").isNotNull() & F.col("new").isNotNull()
-    settled = None
-    for number, alike in enumerate([*tiers, ()], start=1):
-        paired = pair_by_occurrence(rows, [*keys, *alike], order, carried)
-        pairs = paired.select(*keys, *SIDES, F.when(has_both, number).alias("tier"))
-        if number <= len(tiers):
-            pairs = materialize(pairs, "pairs")
-            rows = _unpair(pairs.where(F.col("tier").isNull()), keys)
-            pairs = pairs.where(F.col("tier").isNotNull())
-        settled = pairs if settled is None else settled.unionByName(pairs)
-    return settled
+
+    def pair_up(unpaired: DataFrame, alike: Sequence[str], tier: int) -> DataFrame:
+        pairs = pair_by_occurrence(unpaired, [*keys, *alike], order, carried)
+        return pairs.select(*keys, *SIDES, F.when(has_both, tier).alias("tier"))
+
+    settled = []
+    for tier, alike in enumerate(tiers, start=1):
+        pairs = materialize(pair_up(rows, alike, tier), "pairs")
+        settled.append(pairs.where(F.col("tier").isNotNull()))
+        rows = _unpair(pairs.where(F.col("tier").isNull()), keys)
+    return reduce(DataFrame.unionByName, settled, pair_up(rows, (), len(tiers) + 1))
 
 
 def compare_columns(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -98,8 +100,8 @@ def compare_columns(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
             f"{new} AS {quoted(f'new_{name}')}",
             f"if({old} = {new}, 'match', 'mismatch') AS {quoted(f'{name}_check')}",
         ]
-    judged = pairs.withColumn("complete_match", complete_match(columns))
-    return judged.selectExpr(*outputs, "complete_match")
+    checked = pairs.withColumn("complete_match", complete_match(columns))
+    return checked.selectExpr(*outputs, "complete_match")
 
 
 def complete_match(columns: Sequence[str]) -> Column:
@@ -128,6 +130,4 @@ def _both_values(name: str) -> list[str]:
 
 def _unpair(singles: DataFrame, keys: Sequence[str]) -> DataFrame:
     side = F.when(F.col("new").isNull(), "old").otherwise("new").alias("side")
-    return singles.select(*keys, side, F.coalesce(*SIDES).alias("row")).select(
-        *keys, "side", "row.*"
-    )
+    return singles.withColumn("row", F.coalesce(*SIDES)).select(*keys, side, "row.*")

@@ -41,6 +41,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def fewer_tasks(scan: DataFrame) -> DataFrame:
+    """Merge the partitions of a huge scan, without a shuffle, before summarising it.
+
+    Every task sends a sketch of fixed size to the one task that merges them. From a million input
+    splits those would add up to more than that task should read.
+    """
+    return scan.coalesce(split_count(scan.sparkSession))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.functions.text import after_first, before_first
+from tallyhouse.plans.parallelism import fewer_tasks
 from tallyhouse.snapshots.layout import COLUMNS, FIELDS, KEY, parse_rows
 
 HOT_KEY_SHARE = 0.01
@@ -57,7 +58,8 @@ def hot_keys(lines: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame:
     reported, tracked = math.ceil(2 / share), math.ceil(15 / share)
     keys = parse_rows(lines, KEY).select("file_name", F.concat_ws("\t", *KEY).alias("key"))
     return (
-        keys.groupBy("file_name")
+        fewer_tasks(keys)
+        .groupBy("file_name")
         .agg(
             F.count("*").alias("file_rows"),
             F.expr(f"approx_top_k(key, {reported}, {tracked})").alias("frequent"),
@@ -79,7 +81,7 @@ def field_profile(lines: DataFrame) -> DataFrame:
     value = F.col("col")
     distinct = F.hll_sketch_estimate(distinct_sketch(value, where=value != ""))
     return (
-        parse_rows(lines)
+        parse_rows(fewer_tasks(lines))
         .select("file_name", F.posexplode(F.array(*COLUMNS)))
         .groupBy("file_name", "pos")
         .agg(

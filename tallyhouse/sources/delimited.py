@@ -6,7 +6,6 @@ token, cannot skip recurring headers and does not tell why or where a line was r
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +23,8 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
 # Types that inference can choose, narrowest first, with the values that each accepts.
 INFERRED_TYPES = {"bigint": "-?[0-9]{1,18}", "double": r"-?[0-9]+(?:\.[0-9]+)?"}
 
+_HEADER_LINE = "header"
+
 # Possessive repeats keep the matcher from backtracking or recursing on very long fields.
 _CSV_FIELD = '"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 
@@ -67,11 +68,11 @@ def _without_carriage_return() -> Column:
     return F.regexp_replace("line_text", r"\r\z", "")
 
 
-def read_header(lines: DataFrame, first_name: str | None = None) -> list[str] | None:
-    """The column names on the first non-empty line, or on the first starting with `first_name`."""
+def read_header(lines: DataFrame, prefix: str = "") -> list[str] | None:
+    """The column names on the first non-empty line that starts with `prefix`."""
     text = _without_carriage_return()
-    candidate = text != "" if first_name is None else text.startswith(f"{first_name},")
-    first = lines.where(candidate).orderBy("line_no").limit(1).select(csv_fields(text)).first()
+    candidates = lines.where(F.col("line_text").startswith(prefix) & (text != ""))
+    first = candidates.orderBy("line_no").limit(1).select(csv_fields(text)).first()
     return first[0] if first else None
 
 
@@ -80,22 +81,23 @@ def split_csv(
 ) -> DataFrame:
     """Add `fields`, an array with null for missing values, and `reject_reason`, null if sound.
 
-    Empty lines and header lines are dropped. Headers may recur, because exports are often run
-    together; they are recognised by the name of the first column.
+    Empty lines are dropped. The header may recur, as exports are often run together; it counts as
+    neither `accepted` nor `rejected`.
     """
-    after_name = "," if len(header) > 1 else r"\r?\z"
-    skipped = F.col("line_text").rlike(rf'\A(?:\r?\z|("?){re.escape(header[0])}\1{after_name})')
-    fields = F.transform(csv_fields("_line"), lambda text: F.when(~text.isin(*null_tokens), text))
-    reason = F.when(F.col("fields").isNull(), "unclosed quote").when(
-        F.size("fields") != len(header),
-        F.format_string(f"%d fields instead of {len(header)}", F.size("fields")),
+    texts = F.col("_texts")
+    fields = F.transform(texts, lambda text: F.when(~text.isin(*null_tokens), text))
+    wrong_count = F.format_string(f"%d fields instead of {len(header)}", F.size(texts))
+    reason = (
+        F.when(texts.isNull(), "unclosed quote")
+        .when(texts == F.lit(list(header)), _HEADER_LINE)
+        .when(F.size(texts) != len(header), wrong_count)
     )
     return (
-        lines.where(~skipped)
+        lines.where(~F.col("line_text").isin("", "\r"))
         .withColumn("_line", _without_carriage_return())
-        .withColumn("fields", fields)
-        .withColumn("reject_reason", reason)
-        .drop("_line")
+        .withColumn("_texts", csv_fields("_line"))
+        .withColumns({"fields": fields, "reject_reason": reason})
+        .drop("_line", "_texts")
     )
 
 
@@ -105,7 +107,7 @@ def accepted(records: DataFrame) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     """The lines that could not be read, unchanged, with the reason."""
-    bad = records.where(F.col("reject_reason").isNotNull())
+    bad = records.where(F.col("reject_reason") != _HEADER_LINE)
     return bad.select("line_no", "line_text", "reject_reason")
 
 

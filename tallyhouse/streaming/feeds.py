@@ -35,7 +35,8 @@ def loyalty_balances(
     orders: DataFrame, menu: DataFrame, folder: str, bonus_dish: str = BONUS_DISH
 ) -> Feed:
     """Every customer's purchases, spend, points and last order date, against a fixed menu."""
-    balances = purchases(orders, menu).groupBy("customer_id").agg(
+    customers = purchases(orders, menu).groupBy("customer_id")
+    balances = customers.agg(
         F.count("*").alias("purchases"),
         F.sum("price").alias("amount_spent"),
         F.sum(points_earned(bonus_dish)).alias("total_points"),
@@ -98,7 +99,8 @@ def matched_reports(
     cases = distinct_reports(deaths, "deaths_reported_at", "population", "new_cases")
     doses = distinct_reports(vaccinations, "vaccinations_reported_at", "new_vaccinations")
     gap = F.abs(F.col("deaths_reported_at") - F.col("vaccinations_reported_at"))
-    pairs = cases.join(doses, REPORT_KEY).where(gap <= F.lit(max_gap)).select(
+    close = cases.join(doses, REPORT_KEY).where(gap <= F.lit(max_gap))
+    pairs = close.select(
         *REPORT_KEY,
         "deaths_reported_at",
         "vaccinations_reported_at",
@@ -120,7 +122,8 @@ def film_history(pages: DataFrame, folder: str) -> Feed:
     facts = ranks.selectExpr(
         "url", "key.*", "stack(2, fetched_at, NULL, NULL, value) AS (seen_at, rank)"
     )
-    history = drop_repeats(facts).groupBy(*film_on_list).agg(
+    films = drop_repeats(facts).groupBy(*film_on_list)
+    history = films.agg(
         F.min("rank").alias("best_rank"),
         F.min("seen_at").alias("first_seen"),
         F.max("seen_at").alias("last_seen"),

@@ -42,7 +42,7 @@ def sample_dir(data_root: Path) -> str:
 
 @pytest.fixture(scope="session")
 def large_dir(data_root: Path) -> str:
-    """Enough rows for estimates and models to be judged."""
+    """Enough rows for estimates and models to be measured."""
     return str(data_root / "sf0.1")
 
 

@@ -50,6 +50,7 @@ STUDIES = {
     housing.incremental_merge: housing_sql.DISTINCT_SALES,
     housing.city_prices: housing_sql.CITY_PRICES,
     housing.linked_parcels: housing_sql.LINKED_PARCELS,
+    housing.cleaned_sales: housing_sql.CLEAN_TABLE,
     housing.sale_days: housing_sql.SALE_DAYS,
     housing.property_address_parts: housing_sql.PROPERTY_ADDRESS_PARTS,
     housing.owner_address_parts: housing_sql.OWNER_ADDRESS_PARTS,

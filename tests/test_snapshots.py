@@ -13,7 +13,7 @@ from tallyhouse.plans.inspection import summarize_plan
 from tallyhouse.snapshots import audit, compare, jobs, queries, sql
 from tallyhouse.snapshots.layout import COLUMNS, FIELDS, MANDATORY_FIELDS, delivered_lines
 from tallyhouse.snapshots.resumable import ResumableComparison, UnfinishedReport, outcomes_by_shop
-from tallyhouse.sources.lines import archived_file, scan_lines
+from tallyhouse.sources.lines import ARCHIVE_SCHEMA, archived_file, scan_lines
 from tallyhouse.sources.tables import load_table
 from tests.support import (
     assert_matches_sql,
@@ -133,6 +133,14 @@ def test_sorting_an_export_again_changes_nothing(spark, awkward_lines, tmp_path,
     assert texts[0] and texts[0] == texts[1]
 
 
+def test_an_audit_saves_the_ragged_lines_unchanged(spark, table, tmp_path):
+    texts = [line(), "", ' short\t"', line() + "\t"]
+    lines = table(ARCHIVE_SCHEMA, [(number, "f", text) for number, text in enumerate(texts)])
+    jobs.audit_extracts(lines, str(tmp_path))
+    saved = spark.read.parquet(str(tmp_path / "ragged_lines"))
+    assert_rows(saved, [("f", 2, 2, texts[2]), ("f", 3, 32, texts[3])])
+
+
 def test_a_paused_comparison_keeps_its_work(spark, awkward_lines, awkward_dir, tmp_path):
     def reopen():
         return ResumableComparison(spark, str(tmp_path))

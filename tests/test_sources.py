@@ -62,6 +62,12 @@ def test_csv_types_are_inferred_and_bad_lines_set_aside(spark, tmp_path):
     assert_rows(rejected.drop("line_no"), reasons)
 
 
+def test_only_the_whole_header_is_skipped(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('name,x\nname,1\n"name","x"\n')
+    records, _ = delimited.read_csv(spark, str(tmp_path))
+    assert_rows(records, [("name", 1)])
+
+
 def test_csv_dates_can_follow_a_pattern(spark, tmp_path):
     (tmp_path / "days.csv").write_bytes(b"Date\r\n1/2/2015\r\n12/31/2015\r\n")
     days, _ = delimited.read_csv(spark, str(tmp_path), {"Date": "date"}, date_pattern="M/d/yyyy")
