@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import HotKeys, lookup_join
 from tallyhouse.plans.scratch import materialize
 
 ITERATIONS = 20
@@ -28,11 +28,12 @@ def team_strength(matches: DataFrame, iterations: int = ITERATIONS) -> DataFrame
     exposure = 2 / (F.max(own) + 1) + F.sum(F.col("games") / (own + theirs))
     improved = ((F.sum("wins") + 1) / exposure).alias("strength")
 
+    busy = {side: HotKeys(fixtures, [side]) for side in ("team", "opponent")}
     ratings = fixtures.groupBy("team").agg(*record, F.lit(1.0).alias("strength"))
     for _ in range(iterations):
-        strengths = ratings.select("team", "strength")
-        rated = lookup_join(fixtures, strengths.toDF("team", "own"), ["team"])
-        rated = lookup_join(rated, strengths.toDF("opponent", "theirs"), ["opponent"])
+        strengths, rated = ratings.select("team", "strength"), fixtures
+        for side, name in {"opponent": "theirs", "team": "own"}.items():
+            rated = lookup_join(rated, strengths.toDF(side, name), [side], hot=busy[side])
         ratings = materialize(rated.groupBy("team").agg(*record, improved), "ratings")
     return ratings
 

@@ -15,6 +15,7 @@ from tallyhouse.functions.numbers import format_thousands, parse_integer, percen
 from tallyhouse.operators.joins import lookup_join, with_group_stats
 from tallyhouse.operators.ranking import highest_first, last_per_key
 from tallyhouse.operators.windows import running_sum, with_running
+from tallyhouse.plans.parallelism import sort_evenly
 
 SERIES = [*REPORT_KEY, "total_cases", "new_cases", "total_deaths", "population"]
 
@@ -39,11 +40,12 @@ def current_reports(reports: DataFrame) -> DataFrame:
 def series_with_rates(deaths: DataFrame) -> DataFrame:
     """Every report in order, with deaths per hundred cases and cases per hundred inhabitants."""
     infected = F.when(F.col("continent").isNotNull(), percent("total_cases", "population"))
-    return deaths.select(
+    series = deaths.select(
         *SERIES,
         percent("total_deaths", "total_cases").alias("death_percent"),
         infected.alias("infected_percent"),
-    ).orderBy(*REPORT_KEY)
+    )
+    return sort_evenly(series, REPORT_KEY)
 
 
 def death_rate(deaths: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ shuffles otherwise.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +47,31 @@ def key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *[F.col(key).try_cast(types[key]) for key in keys])
 
 
+@dataclass
+class HotKeys:
+    """The keys of `facts` that would fill more than half a shuffle partition on their own.
+
+    They are sampled on first use and then remembered. A key that the sample misses is still
+    joined exactly, only without salt.
+    """
+
+    facts: DataFrame
+    keys: Sequence[str]
+
+    @cached_property
+    def hashes(self) -> list[int]:
+        hashed = self.facts.select(key_hash(self.facts, self.keys).alias("key_hash"))
+        counts = hashed.sample(HOT_KEY_SAMPLE, seed=0).rollup("key_hash").count()
+        # The rollup's grand total comes out on top, followed by the most frequent keys.
+        frequent = counts.where(F.col("count") > MIN_SIGHTINGS).orderBy(F.desc("count"))
+        sightings = dict(frequent.limit(MAX_HOT_KEYS + 1).collect())
+        fair_share = sightings.pop(None, 0) / shuffle_width(self.facts.sparkSession)
+        return [key for key, seen in sightings.items() if seen > fair_share / 2]
+
+    def include_row(self) -> Column:
+        return key_hash(self.facts, self.keys).isin(self.hashes)
+
+
 def with_salt(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add a column that splits every group by a hash of `spread_by`.
 
@@ -81,24 +108,22 @@ def lookup_join(
     *,
     match_nulls: bool = False,
     condition: Column | None = None,
-    keys_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Equi-join `facts` in which a few keys may hold a large share of the rows.
 
-    A small `lookup` is left for Spark to broadcast. Otherwise the hot keys are found in a sample
-    of the facts, or of `keys_like` if that is a cheaper source of the same keys. Their facts are
-    salted by the partition they come from, which splits even identical rows and is the same when
-    a task runs again. Only the hot keys' lookup rows are copied to every salt.
+    A small `lookup` is left for Spark to broadcast. Otherwise the facts of hot keys are salted by
+    the partition they come from, which splits even identical rows and is the same when a task runs
+    again. Only the hot keys' lookup rows are copied to every salt. Pass `hot` to reuse a sample,
+    or to take it from a cheaper source of the same keys.
     """
     if not match_nulls:
         lookup = lookup.where(none_null(keys))
-    sampled = facts if keys_like is None else keys_like
-    hot_hashes = [] if input_fits_broadcast(lookup) else _hot_key_hashes(sampled, keys)
-    if not hot_hashes:
+    hot = hot or HotKeys(facts, keys)
+    if input_fits_broadcast(lookup) or not hot.hashes:
         return null_safe_join(facts, lookup, keys, how, condition)
 
-    is_hot = key_hash(sampled, keys).isin(hot_hashes)
-    salts = F.when(is_hot, split_count(facts.sparkSession)).otherwise(1)
+    salts = F.when(hot.include_row(), split_count(facts.sparkSession)).otherwise(1)
     salted = facts.withColumn("_hot_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_hot_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(salted, copies, [*keys, "_hot_salt"], how, condition).drop("_hot_salt")
@@ -184,16 +209,3 @@ def join_nearest(
     )
     targets = null_safe_join(anchors, nearest_time, [key], condition=beyond)
     return lookup_join(facts, materialize(targets, "nearest"), [key, fact_time])
-
-
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill more than half a shuffle partition on their own.
-
-    A key that the sample misses is still joined exactly, only without salt.
-    """
-    sample = facts.select(key_hash(facts, keys).alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    # The rollup's grand total comes out on top, followed by the most frequent keys.
-    counts = sample.rollup("key_hash").count().where(F.col("count") > MIN_SIGHTINGS)
-    sightings = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    fair_share = sightings.pop(None, 0) / shuffle_width(facts.sparkSession)
-    return [key for key, seen in sightings.items() if seen > fair_share / 2]

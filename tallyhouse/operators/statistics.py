@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import HotKeys, lookup_join
 from tallyhouse.operators.windows import running_sum, with_running
 
 
@@ -34,6 +34,6 @@ def median_of_counts(counts: DataFrame, keys: Sequence[str], value: str, weight:
     size, through = F.col("_size"), F.col("_through")
     touches_middle = (2 * (through - F.col(weight)) <= size) & (size <= 2 * through)
     middle = lookup_join(
-        ranked, sizes, keys, match_nulls=True, condition=touches_middle, keys_like=known
+        ranked, sizes, keys, match_nulls=True, condition=touches_middle, hot=HotKeys(known, keys)
     )
     return middle.groupBy(*keys).agg(F.avg(value).cast("double").alias("median"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -41,6 +42,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def sort_evenly(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort a whole table in which many rows may tie.
+
+    Spark sends equal rows to one task. Breaking ties by source partition lets it divide them.
+    """
+    tagged = df.withColumn("_source", F.spark_partition_id())
+    return tagged.orderBy(*order, "_source").drop("_source")
+
+
 def fewer_tasks(scan: DataFrame) -> DataFrame:
     """Merge the partitions of a huge scan, without a shuffle, before summarising it.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_nearest, lookup_join
+from tallyhouse.operators.joins import HotKeys, join_nearest, lookup_join
 from tallyhouse.operators.ranking import keep_group_max, top_entity
 from tallyhouse.sources.tables import load_table
 
@@ -43,7 +43,7 @@ def lines_by_nation_and_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = lookup_join(lineitem, keyed_as("part", "p_partkey", "l_partkey"), ["l_partkey"])
     orders = keyed_as("orders", "o_orderkey", "l_orderkey")
     return (
-        lookup_join(lines, orders, ["l_orderkey"], keys_like=lineitem)
+        lookup_join(lines, orders, ["l_orderkey"], hot=HotKeys(lineitem, ["l_orderkey"]))
         .groupBy("o_custkey", "p_brand")
         .count()
         .join(keyed_as("customer", "c_custkey", "o_custkey"), "o_custkey")

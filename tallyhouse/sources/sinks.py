@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.plans.parallelism import run_together
+from tallyhouse.plans.parallelism import run_together, sort_evenly
 
 EXPORT_FORMATS = ("csv", "parquet")
 
@@ -52,7 +52,7 @@ def write_sorted_lines(
     df: DataFrame, path: str, line: ColumnOrName, order: Sequence[ColumnOrName]
 ) -> None:
     """Write text files that, read in name order, give the lines sorted by `order`."""
-    df.orderBy(*order).select(line).write.mode("overwrite").text(path)
+    sort_evenly(df, order).select(line).write.mode("overwrite").text(path)
 
 
 def write_sorted_tsv(

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import HotKeys, lookup_join
 from tallyhouse.operators.ranking import keep_leading_totals
 
 
@@ -33,7 +33,7 @@ def top_type_by_nation(star: StarSchema) -> DataFrame:
     lines = star.lineitem.select("l_orderkey", "l_partkey").dropna()
     typed = lookup_join(lines, types, ["l_partkey"])
     counts = (
-        lookup_join(typed, buyers, ["l_orderkey"], keys_like=lines)
+        lookup_join(typed, buyers, ["l_orderkey"], hot=HotKeys(lines, ["l_orderkey"]))
         .groupBy("c_custkey", "p_type")
         .agg(F.count("*").alias("lines"))
         .join(star.customer, "c_custkey")

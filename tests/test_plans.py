@@ -13,11 +13,12 @@ from tallyhouse.housing import queries as housing
 from tallyhouse.loyalty import queries as loyalty
 from tallyhouse.plans import scratch
 from tallyhouse.plans.inspection import input_fits_broadcast, summarize_plan
-from tallyhouse.plans.parallelism import run_together, spread
+from tallyhouse.plans.parallelism import run_together, sort_evenly, spread
 from tallyhouse.snapshots import queries as snapshots
 from tallyhouse.sources.filesystem import SharedPath
 from tallyhouse.sources.tables import load_table
 from tallyhouse.store import queries as store
+from tests.support import largest_partition_share, rows
 
 
 @pytest.mark.parametrize(
@@ -77,6 +78,13 @@ def test_only_a_scan_with_too_few_partitions_is_spread(spark):
     assert summarize_plan(spread(spark.range(9, numPartitions=cores + 1))).shuffles == 0
 
 
+def test_a_sort_divides_a_large_tie(spark, as_if_large):
+    values = spark.range(6000, numPartitions=24).selectExpr("if(id % 2 = 0, 77, id) AS x")
+    assert largest_partition_share(values.orderBy("x")) >= 0.5
+    assert largest_partition_share(sort_evenly(values, ["x"])) < 0.15
+    assert rows(sort_evenly(values, ["x"])) == sorted(rows(values))
+
+
 def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
