@@ -224,6 +224,7 @@ def parse_command(argv: Sequence[str] | None = None) -> Callable[[SparkSession],
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a new session, and delete its scratch tables afterwards."""
     run = parse_command(argv)
     spark = build_session()
     try:

@@ -58,6 +58,7 @@ def frequencies(deliveries: DataFrame) -> DataFrame:
 
 
 def counts_by_match(deliveries: DataFrame) -> DataFrame:
+    """The number of deliveries of each match."""
     return profiling.value_counts(deliveries, "match_id", "deliveries")
 
 
@@ -71,6 +72,7 @@ def innings_breakdown(deliveries: DataFrame, match_id: int | None = None) -> Dat
 
 
 def without_bowling_team(deliveries: DataFrame) -> DataFrame:
+    """The deliveries whose bowling team is null, which no label can stand in for."""
     return deliveries.where(F.col("bowling_team").isNull())
 
 

@@ -24,6 +24,7 @@ AREA_LEVELS = {"location": "location_name", "continent": "continent"}
 
 
 def countries(deaths: DataFrame) -> DataFrame:
+    """The reports of single countries, without those of groups of countries."""
     return deaths.where(F.col("continent").isNotNull())
 
 

@@ -82,6 +82,7 @@ def vacancy_code() -> Column:
 
 
 def recode_vacancy(sales: DataFrame) -> DataFrame:
+    """Replace `sold_as_vacant` with its `vacancy_code`."""
     return sales.withColumn("sold_as_vacant", vacancy_code())
 
 

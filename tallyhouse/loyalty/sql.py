@@ -5,6 +5,7 @@ _MEMBER_PURCHASES = f"{PURCHASES} JOIN diner_members USING (customer_id)"
 
 
 def points_sum(promoted: str = "false") -> str:
+    """SQL that sums points, with the bonus for the bonus dish and where `promoted` holds."""
     rate = f"CASE WHEN product_name = 'sushi' OR {promoted} THEN 20 ELSE 10 END"
     return f"sum(price::BIGINT * {rate})::BIGINT AS total_points"
 

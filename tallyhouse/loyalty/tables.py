@@ -16,6 +16,7 @@ SCHEMAS = {
 
 
 def load_orders_and_menu(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two tables that questions about all customers need."""
     return load_table(spark, data_dir, ORDERS), load_table(spark, data_dir, MENU)
 
 

@@ -9,19 +9,26 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join, null_safe_join
 from tallyhouse.operators.ranking import last_per_key
+from tallyhouse.plans.inspection import input_fits_broadcast
 from tallyhouse.sources.stored import BatchId, StoredTable
 
 
-def newer_than_stored(table: StoredTable, rows: DataFrame, version: Sequence[str]) -> DataFrame:
+def newer_than_stored(
+    table: StoredTable, rows: DataFrame, version: Sequence[str], raw: DataFrame | None = None
+) -> DataFrame:
     """The latest of `rows` per table key, where it is later than what the table holds.
 
-    Merging these makes the table independent of how rows are batched and in what order.
+    Merging these makes the table independent of how rows are batched and in what order. If `rows`
+    are costly to compute, pass the `raw` batch too, and the keys are read from that.
     """
     latest = last_per_key(rows, table.keys, version)
     if not table.exists():
         return latest
+    # A small batch's keys filter the table as it is scanned, so the table is not shuffled.
+    keys = (rows if raw is None else raw).select(*table.keys)
+    held = table.read_matching(keys) if input_fits_broadcast(keys) else table.read()
     stamp = F.struct(*version)
-    stored = table.read().select(*table.keys, stamp.alias("_stored"))
+    stored = held.select(*table.keys, stamp.alias("_stored"))
     return null_safe_join(latest, stored, table.keys, "left_anti", stamp <= F.col("_stored"))
 
 

@@ -40,6 +40,7 @@ def running_sum(value: ColumnOrName) -> Running:
 
 
 def running_min(value: ColumnOrName) -> Running:
+    """The smallest non-null value so far."""
     return Running(as_column(value), F.min, F.least)
 
 

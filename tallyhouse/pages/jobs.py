@@ -62,6 +62,6 @@ def upsert_rankings(spark: SparkSession, batches: Iterable[Batch], path: str) ->
 def _merge_pages(table: StoredTable, pages: DataFrame, batch: BatchId) -> None:
     scraped = charts.scrape(pages).withColumn("records", charts.sound_records())
     usable = scraped.where(F.size("records") > 0).drop("status")
-    latest = newer_than_stored(table, usable, ["fetched_at", "page_id"])
+    latest = newer_than_stored(table, usable, ["fetched_at", "page_id"], raw=pages)
     rows = latest.select("url", "page_id", "fetched_at", F.inline("records"))
     table.merge(rows.select("url", "row_no", "page_id", "fetched_at", *charts.RECORD), batch)

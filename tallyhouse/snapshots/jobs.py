@@ -25,6 +25,8 @@ from tallyhouse.sources.stored import StoredTable
 
 
 class ReportMode(StrEnum):
+    """Whether a report lists every pair or only those that differ."""
+
     FULL = "full"
     MISMATCHES = "mismatches"
 

@@ -20,6 +20,8 @@ from tallyhouse.sources.sinks import answer_path
 
 
 class Progress(NamedTuple):
+    """How many parts of a comparison are written."""
+
     finished_parts: int
     total_parts: int
 

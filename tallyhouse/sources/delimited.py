@@ -102,6 +102,7 @@ def split_csv(
 
 
 def accepted(records: DataFrame) -> DataFrame:
+    """The lines that are sound records."""
     return records.where(F.col("reject_reason").isNull())
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,15 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
+    def holds_any(self, urls: Iterable[str]) -> bool:
+        """Whether any of these fully qualified files lies in or below this folder."""
+        own = urlsplit(self._files.makeQualified(self._path).toUri().toString())
+        same_store = (url for url in map(urlsplit, urls) if url.netloc == own.netloc)
+        return any(url.path.startswith(f"{own.path}/") for url in same_store)
+
     def count_matching(self, pattern: str) -> int:
         """The number of entries in this folder whose name matches a glob pattern."""
         return len(self._files.globStatus(self._to_path(self._path, pattern)) or ())

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.plans.parallelism import run_together, sort_evenly
+from tallyhouse.sources.filesystem import SharedPath
 
 EXPORT_FORMATS = ("csv", "parquet")
 
@@ -27,7 +28,7 @@ def answer_path(folder: str, name: str) -> str:
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write `df` and return a scan of what was written."""
-    df.write.mode("overwrite").parquet(path)
+    _replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -36,9 +37,8 @@ def write_csv(df: DataFrame, path: str, null_token: str = "") -> None:
 
     The header is written even when there are no rows.
     """
-    df.write.csv(
+    _replacing(df, path).csv(
         path,
-        mode="overwrite",
         header=True,
         escape='"',
         nullValue=null_token,
@@ -52,7 +52,7 @@ def write_sorted_lines(
     df: DataFrame, path: str, line: ColumnOrName, order: Sequence[ColumnOrName]
 ) -> None:
     """Write text files that, read in name order, give the lines sorted by `order`."""
-    sort_evenly(df, order).select(line).write.mode("overwrite").text(path)
+    _replacing(sort_evenly(df, order).select(line), path).text(path)
 
 
 def write_sorted_tsv(
@@ -64,6 +64,7 @@ def write_sorted_tsv(
 
 
 def require_export_format(file_format: str) -> None:
+    """Refuse a format that `export_records` cannot write."""
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose one of {EXPORT_FORMATS}.")
 
@@ -83,3 +84,16 @@ def save_answers(answers: Mapping[str, Answer], folder: str) -> dict[str, DataFr
 
     writes = [partial(save, answer, answer_path(folder, name)) for name, answer in answers.items()]
     return dict(zip(answers, run_together(SparkSession.active(), writes)))
+
+
+def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace an earlier answer at `path`, but no other files and no input."""
+    target = SharedPath(df.sparkSession, path)
+    if not target.exists():
+        return df.write
+    written_by_spark = target.count_matching("{part-*,_*,.*}")
+    if not target.is_folder() or target.count_matching("*") > written_by_spark:
+        raise FileExistsError(f"{path} holds something other than an earlier answer.")
+    if target.holds_any(df.inputFiles()):
+        raise FileExistsError(f"{path} is an input of the answer that would replace it.")
+    return df.write.mode("overwrite")

@@ -19,6 +19,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan one table of a data folder."""
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -12,6 +12,8 @@ from tallyhouse.operators.ranking import keep_leading_totals
 
 
 class StarSchema(NamedTuple):
+    """The six tables, under their names in a data folder."""
+
     lineitem: DataFrame
     orders: DataFrame
     customer: DataFrame

@@ -61,6 +61,7 @@ class Feed:
 
 
 def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
+    """A writer that keeps its progress and state in `folder/checkpoint`."""
     return stream.writeStream.option("checkpointLocation", answer_path(folder, "checkpoint"))
 
 

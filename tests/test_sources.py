@@ -89,6 +89,17 @@ def test_a_rerun_replaces_its_answers_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_neither_other_files_nor_an_input_are_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="other than an earlier answer"):
+            sinks.write_csv(spark.range(1), str(path))
+    saved = sinks.write_parquet(spark.range(1), str(tmp_path / "my ids"))
+    with pytest.raises(FileExistsError, match="is an input"):
+        sinks.write_parquet(saved.distinct(), str(tmp_path / "my ids"))
+    assert rows(saved) == [(0,)] and (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_bad_output_arguments_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="output folder"):
         sinks.save_answers({"ids": spark.range(1)}, "")
