@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import currency_label
-from tallyhouse.operators.joins import join_nearest, lookup_join
+from tallyhouse.operators.joins import HotKeys, join_nearest, lookup_join
 from tallyhouse.operators.ranking import highest_first, keep_leading_totals
 from tallyhouse.operators.windows import with_rank
 
@@ -156,20 +156,23 @@ def first_week_promotion_points(days: DataFrame, cutoff: date = PROMOTION_CUTOFF
     return _promotion_points(days.where(F.col("order_date") <= cutoff), in_first_week)
 
 
-def member_flag(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def member_flag(
+    orders: DataFrame, menu: DataFrame, members: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Every order with its dish and `Y` from the day of joining on, else `N`."""
     priced = orders.join(menu, "product_id", "left")
     flag = F.when(F.col("order_date") >= F.col("join_date"), "Y").otherwise("N")
-    return lookup_join(priced, members, ["customer_id"], "left").select(
+    return lookup_join(priced, members, ["customer_id"], "left", hot=hot).select(
         "customer_id", "order_date", "product_name", "price", flag.alias("member_flag")
     )
 
 
 def member_ranking(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """`member_flag` with each member order's rank by date; other orders have none."""
-    flagged = member_flag(orders, menu, members)
+    hot = HotKeys(orders, ["customer_id"])
+    flagged = member_flag(orders, menu, members, hot)
     as_member = F.col("member_flag") == "Y"
-    return with_rank(flagged, ["customer_id"], "order_date", "ranking", where=as_member)
+    return with_rank(flagged, ["customer_id"], "order_date", "ranking", where=as_member, hot=hot)
 
 
 def _promotion_points(days: DataFrame, promoted: Column) -> DataFrame:

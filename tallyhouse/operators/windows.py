@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType
 
 from tallyhouse.functions.columns import ColumnOrName, as_column, named
-from tallyhouse.operators.joins import key_hash, lookup_join, null_safe_join
+from tallyhouse.operators.joins import HotKeys, key_hash, lookup_join, null_safe_join
 from tallyhouse.plans.parallelism import split_count
 from tallyhouse.plans.scratch import materialize
 
@@ -145,15 +145,26 @@ def with_rank(
     *,
     dense: bool = False,
     where: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Rank the rows of each group by one value, ascending with nulls last.
 
     Ties share a rank and leave gaps, unless `dense` is set. With `where`, only the qualifying
-    rows are ranked and the others get null. The ranks are worked out on the distinct values of
-    `order` and joined back, so neither a large group nor a large tie is sorted in one task.
+    rows are ranked and the others get null. Pass `hot` if the hot keys are already sampled.
     """
     qualifies = F.lit(True) if where is None else where
     rows = df.withColumns({"_step": as_column(order), "_qualifies": qualifies})
+    hot = hot or HotKeys(df, keys)
+    window = Window.partitionBy(*keys, "_qualifies").orderBy(F.asc_nulls_last("_step"))
+    rank = (F.dense_rank() if dense else F.rank()).over(window).cast("bigint")
+    ranked = rows.where(~hot.include_row()).withColumn(name, F.when(F.col("_qualifies"), rank))
+    if hot.hashes:
+        ranked = ranked.union(_rank_by_steps(rows.where(hot.include_row()), keys, name, dense))
+    return ranked.drop("_step", "_qualifies")
+
+
+def _rank_by_steps(rows: DataFrame, keys: Sequence[str], name: str, dense: bool) -> DataFrame:
+    """Rank the distinct values and join back. Unlike slicing, this also divides a large tie."""
     steps = rows.where("_qualifies").groupBy(*keys, "_step").agg(F.count("*").alias("_rows"))
     weight = F.lit(1) if dense else F.col("_rows")
     so_far = {name: running_sum(weight)}
@@ -163,10 +174,9 @@ def with_rank(
     else:
         nulls_last = [F.col("_step").isNull(), "_step"]
         steps = with_running(materialize(steps, "steps"), keys, nulls_last, so_far)
-    ranks = steps.select(*keys, "_step", (F.col(name) - weight + 1).alias(name))
-    return lookup_join(
-        rows, ranks, [*keys, "_step"], "left", match_nulls=True, condition=F.col("_qualifies")
-    ).drop("_step", "_qualifies")
+    ranks = materialize(steps.select(*keys, "_step", (F.col(name) - weight + 1).alias(name)))
+    step = [*keys, "_step"]
+    return lookup_join(rows, ranks, step, "left", match_nulls=True, condition=F.col("_qualifies"))
 
 
 def _running_within(

@@ -169,6 +169,20 @@ def test_query_matches_sql(spark, sample_dir, awkward_dir, empty_dir, query, sql
     assert summarize_plan(results[-1]).nested_loops == 0
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        loyalty.member_ranking,
+        loyalty.last_before_join,
+        store.invoice_reconciliation,
+        snapshots.merged_master,
+        housing.address_candidates,
+    ],
+)
+def test_query_matches_sql_when_no_side_is_small(spark, large_dir, as_if_large, query):
+    assert_matches_sql(query(spark, large_dir), large_dir, STUDIES[query])
+
+
 @pytest.mark.parametrize(
     "other",
     [

@@ -61,8 +61,15 @@ def test_ranks_equal_a_plain_window_with_nulls_last(skewed, order, dense):
     assert_rows(ranked.select("id", "place"), rows(skewed.select("id", rank.over(window))))
 
 
-def test_only_qualifying_rows_are_ranked(table):
+def test_a_hot_key_that_is_one_large_tie_is_ranked_in_many_tasks(spark, as_if_large):
+    ties = spark.range(9000, numPartitions=24).selectExpr("id % 2 * id AS key", "id % 2 AS x")
+    assert largest_partition_share(windows.with_rank(ties, ["key"], "x", "place")) < 0.15
+
+
+@pytest.mark.parametrize("copies", [1, 2000])
+def test_only_qualifying_rows_are_ranked(table, copies):
     given = [(1, False), (2, True), (2, True), (2, None), (3, True)]
-    values = table("x int, counts boolean", given)
+    values = table("x int, counts boolean", given * copies)
     ranked = windows.with_rank(values, [], "x", "place", where=F.col("counts"))
-    assert_rows(ranked.select("x", "place"), [(1, None), (2, 1), (2, 1), (2, None), (3, 3)])
+    expected = [(1, None), (2, 1), (2, 1), (2, None), (3, 2 * copies + 1)]
+    assert_rows(ranked.select("x", "place"), expected * copies)
