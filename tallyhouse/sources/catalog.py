@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.conversion import convert_text
+from tallyhouse.sources.filesystem import SharedPath
 from tallyhouse.sources.tables import SchemaError, require_columns
 
 
@@ -51,8 +52,10 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, folder: str) -> None:
         self._spark = spark
         self._name = quoted(name)
-        self._folder = folder
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION {_string_literal(folder)}")
+        # The catalog would look for a relative folder inside its own warehouse.
+        self._folder = SharedPath(spark, folder).absolute()
+        location = _string_literal(self._folder)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION {location}")
 
     def create_table(self, table: str, declared: str) -> None:
         """Make `table` an empty table with the schema declared in DDL.

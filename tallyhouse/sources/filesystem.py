@@ -19,6 +19,10 @@ class SharedPath:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its scheme, resolved against the working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -77,6 +78,10 @@ def _same_value(a: object, b: object) -> bool:
 
 
 def _assert_same_bag(actual: list[tuple], expected: list[tuple]) -> None:
+    with contextlib.suppress(TypeError):
+        # Exactly equal bags of hashable rows need no sorting and no tolerance.
+        if Counter(actual) == Counter(expected):
+            return
     for have, want in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert len(have) == len(want) and all(map(_same_value, have, want)), f"{have} != {want}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

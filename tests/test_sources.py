@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 import random
 from datetime import date
 
@@ -127,3 +128,11 @@ def test_a_catalog_table_takes_text_appends_and_refuses_misfits(spark, table, tm
     assert_rows(namespace.tables()["visits"], [(1, date(2021, 1, 7))] * 2)
     with pytest.raises(SchemaError, match="other columns"):
         namespace.create_table("visits", "id string")
+
+
+def test_a_relative_catalog_folder_starts_at_the_working_directory(spark, tmp_path):
+    namespace = Namespace(spark, "relative", os.path.relpath(tmp_path))
+    namespace.create_table("ids", "id bigint")
+    namespace.append("ids", spark.range(3))
+    [location] = (tmp_path / "ids").iterdir()
+    assert spark.read.parquet(str(location)).count() == 3
