@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import HotKeys, lookup_join
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import advance, materialize, release
 
 ITERATIONS = 20
 
@@ -30,11 +30,13 @@ def team_strength(matches: DataFrame, iterations: int = ITERATIONS) -> DataFrame
 
     busy = {side: HotKeys(fixtures, [side]) for side in ("team", "opponent")}
     ratings = fixtures.groupBy("team").agg(*record, F.lit(1.0).alias("strength"))
+    ratings = materialize(ratings, "ratings")
     for _ in range(iterations):
         strengths, rated = ratings.select("team", "strength"), fixtures
         for side, name in {"opponent": "theirs", "team": "own"}.items():
             rated = lookup_join(rated, strengths.toDF(side, name), [side], hot=busy[side])
-        ratings = materialize(rated.groupBy("team").agg(*record, improved), "ratings")
+        ratings = advance(ratings, rated.groupBy("team").agg(*record, improved), "ratings")
+    release(fixtures)
     return ratings
 
 

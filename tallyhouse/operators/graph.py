@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import with_group_stats
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import advance, materialize
 
 
 def smallest_linked_node(edges: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def smallest_linked_node(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct(), "links")
     while not _only_stars(links):
-        links = materialize(_relink_larger_neighbours(links), "links")
-        links = materialize(_relink_smaller_neighbours(links), "links")
+        links = advance(links, _relink_larger_neighbours(links), "links")
+        links = advance(links, _relink_smaller_neighbours(links), "links")
     return links
 
 

@@ -41,8 +41,12 @@ def summarize_plan(df: DataFrame) -> PlanSummary:
     )
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The total size of all the files that `df` reads."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def input_fits_broadcast(df: DataFrame) -> bool:
     """Whether all the files that `df` reads are together within Spark's broadcast threshold."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.inspection import input_bytes
+
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -31,7 +33,7 @@ def split_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give a scan one partition per core before costly per-row work, if it has fewer.
+    """Give a scan one partition per core before costly per-row work, if it is too small for that.
 
     Large tables already have enough partitions and are not shuffled. A stream always is, since
     any of its batches may be a single file.
@@ -39,7 +41,8 @@ def spread(scan: DataFrame) -> DataFrame:
     if scan.isStreaming:
         return scan.repartition(shuffle_width(scan.sparkSession))
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    smallest_split = scan.sparkSession._jconf.filesOpenCostInBytes()
+    return scan if input_bytes(scan) >= cores * smallest_split else scan.repartition(cores)
 
 
 def sort_evenly(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

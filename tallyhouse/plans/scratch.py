@@ -1,15 +1,15 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-They outlive any executor, and Spark plans later joins from their true size.
+They outlive any executor, and Spark plans later joins from their true size. A session that names
+no checkpoint folder keeps them under its warehouse, which executors share too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,19 +17,15 @@ from tallyhouse.sources.filesystem import SharedPath
 
 _RUN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 
-
-@cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="tallyhouse-")
+_FOLDER_OF_TABLE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _run_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = _local_root()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
+    )
     return f"{root.rstrip('/')}/{_RUN_FOLDER}"
 
 
@@ -40,7 +36,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Compute `df` once, store it as a scratch table and return a scan of that table."""
-    return _store(df, scratch_folder(df.sparkSession, label))
+    path = scratch_folder(df.sparkSession, label)
+    table = _store(df, path)
+    _FOLDER_OF_TABLE[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` returned. Nothing may read them afterwards."""
+    for table in tables:
+        SharedPath(table.sparkSession, _FOLDER_OF_TABLE.pop(table)).delete()
+
+
+def advance(previous: DataFrame, following: DataFrame, label: str = "step") -> DataFrame:
+    """Take one step of a loop: materialize `following`, then release the table it came from."""
+    table = materialize(following, label)
+    release(previous)
+    return table
 
 
 @contextmanager

@@ -8,9 +8,11 @@ import pytest
 
 from tallyhouse import inventory
 from tallyhouse.cricket import queries as cricket
+from tallyhouse.cricket.strength import team_strength
 from tallyhouse.epidemic import queries as epidemic
 from tallyhouse.housing import queries as housing
 from tallyhouse.loyalty import queries as loyalty
+from tallyhouse.operators.graph import smallest_linked_node
 from tallyhouse.plans import scratch
 from tallyhouse.plans.inspection import input_fits_broadcast, summarize_plan
 from tallyhouse.plans.parallelism import run_together, sort_evenly, spread
@@ -91,17 +93,30 @@ def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
         run_together(spark, [lambda: 1, lambda: 1 / 0])
 
 
-def _session(master, checkpoint_dir=None):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
+def _session(checkpoint_dir):
+    settings = {"spark.checkpoint.dir": checkpoint_dir, "spark.sql.warehouse.dir": "hdfs:///tables"}
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one():
-    cluster = _session("yarn", "hdfs:///shared")
-    assert scratch.scratch_folder(cluster, "x").startswith("hdfs:///shared/")
-    assert scratch.scratch_folder(_session("local[2]"), "x")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(_session("yarn"), "x")
+def test_scratch_lies_in_the_checkpoint_folder_or_else_in_the_warehouse():
+    assert scratch.scratch_folder(_session("hdfs:///shared"), "x").startswith("hdfs:///shared/")
+    assert scratch.scratch_folder(_session(None), "x").startswith("hdfs:///tables/_scratch/")
+
+
+def test_loops_leave_only_their_result_in_scratch(spark, table):
+    run_folder = SharedPath(spark, scratch.scratch_folder(spark, "x").rpartition("/")[0])
+    before = run_folder.count_matching("*")
+    roots = smallest_linked_node(table("a long, b long", [(n, n + 1) for n in range(9)]))
+    matches = table("team1 string, team2 string, winner string", [("a", "b", "a")])
+    ratings = team_strength(matches, iterations=3)
+    assert run_folder.count_matching("*") == before + 2
+    assert roots.count() == 9 and ratings.count() == 2
+
+
+def test_only_materialized_tables_can_be_released(spark):
+    with pytest.raises(KeyError):
+        scratch.release(spark.range(1))
 
 
 def test_a_temporary_table_is_gone_after_its_block(spark):
