@@ -19,7 +19,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import column, let, terms, text_key, text_or_empty
+from tallyhouse.llm.expressions import (
+    column,
+    let,
+    shingle_starts,
+    shingles,
+    terms,
+    text_key,
+    text_or_empty,
+)
 from tallyhouse.llm.staging import annotate, screened, store
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.scratch import release
@@ -116,7 +124,7 @@ def _leaks_by_text(
     items = benchmark.select(column(item_text_col).alias("text")).distinct()
     items = items.select(
         text_key(F.col("text")).alias("item"),
-        F.array_distinct(_shingles(F.col("text"), rule)).alias("shingles"),
+        F.array_distinct(shingles(F.col("text"), rule.shingle_words)).alias("shingles"),
     )
     items = store(items, "items")
     sketches = store(_sketches(items.where(F.size("shingles") > 0), rule), "sketches")
@@ -126,21 +134,6 @@ def _leaks_by_text(
     return leaks
 
 
-def _shingle_starts(words: Column, rule: Containment) -> Column:
-    count = F.size(words) - rule.shingle_words + 1
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-
-
-def _shingles(text: Column, rule: Containment) -> Column:
-    def spelled_out(words: Column) -> Column:
-        def shingle(start: Column) -> Column:
-            return F.concat_ws(" ", F.slice(words, start + 1, rule.shingle_words))
-
-        return F.transform(_shingle_starts(words, rule), shingle)
-
-    return let(terms(text), spelled_out)
-
-
 def _shingle_hash(words: Column, start: Column, rule: Containment) -> Column:
     return F.xxhash64(*[F.get(words, start + step) for step in range(rule.shingle_words)])
 
@@ -168,7 +161,8 @@ def _candidates(texts: DataFrame, sketches: DataFrame, rule: Containment) -> Dat
     ceiling = F.array_max(F.array(*ceilings).cast("array<bigint>"))
 
     split = texts.select("key", terms(F.col("text")).alias("words")).withColumn("ceiling", ceiling)
-    placed = split.withColumn("start", F.explode(_shingle_starts(F.col("words"), rule)))
+    starts = shingle_starts(F.col("words"), rule.shingle_words)
+    placed = split.withColumn("start", F.explode(starts))
     hashed = placed.withColumn("hash", _shingle_hash(F.col("words"), F.col("start"), rule))
     sketched = hashed.where(F.col("hash") <= F.col("ceiling")).select("key", "hash")
     probes = store(screened(sketched, sketches, "hash").distinct(), "probes")
@@ -198,7 +192,8 @@ def _verified(
             ),
         )
 
-    held = F.array_intersect(_shingles(F.col("text"), rule), F.flatten("items.shingles"))
+    own = shingles(F.col("text"), rule.shingle_words)
+    held = F.array_intersect(own, F.flatten("items.shingles"))
     pairs = suspects.distinct().join(sought, "key").select("key", F.inline(let(held, counted)))
     contained = F.col("shared_shingles") / F.col("item_shingles") >= rule.threshold
     return store(pairs.where(contained), "leaks")

@@ -36,6 +36,22 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
+def shingle_starts(words: Column, width: int) -> Column:
+    """Where each run of `width` words starts, from 0. Fewer words have none."""
+    count = F.size(words) - width + 1
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
+def shingles(text: Column, width: int) -> Column:
+    """Each run of `width` terms, joined by spaces."""
+
+    def spelled_out(words: Column) -> Column:
+        starts = shingle_starts(words, width)
+        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, width)))
+
+    return let(terms(text), spelled_out)
+
+
 def text_key(text: Column) -> Column:
     """Sixteen bytes that stand for a whole text in joins."""
     return F.unhex(F.md5(text))

@@ -1,7 +1,7 @@
 """Severity of abuse by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text has one linear score over sparse features: the log counts of telling terms, and its log
-length. Ordered thresholds share that score: P(grade above k) = sigmoid(score - threshold k).
+A text has one linear score over sparse features: the log counts of telling words and word stems,
+and its log length. All thresholds share that score: P(grade above k) = sigmoid(score - threshold k).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import column, with_fields
+from tallyhouse.llm.expressions import column, shingles, with_fields
 from tallyhouse.llm.fitting import labelled_texts, minimise
 from tallyhouse.llm.staging import store
 from tallyhouse.llm.tokens import (
@@ -32,8 +32,9 @@ from tallyhouse.llm.tokens import (
 )
 from tallyhouse.plans.scratch import release
 
-# A term is a feature only if its texts' grades lie this many standard errors above the mean.
+# A term is a feature only if high grades are this many standard errors more common in its texts.
 MIN_TREND = 3.0
+STEM_CHARS = 5
 
 _FEATURES = "array<struct<feature: bigint, value: double>>"
 _PREDICTION = "severity double, grade int, p_toxic double, toxic boolean"
@@ -93,7 +94,7 @@ def fit_severity_model(
     With one grade among the examples the model always predicts it, and with none grade 0.
     """
     examples = labelled_texts(docs, labels, grade_col, max_examples, id_col, text_col)
-    examples = store(examples.withColumn("label", F.col("label").cast("int")), "examples")
+    examples = store(_one_per_family(examples), "examples")
     terms = _telling_terms(examples, max_terms)
     features = over_texts(F.col("text"), partial(_features, terms), _FEATURES)
     table = examples.select("label", F.xxhash64("text").alias("order"), features.alias("row"))
@@ -144,32 +145,55 @@ def _tokens(texts: pa.Array) -> Words:
     return split_words(fold_case_and_signs(texts), ALPHANUMERIC)
 
 
+def _spellings(words: Words) -> list[pa.Array]:
+    """The two terms that each word of the vocabulary counts as: itself, and its stem with a star."""
+    return [words.vocabulary, pc.utf8_replace_slice(words.vocabulary, STEM_CHARS, 1 << 31, "*")]
+
+
 def _distinct_terms(texts: pa.Array) -> pa.Array:
     words = _tokens(texts)
-    text = words.text_of_word()
-    new = first_seen(pair_codes(text, words.codes))
-    return lists(words.vocabulary.take(words.codes[new]).cast(pa.string()), text[new], len(texts))
+    encoded = pa.concat_arrays(_spellings(words)).dictionary_encode()
+    term = encoded.indices.to_numpy().reshape(2, -1).T[words.codes].ravel()
+    text = np.repeat(words.text_of_word(), 2)
+    new = first_seen(pair_codes(text, term))
+    return lists(encoded.dictionary.take(term[new]).cast(pa.string()), text[new], len(texts))
 
 
 def _features(terms: Sequence[str], texts: pa.Array) -> pa.Array:
-    words = _tokens(texts)
+    words, known = _tokens(texts), pa.array(terms, pa.large_string())
     length, width = len(terms), len(terms) + 1
-    known = pc.index_in(words.vocabulary, pa.array(terms, pa.large_string())).fill_null(-1)
-    feature = known.to_numpy()[words.codes]
     row_start = words.text_of_word() * width
-    cells = np.append((row_start + feature)[feature >= 0], row_start + length)
-    cells, counts = np.unique(cells, return_counts=True)
+    cells = [row_start + length]
+    for spelling in _spellings(words):
+        feature = pc.index_in(spelling, known).fill_null(-1).to_numpy()[words.codes]
+        cells.append((row_start + feature)[feature >= 0])
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     return lists(records(feature=cells % width, value=np.log1p(counts)), cells // width, len(texts))
 
 
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """Near copies mostly share their MinHash. Counted each time, all their words would tell."""
+    hashes = F.transform(shingles(F.col("text"), 5), lambda shingle: F.xxhash64(shingle))
+    family = F.coalesce(F.array_min(hashes), F.xxhash64("text")).alias("family")
+    labelled = examples.select(F.col("label").cast("int"), "text", family)
+    return labelled.groupBy("label", "family").agg(F.min("text").alias("text")).drop("family")
+
+
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    mean, deviation = examples.agg(F.avg("label"), F.stddev_pop("label")).first()
-    if not deviation:
+    """The terms whose texts lie above some threshold most surely more often than others."""
+    counts = sorted(examples.groupBy("label").count().collect())
+    total = above = sum(count for _, count in counts)
+    excesses = []
+    for grade, count in counts[:-1]:
+        above -= count
+        share, own_share = above / total, F.avg((F.col("label") > grade).cast("int"))
+        excesses.append((own_share - share) * F.sqrt(F.count("*") / (share * (1 - share))))
+    if not excesses:
         return []
-    terms = over_texts(F.col("text"), _distinct_terms, "array<string>")
-    trend = (F.avg("label") - mean) * F.sqrt(F.count("*")) / deviation
-    by_term = examples.select("label", F.explode_outer(terms).alias("term")).dropna().groupBy("term")
-    telling = by_term.agg(F.round(trend, 6).alias("trend")).where(F.col("trend") >= MIN_TREND)
+    terms = F.explode_outer(over_texts(F.col("text"), _distinct_terms, "array<string>"))
+    by_term = examples.select("label", terms.alias("term")).dropna().groupBy("term")
+    trend = F.round(F.array_max(F.array(*excesses)), 6).alias("trend")
+    telling = by_term.agg(trend).where(F.col("trend") >= MIN_TREND)
     return [row.term for row in telling.orderBy(F.desc("trend"), "term").limit(limit).collect()]
 
 
