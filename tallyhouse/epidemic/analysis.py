@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.epidemic.tables import REPORT_KEY
 from tallyhouse.functions.numbers import format_thousands, parse_integer, percent
-from tallyhouse.operators.joins import lookup_join, with_group_stats
+from tallyhouse.operators.joins import join_facts, with_group_stats
 from tallyhouse.operators.ranking import highest_first, last_per_key
 from tallyhouse.operators.windows import running_sum, with_running
 from tallyhouse.plans.parallelism import sort_evenly
@@ -105,7 +105,7 @@ def continent_daily_totals(deaths: DataFrame) -> DataFrame:
 
 def join_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Every case report beside every vaccination report of the same location and day."""
-    return lookup_join(
+    return join_facts(
         deaths.withColumnRenamed("reported_at", "deaths_reported_at"),
         vaccinations.withColumnRenamed("reported_at", "vaccinations_reported_at"),
         REPORT_KEY,

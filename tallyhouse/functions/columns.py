@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -22,6 +22,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def free_name(df: DataFrame, wanted: str) -> str:
+    """A name for a working column that no column of `df` has."""
+    taken = {name.lower() for name in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def named(expressions: Mapping[str, Column]) -> list[Column]:
     """Alias each expression with its key."""
     return [expression.alias(name) for name, expression in expressions.items()]

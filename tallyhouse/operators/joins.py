@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tallyhouse.functions.columns import named, none_null, quoted
+from tallyhouse.functions.columns import free_name, named, none_null, quoted
 from tallyhouse.plans.inspection import input_fits_broadcast
 from tallyhouse.plans.parallelism import shuffle_width, split_count
 from tallyhouse.plans.scratch import materialize
@@ -30,7 +30,6 @@ MAX_GROUP_SALTS = 1024
 # Hot keys are looked for in this share of the rows, and have to be seen this often there.
 HOT_KEY_SAMPLE = 0.01
 MIN_SIGHTINGS = 10
-MAX_HOT_KEYS = 1000
 
 ROWS_PER_TILE = 1000
 
@@ -59,17 +58,20 @@ class HotKeys:
     keys: Sequence[str]
 
     @cached_property
-    def hashes(self) -> list[int]:
+    def sightings(self) -> dict[int, int]:
+        """How often the sample holds each hot key, by its hash."""
         hashed = self.facts.select(key_hash(self.facts, self.keys).alias("key_hash"))
         counts = hashed.sample(HOT_KEY_SAMPLE, seed=0).rollup("key_hash").count()
+        # No more keys than this can each fill half a partition.
+        most = 2 * shuffle_width(self.facts.sparkSession)
         # The rollup's grand total comes out on top, followed by the most frequent keys.
         frequent = counts.where(F.col("count") > MIN_SIGHTINGS).orderBy(F.desc("count"))
-        sightings = dict(frequent.limit(MAX_HOT_KEYS + 1).collect())
-        fair_share = sightings.pop(None, 0) / shuffle_width(self.facts.sparkSession)
-        return [key for key, seen in sightings.items() if seen > fair_share / 2]
+        seen = dict(frequent.limit(most + 1).collect())
+        half_a_partition = seen.pop(None, 0) / most
+        return {key: count for key, count in seen.items() if count > half_a_partition}
 
     def include_row(self) -> Column:
-        return key_hash(self.facts, self.keys).isin(self.hashes)
+        return key_hash(self.facts, self.keys).isin(list(self.sightings))
 
 
 def with_salt(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -93,8 +95,19 @@ def null_safe_join(
     Such a join shuffles on keys of its own and shares no partitioning with an aggregation before
     or after it. Only in that shape is adaptive execution free to split a skewed partition.
     """
-    hidden = {key: f"_right_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(hidden[key])}" for key in keys))
+    return _join_on(left, right, keys, "<=>", how, condition)
+
+
+def _join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    equals: Literal["=", "<=>"],
+    how: JoinType,
+    condition: Column | None = None,
+) -> DataFrame:
+    hidden = {key: free_name(left, f"_right_{key}") for key in keys}
+    matches = F.expr(" AND ".join(f"{quoted(key)} {equals} {quoted(hidden[key])}" for key in keys))
     if condition is not None:
         matches &= condition
     return left.join(right.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
@@ -116,17 +129,51 @@ def lookup_join(
     the partition they come from, which splits even identical rows and is the same when a task runs
     again. Only the hot keys' lookup rows are copied to every salt. Pass `hot` to reuse a sample,
     or to take it from a cheaper source of the same keys.
+
+    Spark moves no filter across the salt, so filter `facts` before the join and not after it.
     """
+    equals = "<=>" if match_nulls else "="
     if not match_nulls:
         lookup = lookup.where(none_null(keys))
+        if how in ("inner", "left_semi"):
+            facts = facts.where(none_null(keys))
     hot = hot or HotKeys(facts, keys)
-    if input_fits_broadcast(lookup) or not hot.hashes:
-        return null_safe_join(facts, lookup, keys, how, condition)
+    if input_fits_broadcast(lookup) or not hot.sightings:
+        return _join_on(facts, lookup, keys, equals, how, condition)
 
+    salt = free_name(facts, "_hot_salt")
     salts = F.when(hot.include_row(), split_count(facts.sparkSession)).otherwise(1)
-    salted = facts.withColumn("_hot_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_hot_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return null_safe_join(salted, copies, [*keys, "_hot_salt"], how, condition).drop("_hot_salt")
+    salted = facts.withColumn(salt, F.spark_partition_id() % salts)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join_on(salted, copies, [*keys, salt], equals, how, condition).drop(salt)
+
+
+def join_facts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join of two large tables, either of which may have hot keys.
+
+    For each hot key the side that has more of its rows is salted, and the other side's are copied.
+    """
+    left, right = left.where(none_null(keys)), right.where(none_null(keys))
+    if input_fits_broadcast(left) or input_fits_broadcast(right):
+        return _join_on(left, right, keys, "=", "inner")
+    typed_alike = right.select(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys])
+    samples = [HotKeys(left, keys), HotKeys(typed_alike.toDF(*keys), keys)]
+    on_left, on_right = (sample.sightings for sample in samples)
+    split_left = [key for key, seen in on_left.items() if seen >= on_right.get(key, 0)]
+    split_right = [key for key, seen in on_right.items() if seen > on_left.get(key, 0)]
+    if not split_left and not split_right:
+        return _join_on(left, right, keys, "=", "inner")
+
+    salt, salts = free_name(left, "_hot_salt"), split_count(left.sparkSession)
+
+    def salted(side: DataFrame, split: list[int], copied: list[int]) -> DataFrame:
+        hashed = key_hash(left, keys)
+        own = F.when(hashed.isin(split), F.spark_partition_id() % salts).otherwise(0)
+        last = F.when(hashed.isin(copied), salts - 1).otherwise(F.col(salt))
+        return side.withColumn(salt, own).withColumn(salt, F.explode(F.sequence(salt, last)))
+
+    sides = salted(left, split_left, split_right), salted(right, split_right, split_left)
+    return _join_on(*sides, [*keys, salt], "=", "inner").drop(salt)
 
 
 def with_group_stats(
@@ -189,23 +236,24 @@ def join_nearest(
     fact_time: str,
     anchor_time: str,
     direction: Literal["after", "before"],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Per key, join the facts at the nearest time strictly after or before an anchor.
 
-    All facts at that time are kept, once for each of the key's anchors that they are beyond.
-    The nearest time is found by aggregation, so the facts of a key are never sorted together.
+    All facts at that time are kept, once for each of the key's anchors that they are beyond. The
+    facts are shuffled at most once, for the join. Each task then passes on only its own nearest
+    rows, and those are compared.
     """
+    time = F.col(fact_time)
     if direction == "after":
-        nearest, beyond = F.min, F.col(fact_time) > F.col(anchor_time)
+        nearest, order, beyond = F.min(time), time.asc(), time > F.col(anchor_time)
     elif direction == "before":
-        nearest, beyond = F.max, F.col(fact_time) < F.col(anchor_time)
+        nearest, order, beyond = F.max(time), time.desc(), time < F.col(anchor_time)
     else:
         raise ValueError(f"Unknown direction {direction!r}; choose 'after' or 'before'.")
-    loosest_anchor = anchors.groupBy(key).agg(nearest(anchor_time).alias(anchor_time))
-    nearest_time = (
-        lookup_join(facts.select(key, fact_time), loosest_anchor, [key], condition=beyond)
-        .groupBy(key)
-        .agg(nearest(fact_time).alias(fact_time))
-    )
-    targets = null_safe_join(anchors, nearest_time, [key], condition=beyond)
-    return lookup_join(facts, materialize(targets, "nearest"), [key, fact_time])
+    joined = lookup_join(facts.where(time.isNotNull()), anchors, [key], condition=beyond, hot=hot)
+    rank = F.rank().over(Window.partitionBy(key, "_task").orderBy(order))
+    ranked = joined.withColumn("_task", F.spark_partition_id()).withColumn("_rank", rank)
+    finalists = materialize(ranked.where(F.col("_rank") == 1), "nearest")
+    compared = with_group_stats(finalists, [key], {"_nearest": nearest}, ["_task"])
+    return compared.where(time == F.col("_nearest")).drop("_task", "_rank", "_nearest")

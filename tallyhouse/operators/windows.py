@@ -7,7 +7,6 @@ carry a few numbers across the cuts. All other groups go through the window whol
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -70,18 +69,16 @@ class SlicedWindow:
             # With one row per calendar day, no group can be large.
             return self
         size = split_count(df.sparkSession) * SAMPLES_PER_SLICE
-        group = key_hash(df, self.keys).alias("group")
-        sample = (
-            placed.sample(min(1.0, size / max(df.count(), 1)), seed=0)
-            .repartition(1)
-            .sortWithinPartitions("_position")
-            .limit(2 * size)
-            .select(group, F.to_json("_position").alias("position"))
-            .collect()
+        sample = placed.sample(min(1.0, size / max(df.count(), 1)), seed=0)
+        # Only the sample is numbered, and only the chosen cuts leave the executors.
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_position"))
+        chosen = sample.withColumn("_place", place).where(F.col("_place") % SAMPLES_PER_SLICE == 0)
+        cuts = (
+            chosen.orderBy("_position")
+            .limit(2 * size // SAMPLES_PER_SLICE)
+            .select(key_hash(df, self.keys).alias("group"), F.to_json("_position").alias("position"))
         )
-        seen = Counter(row.group for row in sample)
-        cuts = [row for row in sample[::SAMPLES_PER_SLICE] if seen[row.group] > SAMPLES_PER_SLICE]
-        return replace(self, cuts=cuts)
+        return replace(self, cuts=cuts.collect())
 
     def in_large_group(self, df: DataFrame) -> Column:
         return key_hash(df, self.keys).isin({cut.group for cut in self.cuts})
@@ -145,20 +142,19 @@ def with_rank(
     *,
     dense: bool = False,
     where: Column | None = None,
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Rank the rows of each group by one value, ascending with nulls last.
 
     Ties share a rank and leave gaps, unless `dense` is set. With `where`, only the qualifying
-    rows are ranked and the others get null. Pass `hot` if the hot keys are already sampled.
+    rows are ranked and the others get null.
     """
     qualifies = F.lit(True) if where is None else where
     rows = df.withColumns({"_step": as_column(order), "_qualifies": qualifies})
-    hot = hot or HotKeys(df, keys)
+    hot = HotKeys(df, keys)
     window = Window.partitionBy(*keys, "_qualifies").orderBy(F.asc_nulls_last("_step"))
     rank = (F.dense_rank() if dense else F.rank()).over(window).cast("bigint")
     ranked = rows.where(~hot.include_row()).withColumn(name, F.when(F.col("_qualifies"), rank))
-    if hot.hashes:
+    if hot.sightings:
         ranked = ranked.union(_rank_by_steps(rows.where(hot.include_row()), keys, name, dense))
     return ranked.drop("_step", "_qualifies")
 

@@ -50,3 +50,9 @@ def input_bytes(df: DataFrame) -> int:
 def input_fits_broadcast(df: DataFrame) -> bool:
     """Whether all the files that `df` reads are together within Spark's broadcast threshold."""
     return input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def possible_partitions(scan: DataFrame) -> int:
+    """The partitions that a scan is planned with, or else the most that its files are cut into."""
+    planned = scan._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions()
+    return planned or input_bytes(scan) // max(scan.sparkSession._jconf.filesOpenCostInBytes(), 1)

@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.inspection import input_bytes
+from tallyhouse.plans.inspection import possible_partitions
 
 Result = TypeVar("Result")
 
@@ -20,6 +20,9 @@ MAX_CONCURRENT_ACTIONS = 8
 SPLITS_PER_PARTITION = 8
 MAX_SPLITS = 16_384
 
+# One task may produce this many rows of one group.
+ROWS_PER_GROUP = 100_000
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that it takes to keep the whole cluster busy."""
@@ -33,7 +36,7 @@ def split_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give a scan one partition per core before costly per-row work, if it is too small for that.
+    """Give a scan one partition per core before costly per-row work, if it has fewer.
 
     Large tables already have enough partitions and are not shuffled. A stream always is, since
     any of its batches may be a single file.
@@ -41,8 +44,7 @@ def spread(scan: DataFrame) -> DataFrame:
     if scan.isStreaming:
         return scan.repartition(shuffle_width(scan.sparkSession))
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    smallest_split = scan.sparkSession._jconf.filesOpenCostInBytes()
-    return scan if input_bytes(scan) >= cores * smallest_split else scan.repartition(cores)
+    return scan if possible_partitions(scan) >= cores else scan.repartition(cores)
 
 
 def sort_evenly(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -54,6 +56,22 @@ def sort_evenly(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return tagged.orderBy(*order, "_source").drop("_source")
 
 
+def repeat_rows(df: DataFrame, copies: str, group_rows: Column) -> DataFrame:
+    """Replace each row and its positive number of `copies` with that many rows.
+
+    `group_rows` says how many rows will come of the row's group, which lies in one task. Large
+    groups are dealt out to all tasks first; all other rows stay where they are.
+    """
+    sized, wanted = df.withColumn("_large", group_rows > ROWS_PER_GROUP), F.col(copies)
+    starts = F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(ROWS_PER_GROUP)))
+    pieces = sized.where("_large").withColumn("_start", starts)
+    pieces = pieces.repartition(shuffle_width(df.sparkSession), *pieces.columns)
+    pieces = pieces.withColumn(copies, F.least(wanted - F.col("_start"), F.lit(ROWS_PER_GROUP)))
+    dealt = sized.where(~F.col("_large")).union(pieces.drop("_start"))
+    repeated = dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1), wanted)))
+    return repeated.drop(copies, "_large", "_copy")
+
+
 def fewer_tasks(scan: DataFrame) -> DataFrame:
     """Merge the partitions of a huge scan, without a shuffle, before summarising it.
 

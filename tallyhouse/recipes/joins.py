@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import HotKeys, join_nearest, lookup_join
+from tallyhouse.operators.joins import HotKeys, join_facts, join_nearest, lookup_join
 from tallyhouse.operators.ranking import keep_group_max, top_entity
 from tallyhouse.sources.tables import load_table
 
@@ -24,7 +24,7 @@ def cases_beside_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["location_name", "report_date"]
     cases = load_table(spark, data_dir, "epi_deaths").select(*key, "new_cases")
     doses = load_table(spark, data_dir, "epi_vaccinations").select(*key, "new_vaccinations")
-    return lookup_join(cases, doses, key)
+    return join_facts(cases, doses, key)
 
 
 CASES_BESIDE_DOSES_SQL = """
@@ -73,7 +73,10 @@ ORDERS_WITH_JOIN_DATE_SQL = "SELECT * FROM diner_orders LEFT JOIN diner_members
 
 def orders_since_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join on a key and a date inequality: members' orders from their join date on."""
-    return orders_with_join_date(spark, data_dir).where(F.col("order_date") >= F.col("join_date"))
+    dated = load_table(spark, data_dir, "diner_orders").where(F.col("order_date").isNotNull())
+    members = load_table(spark, data_dir, "diner_members")
+    since_joining = F.col("order_date") >= F.col("join_date")
+    return lookup_join(dated, members, ["customer_id"], condition=since_joining)
 
 
 ORDERS_SINCE_JOINING_SQL = f"{ORDERS_WITH_JOIN_DATE_SQL} WHERE order_date >= join_date"

@@ -7,6 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
+from tallyhouse.plans.inspection import summarize_plan
+from tallyhouse.recipes.joins import orders_since_joining
 from tests.support import assert_rows, largest_partition_share, rows
 
 
@@ -38,6 +40,35 @@ def test_identical_and_null_keyed_facts_are_spread(facts, labels, as_if_large):
     assert largest_partition_share(joins.lookup_join(facts, labels, ["key"], "left")) < 0.2
 
 
+def test_two_fact_tables_are_spread_whichever_side_is_hot(spark, as_if_large):
+    def side(hot_key, name):
+        return spark.range(0, 30_000, 1, 48).selectExpr(
+            f"if(id % 3 = 0, {hot_key}, id) AS key", f"id AS {name}"
+        )
+
+    left, right = side(1, "a"), side(2, "b")
+    joined = joins.join_facts(left, right.withColumn("key", F.col("key").cast("int")), ["key"])
+    assert_rows(joined, rows(left.join(right, "key")))
+    assert largest_partition_share(joined) < 0.12 < largest_partition_share(left.join(right, "key"))
+
+
+def test_the_number_of_hot_keys_follows_the_shuffle_width(spark, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_width", lambda _: 8000)
+    facts = spark.range(6_000_000).selectExpr("id % 1500 AS key")
+    assert len(joins.HotKeys(facts, ["key"]).sightings) == 1500
+
+
+def test_filters_reach_the_scan_of_salted_facts(spark, large_dir, as_if_large):
+    plan = summarize_plan(orders_since_joining(spark, large_dir)).text
+    assert "_hot_salt" in plan and "IsNotNull(order_date)" in plan
+
+
+def test_an_aggregate_reuses_the_shuffle_of_a_lookup_without_hot_keys(spark, as_if_large):
+    facts, labels = (spark.range(size).selectExpr("id % 999 AS key") for size in (2000, 50))
+    counts = joins.lookup_join(facts, labels, ["key"]).groupBy("key").count()
+    assert summarize_plan(counts).shuffles == 2
+
+
 def test_keys_that_are_equal_but_hash_apart_are_refused(table, as_if_large):
     names = table("x string", [("a",), ("A",)]).select(F.collate("x", "UTF8_LCASE").alias("key"))
     with pytest.raises(ValueError, match="collation"):
