@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import quoted
+from tallyhouse.functions.columns import free_name, quoted
 
 # A word is a run of anything but ASCII white space. A term is a run of letters, marks and digits.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -85,14 +85,6 @@ def running_before(values: Column, combine: Callable[[Column, Column], Column])
     return let(let(values, in_blocks), scan_blocks)
 
 
-def free_name(df: DataFrame, wanted: str) -> str:
-    """A name for a working column that no column of `df` has."""
-    taken = {name.lower() for name in df.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted
-
-
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add every field of a struct as a column, computing the struct once."""
     name = free_name(df, "_record")

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse.llm.expressions import column, free_name, text_or_empty, word_count
+from tallyhouse.functions.columns import free_name
+from tallyhouse.llm.expressions import WORD, column, text_or_empty, word_count
 from tallyhouse.llm.flow import Pattern, Source, capped_shares, cheapest_routes
 from tallyhouse.llm.staging import store
 from tallyhouse.plans.scratch import advance
@@ -126,7 +127,7 @@ def mix_sources(
     schema = StructType.fromDDL(_QUOTAS)
     quotas = pa.Table.from_struct_array(pa.array(quotas, pa.struct(to_arrow_schema(schema))))
     cuts = _seeded_cuts(sized, docs.sparkSession.createDataFrame(quotas, schema))
-    has_words = text.rlike(r"[^\x20\x09-\x0D]").alias("has_words")
+    has_words = text.rlike(WORD).alias("has_words")
     return Mix(targets, routes, docs, F.struct(*ticket, has_words), sized, cuts)
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import free_name
+from tallyhouse.functions.columns import free_name
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.scratch import materialize
 
