@@ -36,14 +36,18 @@ def fill_labels(deliveries: DataFrame) -> DataFrame:
 
 
 def null_profile(deliveries: DataFrame) -> DataFrame:
-    """Each column's nulls before and after `fill_labels`, which leaves none in its columns."""
-    labelled = F.col("column_name").isin(*NULL_LABELS)
-    return profiling.profile_columns(deliveries).select(
-        "column_name",
-        "row_count",
-        F.col("null_count").alias("nulls_before"),
-        F.when(labelled, 0).otherwise(F.col("null_count")).alias("nulls_after"),
-    )
+    """Each column's nulls before and after `fill_labels`, both counted in one pass."""
+    both = fill_labels(deliveries.withColumn("_before", F.struct("*")))
+    counts = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("_before")[name].isNull()).alias("nulls_before"),
+            F.count_if(F.col(name).isNull()).alias("nulls_after"),
+        )
+        for name in deliveries.columns
+    ]
+    return both.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
 
 
 def frequencies(deliveries: DataFrame) -> DataFrame:

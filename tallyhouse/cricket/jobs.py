@@ -18,8 +18,8 @@ from tallyhouse.operators.ranking import last_per_key, top_k
 from tallyhouse.plans.parallelism import run_together
 from tallyhouse.plans.scratch import temporary_table
 from tallyhouse.sources import delimited
-from tallyhouse.sources.lines import read_numbered_lines
-from tallyhouse.sources.sinks import answer_path, save_answers, write_parquet
+from tallyhouse.sources.lines import numbered, scan_lines
+from tallyhouse.sources.sinks import Answer, answer_path, save_answers, write_parquet
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import column_types, require_schema
 
@@ -38,29 +38,40 @@ def explore_matches(spark: SparkSession, csv_path: str, output: str) -> DataFram
 
     Lines that are not CSV records of twelve fields are saved as `rejected_lines`.
     """
-    lines = read_numbered_lines(spark, csv_path)
-    with temporary_table(_split_export(lines), "match-records") as records:
-        numbered = delimited.typed_records(records, column_types(SCHEMAS[MATCHES]))
-        matches = numbered.drop("line_no")
+    with temporary_table(_split_export(scan_lines(spark, csv_path)), "match-records") as records:
+        types, in_order = column_types(SCHEMAS[MATCHES]), numbered(records)
         answers = {
-            "rejected_lines": delimited.rejected(records),
-            "shape": table_shapes({MATCHES: matches}),
-            "first_records": top_k(numbered, ["line_no"], 5),
-            "frequencies": by_match.frequencies(matches),
-            "top_players": by_match.top_players(matches),
-            "margin_histogram": by_match.margin_histogram(matches),
-            "winner_shares": lambda: by_match.winner_shares(matches),
-            "toss_advantage": by_match.toss_advantage(matches),
+            "rejected_lines": delimited.rejected(in_order),
+            "first_records": top_k(delimited.typed_records(in_order, types), ["line_no"], 5),
+            **_match_answers(delimited.typed_records(records, types).drop("line_no")),
         }
         return save_answers(answers, output)["frequencies"]
 
 
+def load_exports(spark: SparkSession, csv_paths: Sequence[str], output: str) -> DataFrame:
+    """Combine match exports whose columns differ in order and number, and return the `matches`.
+
+    Columns are found by name, and quoted fields may span lines. Extra columns and each record's
+    `source_file` are kept. Also saved are a report on the `files`, the `quarantine` of malformed
+    records and of those whose id or margin is no number, and the answers of `explore_matches`.
+    """
+    types = column_types(SCHEMAS[MATCHES])
+    read = delimited.read_by_header(spark, csv_paths, dict(zip(MATCH_HEADER, types.values())))
+    others = read.records.columns[len(types) :]
+    others = [f"{name}_extra" if name.lower() in types else name for name in others]
+    tables = {"matches": read.records.toDF(*types, *others), "quarantine": read.rejected}
+    combined = save_answers(tables | {"files": read.files}, output)["matches"]
+    matches = combined.select(*types)
+    save_answers({"first_records": top_k(matches, ["match_id"], 5), **_match_answers(matches)}, output)
+    return combined
+
+
 def profile_match_lines(lines: DataFrame, output: str) -> DataFrame:
     """Infer the column types of a match export, save its typed `records`, and return the profile.
 
-    Names come from the file's header. A file that lacks one is read with the usual header.
+    Names come from the file's first header of twelve fields, or else from the usual header.
     """
-    header = delimited.read_header(lines, HEADER_PREFIX) or MATCH_HEADER
+    header = delimited.read_header(lines, HEADER_PREFIX, len(MATCH_HEADER)) or MATCH_HEADER
     profile_path = answer_path(output, "profile")
     with temporary_table(_split_export(lines, header), "match-records") as records:
         profile = write_parquet(delimited.profile_csv(records, header), profile_path)
@@ -101,12 +112,14 @@ def clean_deliveries(
 ) -> DataFrame:
     """Label the nulls of a delivery table or headed CSV file, save it and its summaries.
 
-    Returns the filled table. A `match_id` narrows the innings breakdown to that match.
+    Returns the filled table. A `match_id` narrows the innings breakdown to that match. In a CSV
+    file only `NA` is null.
     """
     answers = {}
     if isinstance(source, str):
         types = column_types(SCHEMAS[DELIVERIES])
-        source, answers["rejected_lines"] = delimited.read_csv(spark, source, types)
+        read = delimited.read_csv(spark, source, types, null_tokens=("NA",))
+        source, answers["rejected_lines"], answers["misfit_lines"] = read
     deliveries = require_schema(source, SCHEMAS[DELIVERIES], DELIVERIES)
     answers |= {
         "deliveries": by_ball.fill_labels(deliveries),
@@ -120,8 +133,22 @@ def clean_deliveries(
     return save_answers(answers, output)["deliveries"]
 
 
+def _match_answers(matches: DataFrame) -> dict[str, Answer]:
+    return {
+        "shape": table_shapes({MATCHES: matches}),
+        "frequencies": by_match.frequencies(matches),
+        "top_players": by_match.top_players(matches),
+        "margin_histogram": by_match.margin_histogram(matches),
+        "winner_shares": lambda: by_match.winner_shares(matches),
+        "toss_advantage": by_match.toss_advantage(matches),
+    }
+
+
 def _split_export(lines: DataFrame, header: Sequence[str] = MATCH_HEADER) -> DataFrame:
-    return delimited.split_csv(lines.where(~F.col("line_text").startswith(HEADER_PREFIX)), header)
+    """Headers of any shape are blanked, so that they are skipped but still count as lines."""
+    text = F.col("line_text")
+    blanked = F.when(text.startswith(HEADER_PREFIX), "").otherwise(text)
+    return delimited.split_csv(lines.withColumn("line_text", blanked), header)
 
 
 def _invalid_value() -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.cricket import sql as cricket_sql
 from tallyhouse.cricket.jobs import MATCH_FILE, MATCH_HEADER
 from tallyhouse.epidemic.sql import whole_number
-from tallyhouse.functions.numbers import parse_integer
 from tallyhouse.plans.scratch import materialize, scratch_folder
 from tallyhouse.snapshots import sql as snapshots_sql
 from tallyhouse.snapshots.layout import NEW_FILE, parse_rows
@@ -30,8 +29,7 @@ def typed_match_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw match CSV with typed id, date and margin, and several spellings of null."""
     types = {"id": "bigint", "date": "date", "result_margin": "double"}
     with restored_files(load_table(spark, data_dir, "file_lines"), MATCH_FILE) as [path]:
-        records, _ = read_csv(spark, path, types, header=MATCH_HEADER)
-    return records
+        return read_csv(spark, path, types, header=MATCH_HEADER, multi_line=False).records
 
 
 TYPED_MATCH_EXPORT_SQL = f"""
@@ -55,21 +53,23 @@ SELECT * EXCLUDE (file_name, line_no) FROM ({snapshots_sql.ROWS}) WHERE file_nam
 
 
 def loaded_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the readable vaccination counts, which arrive as text, into a declared numeric table."""
+    """Load vaccination counts, which arrive as text, into a declared numeric table.
+
+    A missing count is loaded as null. Unreadable ones go to `rejected_doses` with a reason.
+    """
     reports = load_table(spark, data_dir, "epi_vaccinations")
     namespace = Namespace(spark, "tallyhouse_epidemic", scratch_folder(spark, "epidemic-tables"))
     namespace.create_table("doses", "location_name string, report_date date, new_vaccinations long")
-    namespace.append("doses", reports.where(parse_integer("new_vaccinations").isNotNull()))
+    unreadable = namespace.append_readable("doses", reports)
+    namespace.create_table("rejected_doses", unreadable.schema.toNullable().toDDL())
+    namespace.append("rejected_doses", unreadable)
     return namespace.read("doses")
 
 
 LOADED_VACCINATIONS_SQL = f"""
-SELECT * FROM (
-    SELECT location_name, report_date,
-           {whole_number("new_vaccinations", "BIGINT")} AS new_vaccinations
-    FROM epi_vaccinations
-)
-WHERE new_vaccinations IS NOT NULL
+SELECT location_name, report_date, doses AS new_vaccinations
+FROM (SELECT *, {whole_number("new_vaccinations", "BIGINT")} AS doses FROM epi_vaccinations)
+WHERE doses IS NOT NULL OR new_vaccinations IS NULL
 """
 
 

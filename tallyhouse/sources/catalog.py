@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,11 +21,7 @@ def convert_rows(rows: DataFrame, declared: str, table: str) -> DataFrame:
     """
     schema = StructType.fromDDL(declared)
     rows = require_columns(rows, schema.names, table).select(*schema.names)
-    conversions = {
-        want.name: convert_text(F.col(want.name).cast("string"), want.dataType.simpleString())
-        for have, want in zip(rows.schema, schema)
-        if have.dataType != want.dataType
-    }
+    conversions = _conversions(rows, schema)
     if not conversions:
         return rows
     examples = [
@@ -42,6 +38,14 @@ def convert_rows(rows: DataFrame, declared: str, table: str) -> DataFrame:
     return rows.withColumns(conversions)
 
 
+def _conversions(rows: DataFrame, schema: StructType) -> dict[str, Column]:
+    return {
+        want.name: convert_text(F.col(want.name).cast("string"), want.dataType.simpleString())
+        for want in schema
+        if rows.schema[want.name].dataType != want.dataType
+    }
+
+
 def _string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -79,6 +83,21 @@ class Namespace:
         converted = convert_rows(rows, self.read(table).schema.toDDL(), table)
         converted.write.insertInto(self._qualified(table))
 
+    def append_readable(self, table: str, rows: DataFrame) -> DataFrame:
+        """Append the rows whose values all fit, and return the others with a `reject_reason`."""
+        schema = self.read(table).schema
+        rows = require_columns(rows, schema.names, table)
+        problems = [
+            F.when(
+                value.isNull() & F.col(name).isNotNull(),
+                f"{name} is not a valid {schema[name].dataType.simpleString()}",
+            )
+            for name, value in _conversions(rows, schema).items()
+        ]
+        reason = F.concat_ws("; ", *problems)
+        self.append(table, rows.where(reason == ""))
+        return rows.where(reason != "").withColumn("reject_reason", reason)
+
     def read(self, table: str) -> DataFrame:
         return self._spark.table(self._qualified(table))
 

@@ -1,4 +1,4 @@
-"""Tab- and comma-separated records, one per line.
+"""Tab- and comma-separated records.
 
 Lines are split with native expressions instead of Spark's CSV reader, which knows a single null
 token, cannot skip recurring headers and does not tell why or where a line was rejected.
@@ -7,6 +7,7 @@ token, cannot skip recurring headers and does not tell why or where a line was r
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, as_column, quoted
 from tallyhouse.functions.conversion import convert_text
 from tallyhouse.functions.text import matches_whole
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.sources.lines import scan_lines
+from tallyhouse.sources.lines import BYTE_ORDER_MARK, scan_files
+from tallyhouse.sources.multiline import join_quoted_lines
 
 # Spellings of a missing value in CSV exports.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
@@ -23,12 +26,28 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
 # Types that inference can choose, narrowest first, with the values that each accepts.
 INFERRED_TYPES = {"bigint": "-?[0-9]{1,18}", "double": r"-?[0-9]+(?:\.[0-9]+)?"}
 
-_HEADER_LINE = "header"
+_NO_RECORD = "header or empty line"
 
 # Possessive repeats keep the matcher from backtracking or recursing on very long fields.
 _CSV_FIELD = '"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 
 
+class CsvTable(NamedTuple):
+    """Typed `records`, the `rejected` lines, and the `misfits`: records in which a value was lost."""
+
+    records: DataFrame
+    rejected: DataFrame
+    misfits: DataFrame
+
+
+class CsvExports(NamedTuple):
+    """The `records` and `rejected` records of several files, and a row for each of the `files`."""
+
+    records: DataFrame
+    rejected: DataFrame
+    files: DataFrame
+
+
 def split_ragged_tsv(
     lines: DataFrame, layout: Sequence[str], wanted: Sequence[str] | None = None
 ) -> DataFrame:
@@ -68,33 +87,37 @@ def _without_carriage_return() -> Column:
     return F.regexp_replace("line_text", r"\r\z", "")
 
 
-def read_header(lines: DataFrame, prefix: str = "") -> list[str] | None:
-    """The column names on the first non-empty line that starts with `prefix`."""
-    text = _without_carriage_return()
-    candidates = lines.where(F.col("line_text").startswith(prefix) & (text != ""))
-    first = candidates.orderBy("line_no").limit(1).select(csv_fields(text)).first()
+def _names_on_line() -> Column:
+    return csv_fields(F.ltrim(_without_carriage_return(), F.lit(BYTE_ORDER_MARK)))
+
+
+def read_header(lines: DataFrame, prefix: str = "", width: int | None = None) -> list[str] | None:
+    """The names on the first non-empty line that starts with `prefix` and has `width` fields."""
+    wanted = F.col("line_text").startswith(prefix) & (_without_carriage_return() != "")
+    if width is not None:
+        wanted &= F.size(_names_on_line()) == width
+    first = lines.where(wanted).orderBy("line_no").limit(1).select(_names_on_line()).first()
     return first[0] if first else None
 
 
 def split_csv(
-    lines: DataFrame, header: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS
+    lines: DataFrame, header: Sequence[str] | Column, null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """Add `fields`, an array with null for missing values, and `reject_reason`, null if sound.
 
-    Empty lines are dropped. The header may recur, as exports are often run together; it counts as
-    neither `accepted` nor `rejected`.
+    The header may recur, as exports are often run together. It and empty lines count as neither
+    `accepted` nor `rejected`.
     """
-    texts = F.col("_texts")
+    names, texts = header if isinstance(header, Column) else F.lit(list(header)), F.col("_texts")
     fields = F.transform(texts, lambda text: F.when(~text.isin(*null_tokens), text))
-    wrong_count = F.format_string(f"%d fields instead of {len(header)}", F.size(texts))
+    wrong_count = F.format_string("%d fields instead of %d", F.size(texts), F.size(names))
     reason = (
         F.when(texts.isNull(), "unclosed quote")
-        .when(texts == F.lit(list(header)), _HEADER_LINE)
-        .when(F.size(texts) != len(header), wrong_count)
+        .when((texts == names) | (F.col("_line") == ""), _NO_RECORD)
+        .when(F.size(texts) != F.size(names), wrong_count)
     )
     return (
-        lines.where(~F.col("line_text").isin("", "\r"))
-        .withColumn("_line", _without_carriage_return())
+        lines.withColumn("_line", _without_carriage_return())
         .withColumn("_texts", csv_fields("_line"))
         .withColumns({"fields": fields, "reject_reason": reason})
         .drop("_line", "_texts")
@@ -108,7 +131,7 @@ def accepted(records: DataFrame) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     """The lines that could not be read, unchanged, with the reason."""
-    bad = records.where(F.col("reject_reason") != _HEADER_LINE)
+    bad = records.where(F.col("reject_reason") != _NO_RECORD)
     return bad.select("line_no", "line_text", "reject_reason")
 
 
@@ -163,18 +186,98 @@ def read_csv(
     header: Sequence[str] | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
     date_pattern: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Read headed CSV files into typed records, and return those and the rejected lines.
+    multi_line: bool = True,
+) -> CsvTable:
+    """Read CSV files that share one header.
+
+    Without `types` they are inferred. With it, the columns that it does not name stay text, and a
+    value that does not fit is null and has its line listed among the misfits. Column names come
+    from the first line, unless the `header` is known in advance.
 
-    Without `types` they are inferred. With it, the columns that it does not name stay text.
-    Column names come from the first line, unless the `header` is known in advance.
+    Turn `multi_line` off if no field holds a line break. That saves two shuffles, and a quote that
+    is never closed then spoils only its own line.
     """
-    lines = scan_lines(spark, path)
+    lines = scan_files(spark, [path])
+    if multi_line:
+        lines = materialize(join_quoted_lines(lines), "csv-records")
     header = header or read_header(lines)
     if header is None:
         raise ValueError(f"{path} has no readable header line.")
-    records = materialize(split_csv(lines, header, null_tokens), "csv")
+    names = F.lit(list(header))
+    records = materialize(split_csv(_without_marked_headers(lines, names), names, null_tokens), "csv")
     if types is None:
         types = inferred_types(profile_csv(records, header))
     by_position = {name: types.get(name, "string") for name in header}
-    return typed_records(records, by_position, date_pattern).drop("line_no"), rejected(records)
+    misfit = _misfit_reason(names, by_position, date_pattern)
+    return CsvTable(
+        typed_records(records, by_position, date_pattern).drop("line_no"),
+        rejected(records),
+        rejected(accepted(records).withColumn("reject_reason", misfit)),
+    )
+
+
+def read_by_header(
+    spark: SparkSession,
+    paths: Sequence[str],
+    types: Mapping[str, str],
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> CsvExports:
+    """Read CSV files whose columns differ in order and number, by the names in each one's header.
+
+    Records have the columns of `types`, null where a file lacks one, then any others as text, and
+    their `source_file`. Quoted fields may span lines. A malformed record, or one with a value that
+    does not fit its type, is rejected. A file without a line is not listed.
+    """
+    lines = materialize(join_quoted_lines(scan_files(spark, paths)), "csv-records")
+    first_lines = lines.where(_without_carriage_return() != "").groupBy("file")
+    headers = first_lines.agg(F.min_by("line_text", "line_no").alias("line_text"))
+    headers = headers.select("file", F.coalesce(_names_on_line(), F.array()).alias("names"))
+    headers, names = materialize(headers, "csv-headers"), F.col("names")
+
+    headed = _without_marked_headers(lookup_join(lines, headers, ["file"]), names)
+    reason = F.coalesce("reject_reason", _misfit_reason(names, types))
+    records = split_csv(headed, names, null_tokens).withColumn("reject_reason", reason)
+
+    declared = F.lit(list(types))
+    extras = headers.select(F.explode(F.array_except(names, declared))).distinct().collect()
+    columns = [convert_text(_field(names, name), types[name]).alias(name) for name in types]
+    taken = {name.lower() for name in (*types, "source_file")}
+    for (name,) in sorted(extras):
+        spelling = name
+        while spelling.lower() in taken:
+            spelling += "_extra"
+        taken.add(spelling.lower())
+        columns.append(_field(names, name).alias(spelling))
+
+    source = F.col("file").alias("source_file")
+    counts = records.groupBy("file", "names").agg(
+        F.count_if(F.col("reject_reason").isNull()).alias("record_count"),
+        F.count_if(F.col("reject_reason") != _NO_RECORD).alias("rejected_count"),
+        F.array_except(declared, names).alias("absent_columns"),
+        F.array_except(names, declared).alias("extra_columns"),
+    )
+    bad = records.where(F.col("reject_reason") != _NO_RECORD)
+    return CsvExports(
+        accepted(records).select(*columns, source),
+        bad.select(source, "line_text", "reject_reason"),
+        counts.select(source, *counts.columns[2:]),
+    )
+
+
+def _without_marked_headers(lines: DataFrame, names: Column) -> DataFrame:
+    is_marked = F.col("line_text").startswith(BYTE_ORDER_MARK)
+    return lines.where(~(is_marked & _names_on_line().eqNullSafe(names)))
+
+
+def _field(names: Column, name: str) -> Column:
+    return F.get("fields", F.array_position(names, name).cast("int") - 1)
+
+
+def _misfit_reason(names: Column, types: Mapping[str, str], date_pattern: str | None = None) -> Column:
+    problems = []
+    for name, data_type in types.items():
+        if data_type != "string":
+            text = _field(names, name)
+            lost = text.isNotNull() & convert_text(text, data_type, date_pattern).isNull()
+            problems.append(F.when(lost, f"{name} is not a valid {data_type}"))
+    return F.nullif(F.concat_ws("; ", *problems), F.lit(""))

@@ -18,6 +18,7 @@ class SharedPath:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
 
     def absolute(self) -> str:
         """The path with its scheme, resolved against the working directory."""
@@ -43,6 +44,17 @@ class SharedPath:
         """The names of the entries in this folder."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def read_start(self, count: int) -> bytes:
+        """The first bytes of the file, decompressed if its name says that it is compressed."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codec = codecs(self._files.getConf()).getCodec(self._path)
+        stream = self._files.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def read_json(self) -> Any:
         stream = self._files.open(self._path)
         try:

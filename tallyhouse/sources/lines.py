@@ -6,20 +6,26 @@ order. A line archive holds several files and adds `file_name`.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import compress
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.parallelism import run_together
 from tallyhouse.plans.scratch import materialize, temporary_folder
+from tallyhouse.sources.filesystem import SharedPath
 from tallyhouse.sources.sinks import write_sorted_lines
 
 ARCHIVE_TABLE = "file_lines"
 ARCHIVE_SCHEMA = "line_no bigint, file_name string, line_text string"
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or a folder of parts in name order, in one parallel pass.
@@ -27,25 +33,57 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     Here `line_no` is a position that is only good for sorting, and it depends on how the scan
     is split. Materialize the result before comparing positions across two uses of it.
     """
-    split = F.struct("_metadata.file_name", "_metadata.file_block_start")
-    position = F.struct(split.alias("split"), F.monotonically_increasing_id().alias("row"))
-    lines = spark.read.text(path, lineSep="\n")
-    return lines.select(position.alias("line_no"), F.col("value").alias("line_text"))
+    return scan_files(spark, [path]).drop("file")
+
+
+def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like `scan_lines` for several paths, with the `file` that each line comes from.
+
+    Spark's reader swallows a byte order mark at the start of a file. It is put back, since a
+    line must not depend on whether it happens to come first in a part.
+    """
+
+    def scan(files: Sequence[str]) -> DataFrame:
+        split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split")
+        lines = spark.read.text(list(files), lineSep="\n")
+        return lines.select(split, "value", F.col("_metadata.file_path").alias("file"))
+
+    def positioned(lines: DataFrame) -> DataFrame:
+        position = F.struct("split", F.monotonically_increasing_id().alias("row"))
+        return lines.select(position.alias("line_no"), F.col("value").alias("line_text"), "file")
+
+    everything = scan(paths)
+    marked, plain = _files_by_mark(everything)
+    if not marked:
+        return positioned(everything)
+    in_first_split = F.col("split.file_block_start") == 0
+    is_first = F.row_number().over(Window.partitionBy("file").orderBy("line_no")) == 1
+    restored = F.concat(F.when(is_first, BYTE_ORDER_MARK).otherwise(""), "line_text")
+    heads = positioned(scan(marked).where(in_first_split)).withColumn("line_text", restored)
+    rest = scan(marked).where(~in_first_split)
+    return heads.union(positioned(rest.union(scan(plain)) if plain else rest))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like `scan_lines`, but with true line numbers from 1, at the price of a scratch copy."""
-    lines = materialize(scan_lines(spark, path).select("line_no.*", "line_text"), "lines")
-    # The window sees one row per input split, never the lines themselves.
-    lines_before = F.sum("lines").over(Window.orderBy("split")) - F.col("lines")
+    return numbered(materialize(scan_lines(spark, path), "lines"))
+
+
+def numbered(stored: DataFrame, position: str = "line_no") -> DataFrame:
+    """Replace a position, a `split` and a `row` that counts up within it, with a number from 1.
+
+    `stored` must be a table that has all the rows of each split.
+    """
+    split, row = F.col(position)["split"], F.col(position)["row"]
+    # The window sees one row per input split, never the rows themselves.
+    rows_before = F.sum("rows").over(Window.orderBy("_split")) - F.col("rows")
     shifts = (
-        lines.groupBy("split")
-        .agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
-        .select("split", (lines_before - F.col("first_row") + 1).alias("shift"))
-    )
-    return lines.join(materialize(shifts, "splits"), "split").select(
-        (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
+        stored.groupBy(split.alias("_split"))
+        .agg(F.count("*").alias("rows"), F.min(row).alias("first_row"))
+        .select("_split", (rows_before - F.col("first_row") + 1).alias("_shift"))
     )
+    shifted = stored.join(materialize(shifts, "splits"), split == F.col("_split"))
+    return shifted.withColumn(position, row + F.col("_shift")).drop("_split", "_shift")
 
 
 def archived_file(archive: DataFrame, file_name: str) -> DataFrame:
@@ -65,3 +103,16 @@ def restored_files(archive: DataFrame, *file_names: str) -> Iterator[list[str]]:
         paths = [f"{folder}/{index}" for index in range(len(file_names))]
         run_together(spark, [partial(restore, *file) for file in zip(file_names, paths)])
         yield paths
+
+
+def _files_by_mark(scan: DataFrame) -> tuple[list[str], list[str]]:
+    """Glob patterns for the files that do and that do not start with a byte order mark."""
+    spark, mark = scan.sparkSession, BYTE_ORDER_MARK.encode()
+
+    def is_marked(file: str) -> bool:
+        return SharedPath(spark, file).read_start(len(mark)) == mark
+
+    files = list(map(unquote, scan.inputFiles()))
+    patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file) for file in files]
+    marked = set(compress(patterns, run_together(spark, [partial(is_marked, one) for one in files])))
+    return sorted(marked), sorted(set(patterns) - marked)

@@ -8,10 +8,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.cricket import chase, jobs, queries, sql
-from tallyhouse.cricket.tables import MATCHES, SCHEMAS, load_all
+from tallyhouse.cricket import chase, deliveries, jobs, queries, sql
+from tallyhouse.cricket.tables import DELIVERIES, MATCHES, SCHEMAS, load_all
 from tallyhouse.sources.lines import read_numbered_lines
 from tallyhouse.sources.sinks import write_csv
+from tallyhouse.sources.tables import column_types
 from tests.support import assert_matches_sql, assert_rows, rows, sql_rows
 
 EXPORT = [
@@ -59,6 +60,45 @@ def test_profiling_delivers_the_records_with_their_inferred_types(spark, export,
     assert saved("records").count() == 6
 
 
+@pytest.mark.parametrize("ragged", ["id,city,date", f"{EXPORT[0]},surplus"])
+def test_a_ragged_first_header_does_not_empty_the_profile(table, tmp_path, ragged):
+    texts = [ragged, EXPORT[1], EXPORT[2], EXPORT[0]]
+    lines = table("line_no bigint, line_text string", list(enumerate(texts)))
+    profile = jobs.profile_match_lines(lines, str(tmp_path)).select("column_name", "record_count")
+    assert_rows(profile, [(name, 2) for name in jobs.MATCH_HEADER])
+
+
+def test_exports_are_combined_by_column_name(spark, saved, tmp_path):
+    exports = {
+        "a.csv": 'venue,id,result_margin\r\n"Park,\nEast",1,4.5\r\nOval,x,1\r\nOval,2\r\n',
+        "b.csv": "id,notes,VENUE,winner\n3,rain,other,A\n",
+    }
+    for name, content in exports.items():
+        (tmp_path / name).write_bytes(content.encode())
+    combined = jobs.load_exports(spark, [str(tmp_path / name) for name in exports], str(tmp_path))
+    shown = combined.select("match_id", "venue", "result_margin", "winner", "notes", "VENUE_extra")
+    first, second = (1, "Park,\nEast", 4.5, None, None, None), (3, None, None, "A", "rain", "other")
+    assert_rows(shown, [first, second])
+    reasons = [("id is not a valid bigint",), ("2 fields instead of 3",)]
+    assert_rows(saved("quarantine").select("reject_reason"), reasons)
+    files = saved("files").withColumn("absent_columns", F.size("absent_columns"))
+    assert_rows(files.drop("source_file"), [(1, 2, 9, []), (1, 0, 10, ["notes", "VENUE"])])
+    assert_rows(saved("shape"), [(MATCHES, 2, 12)])
+
+
+def test_only_na_is_null_in_a_delivery_file(spark, tmp_path):
+    header = ",".join(column_types(SCHEMAS[DELIVERIES]))
+    (tmp_path / "balls.csv").write_text(f'{header}\n1,1,0,1,null,NaN,4,NA,"",NA,N/A,,A,NA\n')
+    [ball] = rows(jobs.clean_deliveries(spark, str(tmp_path / "balls.csv"), str(tmp_path)))
+    assert ball[4:] == ("null", "NaN", 4, None, "", "No one dismissed", "N/A", "", "A", None)
+
+
+def test_the_null_profile_would_show_a_broken_fill(table, monkeypatch):
+    monkeypatch.setattr(deliveries, "fill_labels", lambda balls: balls.fillna({"fielder": "x"}))
+    balls = table("fielder string, extras_type string", [(None, None)])
+    assert rows(deliveries.null_profile(balls)) == [("fielder", 1, 1, 0), ("extras_type", 1, 1, 1)]
+
+
 def test_an_upsert_quarantines_bad_lines_and_can_be_repeated(spark, table, export, saved, tmp_path):
     existing = table(SCHEMAS[MATCHES], [(key, "Old", *[None] * 10) for key in (1, 2)])
     for _ in range(2):

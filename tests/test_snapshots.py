@@ -229,3 +229,20 @@ def test_the_field_profile_is_exact_except_for_distinct_values(spark, request, f
     for have, want in zip(sorted(estimated), sorted(exact), strict=True):
         assert have[:-1] == want[:-1]
         assert have[-1] == pytest.approx(want[-1], rel=0.05, abs=2 if want[-1] else 0)
+
+
+@pytest.mark.parametrize("parts", [1, 16])
+def test_lines_that_start_with_a_byte_order_mark_survive_files(
+    spark, table, tmp_path, configure, parts
+):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", parts)
+    texts = [line(Period="\ufeffP1", Barcode=f"{number:02}") for number in range(40)]
+    named = [("old.DETAIL", text) for text in texts] + [("new.DETAIL", text) for text in texts[::-1]]
+    archive = table(ARCHIVE_SCHEMA, [(number, *row) for number, row in enumerate(named)])
+    archive.write.parquet(str(tmp_path / "file_lines.parquet"))
+    from_files = queries.diff_report(spark, str(tmp_path))
+    assert_rows(from_files, rows(queries.diff(spark, str(tmp_path))))
+    assert from_files.where("complete_match").count() == len(texts)
+    exported = queries.sorted_export(spark, str(tmp_path)).drop("file_name")
+    assert_rows(exported, 2 * list(enumerate(texts, start=1)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import os
 import random
@@ -10,9 +11,10 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.recipes.files import loaded_vaccinations
 from tallyhouse.sources import delimited, lines, sinks
 from tallyhouse.sources.catalog import Namespace
-from tallyhouse.sources.tables import SchemaError, require_columns, require_schema
+from tallyhouse.sources.tables import SchemaError, load_table, require_columns, require_schema
 from tests.support import assert_rows, rows, text_of_parts
 
 
@@ -27,6 +29,21 @@ def test_lines_keep_their_numbers_across_splits_and_files(spark, tmp_path, confi
     assert [row.line_text for row in by_position.collect()] == texts
 
 
+def test_a_byte_order_mark_stays_on_the_first_line_of_any_part(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    parts = {
+        "a [1] 100%": ["\ufeffsame", *["same", "\ufeffsame"] * 30],
+        "b": ["plain", "\ufefflater"],
+        "c": ["\ufeff", "\ufeff\ufeff"],
+        "d.gz": ["\ufeff\ufeffpacked"],
+    }
+    for name, texts in parts.items():
+        content = "\n".join(texts).encode()
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    expected = enumerate((text for texts in parts.values() for text in texts), start=1)
+    assert_rows(lines.read_numbered_lines(spark, str(tmp_path)), expected)
+
+
 def test_an_archived_file_is_restored_line_for_line(spark, table):
     given = [(9, "a", "last"), (-2, "a", ' "first"\t\r'), (4, "b", "other"), (5, "a", "")]
     with lines.restored_files(table(lines.ARCHIVE_SCHEMA, given), "a") as [path]:
@@ -56,22 +73,54 @@ def test_csv_fields_round_trip_with_the_standard_writer(table):
 def test_csv_types_are_inferred_and_bad_lines_set_aside(spark, tmp_path):
     content = ["id,x.y,name,none", '1,2,"a,b",', "", "id,x.y,name,none", '-3,0.5,"NA",N/A', "4,5"]
     (tmp_path / "in.csv").write_bytes("\r\n".join([*content, '6,7,"open,']).encode())
-    records, rejected = delimited.read_csv(spark, str(tmp_path / "in.csv"))
+    records, rejected, _ = delimited.read_csv(spark, str(tmp_path / "in.csv"))
     assert list(dict(records.dtypes).values()) == ["bigint", "double", "string", "string"]
     assert_rows(records, [(1, 2.0, "a,b", None), (-3, 0.5, None, None)])
     reasons = [("4,5\r", "2 fields instead of 4"), ('6,7,"open,', "unclosed quote")]
     assert_rows(rejected.drop("line_no"), reasons)
 
 
+def test_line_breaks_survive_a_write_and_a_read(spark, table, tmp_path):
+    given = [(1, "a\nb,c"), (2, '"\r\n\n"'), (3, "id,v\n")]
+    sinks.write_csv(table("id bigint, v string", given), str(tmp_path))
+    records, rejected, _ = delimited.read_csv(spark, str(tmp_path))
+    assert_rows(records, given)
+    assert rejected.isEmpty()
+
+
+def test_records_that_span_input_splits_are_put_together(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 150)
+    configure("spark.sql.files.openCostInBytes", 1)
+    rng = random.Random(5)
+    given = [(n, "x" + "".join(rng.choices('a",\n', k=rng.randrange(12)))) for n in range(300)]
+    given.append((300, "long\n" * 200))
+    written = io.StringIO()
+    csv.writer(written).writerows(given)
+    stray_quote, never_closed = '-1,5" disk\n', '-2,"open\n-3,after'
+    content = f"\ufeffid,v\n{stray_quote}{written.getvalue()}{never_closed}"
+    (tmp_path / "in.csv").write_bytes(content.encode())
+    records, rejected, _ = delimited.read_csv(spark, str(tmp_path))
+    assert records.columns == ["id", "v"]
+    assert_rows(records, [(-1, '5" disk'), *given, (-3, "after")])
+    assert_rows(rejected.drop("line_no"), [('-2,"open', "unclosed quote")])
+
+
+def test_a_value_that_does_not_fit_its_type_is_reported(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id,v\n1,a\nNA,b\n1.5,c\n")
+    records, _, misfits = delimited.read_csv(spark, str(tmp_path), {"id": "int"}, multi_line=False)
+    assert_rows(records, [(1, "a"), (None, "b"), (None, "c")])
+    assert_rows(misfits.drop("line_no"), [("1.5,c", "id is not a valid int")])
+
+
 def test_only_the_whole_header_is_skipped(spark, tmp_path):
     (tmp_path / "in.csv").write_text('name,x\nname,1\n"name","x"\n')
-    records, _ = delimited.read_csv(spark, str(tmp_path))
+    records, *_ = delimited.read_csv(spark, str(tmp_path))
     assert_rows(records, [("name", 1)])
 
 
 def test_csv_dates_can_follow_a_pattern(spark, tmp_path):
     (tmp_path / "days.csv").write_bytes(b"Date\r\n1/2/2015\r\n12/31/2015\r\n")
-    days, _ = delimited.read_csv(spark, str(tmp_path), {"Date": "date"}, date_pattern="M/d/yyyy")
+    days, *_ = delimited.read_csv(spark, str(tmp_path), {"Date": "date"}, date_pattern="M/d/yyyy")
     assert_rows(days, [(date(2015, 1, 2),), (date(2015, 12, 31),)])
 
 
@@ -136,3 +185,13 @@ def test_a_relative_catalog_folder_starts_at_the_working_directory(spark, tmp_pa
     namespace.append("ids", spark.range(3))
     [location] = (tmp_path / "ids").iterdir()
     assert spark.read.parquet(str(location)).count() == 3
+
+
+def test_loaded_and_rejected_rows_add_up_to_the_input(spark, sample_dir):
+    given = load_table(spark, sample_dir, "epi_vaccinations")
+    loaded = loaded_vaccinations(spark, sample_dir)
+    rejected = spark.table("tallyhouse_epidemic.rejected_doses")
+    assert loaded.count() + rejected.count() == given.count()
+    missing = "new_vaccinations IS NULL"
+    assert loaded.where(missing).count() == given.where(missing).count() > 0
+    assert set(rows(rejected.select("reject_reason"))) == {("new_vaccinations is not a valid bigint",)}
