@@ -29,6 +29,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # HTML elements that never have content or an end tag.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
+# A list item needs no end tag: the next one ends it, unless one of these was opened in between.
+LIST_SCOPES = set(
+    """
+    article aside blockquote details dl fieldset figure footer form header main menu nav ol section
+    table tbody td th tr ul
+    """.split()
+)
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)                                           # comment
            | [!?][^>]*+>?                                               # declaration
@@ -40,6 +48,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# Eight digits are beyond all code points, and Python refuses to convert many thousands of them.
+_DECIMAL_ENTITY = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _SELF_CLOSING = {"/", " /", '"/', "'/"}
 
 
@@ -106,6 +116,7 @@ class _Page:
 
     An end tag closes the innermost open element of its name, with all that is still open inside
     it, and is ignored if there is none. Elements still open at the end of the page end there.
+    A list item also ends where the next item of its list starts.
     """
 
     ROOT = -1
@@ -117,20 +128,30 @@ class _Page:
         self._tags = [name and name.lower() for name in pieces[2::4]]
         # The extra last entry is the end of ROOT.
         self._ends = [len(self._tags)] * (len(self._tags) + 1)
-        open_elements, open_count = [], Counter()
+        open_elements, open_scopes, open_count = [], [], Counter()
+
+        def close(tag: str, index: int) -> None:
+            closed = None
+            while closed != tag:
+                element = open_elements.pop()
+                closed = self._tags[element]
+                open_count[closed] -= 1
+                self._ends[element] = index
+                if open_scopes and open_scopes[-1] == element:
+                    open_scopes.pop()
+
         for index, tag in enumerate(self._tags):
+            if tag == "li" and open_scopes and self._tags[open_scopes[-1]] == "li":
+                close("li", index)
             if not tag or tag in VOID_TAGS or self._attributes[index][-2:] in _SELF_CLOSING:
                 self._ends[index] = index
             elif tag[0] != "/":
                 open_elements.append(index)
                 open_count[tag] += 1
+                if tag == "li" or tag in LIST_SCOPES:
+                    open_scopes.append(index)
             elif open_count[tag[1:]]:
-                closed = None
-                while closed != tag[1:]:
-                    element = open_elements.pop()
-                    closed = self._tags[element]
-                    open_count[closed] -= 1
-                    self._ends[element] = index
+                close(tag[1:], index)
 
     def find(self, parent: int, selector: Selector) -> Iterator[int]:
         tag, wanted = selector.tag.lower(), selector.css_class
@@ -164,8 +185,4 @@ def _attribute(attributes: str, wanted: str) -> str | None:
 
 
 def _decoded(text: str) -> str:
-    try:
-        return html.unescape(text)
-    except ValueError:
-        # A numeric entity with thousands of digits is more than Python will convert.
-        return text
+    return html.unescape(_DECIMAL_ENTITY.sub(r"&#\1", text)) if "&" in text else text

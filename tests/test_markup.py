@@ -38,12 +38,20 @@ def test_rows_of_awkward_pages(extract):
         "<nav><li><a>first</a></li></nav><nav><li><a>second</a>": [("first", None)],
         '<nav><li><a>cut<a href="off > here': [("cut", None)],
         "<nav><li><a/>empty": [("", None)],
-        f"<nav><li><a>{huge_entity}": [(huge_entity, None)],
+        f"<nav><li><a>&lt;{huge_entity}": [("<\ufffd", None)],
+        f"<nav><li><a>A &amp; B &#{'0' * 5000}65;": [("A & B A", None)],
+        "<nav><li>Home<li><a>B</a><li><b>C": [(None, None), ("B", None), (None, None)],
+        "<li><nav><li><a>inner</a>": [("inner", None)],
         "<nav>" + "<b>" * 50_000 + "</i>" * 50_000 + "<li><a>deep": [("deep", None)],
     }
     assert dict(zip(cases, extract(cases))) == cases
 
 
+def test_items_without_end_tags_give_linear_output(extract):
+    page = "<nav><ul>" + "<li>entry" * 4000
+    assert extract([page], fields={"text": Field([])}) == [[("entry",)] * 4000]
+
+
 def test_one_class_name_matches_a_token_and_several_match_the_whole(extract):
     pages = [f'<nav class="{name}"></nav>' for name in ("a b", "b a", "a b c", "ab", "A")]
     assert extract(pages, Selector("nav", "a")) == [[], [], [], None, None]
@@ -65,6 +73,9 @@ class _Tree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        scopes = [element.tag for element in self.path if element.tag in ("nav", "li")]
+        if tag == "li" and scopes[-1:] == ["li"]:
+            self.handle_endtag("li")
         element = ElementTree.SubElement(self.path[-1], tag, dict(attrs))
         if tag not in VOID_TAGS:
             self.path.append(element)
