@@ -42,5 +42,9 @@ def format_thousands(number: ColumnOrName) -> Column:
 
 
 def format_fixed(number: ColumnOrName, digits: int = 2) -> Column:
-    """Text with exactly `digits` decimals; an exact half goes to the even digit."""
-    return F.bround(number, digits).try_cast(f"decimal(38,{digits})").cast("string")
+    """Text with exactly `digits` decimals; an exact half goes to the even digit.
+
+    NaN and the infinities give null.
+    """
+    text = F.replace(F.format_number(F.bround(number, digits), digits), F.lit(","))
+    return F.when(text.rlike("[0-9]"), text)

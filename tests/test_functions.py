@@ -82,3 +82,8 @@ def test_characters_are_stripped_from_both_ends_only(check):
 def test_recoding_ignores_case_and_trailing_spaces(check):
     cases = {"Yes": "Y", "no ": "N", "Y": "Y", " Yes": " Yes", "Maybe": "Maybe", None: None}
     check(text.recode("x", {"Yes": "Y", "No": "N"}), cases)
+
+
+def test_fixed_decimals_have_no_size_limit(check):
+    cases = {1e36: f"1{'0' * 36}.00", -1e300: f"-1{'0' * 300}.00", float("inf"): None}
+    check(numbers.format_fixed("x"), cases, "double")
