@@ -36,6 +36,11 @@ def run_exploration(
     return save_answers(answers, output)["series_with_rates"]
 
 
+def reports_table(spark: SparkSession, path: str, large_keys: bool = False) -> StoredTable:
+    """A stored table of reports by location and day. A batch mostly concerns a few days."""
+    return StoredTable(spark, path, REPORT_KEY, bucket_by=["report_date"], large_keys=large_keys)
+
+
 def merge_reports(table: StoredTable, reports: DataFrame, batch: BatchId) -> None:
     """Store the reports that are later than the stored one of their location and day."""
     table.merge(newer_than_stored(table, reports, ["reported_at"]), batch)
@@ -46,4 +51,4 @@ def upsert_reports(spark: SparkSession, batches: Iterable[Batch], path: str) ->
 
     Late, repeated and corrected reports may come in any batch and in any order.
     """
-    return apply_batches(StoredTable(spark, path, REPORT_KEY), batches, merge_reports)
+    return apply_batches(reports_table(spark, path), batches, merge_reports)

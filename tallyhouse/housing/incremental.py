@@ -25,7 +25,8 @@ def merge_batches(spark: SparkSession, batches: Iterable[Batch], path: str) -> D
     A sale shows its lowest `unique_id` and its number of `copies`. The result does not depend on
     how the rows were batched or on the order of the batches.
     """
-    sales = apply_batches(StoredTable(spark, path, SALE_KEY), batches, _merge)
+    table = StoredTable(spark, path, SALE_KEY, bucket_by=["parcel_id"])
+    sales = apply_batches(table, batches, _merge)
     return sales.select(
         F.least("addressed.unique_id", "filled.unique_id").alias("unique_id"),
         *SALE_KEY,

@@ -1,15 +1,16 @@
-"""Ways to merge a batch into a stored table. Each writes only the keys that the batch touches."""
+"""Ways to merge a batch into a stored table. Each touches only the buckets of its keys."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join, null_safe_join
 from tallyhouse.operators.ranking import last_per_key
-from tallyhouse.plans.inspection import input_fits_broadcast
+from tallyhouse.plans.scratch import temporary_table
 from tallyhouse.sources.stored import BatchId, StoredTable
 
 
@@ -24,9 +25,7 @@ def newer_than_stored(
     latest = last_per_key(rows, table.keys, version)
     if not table.exists():
         return latest
-    # A small batch's keys filter the table as it is scanned, so the table is not shuffled.
-    keys = (rows if raw is None else raw).select(*table.keys)
-    held = table.read_matching(keys) if input_fits_broadcast(keys) else table.read()
+    held = table.read_matching((rows if raw is None else raw).select(*table.keys))
     stamp = F.struct(*version)
     stored = held.select(*table.keys, stamp.alias("_stored"))
     return null_safe_join(latest, stored, table.keys, "left_anti", stamp <= F.col("_stored"))
@@ -44,7 +43,8 @@ def merge_with_origin(table: StoredTable, rows: DataFrame, replaced_label: str)
     A key that the table was started with gets `replaced_label`, any other `inserted`. Because the
     label refers to the originals, merging the same rows again changes nothing.
     """
-    originals = table.read().where(F.col("origin") != "inserted").select(*table.keys).distinct()
+    held = table.read_matching(rows.select(*table.keys))
+    originals = held.where(F.col("origin") != "inserted").select(*table.keys).distinct()
     labels = originals.withColumn("origin", F.lit(replaced_label))
     labelled = lookup_join(rows, labels, table.keys, "left", match_nulls=True)
     table.merge(labelled.fillna({"origin": "inserted"}))
@@ -71,3 +71,22 @@ def accumulate(
         ]
         totals = both.groupBy(*table.keys).agg(*combined)
     table.merge(totals, batch)
+
+
+@contextmanager
+def first_sightings(ledger: StoredTable, rows: DataFrame, batch: BatchId) -> Iterator[DataFrame]:
+    """Give `rows`, one per ledger key, the flag `is_new`; enter the new keys when the block ends.
+
+    What the block commits therefore comes before the ledger, and a batch that is repeated after a
+    stop in between finds the same rows new.
+    """
+    with temporary_table(rows, "arrived") as arrived:
+        flagged = arrived.withColumn("is_new", F.lit(True))
+        if ledger.exists():
+            known = ledger.read_matching(arrived.select(*ledger.keys))
+            known = known.withColumn("is_new", F.lit(False))
+            flagged = null_safe_join(arrived, known, ledger.keys, "left").fillna({"is_new": True})
+        with temporary_table(flagged, "sightings") as sightings:
+            yield sightings
+            if not ledger.has_applied(batch):
+                ledger.merge(sightings.where("is_new").select(*ledger.keys), batch)

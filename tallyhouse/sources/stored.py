@@ -4,6 +4,9 @@ Parquet files cannot be edited, so a merge writes only the changed keys to a new
 creates one small commit file that lists the folders in force. A run that stops before that file
 exists has changed nothing, and no file that a reader may be using is ever rewritten or deleted.
 A table has one writer at a time.
+
+Every folder is partitioned into buckets by a hash of the key. A batch reads and compacts only the
+buckets that it touches.
 """
 
 from __future__ import annotations
@@ -11,20 +14,23 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
+from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.joins import lookup_join, null_safe_join
+from tallyhouse.plans.parallelism import shuffle_width
 from tallyhouse.sources.filesystem import SharedPath
 
-# After this many merges the table is rewritten as one folder, which keeps reads cheap.
+# After this many merges a bucket is rewritten as one folder, which keeps reads cheap.
 MAX_CHANGE_FOLDERS = 16
 
 _DELETED = "_deleted"
+_BUCKET = "key_bucket"
 
 
 class BatchId(NamedTuple):
@@ -37,11 +43,21 @@ class BatchId(NamedTuple):
 class StoredTable:
     """A table under `path` whose rows are replaced key by key. Null is an ordinary key.
 
-    Set `large_keys` if one key can hold any number of rows; reads then look out for hot keys.
+    `bucket_by` names the keys that decide a row's bucket, by default all; choose those that a
+    batch has few values of, such as a day. That and the number of `buckets`, by default the
+    shuffle width, are fixed by the first commit. Set `large_keys` if one key can hold any number
+    of rows; reads then look out for hot keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], *, large_keys: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        *,
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
+        large_keys: bool = False,
     ) -> None:
         if not path:
             raise ValueError("A table folder is required.")
@@ -50,7 +66,13 @@ class StoredTable:
         self._path = path
         self._join = partial(lookup_join, match_nulls=True) if large_keys else null_safe_join
         self._commits = SharedPath(spark, f"{path}/commits").count_matching("*.json")
-        self._state = {"schema": None, "folders": [], "applied": {}}
+        self._state = {
+            "schema": None,
+            "bucket_by": list(bucket_by or keys),
+            "buckets": buckets or shuffle_width(spark),
+            "folders": {},
+            "applied": {},
+        }
         if self._commits:
             self._state = self._commit_file(self._commits).read_json()
 
@@ -62,36 +84,24 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later commits do not affect the returned DataFrame."""
-        if not self.exists():
-            raise FileNotFoundError(f"No table has been committed at {self._path}.")
-        schema = StructType.fromJson(self._state["schema"]).add(_DELETED, "boolean")
-        base, *later = [
-            self._spark.read.schema(schema)
-            .parquet(f"{self._path}/{folder}")
-            .withColumn("_version", F.lit(version))
-            for version, folder in enumerate(self._state["folders"])
-        ]
-        if not later:
-            return base.drop(_DELETED, "_version")
-        changes = reduce(DataFrame.unionByName, later)
-        current = self._join(
-            base.unionByName(changes.where(~F.col(_DELETED))),
-            changes.groupBy(*self.keys).agg(F.max("_version").alias("_latest")),
-            self.keys,
-            "left_anti",
-            condition=F.col("_version") < F.col("_latest"),
-        )
-        return current.drop(_DELETED, "_version")
+        return self._read_buckets(self._state["folders"])
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The buckets that rows of `wanted` fall in; all, if it lacks a column that decides them."""
+        if not self.exists() or not set(self._state["bucket_by"]) <= set(wanted.columns):
+            return self.read()
+        touched = wanted.select(self._bucket(self._schema())).distinct().collect()
+        return self._read_buckets(f"{_BUCKET}={bucket}" for (bucket,) in touched)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of `wanted` in all of its columns."""
-        return lookup_join(
-            self.read(), wanted.distinct(), wanted.columns, "left_semi", match_nulls=True
-        )
+        by_whole_key = set(self.keys) <= set(wanted.columns)
+        join = self._join if by_whole_key else partial(lookup_join, match_nulls=True)
+        return join(self.read_near(wanted), wanted.distinct(), wanted.columns, "left_semi")
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows.schema.jsonValue(), [self._write(rows)], batch)
+        self._commit(rows.schema, self._write(rows), batch)
 
     def merge(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """For each key in `rows`, replace all its stored rows with all its new ones."""
@@ -115,30 +125,72 @@ class StoredTable:
         self._add_changes(changes.select(*map(quoted, after.columns), _DELETED), batch)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that may be expired once no earlier reader and no writer is running."""
-        stored = {f"data/{name}" for name in SharedPath(self._spark, f"{self._path}/data").names()}
-        return sorted(f"{self._path}/{folder}" for folder in stored - set(self._state["folders"]))
+        """Bucket folders that may be expired once no earlier reader and no writer is running."""
+        in_use = {folder for folders in self._state["folders"].values() for folder in folders}
+        writes = SharedPath(self._spark, f"{self._path}/data").names()
+        stored = {folder for name in writes for [folder] in self._folders_of(name).values()}
+        return sorted(f"{self._path}/{folder}" for folder in stored - in_use)
+
+    def _schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been committed at {self._path}.")
+        return StructType.fromJson(self._state["schema"])
+
+    def _bucket(self, schema: StructType) -> Column:
+        values = [F.col(name).cast(schema[name].dataType) for name in self._state["bucket_by"]]
+        return F.pmod(F.xxhash64(*values), F.lit(self._state["buckets"]))
+
+    def _read_buckets(self, buckets: Iterable[str]) -> DataFrame:
+        """A row's version is the place of its folder among those of its bucket."""
+        histories = [self._state["folders"].get(bucket, []) for bucket in buckets]
+        reader = self._spark.read.schema(self._schema().add(_DELETED, "boolean"))
+        layers = [
+            reader.parquet(*[f"{self._path}/{folder}" for folder in folders if folder])
+            for folders in list(zip_longest(*histories)) or [[]]
+        ]
+        base, *later = [layer.withColumn("_version", F.lit(n)) for n, layer in enumerate(layers)]
+        current = reduce(DataFrame.unionByName, later, base).where(~F.col(_DELETED).eqNullSafe(True))
+        if later:
+            changes = reduce(DataFrame.unionByName, later).groupBy(*self.keys)
+            latest = changes.agg(F.max("_version").alias("_latest"))
+            superseded = F.col("_version") < F.col("_latest")
+            current = self._join(current, latest, self.keys, "left_anti", condition=superseded)
+        return current.drop(_DELETED, "_version")
 
     def _add_changes(self, changes: DataFrame, batch: BatchId | None) -> None:
         rows = changes.where(~F.col(_DELETED)).drop(_DELETED)
         if not self.exists():
             self.overwrite(rows, batch)
             return
-        schema = StructType.fromJson(self._state["schema"])
+        schema = self._schema()
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"Cannot merge {rows.schema.simpleString()} into {self._path}.")
-        self._commit(self._state["schema"], [*self._state["folders"], self._write(changes)], batch)
-        if len(self._state["folders"]) > MAX_CHANGE_FOLDERS:
-            self.overwrite(self.read())
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{folder}")
-        return folder
-
-    def _commit(self, schema: dict, folders: list[str], batch: BatchId | None) -> None:
+        folders = dict(self._state["folders"])
+        for bucket, added in self._write(changes).items():
+            folders[bucket] = folders.get(bucket, []) + added
+        self._commit(schema, folders, batch)
+        if crowded := [bucket for bucket, own in folders.items() if len(own) > MAX_CHANGE_FOLDERS]:
+            compacted = dict.fromkeys(crowded, []) | self._write(self._read_buckets(crowded))
+            self._commit(schema, folders | compacted, None)
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        name = uuid.uuid4().hex
+        bucketed = rows.withColumn(_BUCKET, self._bucket(rows.schema))
+        if self._state["buckets"] > 1:
+            # Without this every task would write a file to every bucket. Large buckets are split.
+            bucketed = bucketed.hint("rebalance", _BUCKET)
+        bucketed.write.partitionBy(_BUCKET).parquet(f"{self._path}/data/{name}")
+        return self._folders_of(name)
+
+    def _folders_of(self, write: str) -> dict[str, list[str]]:
+        names = SharedPath(self._spark, f"{self._path}/data/{write}").names()
+        return {name: [f"data/{write}/{name}"] for name in names if name.startswith(_BUCKET)}
+
+    def _commit(
+        self, schema: StructType, folders: dict[str, list[str]], batch: BatchId | None
+    ) -> None:
         applied = self._state["applied"] | ({batch.source: batch.number} if batch else {})
-        state = {"schema": schema, "folders": folders, "applied": applied}
+        state = self._state | {"schema": schema.jsonValue(), "folders": folders, "applied": applied}
         self._commit_file(self._commits + 1).create_json(state)
         self._commits += 1
         self._state = state

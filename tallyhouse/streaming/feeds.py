@@ -2,11 +2,12 @@
 
 No row is ever dropped for being late, so there are no watermarks, and the final tables do not
 depend on how rows were batched. Plain running totals use Spark's streaming state. Results that a
-later row can take back are derived from a second stored table instead.
+later row can take back, or that must know what came before, use a second stored table instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cricket.deliveries import innings_scores
 from tallyhouse.epidemic.analysis import continent_daily_totals
-from tallyhouse.epidemic.jobs import merge_reports
+from tallyhouse.epidemic.jobs import merge_reports, reports_table
 from tallyhouse.epidemic.tables import REPORT_KEY
 from tallyhouse.loyalty.analysis import BONUS_DISH, points_earned, purchases
-from tallyhouse.operators.merging import accumulate
+from tallyhouse.operators.joins import join_facts
+from tallyhouse.operators.merging import accumulate, first_sightings, newer_than_stored
 from tallyhouse.pages import charts
 from tallyhouse.plans.scratch import temporary_table
 from tallyhouse.snapshots.compare import count_alike_rows
@@ -26,7 +28,7 @@ from tallyhouse.sources.sinks import answer_path
 from tallyhouse.sources.stored import BatchId, StoredTable
 from tallyhouse.store.analysis import monthly_genre_sales
 from tallyhouse.store.tables import GENRE
-from tallyhouse.streaming.runner import Feed, checkpointed, drop_repeats, maintain_table
+from tallyhouse.streaming.runner import Feed, maintain_table
 
 MAX_PUBLICATION_GAP = timedelta(hours=168)
 
@@ -46,8 +48,19 @@ def loyalty_balances(
 
 
 def live_scores(deliveries: DataFrame, folder: str) -> Feed:
-    """The score of every inning, from a ball-by-ball feed that resends rows."""
-    return maintain_table(innings_scores(drop_repeats(deliveries)), folder, ["match_id", "inning"])
+    """The score of every inning, from a ball-by-ball feed that resends rows.
+
+    A ledger remembers a digest of each row, not the row, in the bucket of its match.
+    """
+
+    def add_new_balls(scores: StoredTable, arrived: DataFrame, batch: BatchId) -> None:
+        ledger = _ledger(arrived, folder, ["match_id", "digest"], bucket_by=["match_id"])
+        digested = arrived.distinct().withColumn("digest", F.unhex(F.md5(F.to_json(F.struct("*")))))
+        with first_sightings(ledger, digested, batch) as balls:
+            added = innings_scores(balls.where("is_new"))
+            accumulate(scores, added, dict.fromkeys(added.drop(*scores.keys).columns, F.sum), batch)
+
+    return maintain_table(deliveries, folder, ["match_id", "inning"], add_new_balls)
 
 
 def genre_revenue(invoices: DataFrame, tracks: DataFrame, folder: str) -> Feed:
@@ -72,7 +85,7 @@ def continent_totals(deaths: DataFrame, folder: str) -> Feed:
     """
 
     def restate_days(totals: StoredTable, arrived: DataFrame, batch: BatchId) -> None:
-        reports = StoredTable(arrived.sparkSession, answer_path(folder, "reports"), REPORT_KEY)
+        reports = reports_table(arrived.sparkSession, answer_path(folder, "reports"))
         merge_reports(reports, arrived, batch)
         days = arrived.select("report_date")
         restated = continent_daily_totals(reports.read_matching(days))
@@ -81,7 +94,8 @@ def continent_totals(deaths: DataFrame, folder: str) -> Feed:
         else:
             totals.overwrite(restated, batch)
 
-    return maintain_table(deaths, folder, ["continent", "report_date"], restate_days)
+    key = ["continent", "report_date"]
+    return maintain_table(deaths, folder, key, restate_days, bucket_by=["report_date"])
 
 
 def matched_reports(
@@ -90,46 +104,63 @@ def matched_reports(
     folder: str,
     max_gap: timedelta = MAX_PUBLICATION_GAP,
 ) -> Feed:
-    """Append each case and vaccination report of one place and day published close together."""
-
-    def distinct_reports(reports: DataFrame, published: str, *figures: str) -> DataFrame:
-        once = drop_repeats(reports.select(*REPORT_KEY, "reported_at", *figures))
-        return once.withColumnRenamed("reported_at", published)
-
-    cases = distinct_reports(deaths, "deaths_reported_at", "population", "new_cases")
-    doses = distinct_reports(vaccinations, "vaccinations_reported_at", "new_vaccinations")
-    gap = F.abs(F.col("deaths_reported_at") - F.col("vaccinations_reported_at"))
-    close = cases.join(doses, REPORT_KEY).where(gap <= F.lit(max_gap))
-    pairs = close.select(
-        *REPORT_KEY,
-        "deaths_reported_at",
-        "vaccinations_reported_at",
-        "population",
-        "new_cases",
-        "new_vaccinations",
-    )
-    path = answer_path(folder, "result")
-    writer = checkpointed(pairs, folder).format("parquet").option("path", path)
-    return Feed(writer, lambda: pairs.sparkSession.read.schema(pairs.schema).parquet(path))
+    """Append each case and vaccination report of one place and day published close together.
+
+    A ledger holds every distinct report of both feeds once, with the batch that brought it. A
+    pair is appended by the batch that brings the later of its two reports.
+    """
+    published = ["deaths_reported_at", "vaccinations_reported_at"]
+    figures = ["population", "new_cases", "new_vaccinations"]
+
+    def tagged(reports: DataFrame, feed: str) -> DataFrame:
+        own = [name for name in figures if name in reports.columns]
+        return reports.select(F.lit(feed).alias("feed"), *REPORT_KEY, "reported_at", *own)
+
+    def side(reports: DataFrame, feed: str, *own: str) -> DataFrame:
+        renamed = [F.col(name).alias(f"{feed}_{name}") for name in ("reported_at", "batch")]
+        return reports.where(F.col("feed") == feed).select(*REPORT_KEY, *renamed, *own)
+
+    def append_pairs(pairs: StoredTable, arrived: DataFrame, batch: BatchId) -> None:
+        ledger = _ledger(arrived, folder, ["feed", *REPORT_KEY, "reported_at"], ["report_date"])
+        if not ledger.has_applied(batch):
+            new = newer_than_stored(ledger, arrived, ["reported_at"])
+            ledger.merge(new.withColumn("batch", F.lit(batch.number).cast("bigint")), batch)
+        if pairs.has_applied(batch):
+            return
+        with temporary_table(ledger.read_matching(arrived.select(*REPORT_KEY)), "days") as days:
+            cases, doses = side(days, "deaths", *figures[:2]), side(days, "vaccinations", figures[2])
+            is_close = F.abs(F.col(published[0]) - F.col(published[1])) <= F.lit(max_gap)
+            is_new = F.greatest("deaths_batch", "vaccinations_batch") == batch.number
+            matched = join_facts(cases, doses, REPORT_KEY).where(is_close & is_new)
+            pairs.merge(matched.select(*pairs.keys, *figures), batch)
+
+    both = tagged(deaths, "deaths").unionByName(tagged(vaccinations, "vaccinations"), True)
+    return maintain_table(both, folder, [*REPORT_KEY, *published], append_pairs, ["report_date"])
 
 
 def film_history(pages: DataFrame, folder: str) -> Feed:
-    """Each film's best rank, first and last sighting and number of fetches on each list."""
+    """Each film's best rank, first and last sighting and number of fetches on each list.
+
+    Two pages with one fetch time count once but may disagree on the rank, so a ledger of the
+    sightings decides only what is counted.
+    """
     film_on_list = ["url", *charts.FILM]
+    combine = {"best_rank": F.min, "first_seen": F.min, "last_seen": F.max, "fetches": F.sum}
+
+    def add_sightings(history: StoredTable, ranks: DataFrame, batch: BatchId) -> None:
+        ledger = _ledger(ranks, folder, [*film_on_list, "fetched_at"], ["url", "fetched_at"])
+        best = ranks.groupBy(*ledger.keys).agg(F.min("value").alias("rank"))
+        with first_sightings(ledger, best, batch) as sightings:
+            added = sightings.groupBy(*film_on_list).agg(
+                F.min("rank").alias("best_rank"),
+                F.min("fetched_at").alias("first_seen"),
+                F.max("fetched_at").alias("last_seen"),
+                F.count_if("is_new").alias("fetches"),
+            )
+            accumulate(history, added, combine, batch)
+
     ranks = charts.scrape(pages).select("url", "fetched_at", F.explode(charts.film_ranks()))
-    # Two pages with one fetch time count once but may disagree on the rank. Times and ranks are
-    # therefore deduplicated as separate facts.
-    facts = ranks.selectExpr(
-        "url", "key.*", "stack(2, fetched_at, NULL, NULL, value) AS (seen_at, rank)"
-    )
-    films = drop_repeats(facts).groupBy(*film_on_list)
-    history = films.agg(
-        F.min("rank").alias("best_rank"),
-        F.min("seen_at").alias("first_seen"),
-        F.max("seen_at").alias("last_seen"),
-        F.count("seen_at").alias("fetches"),
-    )
-    return maintain_table(history, folder, film_on_list)
+    return maintain_table(ranks.select("*", "key.*"), folder, film_on_list, add_sightings)
 
 
 def extract_balance(lines: DataFrame, folder: str) -> Feed:
@@ -141,7 +172,7 @@ def extract_balance(lines: DataFrame, folder: str) -> Feed:
     """
 
     def apply(shops: StoredTable, arrived: DataFrame, batch: BatchId) -> None:
-        ledger = StoredTable(arrived.sparkSession, answer_path(folder, "ledger"), MANDATORY_COLUMNS)
+        ledger = _ledger(arrived, folder, MANDATORY_COLUMNS)
         entries = _with_surplus(count_alike_rows(arrived), ledger)
         with temporary_table(entries, "ledger-entries") as touched:
             before = F.col("surplus")
@@ -159,6 +190,12 @@ def extract_balance(lines: DataFrame, folder: str) -> Feed:
     return maintain_table(lines, folder, ["shop_code"], apply)
 
 
+def _ledger(
+    batch: DataFrame, folder: str, keys: Sequence[str], bucket_by: Sequence[str] | None = None
+) -> StoredTable:
+    return StoredTable(batch.sparkSession, answer_path(folder, "ledger"), keys, bucket_by=bucket_by)
+
+
 def _with_surplus(counts: DataFrame, ledger: StoredTable) -> DataFrame:
     if not ledger.exists():
         return counts.withColumn("surplus", F.lit(0))

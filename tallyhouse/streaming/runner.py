@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,6 +14,15 @@ from tallyhouse.sources.stored import BatchId, StoredTable
 # A backlog is worked off in batches of this size.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# Streaming state grows with the number of keys, so it is kept on disk instead of in the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(
     spark: SparkSession, path: str, schema: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
@@ -25,21 +33,6 @@ def read_arrivals(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def drop_repeats(stream: DataFrame) -> DataFrame:
-    """Let each distinct row through once, when it first arrives.
-
-    Streaming deduplication has no map-side step, so all copies of a much-resent row would be
-    shuffled to one task. Each Arrow batch is therefore deduplicated where it is read.
-    """
-
-    def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(within_batches, stream.schema).distinct()
-
-
 @dataclass(frozen=True)
 class Feed:
     """A stream that is ready to run, and a way to `read` the table it maintains.
@@ -60,28 +53,29 @@ class Feed:
         return self.writer.trigger(processingTime=interval).start()
 
 
-def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer that keeps its progress and state in `folder/checkpoint`."""
-    return stream.writeStream.option("checkpointLocation", answer_path(folder, "checkpoint"))
-
-
 def maintain_table(
     stream: DataFrame,
     folder: str,
     keys: Sequence[str],
     apply: Callable[[StoredTable, DataFrame, BatchId], None] = StoredTable.merge,
+    bucket_by: Sequence[str] | None = None,
 ) -> Feed:
     """A feed that applies every micro-batch to the stored table `folder/result`.
 
     By default the batch's rows replace those of their keys, which suits a streaming aggregation.
-    Spark repeats a batch after a failure, so `apply` must be safe to run twice.
+    Spark repeats a batch after a failure, so `apply` must be safe to run twice. The session is
+    given those of the `STATE_SETTINGS` that it has not set itself.
     """
+    settings = stream.sparkSession.conf
+    for name in STATE_SETTINGS.keys() - settings.getAll.keys():
+        settings.set(name, STATE_SETTINGS[name])
 
     def result(spark: SparkSession) -> StoredTable:
-        return StoredTable(spark, answer_path(folder, "result"), keys)
+        return StoredTable(spark, answer_path(folder, "result"), keys, bucket_by=bucket_by)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         apply(result(rows.sparkSession), rows, BatchId("stream", number))
 
-    writer = checkpointed(stream, folder).outputMode("update").foreachBatch(on_batch)
+    writer = stream.writeStream.option("checkpointLocation", answer_path(folder, "checkpoint"))
+    writer = writer.outputMode("update").foreachBatch(on_batch)
     return Feed(writer, lambda: result(stream.sparkSession).read())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.merging import accumulate
+from tallyhouse.operators.merging import accumulate, newer_than_stored
 from tallyhouse.sources import stored
 from tallyhouse.sources.stored import BatchId, StoredTable
 from tests.support import assert_rows
@@ -17,7 +17,7 @@ START = [("a", 1), ("a", 1), ("b", 2), (None, 3)]
 
 @pytest.fixture
 def reopen(spark, tmp_path):
-    return lambda: StoredTable(spark, str(tmp_path), ["key"])
+    return lambda **layout: StoredTable(spark, str(tmp_path), ["key"], **layout)
 
 
 @pytest.fixture
@@ -76,12 +76,29 @@ def test_totals_accumulate_once_per_batch_across_compactions(reopen, table, monk
     monkeypatch.setattr(stored, "MAX_CHANGE_FOLDERS", 2)
     for number in [0, 1, 1, 2, 0, 3]:
         totals = table(SCHEMA, [(None, 1), (f"only {number}", None)])
-        accumulate(reopen(), totals, {"x": F.sum}, BatchId("feed", number))
+        accumulate(reopen(buckets=1), totals, {"x": F.sum}, BatchId("feed", number))
     assert_rows(reopen().read(), [(None, 4), *[(f"only {number}", None) for number in range(4)]])
-    assert len({path.rsplit("/", 1)[0] for path in reopen().read().inputFiles()}) == 2
+    assert len(_folders(reopen().read())) == 2
     assert len(reopen().unused_folders()) == 3
 
 
+def test_a_one_key_batch_reads_and_compacts_only_its_own_bucket(reopen, table, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_CHANGE_FOLDERS", 2)
+    reopen(buckets=16).overwrite(table(SCHEMA, [(str(key), 0) for key in range(400)]))
+    before = _folders(reopen().read())
+    for version in (1, 2):
+        newer = newer_than_stored(reopen(), table(SCHEMA, [("7", version)]), ["x"])
+        assert len({folder.rsplit("/", 1)[1] for folder in _folders(newer)}) == 1
+        reopen().merge(newer)
+    after = _folders(reopen().read())
+    assert (len(before), len(after), len(before & after)) == (16, 16, 15)
+    assert_rows(reopen().read(), [(str(key), 2 * (key == 7)) for key in range(400)])
+
+
+def _folders(df):
+    return {path.rsplit("/", 1)[0] for path in df.inputFiles()}
+
+
 def test_a_stopped_backfill_goes_on_with_the_first_unapplied_batch(spark, reopen):
     batches = stored.backfill_batches(spark.range(30).selectExpr("string(id) AS key"), ["key"])
     merged = []

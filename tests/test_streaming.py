@@ -74,7 +74,9 @@ def test_a_replayed_batch_is_neither_lost_nor_repeated(spark, awkward_dir, tmp_p
     inbox.assert_final(inbox.feed().catch_up())
 
 
-@pytest.mark.parametrize("build", [feeds.continent_totals, extract_balance])
+@pytest.mark.parametrize(
+    "build", [feeds.continent_totals, feeds.live_scores, feeds.matched_reports, extract_balance]
+)
 def test_a_stop_between_two_tables_is_repaired(spark, awkward_dir, tmp_path, monkeypatch, build):
     inbox = Inbox(spark, awkward_dir, tmp_path, build)
     for part in range(DELIVERIES):
@@ -103,6 +105,8 @@ def test_a_running_feed_picks_up_new_files(spark, awkward_dir, tmp_path):
         inbox.deliver(1)
         inbox.deliver(2)
         running.processAllAvailable()
+        [state] = running.lastProgress.stateOperators
+        assert any(name.startswith("rocksdb") for name in state.customMetrics)
     finally:
         running.stop()
     inbox.assert_final(feed.read())
