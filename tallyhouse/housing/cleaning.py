@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import to_day
 from tallyhouse.functions.text import after_first, before_first, part_from_right, recode
-from tallyhouse.operators.editing import fill_from_peers, find_duplicates
-from tallyhouse.operators.joins import join_peers
+from tallyhouse.operators.editing import fill_from_peers, number_copies
+from tallyhouse.operators.joins import join_facts, join_peers
 from tallyhouse.operators.ranking import first_per_key
 
 SALES = "housing"
@@ -59,6 +59,18 @@ def address_candidates(sales: DataFrame) -> DataFrame:
     )
 
 
+def address_proposals(sales: DataFrame) -> DataFrame:
+    """Each sale without an address beside each distinct address of its parcel.
+
+    `peers` counts the parcel's sales that have the address. Unlike `address_candidates`, this
+    grows with the addresses of a parcel and not with the square of its sales.
+    """
+    address = F.col("property_address")
+    known = sales.where(address.isNotNull()).groupBy("parcel_id", address.alias("proposed_address"))
+    lacking = sales.where(address.isNull()).select("unique_id", "parcel_id")
+    return join_facts(lacking, known.agg(F.count("*").alias("peers")), ["parcel_id"])
+
+
 def split_property_address(sales: DataFrame, trim: bool = False) -> DataFrame:
     """Add the street before the address's first comma and the city after it."""
     parts = {
@@ -96,16 +108,20 @@ def drop_repeated_sales(keyed: DataFrame) -> DataFrame:
     return first_per_key(keyed, SALE_KEY, ["unique_id"])
 
 
-def repeated_sales(keyed: DataFrame) -> DataFrame:
-    """The rows that `drop_repeated_sales` removes, each with the id that is kept instead."""
-    copies = find_duplicates(keyed.select("unique_id", *SALE_KEY), SALE_KEY, "unique_id")
-    return copies.select("unique_id", "kept_id", "rn", *SALE_KEY)
+def number_sales(keyed: DataFrame) -> DataFrame:
+    """Add each row's place `rn` among the rows of its sale, and the sale's lowest id, `kept_id`."""
+    return number_copies(keyed, SALE_KEY, "unique_id")
+
+
+def repeated_sales(numbered: DataFrame) -> DataFrame:
+    """From `number_sales`: the rows that `drop_repeated_sales` removes."""
+    return numbered.where(F.col("rn") > 1).select("unique_id", "kept_id", "rn", *SALE_KEY)
 
 
 def finish_cleaning(keyed: DataFrame) -> DataFrame:
-    """Drop repeats, split both addresses, recode the flag and drop the replaced columns."""
+    """Split both addresses, recode the flag and drop the replaced columns."""
     cleaned = (
-        drop_repeated_sales(keyed.drop("tax_district"))
+        keyed.drop("tax_district")
         .transform(recode_vacancy)
         .transform(split_property_address)
         .transform(split_owner_address)

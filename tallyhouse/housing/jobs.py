@@ -17,8 +17,8 @@ CHANGE_FLAGS = {"property_address": "address_filled", "sold_as_vacant": "flag_re
 
 
 def sales_table(spark: SparkSession, path: str) -> StoredTable:
-    """A stored table with one row per `unique_id`, raw or cleaned."""
-    return StoredTable(spark, path, ["unique_id"])
+    """A stored table with one row per `unique_id`. Its jobs read all of it, so it has one bucket."""
+    return StoredTable(spark, path, ["unique_id"], buckets=1)
 
 
 def clean_table(source: DataFrame, target: str) -> DataFrame:
@@ -29,13 +29,15 @@ def clean_table(source: DataFrame, target: str) -> DataFrame:
     """
     sales = require_columns(source, cleaning.NEEDED_COLUMNS, cleaning.SALES)
     table = sales_table(sales.sparkSession, answer_path(target, "sales"))
-    with temporary_table(cleaning.with_sale_key(sales), "filled-sales") as keyed:
-        missing = _missing(sales, "before fill").union(_missing(keyed, "after fill"))
+    with (
+        temporary_table(cleaning.with_sale_key(sales), "filled-sales") as keyed,
+        temporary_table(cleaning.number_sales(keyed), "numbered-sales") as numbered,
+    ):
         reports = {
-            "missing_addresses": missing,
-            "removed_duplicates": lambda: cleaning.repeated_sales(keyed),
+            "missing_addresses": _missing(sales, "before fill").union(_missing(keyed, "after fill")),
+            "removed_duplicates": cleaning.repeated_sales(numbered),
         }
-        cleaned = cleaning.finish_cleaning(keyed)
+        cleaned = cleaning.finish_cleaning(numbered.where(F.col("rn") == 1).drop("rn", "kept_id"))
         run_together(
             sales.sparkSession,
             [lambda: save_answers(reports, target), lambda: table.overwrite(cleaned)],

@@ -6,12 +6,13 @@ the model has a fixed size however many cities there are, and unseen ones need n
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml import Model
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
@@ -22,31 +23,35 @@ from tallyhouse.plans.parallelism import fewer_tasks
 
 TRAINING_CUTOFF = date(2022, 1, 1)
 
-HASHED_FEATURES = 1024
+CATEGORY_SLOTS = 1024
 RIDGE_PENALTY = 1e-3
 
 # Errors beyond this, in log price, lose weight in the second fit. That keeps token prices, such
 # as a transfer for one dollar, from dragging the estimates down.
 HUBER_THRESHOLD = 0.25
 
+# Beyond this log price, in either direction, a double would be infinite or zero.
+_LARGEST_EXPONENT = 700.0
 
-def estimate_prices(sales: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+
+def estimate_prices(
+    sales: DataFrame, cutoff: date = TRAINING_CUTOFF, category_slots: int = CATEGORY_SLOTS
+) -> DataFrame:
     """Learn from the sales before `cutoff` and give every later sale a `predicted_price`.
 
     Only dated sales with a positive price take part. With nothing to learn from, no rows return.
+    Estimates are finite and positive, and may lie outside the range of the earlier prices.
+    Categories share `category_slots` weights, up to about 4,000; every number has its own.
     """
-    examples = _featurize(sales.where(F.col("sale_price") > 0), cutoff)
+    examples = _featurize(sales.where(F.col("sale_price") > 0), cutoff, category_slots)
     training = fewer_tasks(examples.where("is_training"))
     later = examples.where(~F.col("is_training"))
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
-    if lowest is None:
+    if training.isEmpty():
         estimated = later.withColumn("prediction", F.col("label")).limit(0)
     else:
         estimated = _fit(training).transform(later)
-    within_seen_range = F.greatest(F.lit(lowest), F.least(F.lit(highest), "prediction"))
-    return estimated.select(
-        "unique_id", "sale_price", F.exp(within_seen_range).alias("predicted_price")
-    )
+    exponent = F.signum("prediction") * F.least(F.abs("prediction"), F.lit(_LARGEST_EXPONENT))
+    return estimated.select("unique_id", "sale_price", F.exp(exponent).alias("predicted_price"))
 
 
 def _fit(training: DataFrame) -> Model:
@@ -59,34 +64,33 @@ def _fit(training: DataFrame) -> Model:
     return regression.fit(reweighted.drop("prediction"))
 
 
-def _featurize(sales: DataFrame, cutoff: date) -> DataFrame:
-    def plausible(name: str, low: float, high: float) -> Column:
-        return F.when(F.col(name).between(low, high), F.col(name).cast("double"))
-
+def _featurize(sales: DataFrame, cutoff: date, category_slots: int) -> DataFrame:
+    """Numbers enter on logarithmic scales, which tame a mistyped value without discarding it."""
     years_after_cutoff = F.datediff(to_day("sale_date"), F.lit(cutoff)) / 365.25
     measures = {
-        "years": years_after_cutoff,
-        "log_acreage": F.log(plausible("acreage", 1e-6, 1e6)),
-        "centuries_old": (cutoff.year - plausible("year_built", 1000, 3000)) / 100,
-        "rooms": plausible("bedrooms", 0, 30),
+        "decades": F.asinh(years_after_cutoff / 10),
+        "size": F.log("acreage"),
+        "centuries_old": F.asinh((cutoff.year - F.col("year_built").cast("double")) / 100),
+        "rooms": F.asinh(F.col("bedrooms") / 5),
     }
-    features = {
+    numbers = {}
+    for name, value in measures.items():
+        is_finite = F.abs(value) < math.inf
+        numbers[name] = F.when(is_finite, value).otherwise(0.0)
+        numbers[f"{name}_unknown"] = F.when(is_finite, 0.0).otherwise(1.0)
+    categories = {
         "city": city_name(),
         "district": F.col("tax_district"),
         "use": F.col("land_use"),
         "vacant": vacancy_code(),
     }
-    for name, value in measures.items():
-        features[name] = value
-        features[f"{name}_unknown"] = value.isNull().cast("double")
     described = sales.select(
         "unique_id",
         "sale_price",
         F.log("sale_price").alias("label"),
         (years_after_cutoff < 0).alias("is_training"),
-        *named(features),
-    )
-    hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features"
+        *named(numbers | categories),
     )
-    return hasher.transform(described)
+    hasher = FeatureHasher(numFeatures=category_slots, inputCols=[*categories], outputCol="hashed")
+    assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
+    return assembler.transform(hasher.transform(described))

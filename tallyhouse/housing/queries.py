@@ -22,7 +22,8 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaning steps as one lazy plan, with nothing stored or reported."""
-    return cleaning.finish_cleaning(cleaning.with_sale_key(_sales(spark, data_dir)))
+    keyed = cleaning.with_sale_key(_sales(spark, data_dir))
+    return cleaning.finish_cleaning(cleaning.drop_repeated_sales(keyed))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,11 @@ def vacancy_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.recode_vacancy(_sales(spark, data_dir)).select("unique_id", "sold_as_vacant")
 
 
+def address_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct addresses that each sale without one could take from its parcel."""
+    return cleaning.address_proposals(_sales(spark, data_dir))
+
+
 def address_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale without an address beside every other sale of its parcel."""
     return cleaning.address_candidates(_sales(spark, data_dir))
@@ -68,7 +74,7 @@ def update_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated sales that cleaning would delete, with the row that survives."""
     keyed = cleaning.with_sale_key(_sales(spark, data_dir)).select("unique_id", *cleaning.SALE_KEY)
-    return cleaning.repeated_sales(materialize(keyed, "sale-keys"))
+    return cleaning.repeated_sales(cleaning.number_sales(materialize(keyed, "sale-keys")))
 
 
 def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,11 @@ FROM housing gap JOIN housing peer USING (parcel_id)
 WHERE gap.property_address IS NULL AND gap.unique_id <> peer.unique_id
 """
 
+ADDRESS_PROPOSALS = f"""
+SELECT unique_id, parcel_id, proposed_address, count(*) AS peers FROM ({ADDRESS_CANDIDATES})
+WHERE proposed_address IS NOT NULL GROUP BY ALL
+"""
+
 UPDATED_ROWS = f"""
 SELECT unique_id, parcel_id, address AS property_address, flag AS sold_as_vacant,
        address IS DISTINCT FROM sales.property_address AS address_filled,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.housing import analysis, cleaning, incremental, jobs, pricing, queries, sql
 from tallyhouse.sources.stored import BatchId
 from tallyhouse.sources.tables import SchemaError, load_table
-from tests.support import assert_matches_sql, assert_rows, rows, sql_rows
+from tests.support import assert_matches_sql, assert_rows, largest_partition_share, rows, sql_rows
 
 
 @pytest.fixture
@@ -136,3 +136,24 @@ def test_every_later_sale_gets_an_estimate_that_no_later_price_informs(sales):
     unaffected = dict(pricing.estimate_prices(inflated).drop("sale_price").collect())
     assert unaffected == pytest.approx(estimates)
     assert pricing.estimate_prices(sales.where(later)).isEmpty()
+
+
+def test_estimates_follow_a_feature_beyond_all_earlier_prices(spark, sales):
+    columns = {
+        "unique_id": F.col("id"),
+        "sale_date": F.expr("if(id < 40, timestamp_ntz'2021-06-01', timestamp_ntz'2022-06-01')"),
+        "bedrooms": F.expr("int(if(id < 40, 31 + id, 500))"),
+        "sale_price": F.expr("cast(1000 * (31 + id) AS decimal(18,2))"),
+    }
+    mansions = spark.range(41).withColumns(columns).to(sales.schema)
+    [estimate] = pricing.estimate_prices(mansions, category_slots=1).collect()
+    assert estimate.predicted_price == pytest.approx(500_000, rel=0.1)
+
+
+def test_proposals_for_a_hot_parcel_are_linear_and_spread(spark, as_if_large):
+    address = "CASE id % 4 WHEN 0 THEN 'first' WHEN 1 THEN 'second' END AS property_address"
+    parcel = spark.range(0, 40_000, 1, 32).selectExpr("id AS unique_id", "'P' AS parcel_id", address)
+    proposals = cleaning.address_proposals(parcel)
+    totals = proposals.groupBy("proposed_address", "peers").count()
+    assert_rows(totals, [("first", 10_000, 20_000), ("second", 10_000, 20_000)])
+    assert largest_partition_share(proposals) < 0.2
