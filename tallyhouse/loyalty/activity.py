@@ -1,4 +1,4 @@
-"""Customer activity estimated from mergeable sketches, without shuffling any order."""
+"""How active customers are from month to month."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import none_null
+from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.plans.parallelism import fewer_tasks
 
@@ -13,7 +14,8 @@ from tallyhouse.plans.parallelism import fewer_tasks
 def active_customers(orders: DataFrame) -> DataFrame:
     """Exact orders and estimated customers and visits per `yyyy-MM` period, and for `all`.
 
-    A visit is one customer on one day. The overall row merges the monthly sketches.
+    A visit is one customer on one day. The estimates come from sketches, so no order is shuffled,
+    and the overall row merges the monthly ones.
     """
     months = (
         fewer_tasks(orders)
@@ -34,3 +36,36 @@ def active_customers(orders: DataFrame) -> DataFrame:
     monthly = months.withColumn("period", F.date_format("month", "yyyy-MM")).drop("month")
     estimates = {name: F.hll_sketch_estimate(name) for name in ("customers", "visits")}
     return overall.unionByName(monthly).withColumns(estimates)
+
+
+def member_cohorts(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Per month of first joining and month before or after it, who came and what they spent.
+
+    Every dated order of a member makes a visit, but only dishes with a price add to the spend.
+    Orders are reduced to one row per customer and month, with the days as a bit set, before they
+    meet the members.
+    """
+    enrolled = members.where(none_null(["customer_id", "join_date"])).groupBy("customer_id")
+    joined = enrolled.agg(F.trunc(F.min("join_date"), "month").alias("cohort"))
+    dated = orders.where(none_null(["customer_id", "order_date"])).join(menu, "product_id", "left")
+    months = dated.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(order_date))"))).alias("visits"),
+        F.sum(F.zeroifnull("price")).alias("spent"),
+    )
+    offset = F.months_between("month", "cohort").cast("int").alias("month_offset")
+    followed = months.join(joined, "customer_id").groupBy("cohort", offset)
+    activity = followed.agg(
+        F.count("*").alias("active_members"),
+        F.sum("visits").alias("visits"),
+        F.sum("spent").alias("amount_spent"),
+    )
+    sizes = joined.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    return activity.join(sizes, "cohort").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        "month_offset",
+        "cohort_size",
+        "active_members",
+        percent("active_members", "cohort_size").alias("active_percent"),
+        "visits",
+        "amount_spent",
+    )

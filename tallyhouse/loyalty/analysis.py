@@ -4,20 +4,21 @@ A purchase is an order paired with each menu row of its dish. Repeated rows in a
 each time, and a null `customer_id` is one customer, who is never a member.
 
 A shared house card can hold a large part of all orders. Orders are therefore reduced to a row
-per customer and day, or per customer and dish, before anything is partitioned by customer.
+per customer, day and dish, or fewer, before anything is partitioned by customer. Every function
+takes either raw orders or their `tally`, so that a whole study reads the orders once.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import currency_label
 from tallyhouse.operators.joins import HotKeys, join_nearest, lookup_join
 from tallyhouse.operators.ranking import highest_first, keep_leading_totals
-from tallyhouse.operators.windows import with_rank
+from tallyhouse.plans.parallelism import repeat_rows
 
 # Terms of the points scheme and of its promotion for new members.
 POINTS_PER_DOLLAR = 10
@@ -26,6 +27,15 @@ BONUS_DISH = "sushi"
 PROMOTION_DAYS = 7
 PROMOTION_CUTOFF = date(2021, 1, 31)
 
+COPIES = "copies"
+
+
+def tally(orders: DataFrame) -> DataFrame:
+    """One row per customer, day and dish, with its number of `copies`. A tally stays as it is."""
+    if COPIES in orders.columns:
+        return orders
+    return orders.groupBy("customer_id", "order_date", "product_id").agg(F.count("*").alias(COPIES))
+
 
 def purchases(orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Orders with their dish's name and price. Dishes that are not on the menu drop out."""
@@ -40,7 +50,7 @@ def points_earned(bonus_dish: str = BONUS_DISH) -> Column:
 
 def total_spend(orders: DataFrame, menu: DataFrame) -> DataFrame:
     """What each customer spent, as text such as `$76`."""
-    spent = currency_label(F.sum("price")).alias("total_spent")
+    spent = currency_label(_total(orders, F.col("price"))).alias("total_spent")
     return purchases(orders, menu).groupBy("customer_id").agg(spent)
 
 
@@ -51,17 +61,18 @@ def visit_days(orders: DataFrame) -> DataFrame:
 
 def total_points(orders: DataFrame, menu: DataFrame, bonus_dish: str = BONUS_DISH) -> DataFrame:
     """The points each customer has earned, member or not."""
-    points = F.sum(points_earned(bonus_dish)).alias("total_points")
+    points = _total(orders, points_earned(bonus_dish)).alias("total_points")
     return purchases(orders, menu).groupBy("customer_id").agg(points)
 
 
 def customer_summary(orders: DataFrame, menu: DataFrame, bonus_dish: str = BONUS_DISH) -> DataFrame:
     """Visit days, spend and points of everyone who ordered, from one pass over the orders."""
     priced = orders.join(menu.withColumn("on_menu", F.lit(True)), "product_id", "left")
+    spent = currency_label(_total(orders, F.col("price")))
     return priced.groupBy("customer_id").agg(
         F.count_distinct("order_date").alias("visit_days"),
-        F.when(F.bool_or("on_menu"), currency_label(F.sum("price"))).alias("total_spent"),
-        F.sum(points_earned(bonus_dish)).alias("total_points"),
+        F.when(F.bool_or("on_menu"), spent).alias("total_spent"),
+        _total(orders, points_earned(bonus_dish)).alias("total_points"),
     )
 
 
@@ -80,14 +91,15 @@ def first_items(orders: DataFrame, menu: DataFrame) -> DataFrame:
 
 def purchase_sequence(orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Every purchase with the number of the customer's visit. Undated purchases come last."""
-    bought = purchases(orders, menu).select("customer_id", "order_date", "product_name")
-    return with_rank(bought, ["customer_id"], "order_date", "visit_no", dense=True)
+    bought = purchases(tally(orders), menu)
+    visit_no = F.dense_rank().over(_by_date()).cast("bigint").alias("visit_no")
+    return _untallied(bought.select("customer_id", "order_date", "product_name", visit_no, COPIES))
 
 
 def top_item(orders: DataFrame, menu: DataFrame) -> DataFrame:
     """The most purchased dish and its count. A tie goes to the first name in sort order."""
     dishes = purchases(orders, menu).groupBy("product_name")
-    counts = dishes.agg(F.count("*").alias("purchase_count"))
+    counts = dishes.agg(_total(orders, F.lit(1)).alias("purchase_count"))
     return counts.orderBy(*highest_first("purchase_count", "product_name")).limit(1)
 
 
@@ -96,23 +108,23 @@ def favourite_items(orders: DataFrame, menu: DataFrame) -> DataFrame:
     counts = (
         purchases(orders, menu)
         .groupBy("customer_id", "product_name")
-        .agg(F.count("product_name").alias("order_count"))
+        .agg(_named_dishes(orders).alias("order_count"))
     )
     return keep_leading_totals(counts, ["customer_id"], "order_count")
 
 
-def first_after_join(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def first_after_join(
+    orders: DataFrame, menu: DataFrame, members: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Each member's purchases on their first visit after the day they joined."""
-    bought = purchases(orders, menu)
-    nearest = join_nearest(bought, members, "customer_id", "order_date", "join_date", "after")
-    return nearest.select("customer_id", "product_name", "order_date")
+    return _nearest_visit(orders, menu, members, "after", hot)
 
 
-def last_before_join(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def last_before_join(
+    orders: DataFrame, menu: DataFrame, members: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Each member's purchases on their last visit before the day they joined."""
-    bought = purchases(orders, menu)
-    nearest = join_nearest(bought, members, "customer_id", "order_date", "join_date", "before")
-    return nearest.select("customer_id", "product_name")
+    return _nearest_visit(orders, menu, members, "before", hot).drop("order_date")
 
 
 def member_days(
@@ -124,12 +136,11 @@ def member_days(
     """
     visits = purchases(orders, menu).groupBy("customer_id", "order_date")
     days = visits.agg(
-        F.count("product_name").alias("items"),
-        F.sum("price").alias("spent"),
-        F.sum(points_earned(bonus_dish)).alias("points"),
+        _named_dishes(orders).alias("items"),
+        _total(orders, F.col("price")).alias("spent"),
+        _total(orders, points_earned(bonus_dish)).alias("points"),
     )
-    enrolments = members.groupBy("customer_id", "join_date").agg(F.count("*").alias("enrolments"))
-    return days.join(enrolments, "customer_id")
+    return days.join(_enrolments(members), "customer_id")
 
 
 def pre_join_totals(days: DataFrame) -> DataFrame:
@@ -156,23 +167,64 @@ def first_week_promotion_points(days: DataFrame, cutoff: date = PROMOTION_CUTOFF
     return _promotion_points(days.where(F.col("order_date") <= cutoff), in_first_week)
 
 
-def member_flag(
-    orders: DataFrame, menu: DataFrame, members: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
+def member_flag(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every order with its dish and `Y` from the day of joining on, else `N`."""
     priced = orders.join(menu, "product_id", "left")
-    flag = F.when(F.col("order_date") >= F.col("join_date"), "Y").otherwise("N")
-    return lookup_join(priced, members, ["customer_id"], "left", hot=hot).select(
-        "customer_id", "order_date", "product_name", "price", flag.alias("member_flag")
-    )
+    hot = HotKeys(orders, ["customer_id"])
+    return _one_row_each(_flagged(lookup_join(priced, members, ["customer_id"], "left", hot=hot)))
 
 
 def member_ranking(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """`member_flag` with each member order's rank by date; other orders have none."""
-    hot = HotKeys(orders, ["customer_id"])
-    flagged = member_flag(orders, menu, members, hot)
+    priced = tally(orders).join(menu, "product_id", "left")
+    joined = priced.join(_enrolments(members), "customer_id", "left")
+    flagged = _flagged(joined.withColumn(COPIES, F.col(COPIES) * F.coalesce("enrolments", F.lit(1))))
     as_member = F.col("member_flag") == "Y"
-    return with_rank(flagged, ["customer_id"], "order_date", "ranking", where=as_member, hot=hot)
+    member_orders = F.sum(F.when(as_member, F.col(COPIES)))
+    same_day = _by_date().rangeBetween(Window.currentRow, Window.currentRow)
+    rank = member_orders.over(_by_date()) - member_orders.over(same_day) + 1
+    return _untallied(flagged.withColumn("ranking", F.when(as_member, rank)))
+
+
+def _total(orders: DataFrame, each: Column) -> Column:
+    return F.sum(each * F.col(COPIES) if COPIES in orders.columns else each)
+
+
+def _named_dishes(orders: DataFrame) -> Column:
+    return _total(orders, F.col("product_name").isNotNull().cast("int"))
+
+
+def _by_date() -> WindowSpec:
+    return Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("order_date"))
+
+
+def _enrolments(members: DataFrame) -> DataFrame:
+    return members.groupBy("customer_id", "join_date").agg(F.count("*").alias("enrolments"))
+
+
+def _flagged(joined: DataFrame) -> DataFrame:
+    flag = F.when(F.col("order_date") >= F.col("join_date"), "Y").otherwise("N")
+    shown = "customer_id", "order_date", "product_name", "price", flag.alias("member_flag")
+    return joined.select(*shown, *{COPIES}.intersection(joined.columns))
+
+
+def _one_row_each(rows: DataFrame) -> DataFrame:
+    return repeat_rows(rows, COPIES, F.col(COPIES)) if COPIES in rows.columns else rows
+
+
+def _untallied(by_customer: DataFrame) -> DataFrame:
+    return repeat_rows(by_customer, COPIES, F.sum(COPIES).over(Window.partitionBy("customer_id")))
+
+
+def _nearest_visit(
+    orders: DataFrame, menu: DataFrame, members: DataFrame, direction: str, hot: HotKeys | None
+) -> DataFrame:
+    hot = hot or HotKeys(orders, ["customer_id"])
+    shown = ["customer_id", "product_name", "order_date", *{COPIES}.intersection(orders.columns)]
+    bought = purchases(orders, menu).select(shown)
+    times = "order_date", "join_date"
+    nearest = join_nearest(bought, members, "customer_id", *times, direction, hot)
+    return _one_row_each(nearest.select(shown))
 
 
 def _promotion_points(days: DataFrame, promoted: Column) -> DataFrame:

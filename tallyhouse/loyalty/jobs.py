@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.loyalty import analysis
 from tallyhouse.loyalty.tables import MEMBERS, MENU, ORDERS, SCHEMAS
+from tallyhouse.operators.joins import HotKeys
 from tallyhouse.operators.profiling import profile_columns
 from tallyhouse.plans.parallelism import run_together
+from tallyhouse.plans.scratch import temporary_table
 from tallyhouse.sources.catalog import Namespace, convert_rows
 from tallyhouse.sources.sinks import save_answers
 from tallyhouse.sources.tables import require_schema
@@ -43,22 +45,26 @@ def run_study(
     output: str,
     bonus_dish: str = analysis.BONUS_DISH,
 ) -> DataFrame:
-    """Save every answer of the study under `output` and return the summary per customer."""
+    """Save every answer of the study under `output` and return the summary per customer.
+
+    The orders are read once, into a tally that all answers start from.
+    """
     orders = require_schema(orders, SCHEMAS[ORDERS], ORDERS)
     menu = require_schema(menu, SCHEMAS[MENU], MENU)
     members = require_schema(members, SCHEMAS[MEMBERS], MEMBERS)
-    tables = orders, menu, members
-    from_orders = {
-        "member_ranking": lambda: analysis.member_ranking(*tables),
-        "purchase_sequence": lambda: analysis.purchase_sequence(orders, menu),
-        "member_days": analysis.member_days(*tables, bonus_dish),
-        "last_before_join": lambda: analysis.last_before_join(*tables),
-        "first_after_join": lambda: analysis.first_after_join(*tables),
-        "customer_summary": analysis.customer_summary(orders, menu, bonus_dish),
-        "favourite_items": analysis.favourite_items(orders, menu),
-        "top_item": analysis.top_item(orders, menu),
-    }
-    saved = save_answers(from_orders, output)
+    with temporary_table(analysis.tally(orders), "order-tally") as tally:
+        tables, hot = (tally, menu, members), HotKeys(tally, ["customer_id"])
+        from_tally = {
+            "member_ranking": analysis.member_ranking(*tables),
+            "purchase_sequence": analysis.purchase_sequence(tally, menu),
+            "member_days": analysis.member_days(*tables, bonus_dish),
+            "last_before_join": lambda: analysis.last_before_join(*tables, hot),
+            "first_after_join": lambda: analysis.first_after_join(*tables, hot),
+            "customer_summary": analysis.customer_summary(tally, menu, bonus_dish),
+            "favourite_items": analysis.favourite_items(tally, menu),
+            "top_item": analysis.top_item(tally, menu),
+        }
+        saved = save_answers(from_tally, output)
 
     # The other answers follow from saved ones, without joining or shuffling all orders again.
     first_visits = saved["purchase_sequence"].where(F.col("visit_no") == 1)

@@ -97,3 +97,8 @@ def member_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and visits per month and overall."""
     return activity.active_customers(load_table(spark, data_dir, ORDERS))
+
+
+def member_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new members, followed through the months before and after they joined."""
+    return activity.member_cohorts(*load_all(spark, data_dir))

@@ -104,3 +104,18 @@ SELECT *, CASE WHEN member_flag = 'Y' THEN
           END AS ranking
 FROM ({MEMBER_FLAG})
 """
+
+MEMBER_COHORTS = """
+WITH joined AS (
+    SELECT customer_id, min(join_date) AS first_day, strftime(first_day, '%Y-%m') AS cohort_month
+    FROM diner_members WHERE customer_id IS NOT NULL AND join_date IS NOT NULL GROUP BY 1
+)
+SELECT cohort_month, datediff('month', first_day, order_date)::INTEGER AS month_offset, cohort_size,
+       count(DISTINCT customer_id) AS active_members,
+       active_members / cohort_size * 100 AS active_percent,
+       count(DISTINCT (customer_id, order_date)) AS visits,
+       coalesce(sum(price), 0)::BIGINT AS amount_spent
+FROM (SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size FROM joined)
+JOIN diner_orders USING (customer_id) LEFT JOIN diner_menu USING (product_id)
+WHERE order_date IS NOT NULL GROUP BY 1, 2, 3
+"""

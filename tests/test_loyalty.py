@@ -5,12 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tallyhouse.loyalty import analysis, jobs, queries
-from tallyhouse.loyalty.tables import MEMBERS, MENU, ORDERS, SCHEMAS
+from tallyhouse.loyalty import analysis, jobs, queries, sql
+from tallyhouse.loyalty.tables import MEMBERS, MENU, ORDERS, SCHEMAS, load_all
+from tallyhouse.plans import parallelism
+from tallyhouse.plans.inspection import summarize_plan
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.tables import SchemaError
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_matches_sql, assert_rows, largest_partition_share, sql_rows
 
 
 def january(day):
@@ -115,3 +118,51 @@ def test_activity_estimates_are_close_to_the_exact_counts(spark, request, folder
     for have, want in zip(sorted(estimated), sorted(exact), strict=True):
         assert have[:2] == want[:2]
         assert have[2:] == pytest.approx(want[2:], rel=0.05, abs=2)
+
+
+@pytest.fixture
+def order_plans(spark, monkeypatch):
+    """The plans of all writes and collects that scan the raw orders."""
+    plans = []
+
+    def watch(kind, action, frame_of):
+        run = getattr(kind, action)
+
+        def watched(self, *arguments):
+            plan = summarize_plan(frame_of(self))
+            plans.extend([plan] * plan.text.count(f"{ORDERS}.parquet"))
+            return run(self, *arguments)
+
+        monkeypatch.setattr(kind, action, watched)
+
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    watch(type(spark.range(0)), "collect", lambda frame: frame)
+    monkeypatch.setattr(parallelism, "MAX_CONCURRENT_ACTIONS", 1)
+    return plans
+
+
+def test_the_study_reads_the_orders_once(spark, awkward_dir, tmp_path, configure, order_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    jobs.run_study(*load_all(spark, awkward_dir), str(tmp_path))
+    assert len(order_plans) == 1
+    for answer in tmp_path.iterdir():
+        if answer.name != "member_days":
+            expected = getattr(sql, answer.name.upper())
+            assert_matches_sql(spark.read.parquet(str(answer)), awkward_dir, expected)
+
+
+@pytest.mark.parametrize("query", [queries.first_after_join, queries.last_before_join])
+def test_an_as_of_question_shuffles_the_orders_once(spark, large_dir, configure, order_plans, query):
+    configure("spark.sql.autoBroadcastJoinThreshold", "8k")
+    query(spark, large_dir).collect()
+    sample, search = order_plans
+    # One shuffle each for the orders, the members, and the nearest rows that each task has kept.
+    assert "Sample" in sample.text and search.shuffles == 3 and ", Partial" in search.text
+
+
+def test_the_copies_of_a_hot_order_are_spread(spark, example, as_if_large, monkeypatch):
+    monkeypatch.setattr(parallelism, "ROWS_PER_GROUP", 100)
+    order = "'A' AS customer_id", "date'2021-02-01' AS order_date", "1L AS product_id"
+    ranked = analysis.member_ranking(spark.range(20_050).selectExpr(*order), *example[1:])
+    assert_rows(ranked.groupBy("ranking").count(), [(1, 20_050)])
+    assert largest_partition_share(ranked) < 0.2
