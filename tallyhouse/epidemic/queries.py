@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.epidemic import analysis, jobs
+from tallyhouse.epidemic import analysis, audit, history, jobs
 from tallyhouse.epidemic.tables import DEATHS, load_all
 from tallyhouse.plans.scratch import scratch_folder
 from tallyhouse.sources.stored import backfill_batches
@@ -76,3 +76,14 @@ def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the table of current reports batch by batch, and return it."""
     batches = backfill_batches(load_table(spark, data_dir, DEATHS), ["reported_at"])
     return jobs.upsert_reports(spark, batches, scratch_folder(spark, "current-reports"))
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill every version of each report, in batches out of publication order."""
+    batches = backfill_batches(load_table(spark, data_dir, DEATHS), ["reported_at"])
+    return history.merge_versions(spark, batches, scratch_folder(spark, "report-history"))
+
+
+def feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeats, corrections, gaps and doubtful figures of both feeds, per location."""
+    return audit.audit_feeds(*load_all(spark, data_dir), scratch_folder(spark, "feed-audit"))

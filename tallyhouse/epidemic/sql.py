@@ -1,5 +1,7 @@
 """The epidemic answers in plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
+from tallyhouse.epidemic.history import FIGURES
+
 
 def whole_number(text: str, sql_type: str) -> str:
     """SQL that reads an optional sign and digits, and gives null for other text."""
@@ -100,3 +102,53 @@ FROM (
     WHERE continent IS NOT NULL
 )
 """
+
+_CHANGED = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER versions, '{name}', NULL)" for name in FIGURES
+)
+
+REPORT_HISTORY = f"""
+SELECT location_name, report_date, row_number() OVER versions AS version_no,
+       reported_at AS valid_from, lead(reported_at) OVER versions AS valid_to, {", ".join(FIGURES)},
+       if(version_no > 1, concat_ws(',', {_CHANGED}), NULL) AS changed_columns
+FROM (SELECT DISTINCT * FROM epi_deaths)
+WINDOW versions AS (PARTITION BY location_name, report_date ORDER BY reported_at)
+"""
+
+
+def _fell(total: str) -> str:
+    return f"{total} < lag({total} IGNORE NULLS) OVER series"
+
+
+def _audit(table: str, other: str, count: str, count_type: str, falling: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, location_name, report_days, versions - report_days AS corrections,
+           all_rows - versions AS copies, span - report_days AS missing_days,
+           coalesce(max(gap), 0) AS longest_gap, count(*) FILTER (unmatched) AS unmatched_days,
+           count(*) FILTER (unreadable) AS unreadable_counts,
+           count(*) FILTER (falling) AS falling_totals
+    FROM (
+        SELECT location_name, report_date - lag(report_date) OVER series - 1 AS gap,
+               (location_name, report_date) NOT IN (SELECT (location_name, report_date) FROM {other})
+                   AS unmatched,
+               {count} IS NOT NULL AND {whole_number(count, count_type)} IS NULL AS unreadable,
+               {falling} AS falling
+        FROM (SELECT * FROM {table} {_LATEST})
+        WINDOW series AS (PARTITION BY location_name ORDER BY report_date)
+    )
+    JOIN (
+        SELECT location_name, count(*) AS all_rows, count(DISTINCT report_date) AS report_days,
+               count(DISTINCT (report_date, reported_at)) AS versions,
+               max(report_date) - min(report_date) + 1 AS span
+        FROM {table} GROUP BY 1
+    ) USING (location_name)
+    GROUP BY ALL
+    """
+
+
+_FALLING = f"{_fell('total_cases')} OR {_fell('total_deaths')}"
+
+FEED_AUDIT = f"""
+{_audit("epi_deaths", "epi_vaccinations", "new_deaths", "INTEGER", _FALLING)} UNION ALL
+{_audit("epi_vaccinations", "epi_deaths", "new_vaccinations", "BIGINT", "false")}
+"""

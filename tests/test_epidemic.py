@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pyarrow.parquet as pq
 
-from tallyhouse.epidemic import jobs, sql
-from tallyhouse.epidemic.tables import load_all
+from tallyhouse.epidemic import audit, history, jobs, sql
+from tallyhouse.epidemic.tables import DEATHS, SCHEMAS, VACCINATIONS, load_all
 from tallyhouse.sources.stored import BatchId, backfill_batches
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 
 def test_a_location_narrows_only_the_answers_about_one_place(spark, awkward_dir, tmp_path):
@@ -38,3 +40,32 @@ def test_current_reports_ignore_batch_order_stops_and_resends(spark, awkward_dir
     resent = (BatchId("resent under a new name"), batches[0][1])
     current = jobs.upsert_reports(spark, [*batches, resent], str(tmp_path))
     assert_matches_sql(current, awkward_dir, sql.CURRENT_REPORTS)
+
+
+def _report(day, published, total_cases, new_deaths):
+    figures = None, total_cases, None, None, new_deaths
+    return "A", date(2022, 3, day), None, *figures, datetime(2022, 4, published)
+
+
+def test_a_late_version_takes_its_place_in_the_history(spark, table, tmp_path):
+    first, late, last = _report(1, 1, 5.0, "12"), _report(1, 2, None, "12.0"), _report(1, 3, None, "12.0")
+    arrivals = {"monday": [last, first, first], "tuesday": [late, last]}
+    batches = [(BatchId(name), table(SCHEMAS[DEATHS], own)) for name, own in arrivals.items()]
+    history.merge_versions(spark, batches[:1], str(tmp_path))
+    versions = history.merge_versions(spark, batches, str(tmp_path))
+    expected = [(1, late[-1], None), (2, last[-1], "total_cases,new_deaths"), (3, None, "")]
+    assert_rows(versions.select("version_no", "valid_to", "changed_columns"), expected)
+    for moment, numbers in ((datetime(2022, 3, 31), []), (late[-1], [(2,)]), (datetime.max, [(3,)])):
+        assert_rows(history.reports_in_force(versions, moment).select("version_no"), numbers)
+
+
+def test_the_audit_saves_what_it_counts(spark, table, tmp_path):
+    falling = _report(6, 6, 8.0, "1,200")
+    reports = [_report(1, 1, 1.0, "n/a"), *[_report(1, 2, 9.0, "1")] * 2, _report(3, 3, None, None)]
+    doses = table(SCHEMAS[VACCINATIONS], [("A", date(2022, 3, 3), "7", datetime(2022, 4, 1))])
+    summary = audit.audit_feeds(table(SCHEMAS[DEATHS], [*reports, falling]), doses, str(tmp_path))
+    assert_rows(summary, [(DEATHS, "A", 3, 1, 1, 3, 2, 2, 1, 1), (VACCINATIONS, "A", 1, *[0] * 7)])
+    suspect = (DEATHS, *falling, None, "unreadable count, falling total")
+    assert_rows(spark.read.parquet(str(tmp_path / "suspect_reports")), [suspect])
+    unmatched = [(DEATHS, "A", date(2022, 3, day)) for day in (1, 6)]
+    assert_rows(spark.read.parquet(str(tmp_path / "unmatched_days")), unmatched)
