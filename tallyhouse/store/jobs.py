@@ -8,6 +8,7 @@ from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.sources.sinks import save_answers
 from tallyhouse.sources.tables import require_schema
 from tallyhouse.store import analysis
+from tallyhouse.store.folding import SalesDatabase
 from tallyhouse.store.tables import INVOICES, SCHEMAS, TRACKS
 
 
@@ -35,3 +36,17 @@ def run_analysis(
     saved = save_answers(answers, output)
     countries, leaders = saved["invoices_by_country"], saved["top_customer"]
     return null_safe_join(countries, leaders, ["billing_country"], "left")
+
+
+def fold_and_analyse(
+    database: SalesDatabase, output: str, genre: str = analysis.FEATURED_GENRE
+) -> DataFrame:
+    """Save both folded tables, the `stray_lines` and every answer; return the folded invoices."""
+    tables = {
+        INVOICES: database.folded_invoices,
+        TRACKS: database.folded_tracks,
+        "stray_lines": database.stray_lines,
+    }
+    saved = save_answers(tables, output)
+    run_analysis(saved[INVOICES], saved[TRACKS], output, genre)
+    return saved[INVOICES]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.scratch import scratch_folder
 from tallyhouse.sources.tables import load_table
-from tallyhouse.store import analysis, jobs, recommend, star
+from tallyhouse.store import analysis, folding, jobs, recommend, star
 from tallyhouse.store.tables import INVOICES, TRACKS, load_all
 
 
@@ -94,3 +94,11 @@ def top_type_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nation's most purchased product types, over six normalised tables."""
     tables = [load_table(spark, data_dir, name) for name in star.StarSchema._fields]
     return star.top_type_by_nation(star.StarSchema(*tables))
+
+
+def folded_wholesale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the wholesale star schema into store tables, analyse them and return the invoices."""
+    names = "orders", "lineitem", "customer", "nation", "part"
+    database = folding.wholesale_database(*[load_table(spark, data_dir, name) for name in names])
+    invoices = jobs.fold_and_analyse(database, scratch_folder(spark, "folded-store"), "PROMO")
+    return invoices.drop("first_name", "email", "billing_city", "support_rep")

@@ -133,3 +133,22 @@ JOIN part ON l_partkey = p_partkey
 WHERE p_type IS NOT NULL GROUP BY 1, 2, 3, 4
 QUALIFY rank() OVER (PARTITION BY n_nationkey ORDER BY count(*) DESC) = 1
 """
+
+FOLDED_WHOLESALE = """
+WITH priced AS (
+    SELECT l_orderkey, l_linenumber, l_partkey, try_cast(trunc(l_quantity) AS INTEGER) AS quantity,
+           try_cast(p_retailprice::VARCHAR AS DECIMAL(18,2)) AS unit_price
+    FROM lineitem LEFT JOIN part ON l_partkey = p_partkey
+), listed AS (
+    SELECT l_orderkey,
+           list({track_id: l_partkey::VARCHAR, unit_price: unit_price, quantity: quantity}
+                ORDER BY l_linenumber, l_partkey, quantity) AS lines
+    FROM priced GROUP BY 1
+)
+SELECT o_orderkey AS invoice_id, o_orderdate AS invoice_date, c_custkey AS customer_id,
+       c_name AS last_name, n_name AS country, n_name AS billing_country,
+       try_cast(o_totalprice::VARCHAR AS DECIMAL(18,2)) AS total, coalesce(lines, []) AS invoice_lines
+FROM orders LEFT JOIN listed ON o_orderkey = l_orderkey LEFT JOIN customer ON o_custkey = c_custkey
+LEFT JOIN (SELECT n_nationkey, min(n_name) AS n_name FROM nation GROUP BY 1)
+    ON c_nationkey = n_nationkey
+"""

@@ -6,6 +6,7 @@ Values are drawn from short lists, so nulls, ties, repeated rows and repeated ke
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Callable, Mapping
 from datetime import date, datetime, timedelta
@@ -38,6 +39,7 @@ MATCH_DATES = [None, "2019-05-01", "2019-12-31", "2020-01-01", "2019-02-30", "20
 RESULTS = [None, "runs", "runs", "wickets", "wickets", "tie", "Runs"]
 FILE_NAMES = ["old.DETAIL", "new.DETAIL", "matches.csv", "OLD.DETAIL"]
 SHOPS_AND_BARCODES = [("1", ""), ("10", "5"), ("1_2", "3"), ("1", "2_3"), ("", "")]
+AWKWARD_PRICES = [None, 1.005, -2.675, math.nan, 1e17, 0.1 + 0.2]
 TRACK_IDS = [f"T{number}" for number in range(30)]
 
 
@@ -177,14 +179,30 @@ def _tables(rng: random.Random) -> dict[str, list[dict]]:
                 "<!-- <nav><li>old</li></nav> --><nav><li><a></a></li></nav><nav><li>2</li></nav>",
             ],
         ),
-        "lineitem": draw(150, l_orderkey=list(range(14)), l_partkey=[*some_ids, 99]),
-        "orders": [{"o_orderkey": key, "o_custkey": rng.choice(some_ids)} for key in range(12)],
+        "lineitem": draw(
+            150,
+            l_orderkey=list(range(1, 14)),
+            l_partkey=[*some_ids, 99, 100],
+            l_linenumber=[1, 2, 10, None],
+            l_quantity=[2.9, -2.9, 10.0, 3e9, math.nan, None],
+        ),
+        "orders": [
+            {
+                "o_orderkey": key,
+                "o_custkey": rng.choice([*some_ids, 99]),
+                "o_totalprice": AWKWARD_PRICES[key % 6],
+            }
+            for key in range(12)
+        ],
         "customer": [
             {"c_custkey": key, "c_nationkey": home} for key, home in enumerate([0, 0, 1, 2, None])
         ],
         "nation": [{"n_nationkey": key, "n_name": "N", "n_regionkey": key} for key in range(3)],
         "region": [{"r_regionkey": key, "r_name": "R"} for key in range(2)],
-        "part": [{"p_partkey": key, "p_type": NAMES[key % 5]} for key in range(6)],
+        "part": [
+            {"p_partkey": key, "p_type": NAMES[key % 5], "p_retailprice": price}
+            for key, price in enumerate(AWKWARD_PRICES)
+        ],
     }
 
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.store import analysis, jobs, queries, recommend, sql
+from tallyhouse.store.folding import SalesDatabase
 from tallyhouse.store.tables import load_all
 from tests.support import assert_matches_sql, assert_rows, sql_rows
 
@@ -99,3 +100,22 @@ def test_suggestions_beat_the_best_sellers_on_later_purchases(spark, large_dir):
     )
     suggested = queries.artist_recommendations(spark, large_dir).collect()
     assert sum(row.artist_id in later[row.customer_id] for row in suggested) >= 1.1 * baseline
+
+
+def test_eight_separate_tables_fold_into_two(table):
+    lines = [(1, 2, 10, None), (1, 1, 10, 3.0), (9, 1, 10, None), (None, 1, 10, None)]
+    database = SalesDatabase(
+        table("invoice_id int, customer_id int, billing_country string", [(1, 5, "NO"), (2, 6, None)]),
+        table("invoice_id int, line_no int, track_id int, unit_price double", lines),
+        table("customer_id int, country string, employee_id int", [(5, "PE", 7)]),
+        table("track_id int, album_id int, genre_id int, list_price double", [(10, 20, 30, 2.0)]),
+        albums=table("album_id int, artist_id int", [(20, 40)]),
+        artists=table("artist_id int, artist_name string", [(40, "Bea"), (40, "Abe")]),
+        genres=table("genre_id int, genre_name string", [(30, "Rock")]),
+        employees=table("employee_id int, title string", [(7, "Agent")]),
+    )
+    shown = "invoice_id", "customer_id", "billing_country", "support_rep.title", "invoice_lines"
+    expected = [(1, 5, "NO", "Agent", [("10", 3, None), ("10", 2, None)]), (2, None, None, None, [])]
+    assert sorted(database.folded_invoices().select(*shown).collect()) == expected
+    assert_rows(database.folded_tracks(), [("10", None, None, 20, 40, "Abe", 30, "Rock")])
+    assert_rows(database.stray_lines(), lines[2:])
