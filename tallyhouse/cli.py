@@ -10,11 +10,14 @@ import argparse
 import inspect
 import pkgutil
 from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import publishing
 from tallyhouse.cricket import jobs as cricket
+from tallyhouse.epidemic import audit, history
 from tallyhouse.epidemic import jobs as epidemic
 from tallyhouse.housing import incremental
 from tallyhouse.housing import jobs as housing
@@ -31,6 +34,7 @@ from tallyhouse.sources.sinks import save_answers
 from tallyhouse.sources.stored import Batch, BatchId
 from tallyhouse.store import jobs as store
 from tallyhouse.store.analysis import FEATURED_GENRE
+from tallyhouse.store.folding import SalesDatabase
 
 
 def compare_extracts(
@@ -133,6 +137,41 @@ def store_report(
     store.run_analysis(*map(spark.read.parquet, (invoices, tracks)), output, genre)
 
 
+def fold_store(
+    spark: SparkSession,
+    invoices: str,
+    lines: str,
+    customers: str,
+    tracks: str,
+    output: str,
+    *,
+    albums: str | None = None,
+    artists: str | None = None,
+    genres: str | None = None,
+    employees: str | None = None,
+    genre: str = FEATURED_GENRE,
+) -> None:
+    """Fold separate sales tables into the two store tables, and save the analysis of those."""
+    paths = invoices, lines, customers, tracks, albums, artists, genres, employees
+    database = SalesDatabase(*[spark.read.parquet(path) if path else None for path in paths])
+    store.fold_and_analyse(database, output, genre)
+
+
+def publish_answers(
+    spark: SparkSession,
+    orders: str,
+    menu: str,
+    members: str,
+    deaths: str,
+    vaccinations: str,
+    invoices: str,
+    output: str,
+) -> None:
+    """Save the loyalty, vaccination and top-customer answers in their reading order."""
+    paths = orders, menu, members, deaths, vaccinations, invoices
+    publishing.publish_answers(*map(spark.read.parquet, paths), output)
+
+
 def epidemic_report(
     spark: SparkSession, deaths: str, vaccinations: str, output: str, *, location: str | None = None
 ) -> None:
@@ -145,6 +184,28 @@ def upsert_reports(spark: SparkSession, table: str, batches: Sequence[str]) -> N
     epidemic.upsert_reports(spark, _named_by_path(spark, batches), table)
 
 
+def audit_feeds(spark: SparkSession, deaths: str, vaccinations: str, output: str) -> None:
+    """Check both epidemic feeds for repeats, gaps and doubtful figures."""
+    audit.audit_feeds(*map(spark.read.parquet, (deaths, vaccinations)), output)
+
+
+def merge_report_history(spark: SparkSession, table: str, batches: Sequence[str]) -> None:
+    """Merge batches of epidemic reports into the table of all their versions."""
+    history.merge_versions(spark, _named_by_path(spark, batches), table)
+
+
+def reports_in_force(spark: SparkSession, table: str, time: str, output: str) -> None:
+    """Save the reports of a history table as they stood at an ISO date and time."""
+    versions = epidemic.reports_table(spark, table, large_keys=True).read()
+    in_force = history.reports_in_force(versions, datetime.fromisoformat(time))
+    save_answers({"reports_in_force": in_force}, output)
+
+
+def load_match_exports(spark: SparkSession, output: str, csvs: Sequence[str]) -> None:
+    """Combine match exports of differing layouts by column name, and save their report."""
+    cricket.load_exports(spark, csvs, output)
+
+
 def match_report(spark: SparkSession, csv: str, output: str) -> None:
     """Save the data behind every table and chart of a raw match export."""
     cricket.explore_matches(spark, csv, output)
@@ -186,8 +247,14 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     load_loyalty,
     loyalty_report,
     store_report,
+    fold_store,
+    publish_answers,
     epidemic_report,
     upsert_reports,
+    audit_feeds,
+    merge_report_history,
+    reports_in_force,
+    load_match_exports,
     match_report,
     upsert_matches,
     clean_deliveries,

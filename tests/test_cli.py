@@ -25,6 +25,13 @@ RUNS = {
     "store-report {store_invoices} {store_tracks} {out} --genre Jazz": "top_artists",
     "epidemic-report {epi_deaths} {epi_vaccinations} {out} --location Ann": "daily_totals",
     "upsert-reports {out} {epi_deaths} {epi_deaths}": "commits",
+    "fold-store {store_invoices} {lineitem} {customer} {store_tracks} {out}": "stray_lines",
+    "publish-answers {diner_orders} {diner_menu} {diner_members} {epi_deaths} {epi_vaccinations}"
+    " {store_invoices} {out}": "loyalty_report",
+    "audit-feeds {epi_deaths} {epi_vaccinations} {out}": "suspect_reports",
+    "merge-report-history {out} {epi_deaths};"
+    " reports-in-force {out} 2022-04-01T12:00 {out}": "reports_in_force",
+    "load-match-exports {out} {matches}": "files",
     "match-report {matches} {out}": "frequencies",
     "upsert-matches {matches} {cricket_matches} {out}/matches {out}": "quarantine",
     "clean-deliveries {cricket_deliveries} {out} --match-id 31": "deliveries",

@@ -8,7 +8,7 @@ from functools import partial
 
 import pytest
 
-from tallyhouse import inventory, recipes
+from tallyhouse import inventory, publishing, recipes
 from tallyhouse.cricket import queries as cricket
 from tallyhouse.cricket import sql as cricket_sql
 from tallyhouse.epidemic import queries as epidemic
@@ -132,6 +132,12 @@ STUDIES = {
     streaming.genre_revenue: streaming_sql.MONTHLY_GENRE_SALES,
     streaming.film_history: streaming_sql.FILM_HISTORY,
     streaming.extract_balance: streaming_sql.SHOP_BALANCE,
+    housing.address_proposals: housing_sql.ADDRESS_PROPOSALS,
+    loyalty.member_cohorts: loyalty_sql.MEMBER_COHORTS,
+    store.folded_wholesale: store_sql.FOLDED_WHOLESALE,
+    epidemic.report_history: epidemic_sql.REPORT_HISTORY,
+    epidemic.feed_audit: epidemic_sql.FEED_AUDIT,
+    publishing.published_order: publishing.PUBLISHED_ORDER_SQL,
     inventory.study_table_shapes: inventory.TABLE_SHAPES_SQL,
     inventory.first_lines: inventory.FIRST_LINES_SQL,
 }
