@@ -6,27 +6,46 @@ no checkpoint folder keeps them under its warehouse, which executors share too.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.filesystem import SharedPath
 
 _RUN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 
+_OWN_FOLDERS: dict[str, SharedPath] = {}
 _FOLDER_OF_TABLE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def _run_folder(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder in which each process makes one scratch folder of its own."""
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
         or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
     )
-    return f"{root.rstrip('/')}/{_RUN_FOLDER}"
+    return root.rstrip("/")
+
+
+def _run_folder(spark: SparkSession) -> str:
+    path = f"{shared_root(spark)}/{_RUN_FOLDER}"
+    if path not in _OWN_FOLDERS:
+        _OWN_FOLDERS[path] = SharedPath(spark, path)
+    return path
+
+
+@atexit.register
+def _remove_own_folders() -> None:
+    for folder in _OWN_FOLDERS.values():
+        # The JVM may have ended before the interpreter.
+        with suppress(Py4JError, ConnectionError):
+            folder.delete()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -75,7 +94,7 @@ def temporary_table(df: DataFrame, label: str = "step") -> Iterator[DataFrame]:
 def remove_scratch(spark: SparkSession) -> None:
     """Delete the one folder this process made for its scratch tables.
 
-    Call it when no result of the library is needed any more.
+    Call it when no result of the library is needed any more. Otherwise it goes at exit.
     """
     SharedPath(spark, _run_folder(spark)).delete()
 

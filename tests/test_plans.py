@@ -99,9 +99,10 @@ def _session(checkpoint_dir):
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_scratch_lies_in_the_checkpoint_folder_or_else_in_the_warehouse():
-    assert scratch.scratch_folder(_session("hdfs:///shared"), "x").startswith("hdfs:///shared/")
-    assert scratch.scratch_folder(_session(None), "x").startswith("hdfs:///tables/_scratch/")
+def test_scratch_lies_in_the_checkpoint_folder_or_else_in_the_warehouse(spark):
+    assert scratch.shared_root(_session("hdfs:///shared/")) == "hdfs:///shared"
+    assert scratch.shared_root(_session(None)) == "hdfs:///tables/_scratch"
+    assert scratch.scratch_folder(spark, "x").startswith(f"{scratch.shared_root(spark)}/")
 
 
 def test_loops_leave_only_their_result_in_scratch(spark, table):
