@@ -61,10 +61,8 @@ class Containment:
         certain = math.floor((1 - self.threshold) * largest + _ROUNDING) + hits
 
         def miss_chance(size: int) -> float:
-            return sum(
-                math.comb(size, found) * self.threshold**found * (1 - self.threshold) ** (size - found)
-                for found in range(hits)
-            )
+            held, lost = self.threshold, 1 - self.threshold
+            return sum(math.comb(size, n) * held**n * lost ** (size - n) for n in range(hits))
 
         likely = (size for size in range(hits, certain) if miss_chance(size) <= self.miss_rate)
         return next(likely, certain), hits

@@ -63,15 +63,14 @@ KINDS = (
 def located_matches(text: Column, pattern: str) -> Column:
     """The leftmost matches that do not overlap: each `value` with its `start` in code points."""
 
+    def placed(value: Column, end: Column) -> Column:
+        return F.struct((end - F.length(value)).alias("start"), value.alias("value"))
+
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
         ends = let(steps, lambda own: F.zip_with(running_before(own, _add), own, _add))
-        return F.zip_with(
-            values,
-            F.when(F.size(values) > 0, ends).otherwise(F.array()),
-            lambda value, end: F.struct((end - F.length(value)).alias("start"), value.alias("value")),
-        )
+        return F.zip_with(values, F.when(F.size(values) > 0, ends).otherwise(F.array()), placed)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 

@@ -95,16 +95,17 @@ class LanguageModel:
     def predict_all(self, texts: pa.Array) -> pa.Array:
         """The same for an array of non-null texts."""
         if not self.references:
-            return records(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
+            unknown = pa.repeat(UNDETERMINED, len(texts))
+            return records(lang_pred=unknown, score=np.zeros(len(texts)))
         letters = _letters(texts)
         sizes = np.fromiter(map(len, letters), np.int64)
         padded = b"".join(text + _PADDING * (-len(text) % SEGMENT_BYTES) for text in letters)
         segments = np.frombuffer(padded, np.uint8).reshape(-1, SEGMENT_BYTES).T.copy()
         bounds = offsets_of(-(-sizes // SEGMENT_BYTES))
 
-        phrases = np.stack([run_sums(own.phrase_counts(segments), bounds) for own in self.references])
+        phrases = [run_sums(own.phrase_counts(segments), bounds) for own in self.references]
         phrase_bits = np.array([[own.bits_per_phrase] for own in self.references])
-        bits = phrases * phrase_bits
+        bits = np.stack(phrases) * phrase_bits
         best, runner_up = np.sort(np.vstack([bits, sizes * phrase_bits.min()]), axis=0)[:2]
 
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -162,7 +163,8 @@ def keep_identified(
 
 def _model_of(examples: Sequence[Example]) -> LanguageModel:
     by_language = groupby(examples, lambda example: example[0])
-    return LanguageModel([Reference.of(name, [text for _, text in own]) for name, own in by_language])
+    references = [Reference.of(name, [text for _, text in own]) for name, own in by_language]
+    return LanguageModel(references)
 
 
 def _disputed(examples: Sequence[Example], judges: Sequence[Example]) -> set[Example]:

@@ -120,8 +120,9 @@ def mix_sources(
 
     quotas = []
     for members, row in zip(supply, patterns):
-        sources = [(one, sizes[one], targets[one], routes.get((members, one), 0)) for one in members]
-        passes, wanted = divmod(round(sum(source[-1] for source in sources)), max(row.words, 1))
+        routed = {name: routes.get((members, name), 0.0) for name in members}
+        sources = [(name, sizes[name], targets[name], routed[name]) for name in members]
+        passes, wanted = divmod(round(sum(routed.values())), max(row.words, 1))
         bits = math.ceil(math.log2(max(row.rows / FINALISTS, 1))) if wanted else 0
         quotas.append((row.pattern, sources, passes, wanted, bits))
     schema = StructType.fromDDL(_QUOTAS)

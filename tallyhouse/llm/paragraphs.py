@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.expressions import column
 from tallyhouse.llm.linking import Comparison, collision_components, with_root
@@ -287,19 +289,19 @@ def _shared_counts(owner: np.ndarray, items: np.ndarray, count: int) -> np.ndarr
 
 
 def _cut(data: Column, spans: Column) -> Column:
+    result_type = to_arrow_type(StructType.fromDDL(_CUT))
+
     @F.arrow_udf(_CUT)
     def cut_all(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
         bounds = offsets_of(span_lists.value_lengths().fill_null(0).to_numpy())
         starts, ends = (span_lists.flatten().field(side).to_numpy() for side in ("start", "end"))
-        span = pa.struct({"start": pa.int32(), "end": pa.int32()})
-        fields = {"text": pa.string(), "removed_spans": pa.list_(span), "n_removed_words": pa.int64()}
         results = [
             _cut_spans(text.as_py(), starts[low:high], ends[low:high])
             if low < high
             else (None, [], 0)
             for text, low, high in zip(texts, bounds, bounds[1:])
         ]
-        return pa.array(results, pa.struct(fields))
+        return pa.array(results, result_type)
 
     return cut_all(data, spans)
 

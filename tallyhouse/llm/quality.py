@@ -239,7 +239,8 @@ def _spread_over_lines(sample: Sequence[Row]) -> list[list[bool]]:
         for line, count in holders.items()
         if count >= TEMPLATE_LINE_TEXTS and len(line.split()) <= TEMPLATE_LINE_WORDS
     }
-    return [[row.group and line not in templates for line in own] for row, own in zip(sample, texts)]
+    good = [row.group for row in sample]
+    return [[flag and line not in templates for line in own] for flag, own in zip(good, texts)]
 
 
 def _fit_chains(

@@ -85,7 +85,7 @@ def sanitise(
 def revealing_terms(
     docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), text_col: str = "text"
 ) -> DataFrame:
-    """Each `term` over the threshold, its largest `disclosure`, and whether it goes `everywhere`."""
+    """Each `term` over the threshold, its largest `disclosure`, and if it goes `everywhere`."""
     texts = docs.select(text_or_empty(text_col).alias("text"))
     protected = F.lit([term.lower() for term in policy.protected_terms]).cast("array<string>")
     together = _cooccurrences(texts, policy, protected)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations, islice, repeat
+from itertools import chain, combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -156,7 +156,7 @@ class PigeonholeIndex:
         count = partitions or cheapest_partition_count(size, max_distance)
         groups = group_correlated_bits(_bit_correlations(fingerprints, size), count)
         cut = [np.array_split(bits, math.ceil(len(bits) / HISTOGRAM_BITS)) for bits in groups]
-        pieces = iter(_pieces(fingerprints, [bits for group in cut for bits in group], max_distance))
+        pieces = iter(_pieces(fingerprints, list(chain.from_iterable(cut)), max_distance))
         return cls([list(islice(pieces, len(group))) for group in cut], size, max_distance)
 
     def thresholds(self, values: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Severity of abuse by cumulative-link ordinal regression (McCullagh, 1980).
 
 A text has one linear score over sparse features: the log counts of telling words and word stems,
-and its log length. All thresholds share that score: P(grade above k) = sigmoid(score - threshold k).
+and its log length. All thresholds share it: P(grade above k) = sigmoid(score - threshold k).
 """
 
 from __future__ import annotations
@@ -146,7 +146,7 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _spellings(words: Words) -> list[pa.Array]:
-    """The two terms that each word of the vocabulary counts as: itself, and its stem with a star."""
+    """Each word of the vocabulary counts as two terms: itself, and its stem with a star."""
     return [words.vocabulary, pc.utf8_replace_slice(words.vocabulary, STEM_CHARS, 1 << 31, "*")]
 
 

@@ -104,9 +104,8 @@ def propagate(
     sends = F.col("unsent") >= tolerance
     while not (senders := scores.where(sends).drop("score")).isEmpty():
         amount = F.col("unsent") * F.col("share")
-        received = lookup_join(arcs, senders, node, hot=hubs).select(
-            "trusting", F.col("receiver").alias("host"), amount.alias("score"), amount.alias("unsent")
-        )
+        sent = lookup_join(arcs, senders, node, hot=hubs).withColumn("host", F.col("receiver"))
+        received = sent.select(*node, amount.alias("score"), amount.alias("unsent"))
         held = scores.withColumn("unsent", F.when(sends, 0.0).otherwise(F.col("unsent")))
         totals = [F.sum(name).alias(name) for name in ("score", "unsent")]
         earlier = scores
@@ -149,9 +148,7 @@ def judge_urls(
     fitting = _longest_rule(rules, F.col("host"), F.col("path"))
 
     spam = F.arrays_overlap(F.split("host", "[.-]"), F.lit(list(spam_words)).cast("array<string>"))
-    shares = {
-        verdict: F.count_if(F.col("verdict") == verdict) / F.count("*") for verdict in (ALLOW, BLOCK)
-    }
+    shares = {name: F.count_if(F.col("verdict") == name) / F.count("*") for name in (ALLOW, BLOCK)}
     ruled = parsed.where(F.col("host") != "").select("host", fitting["verdict"].alias("verdict"))
     seeds = ruled.groupBy("host").agg(
         F.when(spam, 0.0).otherwise(shares[ALLOW]).alias("trust"),

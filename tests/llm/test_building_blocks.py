@@ -28,7 +28,7 @@ unhurried = settings(deadline=None, database=None)
 def test_words_are_split_at_ascii_white_space(texts):
     words = split_words(pa.array(texts, pa.string()))
     spelled = words.vocabulary.take(words.codes).to_pylist()
-    assert [spelled[start:end] for start, end in pairwise(words.first)] == list(map(words_of, texts))
+    assert [spelled[a:b] for a, b in pairwise(words.first)] == list(map(words_of, texts))
     assert [words.data[a:b].decode() for a, b in zip(words.starts, words.ends)] == spelled
 
 

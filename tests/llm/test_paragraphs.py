@@ -73,7 +73,7 @@ def test_all_other_rows_come_back_unchanged(results):
     untouched = [(n, CASES[n]) for n in (5, 8, 9)] + [(None, PARAGRAPH), *ODD_ROWS]
     found = [row for row in results if not row.has_repeat]
     assert sorted((row[:2] for row in found), key=repr) == sorted(untouched, key=repr)
-    assert all((row.removed_spans, row.kept_in, row.n_removed_words) == ([], [], 0) for row in found)
+    assert all(row.removed_spans == row.kept_in == [] and row.n_removed_words == 0 for row in found)
     assert [row.text for row in results if row.doc_id == 2] == ["Über\nlast line"] * 2
     assert_clashes_survive(results)
 

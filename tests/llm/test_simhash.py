@@ -29,7 +29,7 @@ from tests.support import assert_rows, rows
 def _fingerprint(text):
     words = words_of(ascii_lower(text))
     shingles = [words[start : start + 3] for start in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(one).encode(), 42) for one in shingles], "u8")
+    hashes = np.uint64([xxhash.xxh64_intdigest(" ".join(one).encode(), 42) for one in shingles])
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 

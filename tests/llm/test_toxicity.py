@@ -31,7 +31,8 @@ def model(table):
 
 def test_four_grades_share_their_weights(table, model):
     assert list(model.grades) == [0, 1, 2, 3] and list(model.thresholds) == sorted(model.thresholds)
-    for row in grade_toxicity(table(DOCS, [(n, _text(n)) for n in range(500, 540)]), model).collect():
+    unseen = table(DOCS, [(n, _text(n)) for n in range(500, 540)])
+    for row in grade_toxicity(unseen, model).collect():
         assert row.grade == row.doc_id % 4 == pytest.approx(row.severity, abs=0.2)
         assert row.toxic == (row.grade > 0) == (row.p_toxic > 0.5)
 
