@@ -62,7 +62,8 @@ def load_exports(spark: SparkSession, csv_paths: Sequence[str], output: str) ->
     tables = {"matches": read.records.toDF(*types, *others), "quarantine": read.rejected}
     combined = save_answers(tables | {"files": read.files}, output)["matches"]
     matches = combined.select(*types)
-    save_answers({"first_records": top_k(matches, ["match_id"], 5), **_match_answers(matches)}, output)
+    first_records = top_k(matches, ["match_id"], 5)
+    save_answers({"first_records": first_records, **_match_answers(matches)}, output)
     return combined
 
 

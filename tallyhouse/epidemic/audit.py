@@ -69,7 +69,7 @@ def _checked_days(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
         {
             "gap": F.zeroifnull(gap).cast("bigint"),
             "unmatched": F.count("*").over(Window.partitionBy(*REPORT_KEY)) == 1,
-            "unreadable": unreadable("new_deaths", "int") | unreadable("new_vaccinations", "bigint"),
+            "unreadable": unreadable("new_deaths", "int") | unreadable("new_vaccinations", "long"),
             "falling": fell("total_cases") | fell("total_deaths"),
         }
     )

@@ -122,15 +122,16 @@ def _fell(total: str) -> str:
 
 def _audit(table: str, other: str, count: str, count_type: str, falling: str) -> str:
     return f"""
-    SELECT '{table}' AS table_name, location_name, report_days, versions - report_days AS corrections,
+    SELECT '{table}' AS table_name, location_name, report_days,
+           versions - report_days AS corrections,
            all_rows - versions AS copies, span - report_days AS missing_days,
            coalesce(max(gap), 0) AS longest_gap, count(*) FILTER (unmatched) AS unmatched_days,
            count(*) FILTER (unreadable) AS unreadable_counts,
            count(*) FILTER (falling) AS falling_totals
     FROM (
         SELECT location_name, report_date - lag(report_date) OVER series - 1 AS gap,
-               (location_name, report_date) NOT IN (SELECT (location_name, report_date) FROM {other})
-                   AS unmatched,
+               (location_name, report_date)
+                   NOT IN (SELECT (location_name, report_date) FROM {other}) AS unmatched,
                {count} IS NOT NULL AND {whole_number(count, count_type)} IS NULL AS unreadable,
                {falling} AS falling
         FROM (SELECT * FROM {table} {_LATEST})

@@ -17,7 +17,7 @@ CHANGE_FLAGS = {"property_address": "address_filled", "sold_as_vacant": "flag_re
 
 
 def sales_table(spark: SparkSession, path: str) -> StoredTable:
-    """A stored table with one row per `unique_id`. Its jobs read all of it, so it has one bucket."""
+    """A stored table with one row per `unique_id`, in one bucket as its jobs read all of it."""
     return StoredTable(spark, path, ["unique_id"], buckets=1)
 
 
@@ -33,8 +33,9 @@ def clean_table(source: DataFrame, target: str) -> DataFrame:
         temporary_table(cleaning.with_sale_key(sales), "filled-sales") as keyed,
         temporary_table(cleaning.number_sales(keyed), "numbered-sales") as numbered,
     ):
+        missing = _missing(sales, "before fill").union(_missing(keyed, "after fill"))
         reports = {
-            "missing_addresses": _missing(sales, "before fill").union(_missing(keyed, "after fill")),
+            "missing_addresses": missing,
             "removed_duplicates": cleaning.repeated_sales(numbered),
         }
         cleaned = cleaning.finish_cleaning(numbered.where(F.col("rn") == 1).drop("rn", "kept_id"))

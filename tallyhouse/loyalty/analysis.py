@@ -178,7 +178,8 @@ def member_ranking(orders: DataFrame, menu: DataFrame, members: DataFrame) -> Da
     """`member_flag` with each member order's rank by date; other orders have none."""
     priced = tally(orders).join(menu, "product_id", "left")
     joined = priced.join(_enrolments(members), "customer_id", "left")
-    flagged = _flagged(joined.withColumn(COPIES, F.col(COPIES) * F.coalesce("enrolments", F.lit(1))))
+    pairings = F.col(COPIES) * F.coalesce("enrolments", F.lit(1))
+    flagged = _flagged(joined.withColumn(COPIES, pairings))
     as_member = F.col("member_flag") == "Y"
     member_orders = F.sum(F.when(as_member, F.col(COPIES)))
     same_day = _by_date().rangeBetween(Window.currentRow, Window.currentRow)

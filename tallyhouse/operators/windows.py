@@ -73,12 +73,9 @@ class SlicedWindow:
         # Only the sample is numbered, and only the chosen cuts leave the executors.
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_position"))
         chosen = sample.withColumn("_place", place).where(F.col("_place") % SAMPLES_PER_SLICE == 0)
-        cuts = (
-            chosen.orderBy("_position")
-            .limit(2 * size // SAMPLES_PER_SLICE)
-            .select(key_hash(df, self.keys).alias("group"), F.to_json("_position").alias("position"))
-        )
-        return replace(self, cuts=cuts.collect())
+        cuts = chosen.orderBy("_position").limit(2 * size // SAMPLES_PER_SLICE)
+        described = key_hash(df, self.keys).alias("group"), F.to_json("_position").alias("position")
+        return replace(self, cuts=cuts.select(*described).collect())
 
     def in_large_group(self, df: DataFrame) -> Column:
         return key_hash(df, self.keys).isin({cut.group for cut in self.cuts})

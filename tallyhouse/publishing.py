@@ -93,7 +93,8 @@ def _order_sql(name: str, answer: str) -> str:
     order = READING_ORDER[name]
     values = zip(_SORT_COLUMNS, [*order, "NULL", "NULL"])
     return f"""
-    SELECT '{name}' AS answer_name, row_number() OVER (ORDER BY {", ".join(order)}) AS sort_position,
+    SELECT '{name}' AS answer_name,
+           row_number() OVER (ORDER BY {", ".join(order)}) AS sort_position,
            {", ".join(f"{value}::VARCHAR AS {label}" for label, value in values)}
     FROM ({answer})
     """

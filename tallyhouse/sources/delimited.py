@@ -33,7 +33,7 @@ _CSV_FIELD = '"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 
 
 class CsvTable(NamedTuple):
-    """Typed `records`, the `rejected` lines, and the `misfits`: records in which a value was lost."""
+    """Typed `records`, the `rejected` lines, and the `misfits`: lines that lost a value."""
 
     records: DataFrame
     rejected: DataFrame
@@ -204,7 +204,8 @@ def read_csv(
     if header is None:
         raise ValueError(f"{path} has no readable header line.")
     names = F.lit(list(header))
-    records = materialize(split_csv(_without_marked_headers(lines, names), names, null_tokens), "csv")
+    lines = _without_marked_headers(lines, names)
+    records = materialize(split_csv(lines, names, null_tokens), "csv")
     if types is None:
         types = inferred_types(profile_csv(records, header))
     by_position = {name: types.get(name, "string") for name in header}
@@ -273,7 +274,9 @@ def _field(names: Column, name: str) -> Column:
     return F.get("fields", F.array_position(names, name).cast("int") - 1)
 
 
-def _misfit_reason(names: Column, types: Mapping[str, str], date_pattern: str | None = None) -> Column:
+def _misfit_reason(
+    names: Column, types: Mapping[str, str], date_pattern: str | None = None
+) -> Column:
     problems = []
     for name, data_type in types.items():
         if data_type != "string":

@@ -114,5 +114,6 @@ def _files_by_mark(scan: DataFrame) -> tuple[list[str], list[str]]:
 
     files = list(map(unquote, scan.inputFiles()))
     patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file) for file in files]
-    marked = set(compress(patterns, run_together(spark, [partial(is_marked, one) for one in files])))
+    answers = run_together(spark, [partial(is_marked, file) for file in files])
+    marked = set(compress(patterns, answers))
     return sorted(marked), sorted(set(patterns) - marked)

@@ -87,7 +87,7 @@ class StoredTable:
         return self._read_buckets(self._state["folders"])
 
     def read_near(self, wanted: DataFrame) -> DataFrame:
-        """The buckets that rows of `wanted` fall in; all, if it lacks a column that decides them."""
+        """The buckets that the rows of `wanted` fall in; all, if it lacks a bucketing column."""
         if not self.exists() or not set(self._state["bucket_by"]) <= set(wanted.columns):
             return self.read()
         touched = wanted.select(self._bucket(self._schema())).distinct().collect()
@@ -149,7 +149,8 @@ class StoredTable:
             for folders in list(zip_longest(*histories)) or [[]]
         ]
         base, *later = [layer.withColumn("_version", F.lit(n)) for n, layer in enumerate(layers)]
-        current = reduce(DataFrame.unionByName, later, base).where(~F.col(_DELETED).eqNullSafe(True))
+        versions = reduce(DataFrame.unionByName, later, base)
+        current = versions.where(~F.col(_DELETED).eqNullSafe(True))
         if later:
             changes = reduce(DataFrame.unionByName, later).groupBy(*self.keys)
             latest = changes.agg(F.max("_version").alias("_latest"))

@@ -18,7 +18,8 @@ _MONEY = "decimal(18,2)"
 COLUMNS = {
     "invoices": f"""invoice_id bigint, customer_id bigint, invoice_date timestamp_ntz,
         billing_city string, billing_country string, total {_MONEY}""",
-    "lines": f"invoice_id bigint, line_no bigint, track_id string, unit_price {_MONEY}, quantity int",
+    "lines": f"""invoice_id bigint, line_no bigint, track_id string, unit_price {_MONEY},
+        quantity int""",
     "customers": """customer_id bigint, first_name string, last_name string, email string,
         country string, employee_id bigint""",
     "tracks": f"""track_id string, track_name string, length_ms bigint, album_id bigint,
@@ -26,7 +27,8 @@ COLUMNS = {
     "albums": "album_id bigint, artist_id bigint",
     "artists": "artist_id bigint, artist_name string",
     "genres": "genre_id bigint, genre_name string",
-    "employees": "employee_id bigint, title string, last_name string, first_name string, levels string",
+    "employees": """employee_id bigint, title string, last_name string, first_name string,
+        levels string""",
 }
 
 

@@ -147,7 +147,8 @@ WITH priced AS (
 )
 SELECT o_orderkey AS invoice_id, o_orderdate AS invoice_date, c_custkey AS customer_id,
        c_name AS last_name, n_name AS country, n_name AS billing_country,
-       try_cast(o_totalprice::VARCHAR AS DECIMAL(18,2)) AS total, coalesce(lines, []) AS invoice_lines
+       try_cast(o_totalprice::VARCHAR AS DECIMAL(18,2)) AS total,
+       coalesce(lines, []) AS invoice_lines
 FROM orders LEFT JOIN listed ON o_orderkey = l_orderkey LEFT JOIN customer ON o_custkey = c_custkey
 LEFT JOIN (SELECT n_nationkey, min(n_name) AS n_name FROM nation GROUP BY 1)
     ON c_nationkey = n_nationkey

@@ -128,7 +128,8 @@ def matched_reports(
         if pairs.has_applied(batch):
             return
         with temporary_table(ledger.read_matching(arrived.select(*REPORT_KEY)), "days") as days:
-            cases, doses = side(days, "deaths", *figures[:2]), side(days, "vaccinations", figures[2])
+            cases = side(days, "deaths", "population", "new_cases")
+            doses = side(days, "vaccinations", "new_vaccinations")
             is_close = F.abs(F.col(published[0]) - F.col(published[1])) <= F.lit(max_gap)
             is_new = F.greatest("deaths_batch", "vaccinations_batch") == batch.number
             matched = join_facts(cases, doses, REPORT_KEY).where(is_close & is_new)

@@ -48,14 +48,16 @@ def _report(day, published, total_cases, new_deaths):
 
 
 def test_a_late_version_takes_its_place_in_the_history(spark, table, tmp_path):
-    first, late, last = _report(1, 1, 5.0, "12"), _report(1, 2, None, "12.0"), _report(1, 3, None, "12.0")
+    first = _report(1, 1, 5.0, "12")
+    late, last = _report(1, 2, None, "12.0"), _report(1, 3, None, "12.0")
     arrivals = {"monday": [last, first, first], "tuesday": [late, last]}
     batches = [(BatchId(name), table(SCHEMAS[DEATHS], own)) for name, own in arrivals.items()]
     history.merge_versions(spark, batches[:1], str(tmp_path))
     versions = history.merge_versions(spark, batches, str(tmp_path))
     expected = [(1, late[-1], None), (2, last[-1], "total_cases,new_deaths"), (3, None, "")]
     assert_rows(versions.select("version_no", "valid_to", "changed_columns"), expected)
-    for moment, numbers in ((datetime(2022, 3, 31), []), (late[-1], [(2,)]), (datetime.max, [(3,)])):
+    in_force = {datetime(2022, 3, 31): [], late[-1]: [(2,)], datetime.max: [(3,)]}
+    for moment, numbers in in_force.items():
         assert_rows(history.reports_in_force(versions, moment).select("version_no"), numbers)
 
 

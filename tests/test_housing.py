@@ -152,7 +152,8 @@ def test_estimates_follow_a_feature_beyond_all_earlier_prices(spark, sales):
 
 def test_proposals_for_a_hot_parcel_are_linear_and_spread(spark, as_if_large):
     address = "CASE id % 4 WHEN 0 THEN 'first' WHEN 1 THEN 'second' END AS property_address"
-    parcel = spark.range(0, 40_000, 1, 32).selectExpr("id AS unique_id", "'P' AS parcel_id", address)
+    ids = spark.range(40_000, numPartitions=32)
+    parcel = ids.selectExpr("id AS unique_id", "'P' AS parcel_id", address)
     proposals = cleaning.address_proposals(parcel)
     totals = proposals.groupBy("proposed_address", "peers").count()
     assert_rows(totals, [("first", 10_000, 20_000), ("second", 10_000, 20_000)])

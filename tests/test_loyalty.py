@@ -152,7 +152,7 @@ def test_the_study_reads_the_orders_once(spark, awkward_dir, tmp_path, configure
 
 
 @pytest.mark.parametrize("query", [queries.first_after_join, queries.last_before_join])
-def test_an_as_of_question_shuffles_the_orders_once(spark, large_dir, configure, order_plans, query):
+def test_an_as_of_query_shuffles_the_orders_once(spark, large_dir, configure, order_plans, query):
     configure("spark.sql.autoBroadcastJoinThreshold", "8k")
     query(spark, large_dir).collect()
     sample, search = order_plans

@@ -238,7 +238,8 @@ def test_lines_that_start_with_a_byte_order_mark_survive_files(
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.shuffle.partitions", parts)
     texts = [line(Period="\ufeffP1", Barcode=f"{number:02}") for number in range(40)]
-    named = [("old.DETAIL", text) for text in texts] + [("new.DETAIL", text) for text in texts[::-1]]
+    named = [("old.DETAIL", text) for text in texts]
+    named += [("new.DETAIL", text) for text in reversed(texts)]
     archive = table(ARCHIVE_SCHEMA, [(number, *row) for number, row in enumerate(named)])
     archive.write.parquet(str(tmp_path / "file_lines.parquet"))
     from_files = queries.diff_report(spark, str(tmp_path))

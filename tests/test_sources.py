@@ -194,4 +194,5 @@ def test_loaded_and_rejected_rows_add_up_to_the_input(spark, sample_dir):
     assert loaded.count() + rejected.count() == given.count()
     missing = "new_vaccinations IS NULL"
     assert loaded.where(missing).count() == given.where(missing).count() > 0
-    assert set(rows(rejected.select("reject_reason"))) == {("new_vaccinations is not a valid bigint",)}
+    reasons = {row.reject_reason for row in rejected.collect()}
+    assert reasons == {"new_vaccinations is not a valid bigint"}

@@ -103,9 +103,10 @@ def test_suggestions_beat_the_best_sellers_on_later_purchases(spark, large_dir):
 
 
 def test_eight_separate_tables_fold_into_two(table):
+    invoices = [(1, 5, "NO"), (2, 6, None)]
     lines = [(1, 2, 10, None), (1, 1, 10, 3.0), (9, 1, 10, None), (None, 1, 10, None)]
     database = SalesDatabase(
-        table("invoice_id int, customer_id int, billing_country string", [(1, 5, "NO"), (2, 6, None)]),
+        table("invoice_id int, customer_id int, billing_country string", invoices),
         table("invoice_id int, line_no int, track_id int, unit_price double", lines),
         table("customer_id int, country string, employee_id int", [(5, "PE", 7)]),
         table("track_id int, album_id int, genre_id int, list_price double", [(10, 20, 30, 2.0)]),
@@ -115,7 +116,8 @@ def test_eight_separate_tables_fold_into_two(table):
         employees=table("employee_id int, title string", [(7, "Agent")]),
     )
     shown = "invoice_id", "customer_id", "billing_country", "support_rep.title", "invoice_lines"
-    expected = [(1, 5, "NO", "Agent", [("10", 3, None), ("10", 2, None)]), (2, None, None, None, [])]
+    priced = [("10", 3, None), ("10", 2, None)]
+    expected = [(1, 5, "NO", "Agent", priced), (2, None, None, None, [])]
     assert sorted(database.folded_invoices().select(*shown).collect()) == expected
     assert_rows(database.folded_tracks(), [("10", None, None, 20, 40, "Abe", 30, "Rock")])
     assert_rows(database.stray_lines(), lines[2:])

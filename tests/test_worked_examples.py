@@ -144,11 +144,15 @@ BALLS = "match_id inning ball_no batsman bowler batsman_runs extra_runs player_d
 
 
 def test_results_and_careers_count_a_resent_ball_once(filled):
-    first_innings = [(1, 1, 1, "Ann", "Bo", 4, None, None)] * 2 + [(1, 1, 2, "Ann", "Bo", 0, 1, "Ann")]
-    others = [(1, 2, 1, "Bo", "Ann", 2, 0, None), *((n, 1, 1, None, None, 1, 0, None) for n in (2, 3, 4))]
-    balls = filled("cricket_deliveries", BALLS, first_innings + others)
-    results = [(1, "runs", 3.0, "Ann"), (2, "wickets", 1.0, "Cy"), (3, None, None, None)]
-    matches = filled("cricket_matches", "match_id result_type result_margin player_of_match", results)
+    bowled = [
+        *[(1, 1, 1, "Ann", "Bo", 4, None, None)] * 2,
+        (1, 1, 2, "Ann", "Bo", 0, 1, "Ann"),
+        (1, 2, 1, "Bo", "Ann", 2, 0, None),
+        *[(match_id, 1, 1, None, None, 1, 0, None) for match_id in (2, 3, 4)],
+    ]
+    balls = filled("cricket_deliveries", BALLS, bowled)
+    ends = [(1, "runs", 3.0, "Ann"), (2, "wickets", 1.0, "Cy"), (3, None, None, None)]
+    matches = filled("cricket_matches", "match_id result_type result_margin player_of_match", ends)
     assert_rows(
         deliveries.check_results(balls, matches),
         [
@@ -158,7 +162,7 @@ def test_results_and_careers_count_a_resent_ball_once(filled):
             (4, 1, 1, 0, "unknown_match"),
         ],
     )
-    careers = [("Ann", 2, 4, 1, 1, 1, 4.0), ("Bo", 1, 2, 2, 0, 0, None), ("Cy", 0, 0, 0, 0, 1, None)]
+    careers = [("Ann", 2, 4, 1, 1, 1, 4), ("Bo", 1, 2, 2, 0, 0, None), ("Cy", 0, 0, 0, 0, 1, None)]
     assert_rows(deliveries.player_totals(balls, matches), careers)
 
 
@@ -192,8 +196,9 @@ def test_reports_are_matched_up_to_exactly_a_week_apart(arriving, tmp_path):
     start, week, late = datetime(2022, 3, 2), datetime(2022, 3, 9), datetime(2022, 3, 9, 0, 0, 1)
     columns = "location_name report_date reported_at"
     deaths = arriving("epi_deaths", columns, [("A", DAY, start)], [("A", DAY, start)])
-    doses = [("a", DAY, start)], [("A", DAY, week), ("A", DAY, late)]
-    feed = feeds.matched_reports(deaths, arriving("epi_vaccinations", columns, *doses), str(tmp_path))
+    batches = [("a", DAY, start)], [("A", DAY, week), ("A", DAY, late)]
+    doses = arriving("epi_vaccinations", columns, *batches)
+    feed = feeds.matched_reports(deaths, doses, str(tmp_path))
     assert rows(feed.catch_up()) == [("A", DAY, start, week, None, None, None)]
 
 
