@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -59,7 +60,9 @@ def text_of_parts(folder: Path) -> list[str]:
 
 
 def _type_names(table: pa.Table) -> dict[str, str]:
-    return {field.name: str(field.type).removeprefix("large_") for field in table.schema}
+    """Without Arrow's offset width and its label for list items, which are no part of a type."""
+    incidental = re.compile(r"large_|(?<=list<)\w+: ")
+    return {field.name: incidental.sub("", str(field.type)) for field in table.schema}
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
