@@ -2,10 +2,14 @@
 
 A stage takes the session, what the stage before it kept and the data folder. All but the last
 return the columns that they were given.
+
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,8 @@ from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.staging import store
 from tallyhouse.plans.parallelism import spread
 from tallyhouse.plans.scratch import release
+from tallyhouse.session import build_session
+from tallyhouse.sources.sinks import save_answers
 from tallyhouse.sources.tables import load_table
 
 
@@ -65,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*finished)
         finished = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a data folder and save the result as `training_mix`."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_folder")
+    parser.add_argument("output_folder")
+    arguments = parser.parse_args()
+    mixed = run(build_session(), arguments.data_folder)
+    save_answers({"training_mix": mixed}, arguments.output_folder)
+
+
+if __name__ == "__main__":
+    main()
