@@ -6,13 +6,14 @@ from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import column
+from tallyhouse.plans.scratch import temporary_table
 
-# Up to this rank Spark applies a per-group limit before the shuffle.
-TEXTS_PER_GROUP = 1000
+# A sample is chosen from about this many texts of each group and class of length.
+SHORTLIST = 1000
 MAX_GROUPS = 512
 
 
@@ -39,25 +40,31 @@ def collect_sample(examples: DataFrame, bytes_per_group: int) -> list[Row]:
     nothing but texts larger than its budget: then the first is cut to that many characters.
     """
     key = F.xxhash64(*examples.columns)
-    sized = examples.select("group", key.alias("key"), F.octet_length("text").alias("bytes"))
-    order = Window.partitionBy("group").orderBy(
-        F.col("bytes") > bytes_per_group, F.col("bytes") > bytes_per_group / 8, "key"
-    )
-    ranked = sized.distinct().withColumn("rank", F.row_number().over(order))
-    shortlist = ranked.where(F.col("rank") <= TEXTS_PER_GROUP).orderBy("rank")
-    candidates = shortlist.limit(MAX_GROUPS * TEXTS_PER_GROUP).collect()
     used, rank_of = Counter(), {}
-    for row in candidates:
-        if row["rank"] == 1 or used[row.group] + row.bytes <= bytes_per_group:
+    for row in _shortlist(examples.withColumn("key", key), bytes_per_group):
+        if row.group not in used or used[row.group] + row.bytes <= bytes_per_group:
             used[row.group] += row.bytes
-            rank_of[row.key] = row["rank"]
-    if len(used) > MAX_GROUPS:
-        raise ValueError(f"The labels take more than {MAX_GROUPS} values.")
+            rank_of[row.key] = len(rank_of)
     taken = examples.withColumn("key", key).where(F.col("key").isin(list(rank_of)))
     taken = taken.withColumn("text", F.substring("text", 1, bytes_per_group)).distinct()
     return sorted(taken.collect(), key=lambda row: (row.group, rank_of[row.key]))
 
 
+def _shortlist(examples: DataFrame, bytes_per_group: int) -> list[Row]:
+    """The rows with the smallest keys. A cut-off finds them, so no group is sorted in one task."""
+    size = F.octet_length("text")
+    length_class = (size > bytes_per_group / 8).cast("int") + (size > bytes_per_group).cast("int")
+    described = examples.select(length_class.alias("class"), "key", "group", size.alias("bytes"))
+    with temporary_table(described, "sample-keys") as keys:
+        share = (SHORTLIST / F.approx_count_distinct("key")).alias("share")
+        shares = keys.groupBy("group", "class").agg(share)
+        if shares.select("group").distinct().count() > MAX_GROUPS:
+            raise ValueError(f"The labels take more than {MAX_GROUPS} values.")
+        with_share = keys.join(F.broadcast(shares), ["group", "class"])
+        lowest = with_share.where(F.col("key") / 2.0**64 + 0.5 < F.col("share"))
+        return sorted(lowest.select(keys.columns).distinct().collect())
+
+
 def minimise(
     gradient: Callable[[np.ndarray], np.ndarray],
     start: np.ndarray,
