@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a language's reference text. The
-number of phrases, times the bits that it takes to point into the reference, estimates the text's
+number of phrases, times the bits for a phrase's place and length there, estimates the text's
 cross-entropy under that language. The cheapest language wins.
 """
 
@@ -51,7 +51,7 @@ class Reference:
         sequences = _letters(pa.array(texts, pa.string()))
         moves = SuffixAutomaton(sequences).moves
         edges = [(state, *move) for state, own in enumerate(moves) for move in own.items()]
-        bits = math.log2(sum(map(len, sequences)) + 1)
+        bits = math.log2(sum(map(len, sequences)) * SEGMENT_BYTES)
         return cls(language, bits, np.array(edges, np.int32))
 
     def phrase_counts(self, segments: np.ndarray) -> np.ndarray:

@@ -69,6 +69,13 @@ def test_unknown_scripts_and_unwanted_languages_are_rejected(table, model):
     assert rows(keep_identified(docs, model, languages=["bb"])) == [(1, texts[1])]
 
 
+def test_a_stray_label_with_next_to_no_text_wins_nothing_else(table):
+    labelled = [(prose(n, 200, ALPHABETS["aa"]), "aa") for n in range(10)] + [("a", "stray")]
+    fitted = fit_language_model(table("text string, lang string", labelled))
+    unseen = table(DOCS, [(1, prose("unseen", 50, ALPHABETS["aa"]))])
+    assert rows(keep_identified(unseen, fitted, languages=["aa"])) == rows(unseen)
+
+
 def test_a_tie_goes_to_the_first_name_and_no_examples_to_none(table):
     docs = table("text string, lang string", [("same words", "bb"), ("same words", "aa")])
     for examples, name in ((docs, "aa"), (docs.limit(0), "und")):
