@@ -41,9 +41,12 @@ class DisclosurePolicy:
 
     A term is generalised from a disclosure of `generalise_at`, and removed from `remove_at`. It
     must stand beside the entity in `min_texts` distinct texts, since a word that is seen once
-    reveals everything around it. Near copies are weak evidence too, so texts are discounted by
-    how alike they are. A term is sanitised in all documents if its texts are worth
-    `min_independent_texts` unrelated ones, and otherwise only in those that hold an identifier.
+    reveals everything around it, and in enough of them that the odds of an accident are below one
+    in the size of the corpus.
+
+    Near copies are weak evidence too, so texts are discounted by how alike they are. A term is
+    sanitised in all documents if its texts are worth `min_independent_texts` unrelated ones, and
+    otherwise only in those that hold an identifier.
 
     `protected_terms` are further entities, such as surnames. They are removed everywhere.
     """
@@ -95,9 +98,12 @@ def revealing_terms(
     counted = screened(occurrences, together, "term").groupBy("term")
     frequencies = store(counted.agg(F.count("*").alias("term_rows")), "term-counts")
 
-    information = F.log(F.lit(docs.count()) / F.col("entity_rows"))
+    corpus_rows = F.lit(docs.count())
+    information = F.log(corpus_rows / F.col("entity_rows"))
     mutual = information + F.log(F.col("rows") / F.col("term_rows"))
-    scored = lookup_join(together, frequencies, ["term"]).select(
+    beyond_chance = F.col("texts") * mutual >= F.log(corpus_rows)
+    paired = lookup_join(together, frequencies, ["term"]).where(beyond_chance)
+    scored = paired.select(
         "term",
         F.try_divide(mutual, information).alias("disclosure"),
         (F.col("independent_texts") >= policy.min_independent_texts).alias("everywhere"),
@@ -150,7 +156,8 @@ def _cooccurrences(texts: DataFrame, policy: DisclosurePolicy, protected: Column
     alike = pairs.groupBy("circle").agg(F.coalesce(likeness, F.lit(1.0)).alias("likeness"))
     supported = lookup_join(pairs.where(F.col("texts") >= policy.min_texts), alike, ["circle"])
     independent = (F.col("texts") / (1 + others * F.col("likeness"))).alias("independent_texts")
-    together = store(supported.select("term", "rows", "entity_rows", independent), "cooccurrences")
+    together = supported.select("term", "texts", "rows", "entity_rows", independent)
+    together = store(together, "cooccurrences")
     release(holders, pairs)
     return together
 

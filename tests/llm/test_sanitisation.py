@@ -77,6 +77,12 @@ def test_terms_are_removed_or_generalised(corpus):
     assert texts[8] == "the rutty road" and texts[50] == f"the {prose(50, 10)}"
 
 
+def test_rare_words_do_not_reveal_an_address_that_a_third_of_all_texts_have(table):
+    texts = [f"{prose(n // 2, 5)} {n} {'help@desk.example' * (n < 100)}" for n in range(300)]
+    found = revealing_terms(table(DOCS, list(enumerate(texts))))
+    assert {row.term for row in found.collect()} == {"help", "desk", "example"}
+
+
 def test_listed_terms_are_protected_like_identifiers(table):
     texts = [f"Zorn quux {prose(n, 30)}" for n in range(3)] + ["just ZORN", *map(str, range(50))]
     policy = DisclosurePolicy(protected_terms=["Zorn"])
