@@ -29,9 +29,14 @@ from tallyhouse.llm.expressions import (
     text_or_empty,
 )
 from tallyhouse.llm.staging import annotate, screened, store
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, with_group_stats
 from tallyhouse.plans.scratch import release
 
+# A shingle of more items than this, such as a stock question, would make them all candidates of
+# every document that has it. It is sketched last. Such a sketch is no random sample, so it is made
+# longer than the number of shingles that a leak may lack.
+TEMPLATE_ITEMS = 16
+
 # Partition p holds the items of 2 ** p up to 2 ** (p + 1) - 1 distinct shingles.
 _PARTITIONS = 31
 _ROUNDING = 1e-9
@@ -125,29 +130,36 @@ def _leaks_by_text(
         F.array_distinct(shingles(F.col("text"), rule.shingle_words)).alias("shingles"),
     )
     items = store(items, "items")
-    sketches = store(_sketches(items.where(F.size("shingles") > 0), rule), "sketches")
+    sketches = store(_sketches(items, rule), "sketches")
     candidates = _candidates(texts, sketches, rule)
     leaks = _verified(texts, items, candidates, rule)
     release(items, sketches, candidates)
     return leaks
 
 
-def _shingle_hash(words: Column, start: Column, rule: Containment) -> Column:
+def _shingle_hash(words: Column, start: Column | int, rule: Containment) -> Column:
     return F.xxhash64(*[F.get(words, start + step) for step in range(rule.shingle_words)])
 
 
 def _sketches(items: DataFrame, rule: Containment) -> DataFrame:
     """One row for each item and sketched `hash`, with its `partition` and `required_hits`."""
-    sizes, hits = zip(*map(rule.sketch_shape, range(_PARTITIONS)))
-    partition = F.length(F.bin(F.size("shingles"))) - 1
-    hashes = F.transform("shingles", lambda one: _shingle_hash(F.split(one, " "), F.lit(0), rule))
-    return items.select(
+    size = F.col("size")
+    hashed = items.select("item", F.size("shingles").alias("size"), F.explode("shingles"))
+    hashed = hashed.select("item", size, _shingle_hash(F.split("col", " "), 0, rule).alias("hash"))
+    templated = {"templated": F.count("*") > TEMPLATE_ITEMS}
+    ranked = with_group_stats(hashed, ["hash"], templated, ["item"]).groupBy("item", "size")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("templated", "hash"))).alias("order"))
+
+    partition = F.length(F.bin(size)) - 1
+    shapes = zip(*map(rule.sketch_shape, range(_PARTITIONS)))
+    sampled, hits = (F.get(F.lit(list(by_partition)), partition) for by_partition in shapes)
+    certain = F.floor((1 - rule.threshold) * size + _ROUNDING).cast("int") + hits
+    length = F.when(F.array_max("order.templated"), certain).otherwise(sampled)
+    return ranked.select(
         "item",
         partition.alias("partition"),
-        F.get(F.lit(list(hits)), partition).alias("required_hits"),
-        F.explode(F.slice(F.sort_array(hashes), 1, F.get(F.lit(list(sizes)), partition))).alias(
-            "hash"
-        ),
+        hits.alias("required_hits"),
+        F.explode(F.slice("order.hash", 1, length)).alias("hash"),
     )
 
 

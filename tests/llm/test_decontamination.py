@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.decontamination import Containment, drop_contaminated, find_leaks
 from tallyhouse.sources.tables import load_table
 from tests.llm.support import (
@@ -58,6 +58,23 @@ def test_items_of_all_sizes_around_the_threshold_and_odd_rows(table):
     assert_rows(found, _all_pairs(docs, items))
 
 
+def test_a_stock_question_makes_no_candidates_and_hides_no_leak(table, monkeypatch):
+    stock = "which of the following statements is true of"
+    items = [(n, f"{stock} {prose(n, 26)}") for n in range(100)]
+    docs = [(n, f"{stock} {prose(-n, 26)}") for n in range(1, 100)]
+    docs += [(100 + n, " ".join(text.split()[:28])) for n, text in items]
+    verify, candidates = decontamination._verified, []
+
+    def counting(texts, sought, pairs, rule):
+        candidates.append(pairs.count())
+        return verify(texts, sought, pairs, rule)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    found = find_leaks(table(DOCS, docs), table(ITEMS, items))
+    assert_rows(found, [(100 + n, n, 24, 30, 0.8) for n in range(100)])
+    assert candidates == [100]
+
+
 def test_only_leaking_rows_are_dropped(table):
     item = prose("item", 20)
     docs = with_clashes(table(DOCS, [(9101, item), (None, f"quoting {item}"), *ODD_ROWS]))
