@@ -27,7 +27,7 @@ SPAM_WORDS = ("bets", "betting", "casino", "pills", "porn", "viagra", "xxx")
 # Shorter articles, such as error messages, can be equal on unrelated hosts.
 MIN_ARTICLE_CHARS = 500
 
-_LINKED_HOST = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+_LINKED_HOST = r"""(?i)<a\s[^<>]*?\bhref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
 class Rule(NamedTuple):
