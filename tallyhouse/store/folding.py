@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.store.tables import INVOICES, SCHEMAS, TRACKS
@@ -81,7 +82,8 @@ class SalesDatabase:
     def stray_lines(self) -> DataFrame:
         """The lines that belong to no invoice, unchanged."""
         known = self._typed("invoices").select("invoice_id")
-        return lookup_join(self.lines, known, ["invoice_id"], "left_anti")
+        lines = self._typed("lines", F.struct(*map(quoted, self.lines.columns)).alias("given"))
+        return lookup_join(lines, known, ["invoice_id"], "left_anti").select("given.*")
 
     def _lines_by_invoice(self) -> DataFrame:
         prices = self._typed("tracks").select("track_id", "list_price")
@@ -95,13 +97,13 @@ class SalesDatabase:
         by_invoice = priced.join(known, "invoice_id", "left_semi").groupBy("invoice_id")
         return by_invoice.agg(F.sort_array(F.collect_list(line))["line"].alias("invoice_lines"))
 
-    def _typed(self, name: str) -> DataFrame:
+    def _typed(self, name: str, *extra: Column) -> DataFrame:
         table = getattr(self, name)
         if table is None:
             table = self.invoices.sparkSession.range(0)
         schema = StructType.fromDDL(COLUMNS[name])
         filled = table.withColumns({one: F.lit(None) for one in {*schema.names} - {*table.columns}})
-        return filled.select([F.col(field.name).try_cast(field.dataType) for field in schema])
+        return filled.select(*[F.col(one.name).try_cast(one.dataType) for one in schema], *extra)
 
     def _lookup(self, name: str) -> DataFrame:
         table = self._typed(name)
