@@ -105,7 +105,9 @@ def fit_line_model(
 
     A label is either an array with a flag for each line, true for content, or one flag for
     the document. In the second case all lines of a bad document count as boilerplate, and
-    so do short lines that many examples share. Without examples every line is content.
+    so do short lines that many examples share. A bad document may still hold good paragraphs, so
+    the long lines that a first fit takes for content are relabelled before the second. Without
+    examples every line is content.
     """
     examples = labelled_texts(docs, labels, label_col, max_examples, id_col, text_col)
     per_line = isinstance(examples.schema["label"].dataType, ArrayType)
@@ -118,8 +120,12 @@ def fit_line_model(
     lines = _Lines.of(pa.array([row.text for row in sample], pa.string()))
     if any(len(own) <= row.text.count("\n") for own, row in zip(flags, sample)):
         raise ValueError("A text has more lines than labels.")
-    content = [bool(flags[text][number]) for text, number in zip(lines.text, lines.number)]
-    return LineModel(*_fit_chains(lines.features, np.array(content, int), lines.bounds))
+    places = zip(lines.text, lines.number)
+    content = np.array([bool(flags[text][number]) for text, number in places], int)
+    if not per_line:
+        weights, _ = _fit_chains(lines.features, content, lines.bounds)
+        content |= (lines.features @ weights > 0) & (lines.counts["n_words"] > TEMPLATE_LINE_WORDS)
+    return LineModel(*_fit_chains(lines.features, content, lines.bounds))
 
 
 def judge_quality(
@@ -195,10 +201,9 @@ class _Lines:
         chars = tally.sum(axis=1) - tally[:, _SPACE] - tally[:, _CONTINUATION]
         duplicate = ~first_seen(pair_codes(text, spellings))
         repeated = run_sums(_in_repeated_window(words), first_word)[worded]
-        features = np.column_stack(
+        shape = np.column_stack(
             [
                 np.ones(len(worded)),
-                np.log(size) / 4,
                 size <= TEMPLATE_LINE_WORDS,
                 np.minimum(chars / size, 20) / 10,
                 np.sqrt(tally[:, _CAPITAL:] / chars[:, None]),
@@ -210,6 +215,8 @@ class _Lines:
                 np.diff(text, append=len(texts)) > 0,
             ]
         )
+        # A long line's shape is stronger evidence, and should be able to outweigh its neighbours.
+        features = np.hstack([shape, shape * np.log(size)[:, None] / 4])
         counts = {
             "n_words": size,
             "word_chars": chars,

@@ -77,6 +77,23 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
+def test_one_paragraph_between_a_header_and_a_footer_is_kept(table):
+    def framed(*paragraphs):
+        return "\n".join(["Welcome to our site.", *paragraphs, "Welcome to our site."])
+
+    def sentence(seed):
+        return prose(seed, 60).capitalize() + "."
+
+    good = [framed(*(sentence((n, k)) for k in range(12))) for n in range(60)]
+    junk = [[prose((-n, k), 30).replace(" ", " | ") for k in range(6)] for n in range(1, 41)]
+    bad = [framed(*own[:3], *[sentence(n)] * (n < 20), *own[3:]) for n, own in enumerate(junk)]
+    labelled = [(n, text, int(n < len(good))) for n, text in enumerate(good + bad)]
+    examples = table(f"{DOCS}, quality int", labelled)
+    fitted = fit_line_model(examples, examples, "quality")
+    judged = judge_quality(table(DOCS, [(1, framed(sentence("unseen")))]), fitted).first()
+    assert judged.kept and judged.boilerplate_lines == [0, 2]
+
+
 def test_without_examples_all_lines_are_content(table):
     empty = table(f"{DOCS}, quality int", [])
     neutral = fit_line_model(empty, empty, "quality")
