@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages that each store their result.
 
 A stage takes the session, what the stage before it kept and the data folder. All but the last
-return the columns that they were given.
+return the columns that they were given, extra ones included. Null ids and sources are ordinary
+values, texts of any length are read whole, and an empty table stays empty.
 
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -29,7 +30,8 @@ from tallyhouse.sources.tables import load_table
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from `lang`, and drop the texts that are not clearly in one of them.
 
-    Null texts and texts without a letter go. A row with a null `lang` is judged like any other.
+    Null texts and texts without a letter go. A row with a null `lang` is judged like any other,
+    but if no row has one then no language is known and all go.
     """
     return keep_identified(spread(docs), fit_language_model(docs))
 
