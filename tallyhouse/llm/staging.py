@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import free_name
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.plans.inspection import input_fits_broadcast
 from tallyhouse.plans.scratch import materialize
 
 # A screen has at most this many rows of two longs, which bounds its broadcast.
 SCREEN_SLOTS = 1 << 19
+# With more keys than this, over a third of all other keys pass it too.
+SCREEN_CAPACITY = 32 * SCREEN_SLOTS
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -38,14 +41,18 @@ def screened(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     This is a blocked Bloom filter: every matching row passes, and an exact join has to follow.
     It fades once `lookup` has tens of millions of keys, and the join then does all the work.
     """
+    return rows.join(*_screen(lookup, key), "left_semi")
+
+
+def _screen(lookup: DataFrame, key: str) -> tuple[DataFrame, Column]:
     slot = F.pmod(F.shiftright(F.xxhash64(key), 12), F.lit(SCREEN_SLOTS))
     bits = F.expr(
         f"shiftleft(1L, int(xxhash64({key}) & 63))"
         f" | shiftleft(1L, int(shiftright(xxhash64({key}), 6) & 63))"
     )
     screen = lookup.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(screen), passes, "left_semi")
+    passes = (slot == screen["_slot"]) & (screen["_bits"].bitwiseAND(bits) == bits)
+    return F.broadcast(screen), passes
 
 
 @dataclass(frozen=True)
@@ -66,8 +73,18 @@ class Annotated:
 
 
 def annotate(docs: DataFrame, key: Column, lookup: DataFrame) -> Annotated:
-    """Find each document's `key` in the unique column `key` of `lookup`. Hot keys are salted."""
+    """Find each document's `key` in the unique column `key` of a stored `lookup`.
+
+    Most documents have no entry. Unless the lookup is small enough to broadcast or too large to
+    screen, those bypass the join, so that their texts are not shuffled. Hot keys are salted.
+    """
     key_name, found = free_name(docs, "_key"), free_name(docs, "_found")
     side = lookup.select(F.col("key").alias(key_name), F.struct(*lookup.columns).alias(found))
-    joined = lookup_join(docs.withColumn(key_name, key), side, [key_name], "left")
+    keyed = docs.withColumn(key_name, key)
+    if input_fits_broadcast(lookup) or lookup.count() > SCREEN_CAPACITY:
+        joined = lookup_join(keyed, side, [key_name], "left")
+    else:
+        screen = _screen(side, key_name)
+        joined = lookup_join(keyed.join(*screen, "left_semi"), side, [key_name], "left")
+        joined = joined.union(keyed.join(*screen, "left_anti").withColumn(found, F.lit(None)))
     return Annotated(joined, F.col(found), (key_name, found))

@@ -7,17 +7,19 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import staging
 from tallyhouse.llm.automaton import SuffixAutomaton
 from tallyhouse.llm.expressions import running_before
 from tallyhouse.llm.fitting import collect_sample
 from tallyhouse.llm.linking import components, spanning_stars
 from tallyhouse.llm.staging import annotate, screened
 from tallyhouse.llm.tokens import split_words
-from tests.llm.support import smallest_reachable, words_of
+from tests.llm.support import smallest_reachable, with_clashes, words_of
 from tests.support import largest_partition_share, rows
 
 unhurried = settings(deadline=None, database=None)
@@ -71,12 +73,18 @@ def test_a_screen_passes_all_matches_and_few_others(spark):
     assert set(range(500)) <= passed and len(passed) < 520
 
 
-def test_annotating_splits_a_key_that_holds_a_third_of_the_rows(spark, as_if_large):
-    docs = spark.range(0, 60_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS k")
+@pytest.mark.parametrize("capacity", [0, staging.SCREEN_CAPACITY])
+def test_annotating_splits_a_hot_key_with_or_without_a_screen(
+    spark, as_if_large, monkeypatch, capacity
+):
+    monkeypatch.setattr(staging, "SCREEN_CAPACITY", capacity)
+    keys = spark.range(0, 60_000, 1, 16).selectExpr("if(id % 3 = 0, 0, nullif(id, 500)) AS k")
+    docs = with_clashes(keys)
     marked = annotate(docs, F.col("k"), spark.range(100).toDF("key"))
     result = marked.with_columns({"known": marked.found.isNotNull()})
-    assert largest_partition_share(result) < 0.2
-    assert result.where("known").count() == 20_000 + 66
+    assert result.columns == [*docs.columns, "known"]
+    assert largest_partition_share(result.select("known")) < 0.2
+    assert dict(rows(result.groupBy("known").count())) == {True: 20_066, False: 39_934}
 
 
 def test_a_sample_is_bounded_and_ignores_row_order(table):
