@@ -29,6 +29,11 @@ UNDETERMINED = "und"
 
 # All of a text is parsed, in segments of this many bytes so that thousands can advance in step.
 SEGMENT_BYTES = 256
+# The state in which a segment starts is first guessed from this many bytes before it.
+RUN_UP_BYTES = 64
+
+# What a phrase pays for its length, besides its place in the reference text.
+LENGTH_BITS = 8
 
 _CHUNK_BYTES = 8 << 20
 _PADDING = b"\0"
@@ -51,11 +56,44 @@ class Reference:
         sequences = _letters(pa.array(texts, pa.string()))
         moves = SuffixAutomaton(sequences).moves
         edges = [(state, *move) for state, own in enumerate(moves) for move in own.items()]
-        bits = math.log2(sum(map(len, sequences)) * SEGMENT_BYTES)
+        bits = math.log2(sum(map(len, sequences))) + LENGTH_BITS
         return cls(language, bits, np.array(edges, np.int32))
 
     def phrase_counts(self, segments: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of bytes."""
+        """How many phrases start in each column of bytes, when the columns are read as one text.
+
+        Greedy parses that start at different places soon fall into step. So all columns are parsed
+        at once from a guessed state, and only those guessed wrongly are parsed again, in order.
+        """
+        code, table = self._transitions()
+        steps = memoryview(table)
+
+        def parse_all(start: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            state, phrases = start, np.zeros_like(start)
+            for next_bytes in rows:
+                entry = table.take(state + code.take(next_bytes))
+                state, phrases = entry >> 1, phrases + (entry & 1)
+            return state, phrases
+
+        def parse_one(state: int, segment: np.ndarray) -> tuple[int, int]:
+            phrases = 0
+            for symbol in code.take(segment).tolist():
+                entry = steps[state + symbol]
+                state, phrases = entry >> 1, phrases + (entry & 1)
+            return state, phrases
+
+        guessed, _ = parse_all(np.zeros(segments.shape[1], np.int32), segments[-RUN_UP_BYTES:])
+        ends, counts = parse_all(np.roll(guessed, 1), segments)
+        # Padding always leads to the root, so no correction runs on into the next text.
+        for place in np.flatnonzero(ends != guessed).tolist():
+            while ends[place] != guessed[place]:
+                state = guessed[place] = int(ends[place])
+                place += 1
+                ends[place], counts[place] = parse_one(state, segments[:, place])
+        return counts
+
+    def _transitions(self) -> tuple[np.ndarray, np.ndarray]:
+        """A code for each byte, and a flat table with an entry for each state and code."""
         states, symbols, targets = self.edges.T
         alphabet = np.flatnonzero(np.bincount(symbols))
         width = len(alphabet) + 2
@@ -68,12 +106,7 @@ class Reference:
         table = np.tile(restart, (targets.max() + 1, 1))
         table[states, code[symbols]] = 2 * width * targets + (states == ROOT)
         table[:, code[0]] = 0
-
-        entry, counts = np.zeros((2, segments.shape[1]), np.int32)
-        for next_bytes in segments:
-            entry = table.take((entry >> 1) + code.take(next_bytes))
-            counts += entry & 1
-        return counts
+        return code, table.ravel()
 
 
 @dataclass(frozen=True)
@@ -99,9 +132,7 @@ class LanguageModel:
             return records(lang_pred=unknown, score=np.zeros(len(texts)))
         letters = _letters(texts)
         sizes = np.fromiter(map(len, letters), np.int64)
-        padded = b"".join(text + _PADDING * (-len(text) % SEGMENT_BYTES) for text in letters)
-        segments = np.frombuffer(padded, np.uint8).reshape(-1, SEGMENT_BYTES).T.copy()
-        bounds = offsets_of(-(-sizes // SEGMENT_BYTES))
+        segments, bounds = in_segments(letters)
 
         phrases = [run_sums(own.phrase_counts(segments), bounds) for own in self.references]
         phrase_bits = np.array([[own.bits_per_phrase] for own in self.references])
@@ -161,6 +192,14 @@ def keep_identified(
     return docs.where(accepted(model.predict(column(text_col))))
 
 
+def in_segments(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Lay texts out as columns of bytes, each text ending in padding, and give their bounds."""
+    counts = [len(text) // SEGMENT_BYTES + 1 for text in texts]
+    padded = b"".join(text.ljust(n * SEGMENT_BYTES, _PADDING) for text, n in zip(texts, counts))
+    segments = np.frombuffer(padded, np.uint8).reshape(-1, SEGMENT_BYTES).T.copy()
+    return segments, offsets_of(np.array(counts))
+
+
 def _model_of(examples: Sequence[Example]) -> LanguageModel:
     by_language = groupby(examples, lambda example: example[0])
     references = [Reference.of(name, [text for _, text in own]) for name, own in by_language]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,8 +12,10 @@ from tallyhouse.llm.language import (
     Reference,
     fit_language_model,
     identify_languages,
+    in_segments,
     keep_identified,
 )
+from tallyhouse.llm.tokens import run_sums
 from tallyhouse.sources.tables import load_table, table_path
 from tests.llm.support import DOCS, ODD_ROWS, assert_clashes_survive, prose, with_clashes
 from tests.support import assert_rows, rows
@@ -29,17 +30,33 @@ def model(table):
     return fit_language_model(with_clashes(table("text string, lang string", labelled + odd)))
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.text("abc", min_size=1), min_size=1), st.text("abcd"))
-def test_phrases_are_those_of_a_greedy_parse(known, text):
+def _greedy_phrases(known, text):
     phrases, start = 0, 0
     while start < len(text):
         end = start + 1
         while end < len(text) and any(text[start : end + 1] in one for one in known):
             end += 1
         phrases, start = phrases + 1, end
-    segment = np.frombuffer(text.encode() + b"\0\0", np.uint8)[:, None]
-    assert Reference.of("xx", known).phrase_counts(segment) == [phrases]
+    return phrases
+
+
+def _counted_phrases(known, texts):
+    segments, bounds = in_segments([text.encode() for text in texts])
+    return run_sums(Reference.of("xx", known).phrase_counts(segments), bounds).tolist()
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("abc", min_size=1), min_size=1), st.text("abcd"), st.integers(0, 300))
+def test_phrases_are_those_of_a_greedy_parse(known, text, repeats):
+    texts = [text, text * repeats, text]
+    assert _counted_phrases(known, texts) == [_greedy_phrases(known, one) for one in texts]
+
+
+def test_phrases_run_across_segments_but_not_across_texts():
+    known = [prose("known", 600), "xxx"]
+    texts = [known[0], known[0][:512], known[0][512:], "", "x" * 30_000, prose("unseen", 3000)]
+    expected = [1, 1, 1, 0, 10_000, _greedy_phrases(known, texts[-1])]
+    assert _counted_phrases(known, texts) == expected
 
 
 def test_the_whole_text_decides(table, model):
