@@ -29,11 +29,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # HTML elements that never have content or an end tag.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
-# A list item needs no end tag: the next one ends it, unless one of these was opened in between.
-LIST_SCOPES = set(
+# List items, table rows and cells need no end tag. These are the open ones that a start tag ends.
+IMPLIED_ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+
+# An item or a part of a table is ended only while it is the innermost open element of its scope.
+TABLE_SCOPE = set("table tbody td tfoot th thead tr".split())
+LIST_SCOPE = TABLE_SCOPE | set(
     """
-    article aside blockquote details dl fieldset figure footer form header main menu nav ol section
-    table tbody td th tr ul
+    article aside blockquote details dl fieldset figure footer form header li main menu nav ol
+    section ul
     """.split()
 )
 
@@ -116,7 +120,7 @@ class _Page:
 
     An end tag closes the innermost open element of its name, with all that is still open inside
     it, and is ignored if there is none. Elements still open at the end of the page end there.
-    A list item also ends where the next item of its list starts.
+    A list item, table row or cell also ends where the next one of its list or table starts.
     """
 
     ROOT = -1
@@ -128,7 +132,7 @@ class _Page:
         self._tags = [name and name.lower() for name in pieces[2::4]]
         # The extra last entry is the end of ROOT.
         self._ends = [len(self._tags)] * (len(self._tags) + 1)
-        open_elements, open_scopes, open_count = [], [], Counter()
+        open_elements, in_list_scope, in_table_scope, open_count = [], [], [], Counter()
 
         def close(tag: str, index: int) -> None:
             closed = None
@@ -137,19 +141,25 @@ class _Page:
                 closed = self._tags[element]
                 open_count[closed] -= 1
                 self._ends[element] = index
-                if open_scopes and open_scopes[-1] == element:
-                    open_scopes.pop()
+                if closed in LIST_SCOPE:
+                    in_list_scope.pop()
+                if closed in TABLE_SCOPE:
+                    in_table_scope.pop()
 
         for index, tag in enumerate(self._tags):
-            if tag == "li" and open_scopes and self._tags[open_scopes[-1]] == "li":
-                close("li", index)
+            if tag in IMPLIED_ENDS:
+                scope = in_table_scope if tag in TABLE_SCOPE else in_list_scope
+                while scope and self._tags[scope[-1]] in IMPLIED_ENDS[tag]:
+                    close(self._tags[scope[-1]], index)
             if not tag or tag in VOID_TAGS or self._attributes[index][-2:] in _SELF_CLOSING:
                 self._ends[index] = index
             elif tag[0] != "/":
                 open_elements.append(index)
                 open_count[tag] += 1
-                if tag == "li" or tag in LIST_SCOPES:
-                    open_scopes.append(index)
+                if tag in LIST_SCOPE:
+                    in_list_scope.append(index)
+                if tag in TABLE_SCOPE:
+                    in_table_scope.append(index)
             elif open_count[tag[1:]]:
                 close(tag[1:], index)
 

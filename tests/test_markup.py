@@ -15,9 +15,9 @@ LINK = {"text": Field([Selector("a")]), "href": Field([Selector("a")], attribute
 
 @pytest.fixture
 def extract(table):
-    def run(pages, container=Selector("nav"), fields=LINK):
+    def run(pages, container=Selector("nav"), fields=LINK, row=Selector("li")):
         stored = table("page int, html string", list(enumerate(pages)))
-        found = sorted(extract_lists(stored, container, Selector("li"), fields).collect())
+        found = sorted(extract_lists(stored, container, row, fields).collect())
         return [page.rows and [tuple(row) for row in page.rows] for page in found]
 
     return run
@@ -52,6 +52,17 @@ def test_items_without_end_tags_give_linear_output(extract):
     assert extract([page], fields={"text": Field([])}) == [[("entry",)] * 4000]
 
 
+def test_table_rows_and_cells_end_at_their_next_sibling(extract):
+    cases = {
+        "<table>" + "<tr><td>a<td>b" * 4000: [("ab", "a")] * 4000,
+        "<table><tr><th>h<tr><td>a<th>h": [("h", None), ("ah", "a")],
+        "<table><tr><td><ul><li><b>a<td>b<tr><td>c": [("ab", "a"), ("c", "c")],
+        "<table><tr><td>a<table><tr><td>in</table>b<td>c": [("ainbc", "ainb"), ("in", "in")],
+    }
+    fields = {"row": Field([]), "cell": Field([Selector("td")])}
+    assert extract(cases, Selector("table"), fields, Selector("tr")) == list(cases.values())
+
+
 def test_one_class_name_matches_a_token_and_several_match_the_whole(extract):
     pages = [f'<nav class="{name}"></nav>' for name in ("a b", "b a", "a b c", "ab", "A")]
     assert extract(pages, Selector("nav", "a")) == [[], [], [], None, None]
