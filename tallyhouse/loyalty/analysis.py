@@ -10,6 +10,7 @@ takes either raw orders or their `tally`, so that a whole study reads the orders
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -113,18 +114,14 @@ def favourite_items(orders: DataFrame, menu: DataFrame) -> DataFrame:
     return keep_leading_totals(counts, ["customer_id"], "order_count")
 
 
-def first_after_join(
-    orders: DataFrame, menu: DataFrame, members: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
+def first_after_join(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Each member's purchases on their first visit after the day they joined."""
-    return _nearest_visit(orders, menu, members, "after", hot)
+    return _nearest_visit(orders, menu, members, "after")
 
 
-def last_before_join(
-    orders: DataFrame, menu: DataFrame, members: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
+def last_before_join(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Each member's purchases on their last visit before the day they joined."""
-    return _nearest_visit(orders, menu, members, "before", hot).drop("order_date")
+    return _nearest_visit(orders, menu, members, "before").drop("order_date")
 
 
 def member_days(
@@ -171,20 +168,73 @@ def member_flag(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataF
     """Every order with its dish and `Y` from the day of joining on, else `N`."""
     priced = orders.join(menu, "product_id", "left")
     hot = HotKeys(orders, ["customer_id"])
-    return _one_row_each(_flagged(lookup_join(priced, members, ["customer_id"], "left", hot=hot)))
+    joined = lookup_join(priced, members, ["customer_id"], "left", hot=hot)
+    shown = [*_with_member_flag(), *{COPIES}.intersection(orders.columns)]
+    return _one_row_each(joined.select(shown))
 
 
 def member_ranking(orders: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """`member_flag` with each member order's rank by date; other orders have none."""
-    priced = tally(orders).join(menu, "product_id", "left")
-    joined = priced.join(_enrolments(members), "customer_id", "left")
-    pairings = F.col(COPIES) * F.coalesce("enrolments", F.lit(1))
-    flagged = _flagged(joined.withColumn(COPIES, pairings))
-    as_member = F.col("member_flag") == "Y"
-    member_orders = F.sum(F.when(as_member, F.col(COPIES)))
-    same_day = _by_date().rangeBetween(Window.currentRow, Window.currentRow)
-    rank = member_orders.over(_by_date()) - member_orders.over(same_day) + 1
-    return _untallied(flagged.withColumn("ranking", F.when(as_member, rank)))
+    return Timeline.of(orders, menu, members).member_ranking()
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """The tally beside its dishes and join dates, placed among each customer's other visits.
+
+    Building it takes one shuffle by customer. Once its `rows` are stored, every question about the
+    order of visits is a filter on them.
+    """
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, orders: DataFrame, menu: DataFrame, members: DataFrame) -> Timeline:
+        priced = tally(orders).join(menu.withColumn("on_menu", F.lit(True)), "product_id", "left")
+        joined = priced.join(_enrolments(members), "customer_id", "left")
+        paired = joined.withColumn("pairings", F.col(COPIES) * F.coalesce("enrolments", F.lit(1)))
+
+        day, joined_on = F.col("order_date"), F.col("join_date")
+        bought_after = F.when(F.col("on_menu") & (day > joined_on), day)
+        bought_before = F.when(F.col("on_menu") & (day < joined_on), day)
+        member_orders = F.sum(F.when(day >= joined_on, F.col("pairings")))
+        same_day = _by_date().rangeBetween(Window.currentRow, Window.currentRow)
+        ever = _by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rank = member_orders.over(_by_date()) - member_orders.over(same_day) + 1
+        places = {
+            "ranking": F.when(day >= joined_on, rank),
+            "first_after_join": bought_after == F.min(bought_after).over(ever),
+            "last_before_join": bought_before == F.max(bought_before).over(ever),
+            "earliest_join": joined_on.eqNullSafe(F.min(joined_on).over(ever)),
+            "customer_rows": F.sum("pairings").over(ever),
+            "visit_no": F.dense_rank().over(_by_date("on_menu")).cast("bigint"),
+        }
+        return cls(paired.withColumns(places).drop("product_id", "enrolments"))
+
+    def member_ranking(self) -> DataFrame:
+        return self._repeated("pairings", F.lit(True), *_with_member_flag(), "ranking")
+
+    def member_flag(self) -> DataFrame:
+        return self._repeated("pairings", F.lit(True), *_with_member_flag())
+
+    def purchase_sequence(self) -> DataFrame:
+        shown = "customer_id", "order_date", "product_name", "visit_no"
+        return self._repeated(COPIES, F.col("on_menu") & F.col("earliest_join"), *shown)
+
+    def first_items(self) -> DataFrame:
+        first_visits = self.rows.where(F.col("on_menu") & (F.col("visit_no") == 1))
+        return first_visits.select("customer_id", "product_name").distinct()
+
+    def first_after_join(self) -> DataFrame:
+        shown = "customer_id", "product_name", "order_date"
+        return self._repeated("pairings", F.col("first_after_join"), *shown)
+
+    def last_before_join(self) -> DataFrame:
+        return self._repeated("pairings", F.col("last_before_join"), "customer_id", "product_name")
+
+    def _repeated(self, times: str, wanted: Column, *shown: Column | str) -> DataFrame:
+        chosen = self.rows.where(wanted).select(*shown, times, "customer_rows")
+        return repeat_rows(chosen, times, F.col("customer_rows")).drop("customer_rows")
 
 
 def _total(orders: DataFrame, each: Column) -> Column:
@@ -195,18 +245,17 @@ def _named_dishes(orders: DataFrame) -> Column:
     return _total(orders, F.col("product_name").isNotNull().cast("int"))
 
 
-def _by_date() -> WindowSpec:
-    return Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("order_date"))
+def _by_date(*within: str) -> WindowSpec:
+    return Window.partitionBy("customer_id", *within).orderBy(F.asc_nulls_last("order_date"))
 
 
 def _enrolments(members: DataFrame) -> DataFrame:
     return members.groupBy("customer_id", "join_date").agg(F.count("*").alias("enrolments"))
 
 
-def _flagged(joined: DataFrame) -> DataFrame:
+def _with_member_flag() -> list[Column | str]:
     flag = F.when(F.col("order_date") >= F.col("join_date"), "Y").otherwise("N")
-    shown = "customer_id", "order_date", "product_name", "price", flag.alias("member_flag")
-    return joined.select(*shown, *{COPIES}.intersection(joined.columns))
+    return ["customer_id", "order_date", "product_name", "price", flag.alias("member_flag")]
 
 
 def _one_row_each(rows: DataFrame) -> DataFrame:
@@ -218,9 +267,9 @@ def _untallied(by_customer: DataFrame) -> DataFrame:
 
 
 def _nearest_visit(
-    orders: DataFrame, menu: DataFrame, members: DataFrame, direction: str, hot: HotKeys | None
+    orders: DataFrame, menu: DataFrame, members: DataFrame, direction: str
 ) -> DataFrame:
-    hot = hot or HotKeys(orders, ["customer_id"])
+    hot = HotKeys(orders, ["customer_id"])
     shown = ["customer_id", "product_name", "order_date", *{COPIES}.intersection(orders.columns)]
     bought = purchases(orders, menu).select(shown)
     times = "order_date", "join_date"

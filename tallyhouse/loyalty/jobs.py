@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.loyalty import analysis
 from tallyhouse.loyalty.tables import MEMBERS, MENU, ORDERS, SCHEMAS
-from tallyhouse.operators.joins import HotKeys
 from tallyhouse.operators.profiling import profile_columns
 from tallyhouse.plans.parallelism import run_together
 from tallyhouse.plans.scratch import temporary_table
@@ -47,36 +46,47 @@ def run_study(
 ) -> DataFrame:
     """Save every answer of the study under `output` and return the summary per customer.
 
-    The orders are read once, into a tally that all answers start from.
+    The orders are read once, into a tally that all answers start from. The six answers that depend
+    on the order of a customer's visits share one stored `Timeline`.
     """
     orders = require_schema(orders, SCHEMAS[ORDERS], ORDERS)
     menu = require_schema(menu, SCHEMAS[MENU], MENU)
     members = require_schema(members, SCHEMAS[MEMBERS], MEMBERS)
     with temporary_table(analysis.tally(orders), "order-tally") as tally:
-        tables, hot = (tally, menu, members), HotKeys(tally, ["customer_id"])
-        from_tally = {
-            "member_ranking": analysis.member_ranking(*tables),
-            "purchase_sequence": analysis.purchase_sequence(tally, menu),
-            "member_days": analysis.member_days(*tables, bonus_dish),
-            "last_before_join": lambda: analysis.last_before_join(*tables, hot),
-            "first_after_join": lambda: analysis.first_after_join(*tables, hot),
+        totals = {
+            "member_days": analysis.member_days(tally, menu, members, bonus_dish),
             "customer_summary": analysis.customer_summary(tally, menu, bonus_dish),
             "favourite_items": analysis.favourite_items(tally, menu),
             "top_item": analysis.top_item(tally, menu),
         }
-        saved = save_answers(from_tally, output)
+        timeline = analysis.Timeline.of(tally, menu, members)
+        halves = [partial(_save_totals, totals, output), partial(_save_visits, timeline, output)]
+        saved, _ = run_together(orders.sparkSession, halves)
+    return saved["customer_summary"]
+
 
-    # The other answers follow from saved ones, without joining or shuffling all orders again.
-    first_visits = saved["purchase_sequence"].where(F.col("visit_no") == 1)
-    derived = {
-        "member_flag": saved["member_ranking"].drop("ranking"),
-        "first_items": first_visits.select("customer_id", "product_name").distinct(),
+def _save_totals(totals: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    saved = save_answers(totals, output)
+    from_member_days = {
         "pre_join_totals": analysis.pre_join_totals(saved["member_days"]),
         "new_year_promotion_points": analysis.new_year_promotion_points(saved["member_days"]),
         "first_week_promotion_points": analysis.first_week_promotion_points(saved["member_days"]),
     }
-    save_answers(derived, output)
-    return saved["customer_summary"]
+    return saved | save_answers(from_member_days, output)
+
+
+def _save_visits(timeline: analysis.Timeline, output: str) -> None:
+    with temporary_table(timeline.rows, "timeline") as rows:
+        stored = analysis.Timeline(rows)
+        answers = {
+            "member_ranking": stored.member_ranking,
+            "member_flag": stored.member_flag,
+            "purchase_sequence": stored.purchase_sequence,
+            "first_items": stored.first_items,
+            "first_after_join": stored.first_after_join,
+            "last_before_join": stored.last_before_join,
+        }
+        save_answers(answers, output)
 
 
 def _load_check(stored: DataFrame, name: str) -> DataFrame:
