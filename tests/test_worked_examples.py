@@ -13,6 +13,7 @@ from tallyhouse.cricket.strength import team_strength
 from tallyhouse.epidemic import analysis as epidemic
 from tallyhouse.epidemic import queries as epidemic_queries
 from tallyhouse.recipes import aggregates, rankings
+from tallyhouse.snapshots import layout
 from tallyhouse.sources.tables import column_types
 from tallyhouse.store import analysis as store
 from tallyhouse.store import queries as store_queries
@@ -209,3 +210,61 @@ def test_a_correction_moves_a_report_to_another_continent(arriving, tmp_path):
     deaths = arriving("epi_deaths", columns, [first], [corrected, first])
     totals = feeds.continent_totals(deaths, str(tmp_path)).catch_up()
     assert rows(totals) == [("Europe", DAY, 1, 7.0, None)]
+
+
+def test_a_late_order_adds_points_but_keeps_the_last_order_date(arriving, filled, tmp_path):
+    dishes = [(1, "sushi", 10), (2, "curry", 15), (3, "tea", None)]
+    menu = filled("diner_menu", "product_id product_name price", dishes)
+    first = [("A", NEXT_DAY, 1), ("A", NEXT_DAY, 1), (None, DAY, 2)]
+    late = [("A", DAY, 2), ("B", None, 3), ("C", DAY, 99), (None, None, 1)]
+    orders = arriving("diner_orders", "customer_id order_date product_id", first, late)
+    assert_rows(
+        feeds.loyalty_balances(orders, menu, str(tmp_path)).catch_up(),
+        [("A", 3, 35, 550, NEXT_DAY), ("B", 1, None, None, None), (None, 2, 25, 350, DAY)],
+    )
+
+
+def test_a_late_invoice_counts_in_its_own_month(arriving, filled, tmp_path):
+    catalogue = [("t1", 1, "Rock"), ("t2", 2, None), ("t3", None, "Unfiled")]
+    tracks = filled("store_tracks", "track_id genre_id genre_name", catalogue)
+    price, end_of_march = Decimal("1.50"), datetime(2022, 3, 31, 23, 59, 59)
+    first = [
+        (1, end_of_march, [("t1", price, 2), ("t3", price, 1), ("unknown", price, 1)]),
+        (2, datetime(2022, 4, 1), [("t1", price, 1), ("t2", None, 1)]),
+    ]
+    late = [(3, end_of_march, [("t1", price, 1), ("t1", None, 5)]), (4, None, [("t1", price, 1)])]
+    invoices = arriving("store_invoices", "invoice_id invoice_date invoice_lines", first, late)
+    march, april = date(2022, 3, 1), date(2022, 4, 1)
+    assert_rows(
+        feeds.genre_revenue(invoices, tracks, str(tmp_path)).catch_up(),
+        [(march, 1, "Rock", 3, 3 * price), (april, 1, "Rock", 1, price), (april, 2, None, 1, None)],
+    )
+
+
+def test_two_pages_of_one_fetch_count_once_but_both_give_ranks(arriving, tmp_path):
+    # The page is made up for the test.
+    html = """<tbody class="lister-list"><tr>
+              <td class="titleColumn">{}. <a>Film</a> <span>(1990)</span></td>
+              <td class="ratingColumn imdbRating"><strong>8.5</strong></td></tr></tbody>"""
+
+    def page(page_id, day, rank, status=200):
+        return page_id, "list", datetime(2024, 1, day), status, html.format(rank)
+
+    later = [page(2, 5, 2), page(3, 1, 7), page(4, 9, 1, status=503), page(5, 9, "unranked")]
+    columns = "page_id url fetched_at http_status html"
+    pages = arriving("chart_pages", columns, [page(1, 5, 3)], later)
+    seen = datetime(2024, 1, 1), datetime(2024, 1, 5)
+    history = feeds.film_history(pages, str(tmp_path)).catch_up()
+    assert rows(history) == [("list", "Film", "1990", 2, *seen, 2)]
+
+
+def test_a_line_cancels_one_alike_line_of_an_earlier_batch(arriving, tmp_path):
+    def line(file_name, shop, period):
+        return file_name, f"{period}\t\t{shop}"
+
+    old, new = layout.OLD_FILE, layout.NEW_FILE
+    first = [line(old, "S1", "May"), line(old, "S1", "May"), line(new, "S2", "May"), (old, "")]
+    later = [line(new, "S1", "May"), line(new, "S1", "June"), *[line(old, "S2", "May")] * 3]
+    archive = arriving("file_lines", "file_name line_text", first, [*later, ("other", "x")])
+    balance = feeds.extract_balance(layout.delivered_lines(archive), str(tmp_path)).catch_up()
+    assert_rows(balance, [("S1", 2, 2, 1, 1), ("S2", 3, 1, 2, 0)])
