@@ -40,6 +40,7 @@ TEMPLATE_ITEMS = 16
 # Partition p holds the items of 2 ** p up to 2 ** (p + 1) - 1 distinct shingles.
 _PARTITIONS = 31
 _ROUNDING = 1e-9
+_LOWEST_HASH = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -168,7 +169,8 @@ def _candidates(texts: DataFrame, sketches: DataFrame, rule: Containment) -> Dat
     highest = dict(sketches.groupBy("partition").agg(F.max("hash")).collect())
     room = (F.size("words") - rule.shingle_words + 1) / rule.threshold + _ROUNDING
     ceilings = [F.when(room >= 2**partition, top) for partition, top in sorted(highest.items())]
-    ceiling = F.array_max(F.array(*ceilings).cast("array<bigint>"))
+    # Spark would test a nullable ceiling at the scan, and split each text again per partition.
+    ceiling = F.coalesce(F.array_max(F.array(*ceilings).cast("array<bigint>")), F.lit(_LOWEST_HASH))
 
     split = texts.select("key", terms(F.col("text")).alias("words")).withColumn("ceiling", ceiling)
     starts = shingle_starts(F.col("words"), rule.shingle_words)

@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.decontamination import Containment, drop_contaminated, find_leaks
+from tallyhouse.plans.inspection import summarize_plan
 from tallyhouse.sources.tables import load_table
 from tests.llm.support import (
     DOCS,
@@ -75,6 +76,19 @@ def test_a_stock_question_makes_no_candidates_and_hides_no_leak(table, monkeypat
     assert candidates == [100]
 
 
+def test_sketching_splits_each_text_once_whatever_the_item_sizes(table, monkeypatch):
+    store, plans = decontamination.store, {}
+
+    def recording(df, label):
+        plans[label] = summarize_plan(df).text
+        return store(df, label)
+
+    monkeypatch.setattr(decontamination, "store", recording)
+    items = [(size, prose(size, size)) for size in (10, 20, 40, 80)]
+    find_leaks(store(table(DOCS, items), "docs"), table(ITEMS, items))
+    assert plans["probes"].count("regexp_extract_all") == 1
+
+
 def test_only_leaking_rows_are_dropped(table):
     item = prose("item", 20)
     docs = with_clashes(table(DOCS, [(9101, item), (None, f"quoting {item}"), *ODD_ROWS]))
