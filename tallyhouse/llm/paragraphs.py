@@ -3,7 +3,8 @@
 Paragraphs that collide in a band are verified by their exact Jaccard similarity and clustered by
 connected components. A passage pasted into the middle of other text makes no two paragraphs
 alike, so every stretch of `passage_words` words also gets a MinHash of its own: its window of
-`window_words` words with the smallest hash. Equal windows form clusters in the same way.
+`window_words` words with the smallest hash. Equal windows form clusters in the same way, and so do
+whole texts with equal words.
 """
 
 from __future__ import annotations
@@ -53,11 +54,17 @@ _CUT = "text string, removed_spans array<struct<start: int, end: int>>, n_remove
 class RepeatRules:
     """What counts as a repeat. Words are split at white space, with A to Z lower-cased.
 
-    A paragraph is a line of at least `min_words` words. Two are linked if the Jaccard similarity
-    of their shingles reaches `similarity`; such a pair collides with probability `recall` or more,
-    using at most `max_hashes` hash functions. A verbatim repeat of `passage_words` words is always
-    found wherever it lies, and all but at most `passage_words - window_words` words at either end
-    of it are cut. `block_size` only divides the work.
+    A paragraph is a line of at least `min_words` words, or consecutive shorter lines that have as
+    many together. Those are joined up to the next blank line, and what is still too short is
+    joined across blank lines. A shorter text is one paragraph. Fewer words beside a paragraph,
+    such as a heading, are cut only as part of a repeated passage or text.
+
+    Two paragraphs are linked if the Jaccard similarity of their shingles reaches `similarity`;
+    such a pair collides with probability `recall` or more, using at most `max_hashes` hash
+    functions. A word-for-word copy of a text is always cut whole, however short it is. A verbatim
+    repeat of `passage_words` words is always found wherever it lies, and all but at most
+    `passage_words - window_words` words at either end of it are cut. `block_size` only divides the
+    work.
     """
 
     similarity: float = 0.8
@@ -110,7 +117,7 @@ def remove_repeated_text(
     - `kept_in`: the sorted ids of the documents that were chosen to keep it.
 
     Rows that share an id are one document, and repeats within one document stay. Rows with a
-    null id, and null, empty or short texts, come back unchanged. A full copy may end up empty.
+    null id, and null or wordless texts, come back unchanged. A full copy may end up empty.
     """
     key = F.struct(column(id_col).alias("id"), F.hash(column(text_col)).alias("version"))
     text = F.make_valid_utf8(column(text_col))
@@ -134,13 +141,13 @@ def _repeats_by_document(texts: DataFrame, rules: RepeatRules) -> DataFrame:
     found = over_texts(F.col("text"), partial(_units, rules, rules.banding()), _UNITS)
     units = texts.select("key", F.inline_outer(found)).where(F.col("unit").isNotNull())
     units = store(units, "units")
-    is_paragraph = F.col("words") > 0
-    roots = _paragraph_components(units.where(is_paragraph), texts, rules)
+    is_window = F.col("words") == 0
+    roots = _paragraph_components(units.where(F.size("bands") > 0), texts, rules)
 
     place = ["key", "unit", "start", "end"]
-    clustered = with_root(units.where(is_paragraph).select(place), roots, "unit", "unit")
+    clustered = with_root(units.where(~is_window).select(place), roots, "unit", "unit")
     clustered = store(clustered, "paragraph-clusters")
-    places = clustered.unionByName(units.where(~is_paragraph).select(place))
+    places = clustered.unionByName(units.where(is_window).select(place))
     reach = places.groupBy("unit").agg(F.min("key.id").alias("keeper"), F.max("key.id").alias("to"))
     shared = store(reach.where(F.col("keeper") != F.col("to")).drop("to"), "shared-units")
     suspects = store(screened(places, shared, "unit"), "repeated-units")
@@ -199,16 +206,20 @@ def _span_hasher(words: Words) -> Callable[[np.ndarray, np.ndarray | int], np.nd
 
 
 def _units(rules: RepeatRules, banding: tuple[int, int], texts: pa.Array) -> pa.Array:
-    """Each text's paragraphs with their words and bands, and its chosen windows without."""
+    """Each text's paragraphs with words and bands, itself with words, and its chosen windows."""
     words = split_words(pc.ascii_lower(texts))
     span_hash = _span_hasher(words)
 
-    line_bounds = np.searchsorted(words.starts, words.line_starts())
-    long_enough = np.diff(line_bounds) >= rules.min_words
-    first, sizes = line_bounds[:-1][long_enough], np.diff(line_bounds)[long_enough]
+    first, sizes = _paragraphs(words, rules)
     counts = sizes - rules.shingle_words + 1
     bands = _band_keys(span_hash(ranges(first, counts), rules.shingle_words), counts, *banding)
 
+    # A text that is one paragraph already has the hash of all its words.
+    text_sizes = np.diff(words.first)
+    holder = np.searchsorted(words.first, first, "right") - 1
+    whole = np.setdiff1d(np.flatnonzero(text_sizes), holder[sizes == text_sizes[holder]])
+    first, sizes = np.append(first, words.first[whole]), np.append(sizes, text_sizes[whole])
+
     window_hash, window_first, window_end = _smallest_windows(words, span_hash, rules)
     starts, ends = np.append(first, window_first), np.append(first + sizes, window_end)
     text = np.searchsorted(words.first, starts, "right") - 1
@@ -217,12 +228,27 @@ def _units(rules: RepeatRules, banding: tuple[int, int], texts: pa.Array) -> pa.
         start=(words.starts[starts] - words.text_starts[text]).astype(np.int32),
         end=(words.ends[ends - 1] - words.text_starts[text]).astype(np.int32),
         words=np.append(sizes, np.zeros_like(window_first)).astype(np.int32),
-        bands=lists(bands.ravel(), owners(np.full(len(first), banding[0])), len(starts)),
+        bands=lists(bands.ravel(), owners(np.full(len(bands), banding[0])), len(starts)),
     )
     order = np.argsort(text, kind="stable")
     return lists(units.take(order), text[order], len(texts))
 
 
+def _paragraphs(words: Words, rules: RepeatRules) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the number of words of every paragraph that holds a shingle."""
+
+    def join_short(bounds: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+        long_enough = np.diff(bounds) >= rules.min_words
+        return np.union1d(np.append(bounds[:-1][long_enough], bounds[1:][long_enough]), breaks)
+
+    lines = np.searchsorted(words.starts, words.line_starts())
+    blank_lines = lines[:-1][np.diff(lines) == 0]
+    bounds = join_short(join_short(lines, np.append(blank_lines, words.first)), words.first)
+    sizes, text_edge = np.diff(bounds), np.isin(bounds, words.first)
+    chosen = sizes >= np.where(text_edge[:-1] & text_edge[1:], rules.shingle_words, rules.min_words)
+    return bounds[:-1][chosen], sizes[chosen]
+
+
 def _band_keys(shingles: np.ndarray, counts: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One row of band keys for each paragraph, whose `counts` shingle hashes lie end to end."""
     keys = np.zeros((len(counts), bands), np.uint64)

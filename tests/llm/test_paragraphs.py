@@ -40,6 +40,35 @@ CASES = {
 }
 
 
+def wrapped(text: str, width: int, line_end: str = "\n") -> str:
+    words = text.split()
+    return line_end.join(" ".join(words[n : n + width]) for n in range(0, len(words), width))
+
+
+# Made up for the test: an original, a later text that repeats it, and what is left of that.
+SHORT_LINES = {
+    "two lines": (wrapped(prose("a", 30), 15), wrapped(prose("a", 30), 15), ""),
+    "near copy of a short text": (prose("b", 20), edited(prose("b", 20), {19: "x"}), ""),
+    "one shingle": (prose("c", 5), prose("c", 5), ""),
+    "no shingle": (prose("d", 4), wrapped(prose("d", 4).upper(), 2), ""),
+    "one word": ("word", "word", ""),
+    "wrapped near copy": (
+        prose("e", 60),
+        f"{prose(1, 20)}\n\n{wrapped(edited(prose('e', 60), {30: 'x'}), 9)}\n\n{prose(2, 20)}",
+        f"{prose(1, 20)}\n\n\n{prose(2, 20)}",
+    ),
+    "spaced lines": (
+        wrapped(prose("f", 60), 6, "\r\n\r\n"),
+        wrapped(edited(prose("f", 60), {30: "x"}), 8, "\n\n") + f"\n{prose(3, 30)}",
+        prose(3, 30),
+    ),
+    "long and short line": (wrapped(prose("g", 45), 26), wrapped(prose("g", 45), 26), ""),
+    "one line broken in two": (prose("h", 45), wrapped(prose("h", 45), 25), ""),
+    "too different": (prose("i", 20), *[edited(prose("i", 20), {10: "x"})] * 2),
+    "other order": ("left right", "right left", "right left"),
+}
+
+
 @pytest.fixture(scope="module")
 def results(table):
     docs = table(DOCS, [*CASES.items(), (2, CASES[2]), (None, PARAGRAPH), *ODD_ROWS])
@@ -78,6 +107,21 @@ def test_all_other_rows_come_back_unchanged(results):
     assert_clashes_survive(results)
 
 
+@pytest.fixture(scope="module")
+def short_line_pairs(table):
+    texts = [text for case in SHORT_LINES.values() for text in case[:2]]
+    found = sorted(remove_repeated_text(table(DOCS, list(enumerate(texts)))).collect())
+    return dict(zip(SHORT_LINES, zip(found[0::2], found[1::2]), strict=True))
+
+
+@pytest.mark.parametrize("case", SHORT_LINES)
+def test_short_lines_and_short_texts_are_compared(short_line_pairs, case):
+    (original, copy, left), (earlier, later) = SHORT_LINES[case], short_line_pairs[case]
+    assert (earlier.text, later.text) == (original, left)
+    assert earlier.has_repeat == later.has_repeat == (left != copy)
+    assert later.kept_in == ([earlier.doc_id] if left != copy else [])
+
+
 def test_a_crowd_of_near_copies_equals_all_pairs(table):
     draw, base = random.Random(0), prose("crowd", 120)
     changes = [{draw.randrange(120): "x" for _ in range(draw.randint(1, 4))} for _ in range(150)]
@@ -103,6 +147,15 @@ def test_the_query_finds_every_fifty_words_that_an_earlier_document_has(spark, s
         seen |= passages
 
 
+def test_the_query_empties_every_later_copy_of_a_text(spark, sample_dir):
+    texts = dict(rows(load_table(spark, sample_dir, "documents").select("doc_id", "text")))
+    seen = set()
+    for row in sorted(queries.repeated_text(spark, sample_dir).collect()):
+        assert texts[row.doc_id] not in seen or not words_of(row.text)
+        seen.add(texts[row.doc_id])
+    assert len(seen) < len(texts)
+
+
 def test_bands_reach_the_recall():
     bands, band_rows = RepeatRules().banding()
     assert 1 - (1 - 0.8**band_rows) ** bands >= 0.99 > 0.05 > 1 - (1 - 0.3**band_rows) ** bands
