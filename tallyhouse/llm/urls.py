@@ -8,9 +8,11 @@ Raj, 2006).
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Literal, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ SPAM_WORDS = ("bets", "betting", "casino", "pills", "porn", "viagra", "xxx")
 # Shorter articles, such as error messages, can be equal on unrelated hosts.
 MIN_ARTICLE_CHARS = 500
 
+# An edge gives one arc for trust and one for distrust. This many fit in the memory of one task.
+ARCS_PER_TASK = 500_000
+
+_NODE = ["trusting", "host"]
+
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?\bhref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
@@ -84,40 +91,35 @@ def propagate(
 
     `seeds` has those three columns, and `edges` has distinct `source` and `target`. Both scores
     solve `score = (1 - damping) * seed + damping * what the neighbours pass on`, where a host
-    splits its score evenly and one without neighbours passes on nothing. Each round moves only
-    the amounts that have newly arrived, until no host holds `tolerance` or more of them.
+    splits its score evenly and one without neighbours passes on nothing. In each pass every host
+    sends all that has newly arrived, until all scores together lack at most `tolerance`.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("Propagation ends only with a damping below 1 and a positive tolerance.")
-    node = ["trusting", "host"]
     arcs = edges.selectExpr(
         "stack(2, true, source, target, false, target, source) AS (trusting, host, receiver)"
     ).dropna()
-    arcs = with_group_stats(arcs, node, {"share": damping / F.count("*")}, ["receiver"])
+    arcs = with_group_stats(arcs, _NODE, {"share": damping / F.count("*")}, ["receiver"])
     arcs = store(arcs, "arcs")
-    hubs = HotKeys(arcs, node)
 
     planted = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (trusting, seed)")
     start = (1 - damping) * F.col("seed")
-    planted = planted.where(start > 0).select(*node, start.alias("score"), start.alias("unsent"))
-    scores = store(planted, "scores")
-    sends = F.col("unsent") >= tolerance
-    while not (senders := scores.where(sends).drop("score")).isEmpty():
-        amount = F.col("unsent") * F.col("share")
-        sent = lookup_join(arcs, senders, node, hot=hubs).withColumn("host", F.col("receiver"))
-        received = sent.select(*node, amount.alias("score"), amount.alias("unsent"))
-        held = scores.withColumn("unsent", F.when(sends, 0.0).otherwise(F.col("unsent")))
-        totals = [F.sum(name).alias(name) for name in ("score", "unsent")]
-        earlier = scores
-        scores = store(held.unionByName(received).groupBy(*node).agg(*totals), "scores")
-        release(earlier)
+    planted = planted.where(start > 0).groupBy(*_NODE).agg(F.sum(start).alias("score"))
+    planted = store(planted, "seeds")
+
+    def unsettled(unsent: float) -> bool:
+        """Amounts shrink by `damping` with each pass, which bounds what they can still add."""
+        return unsent * damping / (1 - damping) > tolerance
+
+    settle = _settle_in_one_task if arcs.count() <= ARCS_PER_TASK else _settle_by_joins
+    scores = settle(arcs, planted, unsettled)
 
     def total(trusting: bool) -> Column:
         return F.sum(F.when(F.col("trusting") == trusting, F.col("score")).otherwise(0.0))
 
     by_host = scores.groupBy("host").agg(total(True).alias("trust"), total(False).alias("distrust"))
     by_host = store(by_host, "host-scores")
-    release(arcs, scores)
+    release(arcs, planted, scores)
     return by_host
 
 
@@ -130,7 +132,7 @@ def judge_urls(
     min_distrust: float = 0.02,
     distrust_ratio: float = 2.0,
     damping: float = 0.85,
-    tolerance: float = 0.005,
+    tolerance: float = 2e-5,
     url_col: str = "url",
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict` and the host's `trust` and `distrust` to every row.
@@ -138,7 +140,8 @@ def judge_urls(
     The longest fitting rule decides, and of two equally long ones a block. Otherwise `rule` is
     null, and the host is blocked if its distrust reaches both `min_distrust` and `distrust_ratio`
     times its trust. A host seeds trust and distrust with the shares of its pages that rules allow
-    and block; one whose name has a spam word seeds full distrust instead.
+    and block; one whose name has a spam word seeds full distrust instead. `tolerance` bounds the
+    error of all scores together, so keep it far below `min_distrust`.
 
     A null URL or one without `://` has an empty host and path, scores 0 and is allowed. Repeated
     rows stay, and each counts towards the shares.
@@ -165,6 +168,54 @@ def judge_urls(
     )
 
 
+def _settle_by_joins(
+    arcs: DataFrame, planted: DataFrame, unsettled: Callable[[float], bool]
+) -> DataFrame:
+    """Spread the planted scores over a graph of any size, with one join for each pass."""
+    hubs = HotKeys(arcs, _NODE)
+    scores = store(planted.withColumn("unsent", F.col("score")), "scores")
+    while unsettled(scores.agg(F.sum("unsent")).first()[0] or 0.0):
+        senders = scores.where(F.col("unsent") > 0).drop("score")
+        amount = F.col("unsent") * F.col("share")
+        sent = lookup_join(arcs, senders, _NODE, hot=hubs).withColumn("host", F.col("receiver"))
+        received = sent.select(*_NODE, amount.alias("score"), amount.alias("unsent"))
+        held = scores.withColumn("unsent", F.lit(0.0))
+        totals = [F.sum(name).alias(name) for name in ("score", "unsent")]
+        earlier = scores
+        scores = store(held.unionByName(received).groupBy(*_NODE).agg(*totals), "scores")
+        release(earlier)
+    return scores
+
+
+def _settle_in_one_task(
+    arcs: DataFrame, planted: DataFrame, unsettled: Callable[[float], bool]
+) -> DataFrame:
+    """The same passes in memory, which spares a small graph dozens of jobs.
+
+    A host's planted and received `score` come back in separate rows.
+    """
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        graph = pa.Table.from_batches(held)
+        ends = pa.concat_arrays(graph["host"].chunks + graph["receiver"].chunks).dictionary_encode()
+        sender, receiver = 2 * ends.indices.to_numpy().reshape(2, -1) + graph["trusting"].to_numpy()
+        share = graph["share"].to_numpy()
+        unsent, score = np.zeros((2, 2 * len(ends.dictionary)))
+        unsent[sender] = graph["score"].fill_null(0.0).to_numpy()
+        while unsettled(unsent.sum()):
+            unsent = np.bincount(receiver, unsent[sender] * share, len(unsent))
+            score += unsent
+        reached = np.flatnonzero(score)
+        hosts = ends.dictionary.take(reached // 2)
+        yield pa.record_batch([reached % 2 == 1, hosts, score[reached]], [*_NODE, "score"])
+
+    seeded = lookup_join(arcs, planted, _NODE, "left")
+    received = seeded.repartition(1).mapInArrow(receive, seeded.select(*_NODE, "score").schema)
+    return store(planted.unionByName(received), "scores")
+
+
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, urls
 from tallyhouse.llm.urls import ALLOW, BLOCK, Rule, host_edges, judge_urls, propagate
 from tallyhouse.sources.tables import load_table
 from tests.llm.support import assert_clashes_survive, prose, with_clashes
@@ -51,7 +51,23 @@ def test_edges_come_from_links_and_republished_articles(table):
     assert_rows(edges, [("a", "b"), ("a", "c"), ("mirror", "a"), ("unnamed", "a")])
 
 
-def test_scores_solve_the_pagerank_equations(table):
+@pytest.fixture(params=["in one task", "by joins"])
+def either_way(request, monkeypatch):
+    if request.param == "by joins":
+        monkeypatch.setattr(urls, "ARCS_PER_TASK", 0)
+
+
+def test_small_amounts_add_up_behind_hundreds_of_hosts(table, either_way):
+    links = [link for n in range(300) for link in [("hub", f"door{n}"), (f"door{n}", "bad")]]
+    links += [link for n in range(300) for link in [("good", f"fan{n}"), (f"fan{n}", "star")]]
+    pages = table("url string", [(f"http://{host}/",) for host in ("bad", "good", "hub", "star")])
+    judged = judge_urls(pages, [Rule(BLOCK, "bad"), Rule(ALLOW, "good")], table(EDGES, links))
+    _, _, hub, star = sorted(judged.collect())
+    assert (hub.verdict, star.verdict) == (BLOCK, ALLOW)
+    assert [hub.distrust, star.trust] == pytest.approx([0.15 * 0.85**2] * 2)
+
+
+def test_scores_solve_the_pagerank_equations(table, either_way):
     links = [(0, 1), (0, 2), (1, 2), (2, 0), (3, 2), (2, 4), (5, 3)]
     matrix = np.zeros((6, 6))
     matrix[*zip(*links)] = 1
