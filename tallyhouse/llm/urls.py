@@ -35,6 +35,7 @@ ARCS_PER_TASK = 500_000
 _NODE = ["trusting", "host"]
 
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?\bhref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
+_ARTICLE_TAG = r"(?i)<(?=/?article[\s/>])"
 
 
 class Rule(NamedTuple):
@@ -60,22 +61,20 @@ def host_edges(
 ) -> DataFrame:
     """The distinct pairs of a `source` host that vouches for another host, the `target`.
 
-    It does so by linking to it, or by republishing an `<article>` whose page with the smallest id
+    It does so by linking to it, or by republishing any `<article>` whose page with the smallest id
     is on the target. Pages without a host or without HTML add nothing.
     """
     html = text_or_empty(html_col)
-    article = F.substring_index(F.substring_index(html, "</article>", 1), "<article", -1)
-    is_article = html.contains("<article") & (F.length(article) >= MIN_ARTICLE_CHARS)
     seen = pages.select(
         column(id_col).alias("id"),
         host_of(text_or_empty(url_col)).alias("source"),
         F.array_distinct(F.regexp_extract_all(html, F.lit(_LINKED_HOST), 1)).alias("linked"),
-        F.when(is_article, F.xxhash64(article)).alias("article"),
+        _article_hashes(html).alias("articles"),
     )
     seen = store(seen.where(F.col("source") != ""), "page-links")
     links = seen.select("source", F.explode("linked").alias("target"))
     first_page = F.min(F.struct(F.col("id").isNull(), "id", "source"))
-    articles = seen.where(F.col("article").isNotNull()).drop("linked")
+    articles = seen.select("id", "source", F.explode("articles").alias("article"))
     copies = with_group_stats(articles, ["article"], {"target": first_page["source"]}, ["id"])
     edges = links.union(copies.select("source", "target"))
     edges = edges.withColumn("target", _ascii_lower(F.col("target")))
@@ -168,6 +167,40 @@ def judge_urls(
     )
 
 
+def _article_hashes(html: Column) -> Column:
+    """The distinct hashes of all articles that are long enough, nested and unclosed ones too."""
+
+    def article(hashed: Column, chars: Column) -> Column:
+        return F.struct(hashed.alias("hash"), chars.alias("chars"))
+
+    def state(unclosed: Column, hashes: Column) -> Column:
+        return F.struct(unclosed.alias("unclosed"), hashes.alias("hashes"))
+
+    def hashes_with(seen: Column, ended: Column) -> Column:
+        long_enough = F.filter(ended, lambda one: one["chars"] >= MIN_ARTICLE_CHARS)
+        return F.concat(seen["hashes"], long_enough["hash"])
+
+    def read(seen: Column, piece: Column) -> Column:
+        """Take in a tag and what follows it. The innermost unclosed article comes first."""
+        unclosed, text = seen["unclosed"], F.substr(piece, F.lit(len("article") + 1))
+
+        def resume(outer: Column, place: Column) -> Column:
+            hashed = F.xxhash64(outer["hash"], unclosed[0]["hash"], text)
+            chars = outer["chars"] + unclosed[0]["chars"] + F.length(text)
+            return F.when(place == 0, article(hashed, chars)).otherwise(outer)
+
+        entered = F.concat(F.array(article(F.xxhash64(text), F.length(text))), unclosed)
+        left = F.transform(F.slice(unclosed, 2, F.size(unclosed)), resume)
+        closed = state(left, hashes_with(seen, F.slice(unclosed, 1, 1)))
+        return F.when(piece.startswith("/"), closed).otherwise(state(entered, seen["hashes"]))
+
+    pieces = F.filter(F.split(html, _ARTICLE_TAG), lambda _, place: place > 0)
+    no_articles = F.array().cast("array<struct<hash: bigint, chars: int>>")
+    start = state(no_articles, no_articles["hash"])
+    hashes = F.aggregate(pieces, start, read, lambda seen: hashes_with(seen, seen["unclosed"]))
+    return F.array_distinct(hashes)
+
+
 def _settle_by_joins(
     arcs: DataFrame, planted: DataFrame, unsettled: Callable[[float], bool]
 ) -> DataFrame:

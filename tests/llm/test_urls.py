@@ -51,6 +51,24 @@ def test_edges_come_from_links_and_republished_articles(table):
     assert_rows(edges, [("a", "b"), ("a", "c"), ("mirror", "a"), ("unnamed", "a")])
 
 
+def test_every_article_of_a_page_can_give_an_edge(table):
+    first, second, third = (f"<article>{prose(n, 200)}</article>" for n in range(3))
+    teaser, unclosed = "<article>Read on</article>", f"<ARTICLE>{prose(3, 200)}"
+    nested = f"<article>Title{teaser}{prose(4, 200)}</article>"
+    pages = [
+        (1, "http://a/", first),
+        (2, "http://b/", f"{second}<hr>{third}{teaser}"),
+        (3, "http://c/", nested + unclosed),
+        (4, "http://digest/", f"</article>{teaser}{first}{third}<footer>"),
+        (5, "http://quoting/", f"<article>{prose(5, 200)}{second}</article>"),
+        (6, "http://nested/", f"{nested}<footer>"),
+        (7, "http://unclosed/", teaser + unclosed),
+        (8, "http://unrelated/", f"<article>Title{teaser}{prose(6, 200)}</article>"),
+    ]
+    edges = [("digest", "a"), ("digest", "b"), ("quoting", "b"), ("nested", "c"), ("unclosed", "c")]
+    assert_rows(host_edges(table(PAGES, pages)), edges)
+
+
 @pytest.fixture(params=["in one task", "by joins"])
 def either_way(request, monkeypatch):
     if request.param == "by joins":
