@@ -6,6 +6,9 @@ each time, and a null `customer_id` is one customer, who is never a member.
 A shared house card can hold a large part of all orders. Orders are therefore reduced to a row
 per customer, day and dish, or fewer, before anything is partitioned by customer. Every function
 takes either raw orders or their `tally`, so that a whole study reads the orders once.
+
+The tally and the work per customer are sized by the number of orders. Parquet has that number on
+record; store orders that are costly to compute first.
 """
 
 from __future__ import annotations
@@ -17,9 +20,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import currency_label
-from tallyhouse.operators.joins import HotKeys, join_nearest, lookup_join
+from tallyhouse.operators.joins import HotKeys, JoinType, join_nearest, lookup_join
 from tallyhouse.operators.ranking import highest_first, keep_leading_totals
-from tallyhouse.plans.parallelism import repeat_rows
+from tallyhouse.plans.parallelism import partition_by, repeat_rows
 
 # Terms of the points scheme and of its promotion for new members.
 POINTS_PER_DOLLAR = 10
@@ -35,7 +38,10 @@ def tally(orders: DataFrame) -> DataFrame:
     """One row per customer, day and dish, with its number of `copies`. A tally stays as it is."""
     if COPIES in orders.columns:
         return orders
-    return orders.groupBy("customer_id", "order_date", "product_id").agg(F.count("*").alias(COPIES))
+    order = ["customer_id", "order_date", "product_id"]
+    # Few orders repeat, so counting before the shuffle would hold a whole input split in memory.
+    dealt = partition_by(orders, order, orders.count())
+    return dealt.groupBy(*order).agg(F.count("*").alias(COPIES))
 
 
 def purchases(orders: DataFrame, menu: DataFrame) -> DataFrame:
@@ -68,12 +74,12 @@ def total_points(orders: DataFrame, menu: DataFrame, bonus_dish: str = BONUS_DIS
 
 def customer_summary(orders: DataFrame, menu: DataFrame, bonus_dish: str = BONUS_DISH) -> DataFrame:
     """Visit days, spend and points of everyone who ordered, from one pass over the orders."""
-    priced = orders.join(menu.withColumn("on_menu", F.lit(True)), "product_id", "left")
-    spent = currency_label(_total(orders, F.col("price")))
+    priced = _by_customer(orders, menu.withColumn("on_menu", F.lit(True)), "left")
+    spent = currency_label(_total(priced, F.col("price")))
     return priced.groupBy("customer_id").agg(
         F.count_distinct("order_date").alias("visit_days"),
         F.when(F.bool_or("on_menu"), spent).alias("total_spent"),
-        _total(orders, points_earned(bonus_dish)).alias("total_points"),
+        _total(priced, points_earned(bonus_dish)).alias("total_points"),
     )
 
 
@@ -131,11 +137,11 @@ def member_days(
 
     Both sides of the join have at most one row per customer and calendar day.
     """
-    visits = purchases(orders, menu).groupBy("customer_id", "order_date")
-    days = visits.agg(
-        _named_dishes(orders).alias("items"),
-        _total(orders, F.col("price")).alias("spent"),
-        _total(orders, points_earned(bonus_dish)).alias("points"),
+    bought = _by_customer(orders, menu)
+    days = bought.groupBy("customer_id", "order_date").agg(
+        _named_dishes(bought).alias("items"),
+        _total(bought, F.col("price")).alias("spent"),
+        _total(bought, points_earned(bonus_dish)).alias("points"),
     )
     return days.join(_enrolments(members), "customer_id")
 
@@ -190,7 +196,7 @@ class Timeline:
 
     @classmethod
     def of(cls, orders: DataFrame, menu: DataFrame, members: DataFrame) -> Timeline:
-        priced = tally(orders).join(menu.withColumn("on_menu", F.lit(True)), "product_id", "left")
+        priced = _by_customer(orders, menu.withColumn("on_menu", F.lit(True)), "left")
         joined = priced.join(_enrolments(members), "customer_id", "left")
         paired = joined.withColumn("pairings", F.col(COPIES) * F.coalesce("enrolments", F.lit(1)))
 
@@ -237,6 +243,12 @@ class Timeline:
         return repeat_rows(chosen, times, F.col("customer_rows")).drop("customer_rows")
 
 
+def _by_customer(orders: DataFrame, menu: DataFrame, how: JoinType = "inner") -> DataFrame:
+    """The tally beside its dishes, ready to be grouped or sorted by customer in small tasks."""
+    priced = tally(orders).join(menu, "product_id", how)
+    return partition_by(priced, ["customer_id"], orders.count())
+
+
 def _total(orders: DataFrame, each: Column) -> Column:
     return F.sum(each * F.col(COPIES) if COPIES in orders.columns else each)
 

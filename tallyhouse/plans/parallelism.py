@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -23,6 +24,12 @@ MAX_SPLITS = 16_384
 # One task may produce this many rows of one group.
 ROWS_PER_GROUP = 100_000
 
+# One task sorts or aggregates about this many rows.
+ROWS_PER_TASK = 500_000
+
+# Part files are numbered with five digits, so the names of more would not sort in order.
+MAX_SORTED_PARTS = 100_000
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that it takes to keep the whole cluster busy."""
@@ -35,6 +42,23 @@ def split_count(spark: SparkSession) -> int:
     return min(SPLITS_PER_PARTITION * shuffle_width(spark), MAX_SPLITS)
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that keeps all cores busy and each task within `ROWS_PER_TASK`."""
+    return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def partition_by(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Deal a table of about `rows` rows out by `keys`, so that more rows make more tasks.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take many times that in a sort or a hash
+    table. Aggregates, windows and joins on the keys keep these partitions. A table that one task
+    can hold is left to Spark.
+    """
+    if rows <= ROWS_PER_TASK:
+        return df
+    return df.repartition(task_count(df.sparkSession, rows), *keys)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give a scan one partition per core before costly per-row work, if it has fewer.
 
@@ -51,9 +75,14 @@ def sort_evenly(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort a whole table in which many rows may tie.
 
     Spark sends equal rows to one task. Breaking ties by source partition lets it divide them.
+    The rows are counted first, to size the ranges as in `partition_by`.
     """
-    tagged = df.withColumn("_source", F.spark_partition_id())
-    return tagged.orderBy(*order, "_source").drop("_source")
+    tagged, rows = df.withColumn("_source", F.spark_partition_id()), df.count()
+    if rows <= ROWS_PER_TASK:
+        return tagged.orderBy(*order, "_source").drop("_source")
+    ranges = min(task_count(df.sparkSession, rows), MAX_SORTED_PARTS)
+    in_ranges = tagged.repartitionByRange(ranges, *order, "_source")
+    return in_ranges.sortWithinPartitions(*order, "_source").drop("_source")
 
 
 def repeat_rows(df: DataFrame, copies: str, group_rows: Column) -> DataFrame:

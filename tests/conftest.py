@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.plans import parallelism
 from tallyhouse.plans.scratch import remove_scratch
 from tallyhouse.session import build_session
 from tests.awkward_data import write_awkward_tables, write_empty_tables
@@ -94,3 +95,22 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.shuffle.partitions", 16)
+
+
+@pytest.fixture
+def task_rows(monkeypatch: pytest.MonkeyPatch) -> int:
+    """Let a task sort or aggregate only this many rows, so that small tables need many tasks."""
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 200, raising=False)
+    return 200
+
+
+@pytest.fixture
+def busy_diner(spark: SparkSession, task_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Orders, menu and members that fill three tasks per core. Every member ordered once."""
+    size = 3 * spark.sparkContext.defaultParallelism * task_rows
+    customers = spark.range(size).selectExpr("string(id) AS customer_id")
+    return (
+        customers.selectExpr("*", "date'2021-02-01' AS order_date", "1L AS product_id"),
+        spark.sql("SELECT 1L AS product_id, 'sushi' AS product_name, 10 AS price"),
+        customers.selectExpr("*", "date'2021-01-20' AS join_date"),
+    )

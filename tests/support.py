@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +55,11 @@ def largest_partition_share(df: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def rows_of_parts(folder: Path) -> list[list[dict]]:
+    """The rows of each of a folder's Parquet part files, in name order."""
+    return [pq.read_table(part).to_pylist() for part in sorted(folder.glob("part-*"))]
+
+
 def text_of_parts(folder: Path) -> list[str]:
     """The content of a folder's part files, in name order."""
     return [part.read_bytes().decode() for part in sorted(folder.glob("part-*"))]
