@@ -98,7 +98,7 @@ def first_items(orders: DataFrame, menu: DataFrame) -> DataFrame:
 
 def purchase_sequence(orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Every purchase with the number of the customer's visit. Undated purchases come last."""
-    bought = purchases(tally(orders), menu)
+    bought = _by_customer(orders, menu)
     visit_no = F.dense_rank().over(_by_date()).cast("bigint").alias("visit_no")
     return _untallied(bought.select("customer_id", "order_date", "product_name", visit_no, COPIES))
 
@@ -112,11 +112,9 @@ def top_item(orders: DataFrame, menu: DataFrame) -> DataFrame:
 
 def favourite_items(orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most bought dishes, with ties. A dish without a name counts as zero."""
-    counts = (
-        purchases(orders, menu)
-        .groupBy("customer_id", "product_name")
-        .agg(_named_dishes(orders).alias("order_count"))
-    )
+    bought = _by_customer(orders, menu)
+    dishes = bought.groupBy("customer_id", "product_name")
+    counts = dishes.agg(_named_dishes(bought).alias("order_count"))
     return keep_leading_totals(counts, ["customer_id"], "order_count")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.loyalty.tables import MEMBERS, MENU, ORDERS, SCHEMAS
 from tallyhouse.plans import parallelism
 from tallyhouse.plans.scratch import remove_scratch
 from tallyhouse.session import build_session
@@ -105,12 +107,12 @@ def task_rows(monkeypatch: pytest.MonkeyPatch) -> int:
 
 
 @pytest.fixture
-def busy_diner(spark: SparkSession, task_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def busy_diner(spark: SparkSession, table: Callable, task_rows: int) -> list[DataFrame]:
     """Orders, menu and members that fill three tasks per core. Every member ordered once."""
-    size = 3 * spark.sparkContext.defaultParallelism * task_rows
-    customers = spark.range(size).selectExpr("string(id) AS customer_id")
-    return (
-        customers.selectExpr("*", "date'2021-02-01' AS order_date", "1L AS product_id"),
-        spark.sql("SELECT 1L AS product_id, 'sushi' AS product_name, 10 AS price"),
-        customers.selectExpr("*", "date'2021-01-20' AS join_date"),
-    )
+    customers = list(map(str, range(3 * spark.sparkContext.defaultParallelism * task_rows)))
+    given = {
+        ORDERS: [(customer, date(2021, 2, 1), 1) for customer in customers],
+        MENU: [(1, "sushi", 10)],
+        MEMBERS: [(customer, date(2021, 1, 20)) for customer in customers],
+    }
+    return [table(SCHEMAS[name], rows) for name, rows in given.items()]

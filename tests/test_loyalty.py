@@ -13,7 +13,13 @@ from tallyhouse.plans import parallelism
 from tallyhouse.plans.inspection import summarize_plan
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.tables import SchemaError
-from tests.support import assert_matches_sql, assert_rows, largest_partition_share, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    largest_partition_share,
+    rows_of_parts,
+    sql_rows,
+)
 
 
 def january(day):
@@ -166,3 +172,25 @@ def test_the_copies_of_a_hot_order_are_spread(spark, example, as_if_large, monke
     ranked = analysis.member_ranking(spark.range(20_050).selectExpr(*order), *example[1:])
     assert_rows(ranked.groupBy("ranking").count(), [(1, 20_050)])
     assert largest_partition_share(ranked) < 0.2
+
+
+def test_more_orders_make_more_tasks_and_not_larger_ones(busy_diner, task_rows, tmp_path):
+    orders, menu, members = busy_diner
+    jobs.run_study(orders, menu, members, str(tmp_path))
+    for answer in ("customer_summary", "favourite_items", "member_days"):
+        sizes = list(map(len, rows_of_parts(tmp_path / answer)))
+        assert sum(sizes) == orders.count() and max(sizes) < 2 * task_rows
+    timeline = analysis.Timeline.of(orders, menu, members)
+    for step in (analysis.tally(orders), timeline.rows, analysis.purchase_sequence(orders, menu)):
+        assert largest_partition_share(step) * orders.count() < 2 * task_rows
+
+
+def test_small_tasks_save_the_same_answers(spark, awkward_dir, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(parallelism, "task_count", lambda spark, rows: 5)
+    jobs.run_study(*load_all(spark, awkward_dir), str(tmp_path))
+    for answer in tmp_path.iterdir():
+        if answer.name != "member_days":
+            expected = getattr(sql, answer.name.upper())
+            assert_matches_sql(spark.read.parquet(str(answer)), awkward_dir, expected)
