@@ -44,7 +44,7 @@ def loyalty_balances(
         F.sum(points_earned(bonus_dish)).alias("total_points"),
         F.max("order_date").alias("last_order_date"),
     )
-    return maintain_table(balances, folder, ["customer_id"])
+    return maintain_table(balances, folder, ["customer_id"], follow_shuffle=True)
 
 
 def live_scores(deliveries: DataFrame, folder: str) -> Feed:

@@ -59,19 +59,24 @@ def maintain_table(
     keys: Sequence[str],
     apply: Callable[[StoredTable, DataFrame, BatchId], None] = StoredTable.merge,
     bucket_by: Sequence[str] | None = None,
+    follow_shuffle: bool = False,
 ) -> Feed:
     """A feed that applies every micro-batch to the stored table `folder/result`.
 
     By default the batch's rows replace those of their keys, which suits a streaming aggregation.
     Spark repeats a batch after a failure, so `apply` must be safe to run twice. The session is
     given those of the `STATE_SETTINGS` that it has not set itself.
+
+    Set `follow_shuffle` for a streaming aggregation by `keys`. Spark does not rebalance the writes
+    of a stream with state, so otherwise each of its tasks writes a file to every bucket.
     """
     settings = stream.sparkSession.conf
     for name in STATE_SETTINGS.keys() - settings.getAll.keys():
         settings.set(name, STATE_SETTINGS[name])
 
     def result(spark: SparkSession) -> StoredTable:
-        return StoredTable(spark, answer_path(folder, "result"), keys, bucket_by=bucket_by)
+        path = answer_path(folder, "result")
+        return StoredTable(spark, path, keys, bucket_by=bucket_by, follow_shuffle=follow_shuffle)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         apply(result(rows.sparkSession), rows, BatchId("stream", number))

@@ -110,3 +110,11 @@ def test_a_stopped_backfill_goes_on_with_the_first_unapplied_batch(spark, reopen
     stored.apply_batches(reopen(), batches[:1], merge)
     assert_rows(stored.apply_batches(reopen(), batches, merge), [(str(key),) for key in range(30)])
     assert merged == [batch for batch, _ in batches]
+
+
+@pytest.mark.parametrize("follows", [False, True])
+def test_a_table_keeps_the_buckets_of_its_first_commit(reopen, table, follows):
+    reopen(follow_shuffle=follows).overwrite(table(SCHEMA, START))
+    reopen(follow_shuffle=not follows).merge(table(SCHEMA, [("a", 7), (None, 8)]))
+    assert_rows(reopen().read(), [("a", 7), ("b", 2), (None, 8)])
+    assert_rows(reopen().read_matching(table("key string", [("b",)])), [("b", 2)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from tallyhouse.sources.tables import load_table
 from tallyhouse.streaming import feeds, sql
 from tallyhouse.streaming.queries import SCHEMAS
 from tallyhouse.streaming.runner import read_arrivals
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 DELIVERIES = 3
 
@@ -110,3 +111,19 @@ def test_a_running_feed_picks_up_new_files(spark, awkward_dir, tmp_path):
     finally:
         running.stop()
     inbox.assert_final(feed.read())
+
+
+@pytest.mark.parametrize("partitions", [3, 8])
+def test_balances_are_written_as_one_file_per_bucket(spark, table, tmp_path, configure, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
+    customers, day = [None, "", *map(str, range(200))], date(2021, 2, 1)
+    each = [(day, 1), (day, 1), (None, 1), (day, None)]
+    orders = table(SCHEMAS["diner_orders"], [(who, *order) for who in customers for order in each])
+    menu = table(SCHEMAS["diner_menu"], [(1, "sushi", 10)])
+    for _ in range(2):
+        orders.write.mode("append").parquet(str(tmp_path / "orders"))
+        stream = read_arrivals(spark, str(tmp_path / "orders"), SCHEMAS["diner_orders"])
+        balances = feeds.loyalty_balances(stream, menu, str(tmp_path / "live")).catch_up()
+    assert_rows(balances, [(who, 6, 60, 1200, day) for who in customers])
+    buckets = (tmp_path / "live" / "result" / "data").glob("*/key_bucket=*")
+    assert [len(list(bucket.glob("part-*"))) for bucket in buckets] == [1] * 2 * partitions
